@@ -1,0 +1,71 @@
+"""Merge full product snapshots into the silver catalog, and log what each one changed."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.plans.silver import PRODUCT_CATALOG
+from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.sources import files
+from tillhouse.sources.bronze import load_dates
+from tillhouse.sources.csv_exports import CATALOG_EXPORTS
+from tillhouse.sources.lake import Lake, Table
+
+_ATTRIBUTES = RAW_COLUMNS["product_catalog"][1:]
+
+
+def _change_log(lake: Lake) -> Table:
+    return lake.table("silver", "product_catalog_changes", partition_by="load_date")
+
+
+def logged_changes(lake: Lake) -> DataFrame:
+    """The inserts, updates and deletes of every snapshot merged so far."""
+    return _change_log(lake).read_or_empty(
+        """load_date date, product_id string, change string, changed_columns string,
+        old_unit_price double, new_unit_price double"""
+    )
+
+
+def merge_catalog_snapshots(lake: Lake, export_files: DataFrame) -> None:
+    """Make each snapshot that is newer than the last merged one the catalog, oldest first.
+
+    A snapshot's changes are logged, and noted as logged, before the catalog is replaced. A restart therefore
+    never compares a snapshot with a catalog that already holds it, or that is half written.
+    """
+    catalog, progress = lake.silver("product_catalog"), lake.path("runs", "catalog_merge")
+    notes = files.list_names(lake.spark, progress)
+    merged = [date.fromisoformat(note.removesuffix(".merged")) for note in notes if note.endswith(".merged")]
+    if merged:
+        export_files = export_files.where(F.col("load_date") > max(merged))
+    listed = lake.stage("catalog_exports", CATALOG_EXPORTS.rows(export_files))
+    for load_date in load_dates(listed):
+        snapshot = lake.stage("catalog_snapshot", PRODUCT_CATALOG.clean(listed.where(F.col("load_date") == load_date)))
+        if f"{load_date}.logged" not in notes:
+            _change_log(lake).replace_partitions(catalog_changes(catalog.read(), snapshot, load_date))
+            files.write_note(lake.spark, f"{progress}/{load_date}.logged", {})
+        catalog.replace(snapshot)
+        files.write_note(lake.spark, f"{progress}/{load_date}.merged", {})
+
+
+def catalog_changes(old: DataFrame, new: DataFrame, load_date: date | None) -> DataFrame:
+    """The products that differ between two cleansed catalogs. Rows without a product id are ignored."""
+
+    def state(catalog: DataFrame, name: str) -> DataFrame:
+        return catalog.where("product_id IS NOT NULL").select("product_id", F.struct(*_ATTRIBUTES).alias(name))
+
+    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in _ATTRIBUTES)
+    return (
+        state(old, "old")
+        .join(state(new, "new"), "product_id", "full")
+        .where("old IS DISTINCT FROM new")
+        .withColumn("load_date", F.lit(load_date).cast("date"))
+        .selectExpr(
+            "load_date",
+            "product_id",
+            "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
+            f"if(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
+            "old.unit_price AS old_unit_price",
+            "new.unit_price AS new_unit_price",
+        )
+    )

@@ -48,10 +48,13 @@ def sales_performance_daily(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_margin_and_order_value(days.agg(*_channel_totals(), money_sum("line_cost").alias("total_cost")))
 
 
-def sales_performance_monthly(sales: DataFrame) -> DataFrame:
-    """Transactions, units and revenue per month, region and channel."""
-    months = sales.groupBy(F.trunc("sale_date", "month").alias("year_month"), "region", "channel")
-    return months.agg(*_channel_totals()).withColumn("year_month", year_month("year_month"))
+def sales_performance_monthly(daily: DataFrame) -> DataFrame:
+    """Transactions, units and revenue per month, region and channel, rolled up from the daily fact."""
+    return daily.groupBy(year_month("sale_date").alias("year_month"), "region", "channel").agg(
+        F.sum("num_transactions").alias("num_transactions"),
+        F.sum("units_sold").alias("units_sold"),
+        money_sum("gross_revenue").alias("gross_revenue"),
+    )
 
 
 def product_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -108,10 +111,10 @@ def region_number() -> Column:
     return F.row_number().over(Window.orderBy(F.desc("gross_revenue"), "region"))
 
 
-def regional_channel_mix(sales: DataFrame) -> DataFrame:
-    """Revenue and transactions per region and channel."""
-    return sales.groupBy("region", "channel").agg(
-        money_sum("total_amount").alias("revenue"), F.count("*").alias("num_transactions")
+def regional_channel_mix(daily: DataFrame) -> DataFrame:
+    """Revenue and transactions per region and channel, rolled up from the daily fact."""
+    return daily.groupBy("region", "channel").agg(
+        money_sum("gross_revenue").alias("revenue"), F.sum("num_transactions").alias("num_transactions")
     )
 
 

@@ -58,7 +58,7 @@ def sales_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, units and revenue per month, region and channel."""
-    return as_doubles(gold.sales_performance_monthly(SalesModel.over(spark, data_dir).sales))
+    return as_doubles(gold.sales_performance_monthly(SalesModel.over(spark, data_dir).daily_sales))
 
 
 def product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def regional_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per region and channel."""
-    return as_doubles(gold.regional_channel_mix(SalesModel.over(spark, data_dir).sales))
+    return as_doubles(gold.regional_channel_mix(SalesModel.over(spark, data_dir).daily_sales))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,9 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         return None
     finally:
         stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark reports it for the files that it reads: absolute and with a scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()

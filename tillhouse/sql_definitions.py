@@ -1,7 +1,8 @@
 """Independent definitions of the queries in DuckDB SQL, which the tests compare the Spark results with.
 
 Each is a file ``sql/<name>.sql`` beside the code of its query. It may select from the raw tables and from
-the definitions that it lists in a line ``-- uses: a, b``.
+the definitions that it lists in a line ``-- uses: a, b``. ``{{name}}`` embeds a definition as a subquery,
+where it reads whatever the raw tables' names mean at that place.
 """
 
 import re
@@ -9,6 +10,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_EMBEDDED = re.compile(r"\{\{(\w+)\}\}")
 
 
 @cache
@@ -29,4 +31,4 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """One self-contained statement over the raw tables."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in (*_needed_by(name), name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return _EMBEDDED.sub(lambda match: f"({definition(match[1])})", f"WITH {steps}\nSELECT * FROM {name}")
