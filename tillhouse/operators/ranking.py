@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
 from tillhouse.session import checkpoint
 
 
@@ -32,17 +33,17 @@ def running_totals(
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .select(
             "_range",
-            *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(name) for name in totals),
+            *(F.sum(name).over(earlier_ranges).alias(name) for name in totals),
             *(F.sum(name).over(group).alias(f"{name}_overall") for name in totals),
         )
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_range = ranged.withColumns({f"_{name}": F.sum(value).over(so_far) for name, value in totals.items()})
-    sum_types = {name: within_range.schema[f"_{name}"].dataType for name in totals}
+    # Each range's offsets join it as an extra first row, from which the running sums then start.
+    so_far = Window.partitionBy("_range").orderBy("_is_row", *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        within_range.join(offsets, "_range")
-        .withColumns({name: F.col(name).cast(sum_types[name]) + F.col(f"_{name}") for name in totals})
-        .drop("_range", *(f"_{name}" for name in totals))
+        union_all([ranged.withColumns({**totals, "_is_row": F.lit(True)}), offsets.withColumn("_is_row", F.lit(False))])
+        .withColumns({name: F.sum(name).over(so_far) for name in offsets.columns[1:]})
+        .where("_is_row")
+        .drop("_range", "_is_row")
     )
 
 

@@ -57,14 +57,19 @@ def sales_performance_monthly(daily: DataFrame) -> DataFrame:
     )
 
 
-def product_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """:func:`product_trends` without the rank. Sales are summed first, so the catalog joins one row per product."""
-    totals = sales.groupBy("product_id").agg(
+def product_sales(sales: DataFrame) -> DataFrame:
+    """The columns of :func:`product_trends` that need no catalog."""
+    return sales.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"),
         money_sum("total_amount").alias("revenue"),
         F.count_distinct("sale_id").alias("num_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
+
+
+def product_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`product_trends` without the rank. Sales are summed first, so the catalog joins one row per product."""
+    totals = product_sales(sales)
     described = with_product(totals, catalog, "category", "sub_category", "product_name")
     return described.select("category", "sub_category", "product_id", "product_name", *totals.columns[1:])
 
