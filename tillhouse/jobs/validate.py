@@ -23,9 +23,13 @@ def dated_checks(raw: Tables, load_date: date | None, suites: Suites) -> DataFra
 
 def log_checks(lake: Lake, raw: Tables, load_date: date | None = None, suites: Suites = LOAD_CHECKS) -> DataFrame:
     """Check ``raw``, append the results to the log, and return them as logged."""
-    log = lake.log(CHECK_LOG)
-    log.replace_partitions(dated_checks(raw, load_date, suites))
-    return log.read().where(in_partitions("load_date", [load_date])).drop("load_date")
+    lake.log(CHECK_LOG).replace_partitions(dated_checks(raw, load_date, suites))
+    return logged_checks(lake, load_date)
+
+
+def logged_checks(lake: Lake, load_date: date | None) -> DataFrame:
+    """One load's rows of the check log."""
+    return lake.log(CHECK_LOG).read().where(in_partitions("load_date", [load_date])).drop("load_date")
 
 
 def validate(lake: Lake, raw: Tables, load_date: date | None = None, suites: Suites = LOAD_CHECKS) -> DataFrame:

@@ -30,3 +30,9 @@ def row_counts(tables: Mapping[str, DataFrame], name_column: str, count_column:
         rows.agg(F.lit(name).alias(name_column), F.count("*").alias(count_column))
         for name, rows in tables.items()
     )
+
+
+def count_up_to(rows: DataFrame, limit: str, name: str, step: int = 4096) -> DataFrame:
+    """Repeat each row with ``name`` running from 1 to its positive ``limit``. Long runs are spread over tasks."""
+    starts = rows.withColumn(name, F.expr(f"explode(sequence(1, {limit}, {step}))")).hint("rebalance")
+    return starts.withColumn(name, F.expr(f"explode(sequence({name}, least({name} + {step - 1}, {limit})))"))

@@ -1,6 +1,6 @@
 """Cleanse the four raw sources and conform both sales feeds into one fact."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +15,6 @@ from tillhouse.schemas import IN_STORE, KEY_COLUMN, ONLINE, PLACEHOLDER_PRODUCT,
 from tillhouse.sources.raw import as_text
 
 SALES_KEY = ("channel", "sale_id")
-SALES_COLUMNS = (
-    "sale_id",
-    "store_id",
-    "product_id",
-    "quantity",
-    "unit_price",
-    "total_amount",
-    "sale_date",
-    "channel",
-    "sub_channel",
-    "customer_id",
-    "region",
-)
 
 
 @dataclass(frozen=True)
@@ -196,25 +183,43 @@ def with_product(rows: DataFrame, catalog: DataFrame, *attributes: str) -> DataF
     return joined.select(*rows.columns, *attributes)
 
 
-def conform_store_sales(store_sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Silver till lines as rows of the sales fact, in their store's region."""
-    lines = with_store_region(store_sales, stores).withColumns(
-        {"sale_id": F.col("transaction_id"), "sub_channel": F.lit(None).cast("string")}
-    )
-    return lines.select(*SALES_COLUMNS).where(is_usable_region("region"))
-
-
-def conform_online_sales(online_sales: DataFrame) -> DataFrame:
-    """Silver orders as rows of the sales fact. The shop front moves to ``sub_channel``."""
-    orders = online_sales.withColumnsRenamed(
-        {"order_id": "sale_id", "order_total": "total_amount", "channel": "sub_channel", "shipping_region": "region"}
-    ).withColumns({"channel": F.lit(ONLINE), "store_id": F.lit(None).cast("string")})
-    return orders.select(*SALES_COLUMNS).where(is_usable_region("region"))
-
+def unify_sales(
+    store_sales: DataFrame, online_sales: DataFrame, stores: DataFrame, carrying: Sequence[str] = ()
+) -> DataFrame:
+    """The sales fact: one row per channel and sale id, each with a usable region.
 
-def unify_sales(store_sales: DataFrame, online_sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """The sales fact: one row per channel and sale id, each with a usable region."""
-    return conform_store_sales(store_sales, stores).unionByName(conform_online_sales(online_sales))
+    A till line belongs to its store's region and an order to the one it ships to. An order's shop front moves
+    to ``sub_channel``. ``carrying`` names further columns of both inputs to keep.
+    """
+    lines = with_store_region(store_sales, stores).selectExpr(
+        "transaction_id AS sale_id",
+        "store_id",
+        "product_id",
+        "quantity",
+        "unit_price",
+        "total_amount",
+        "sale_date",
+        "channel",
+        "CAST(NULL AS string) AS sub_channel",
+        "customer_id",
+        "region",
+        *carrying,
+    )
+    orders = online_sales.selectExpr(
+        "order_id AS sale_id",
+        "CAST(NULL AS string) AS store_id",
+        "product_id",
+        "quantity",
+        "unit_price",
+        "order_total AS total_amount",
+        "sale_date",
+        f"'{ONLINE}' AS channel",
+        "channel AS sub_channel",
+        "customer_id",
+        "shipping_region AS region",
+        *carrying,
+    )
+    return lines.unionByName(orders).where(is_usable_region("region"))
 
 
 def enrich_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
