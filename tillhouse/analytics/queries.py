@@ -56,9 +56,9 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper tail of sale values per month, region and channel."""
-    return sketches.order_value_percentiles(SalesModel.over(spark, data_dir).sales)
+    return sketches.order_value_percentiles(SalesModel.over(spark, data_dir).anonymous_sales)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make up at least one percent of a region's sales, with estimated counts."""
-    return sketches.best_sellers(SalesModel.over(spark, data_dir).sales)
+    return sketches.best_sellers(SalesModel.over(spark, data_dir).anonymous_sales)

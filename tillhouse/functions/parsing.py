@@ -22,10 +22,11 @@ def _matches(text: str, pattern: str) -> str:
 
 def parse_number(text: str) -> Column:
     """A finite double from a decimal numeral with optional sign, point, exponent and padding."""
-    value = f"try_cast({text} AS double)"
+    value, letters = f"try_cast({text} AS double)", f"btrim({text}, '{_PLAIN_NUMERAL_CHARACTERS}')"
+    # A short numeral without an exponent cannot overflow, which spares nearly all values a second cast.
     return F.expr(
-        f"""CASE WHEN btrim({text}, '{_PLAIN_NUMERAL_CHARACTERS}') IN ('', 'e', 'E')
-            AND abs({value}) < double('Infinity') THEN {value} END"""
+        f"""CASE WHEN {letters} = '' AND octet_length({text}) < 300
+            OR {letters} IN ('', 'e', 'E') AND abs({value}) < double('Infinity') THEN {value} END"""
     )
 
 

@@ -52,4 +52,4 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_day_expected_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue against what its size and the day's strength lead one to expect."""
-    return expected_store_revenue(SalesModel.over(spark, data_dir).sales)
+    return expected_store_revenue(SalesModel.over(spark, data_dir).anonymous_sales)

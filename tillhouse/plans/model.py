@@ -17,7 +17,7 @@ class SalesModel:
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "SalesModel":
         """The model of the raw tables in a folder."""
-        return cls(SourceTables(spark, data_dir))
+        return cls(SourceTables(spark, data_dir, declared=True))
 
     @cached_property
     def store_sales(self) -> DataFrame:
@@ -44,15 +44,22 @@ class SalesModel:
         """The sales fact of both channels."""
         return silver.unify_sales(self.store_sales, self.online_sales, self.stores)
 
+    @cached_property
+    def anonymous_sales(self) -> DataFrame:
+        """The sales fact without ``customer_id``, which reads and shuffles fewer columns."""
+        till_lines = silver.STORE_SALES.clean(self.raw["store_sales"], up_to="total_amount")
+        orders = silver.ONLINE_SALES.clean(self.raw["online_sales"], up_to="order_total")
+        return silver.unify_sales(till_lines, orders, self.stores).drop("customer_id")
+
     @cached_property
     def daily_sales(self) -> DataFrame:
         """The daily report fact without cost and margin."""
-        return gold.daily_sales(self.sales)
+        return gold.daily_sales(self.anonymous_sales)
 
     @cached_property
     def daily_performance(self) -> DataFrame:
         """The whole daily report fact."""
-        return gold.sales_performance_daily(self.sales, self.catalog)
+        return gold.sales_performance_daily(self.anonymous_sales, self.catalog)
 
     @cached_property
     def products(self) -> DataFrame:

@@ -48,9 +48,9 @@ def rejected_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> Da
     flagged = flag_repeated_keys(_keep_raw_values(raw, cleansing), empty_to_null(cleansing.key), "_repeated")
     assessed = _flag_missing_region(cleansing.assess(flagged), cleansing.dataset, stores)
     suspects = assessed.where("_repeated OR _no_region OR reason IS NOT NULL")
-    order = [F.asc_nulls_first("reason"), *cleansing.survivor_order()]
+    ranked = flag_later_rows(suspects, cleansing.key, cleansing.valid_first_order, "_later")
     reason = F.coalesce("reason", F.when(F.col("_later"), "duplicate_key").when(F.col("_no_region"), "region_guard"))
-    return _quarantine_rows(flag_later_rows(suspects, cleansing.key, order, "_later"), cleansing, reason)
+    return _quarantine_rows(ranked, cleansing, reason)
 
 
 def quarantine(raw: Tables) -> DataFrame:

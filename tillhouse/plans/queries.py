@@ -70,7 +70,7 @@ def product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per month and category."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(gold.category_trends_monthly(model.sales, model.catalog))
+    return as_doubles(gold.category_trends_monthly(model.anonymous_sales, model.catalog))
 
 
 def regional_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +85,4 @@ def regional_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day from the first sale to the last."""
-    return gold.dim_date(SalesModel.over(spark, data_dir).sales)
+    return gold.dim_date(SalesModel.over(spark, data_dir).anonymous_sales)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,30 +39,49 @@ class Cleansing:
         """The column that identifies a record."""
         return KEY_COLUMN[self.dataset]
 
+    @cached_property
     def survivor_order(self) -> list[Column]:
         """The sort order whose first valid row survives."""
         return [F.asc_nulls_last(name) for name in self.survivor_columns]
 
+    @cached_property
+    def valid_first_order(self) -> list[Column]:
+        """The survivor order for assessed rows, in which those that break a rule come last."""
+        return [F.asc_nulls_first("reason"), *self.survivor_order]
+
     def convert(self, raw: DataFrame) -> DataFrame:
         """Every raw row with typed values; empty and unreadable text is null. Other columns pass through."""
-        converted = {name: self.parsers.get(name, empty_to_null)(name) for name in RAW_COLUMNS[self.dataset]}
-        return as_text(raw, self.dataset).withColumns(converted)
+        return as_text(raw, self.dataset).withColumns(self._conversions)
 
     def assess(self, raw: DataFrame) -> DataFrame:
         """Every raw row, converted and repaired, with the first rule it breaks as ``reason`` (else null)."""
         cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in self.rules.items())
-        reason = F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS string)")
-        return self.convert(raw).withColumns(self.repairs()).withColumn("reason", reason)
+        reason = f"CASE {cases} END" if cases else "CAST(NULL AS string)"
+        return _with_columns(self.convert(raw), self.repairs()).selectExpr("*", f"{reason} AS reason")
 
-    def clean(self, raw: DataFrame) -> DataFrame:
+    def clean(self, raw: DataFrame, up_to: str | None = None) -> DataFrame:
         """The silver table: one valid row per key.
 
         Invalid rows sort last and are dropped after the survivor is chosen. A filter ahead of that step would
         be pushed below the conversions, and every value would be parsed twice.
+
+        Spark cannot prune a column that breaks ties. Name the last survivor column that is needed as ``up_to``,
+        and the later ones, which cannot change it or any before it, are left null instead of read and shuffled.
         """
-        order = [F.asc_nulls_first("reason"), *self.survivor_order()]
-        survivors = first_per_key(self.assess(raw), self.key, order).where("reason IS NULL")
-        return survivors.select(*RAW_COLUMNS[self.dataset]).withColumns(self.additions())
+        rows = self.assess(raw)
+        if up_to:
+            unneeded = self.survivor_columns[self.survivor_columns.index(up_to) + 1 :]
+            rows = rows.withColumns({name: F.expr(f"if(false, {name}, NULL)") for name in unneeded})
+        survivors = first_per_key(rows, self.key, self.valid_first_order).where("reason IS NULL")
+        return _with_columns(survivors.selectExpr(*RAW_COLUMNS[self.dataset]), self.additions())
+
+    @cached_property
+    def _conversions(self) -> dict[str, Column]:
+        return {name: self.parsers.get(name, empty_to_null)(name) for name in RAW_COLUMNS[self.dataset]}
+
+
+def _with_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns(columns) if columns else rows
 
 
 STORE_SALES = Cleansing(
@@ -180,7 +200,7 @@ def with_product(rows: DataFrame, catalog: DataFrame, *attributes: str) -> DataF
     partitions of best sellers over many tasks.
     """
     joined = rows.join(catalog.select("product_id", *attributes), "product_id", "left")
-    return joined.select(*rows.columns, *attributes)
+    return joined.selectExpr(*rows.columns, *attributes)
 
 
 def unify_sales(

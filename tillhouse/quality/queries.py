@@ -84,4 +84,4 @@ def lenient_timestamp_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a rebuild from these tables has the expected volume, coverage and quarantine rate."""
     model = SalesModel.over(spark, data_dir)
-    return acceptance_checks(model.raw, model.sales)
+    return acceptance_checks(model.raw, model.anonymous_sales)

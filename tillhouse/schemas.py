@@ -59,3 +59,17 @@ PLACEHOLDER_PRODUCT = "PRD-999999"
 def text_schema(dataset: str) -> str:
     """The all-text schema of a source, as DDL."""
     return ", ".join(f"{column} string" for column in RAW_COLUMNS[dataset])
+
+
+# The declared schemas of the landed raw tables and of the deliveries that have not landed yet.
+_EXPORT_FILES = "file_id bigint, load_date date, file_path string, content string"
+SOURCE_SCHEMAS = {
+    "store_sales": f"{text_schema('store_sales')}, load_date date",
+    "online_sales": f"{text_schema('online_sales')}, load_date date",
+    "product_catalog": text_schema("product_catalog"),
+    "store_master": text_schema("store_master"),
+    "pos_export_files": _EXPORT_FILES,
+    "order_api_pages": "page_id bigint, load_date date, body string",
+    "catalog_export_files": _EXPORT_FILES,
+    "store_export_files": _EXPORT_FILES,
+}

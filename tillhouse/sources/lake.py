@@ -108,7 +108,7 @@ class Table:
             return rows.write.format(self.file_format).mode("overwrite")
         if self.small_partitions:
             # Opening files is the main cost here, so all cores share it although the bytes would fit one task.
-            gathered = rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition_by)
+            gathered = rows.repartition(self.spark.sparkContext.defaultParallelism, F.xxhash64(self.partition_by))
         else:
             # Rebalancing gathers each small partition into one file and spreads a large one over many tasks.
             gathered = rows.hint("rebalance", self.partition_by)

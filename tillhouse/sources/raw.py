@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import RAW_COLUMNS
+from tillhouse.schemas import RAW_COLUMNS, SOURCE_SCHEMAS
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import read_csv
 
@@ -12,17 +12,23 @@ Tables = Mapping[str, DataFrame]
 
 
 class SourceTables(dict):
-    """The tables under ``root`` by name, each opened on first use from ``<name>.parquet`` or ``<name>.csv``."""
+    """The tables under ``root`` by name, each opened on first use from ``<name>.parquet`` or ``<name>.csv``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    By default a table has the columns of its files, so that checks can see what is missing. With ``declared``,
+    Parquet is read by the declared schema instead, which saves a Spark job per table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, declared: bool = False):
         super().__init__()
         self.spark = spark
         self.root = root
+        self.declared = declared
 
     def __missing__(self, name: str) -> DataFrame:
         parquet, csv = f"{self.root}/{name}.parquet", f"{self.root}/{name}.csv"
         if files.exists(self.spark, parquet):
-            self[name] = self.spark.read.parquet(parquet)
+            reader = self.spark.read.schema(SOURCE_SCHEMAS[name]) if self.declared else self.spark.read
+            self[name] = reader.parquet(parquet)
         elif files.exists(self.spark, csv):
             self[name] = read_csv(self.spark, csv)
         else:

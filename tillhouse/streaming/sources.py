@@ -5,19 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.schemas import SALES_DATASETS, text_schema
+from tillhouse.schemas import SOURCE_SCHEMAS
 from tillhouse.session import scratch_folder
 
-SCHEMAS = {
-    **{name: f"{text_schema(name)}, load_date date" for name in SALES_DATASETS},
-    "pos_export_files": "file_id bigint, load_date date, file_path string, content string",
-    "order_api_pages": "page_id bigint, load_date date, body string",
-}
-
 
 def arrivals(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that appear in ``folder``, by the declared schema of table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(table: DataFrame, name: str, batches: int = 3) -> DataFrame:
@@ -26,7 +20,7 @@ def replay(table: DataFrame, name: str, batches: int = 3) -> DataFrame:
     folder = scratch_folder(spark, "replay")
     rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    written = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    written = len(spark.read.schema(SOURCE_SCHEMAS[name]).parquet(folder).inputFiles())
     return arrivals(spark, name, folder, math.ceil(written / batches))
 
 

@@ -34,7 +34,7 @@ def survivor_changes(stored: DataFrame | None, arrived: DataFrame, cleansing: Cl
     challengers = arrived.withColumn("weight", F.lit(1))
     if stored is None:
         return challengers
-    order = cleansing.survivor_order()
+    order = cleansing.survivor_order
     holders = first_per_key(rows_with_keys(stored, arrived, [cleansing.key]), cleansing.key, order)
     duel = Window.partitionBy(cleansing.key).orderBy(*order, "weight").rowsBetween(Window.unboundedPreceding, 0)
     return (
