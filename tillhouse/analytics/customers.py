@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, year_month
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import amount_sum, money_sum
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     active = (
         sales.where("customer_id IS NOT NULL AND sale_date IS NOT NULL")
         .groupBy("customer_id", F.trunc("sale_date", "month").alias("month"))
-        .agg(money_sum("total_amount").alias("revenue"))
+        .agg(amount_sum("total_amount").alias("revenue"))
         # Even the largest customer is down to one row per month here.
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
     )
@@ -42,7 +42,9 @@ def slicer_totals(sales: DataFrame, slicers: Sequence[str]) -> DataFrame:
     subsets = [[name for bit, name in enumerate(slicers) if mask >> bit & 1] for mask in range(2 ** len(slicers))]
     sums = [F.sum(name).alias(name) for name in ("num_sales", "units_sold", "revenue")]
     cells = sales.groupBy("customer_id", *slicers).agg(
-        F.count("*").alias("num_sales"), F.sum("quantity").alias("units_sold"), money_sum("total_amount").alias("revenue")
+        F.count("*").alias("num_sales"),
+        F.sum("quantity").alias("units_sold"),
+        amount_sum("total_amount").alias("revenue"),
     )
     per_customer = (
         cells.repartition("customer_id")

@@ -1,7 +1,8 @@
 """Exact money arithmetic.
 
 Silver rows carry amounts as doubles. Sums of doubles depend on the order of addition, which would make
-ranks, ties and half cents vary between runs, so everything that is added or compared is a decimal.
+ranks, ties and half cents vary between runs, so every total is an exact decimal. Totals have nine decimals
+and can reach 9e16 dollars.
 """
 
 from decimal import Decimal
@@ -24,10 +25,21 @@ def exact(amount: Column | str) -> Column:
 
 
 def money_sum(amount: Column | str) -> Column:
-    """The exact sum of a group's amounts; null if it has none."""
+    """The exact sum of a group's decimal subtotals; null if it has none."""
     return F.sum(exact(amount)).cast(MONEY)
 
 
+def amount_sum(amount: str, times: str = "1") -> Column:
+    """The exact sum of a group's double amounts, each multiplied by a whole number; null if it has none.
+
+    Both arguments are SQL. Cents and the rare billionths beyond them are summed as two bigints, so a decimal
+    is made once per group and not once per sale, which is several times faster.
+    """
+    cents = f"bigint(rint({amount} * 100))"
+    billionths = f"if({cents} / 100 = {amount}, 0, bigint((CAST({amount} AS {MONEY}) * 100 - {cents}) * 1e7BD))"
+    return F.expr(f"CAST(sum({cents} * {times}) * 1e-2BD + sum({billionths} * {times}) * 1e-9BD AS {MONEY})")
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """An unrounded quotient: 0 if the divisor is 0 or missing, otherwise null if the dividend is."""
     dividend, divisor = _column(dividend), _column(divisor)

@@ -8,26 +8,36 @@ cast stands behind a test of the text's shape.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_NUMERAL_CHARACTERS = "0123456789. +-"
-
+_INTEGER = r"[+-]?\d++"
+_NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _STRICT_TIME = rf"{_DATE} \d\d:\d\d:\d\d"
-_ISO_TIME = rf"{_DATE}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?{_ZONE}?)?)?"
+_LOCAL_TIME = rf"{_DATE}[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
+_LOCAL_MINUTE = rf"{_DATE}[ T]\d\d:\d\d"
+
+# The ISO forms of a time, each with the text that completes it to the second and with a zone.
+_ISO_FORMS = {_LOCAL_TIME: "Z", _LOCAL_TIME + _ZONE: "", _LOCAL_MINUTE: ":00Z", _DATE: " 00:00:00Z"}
 
 
 def _matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
+def parse_numeral(text: str) -> Column:
+    """A double from a decimal numeral with optional sign, point, exponent and padding; infinite if too large."""
+    any_form = f"CASE WHEN {_matches(text, _NUMBER)} THEN try_cast({text} AS double) END"
+    # The pattern costs far more than the cast, and nearly all values can do without it: text that does not begin
+    # with white space takes an appended exponent only if it is a plain numeral.
+    plain = f"CASE WHEN {text} >= '+' THEN try_cast({text} || 'e0' AS double) END"
+    return F.expr(f"coalesce({plain}, {any_form})")
+
+
 def parse_number(text: str) -> Column:
-    """A finite double from a decimal numeral with optional sign, point, exponent and padding."""
-    value, letters = f"try_cast({text} AS double)", f"btrim({text}, '{_PLAIN_NUMERAL_CHARACTERS}')"
-    # A short numeral without an exponent cannot overflow, which spares nearly all values a second cast.
-    return F.expr(
-        f"""CASE WHEN {letters} = '' AND octet_length({text}) < 300
-            OR {letters} IN ('', 'e', 'E') AND abs({value}) < double('Infinity') THEN {value} END"""
-    )
+    """:func:`parse_numeral`, but null where that is infinite."""
+    value = parse_numeral(text)
+    nan_if_infinite = value + (value - value)
+    return F.nanvl(nan_if_infinite, F.lit(None))
 
 
 def parse_whole_number(text: str) -> Column:
@@ -37,12 +47,7 @@ def parse_whole_number(text: str) -> Column:
 
 def parse_integer(text: str) -> Column:
     """A bigint written as nothing but digits and an optional sign."""
-    return F.expr(f"CASE WHEN {_matches(text, '[+-]?[0-9]+')} THEN try_cast({text} AS bigint) END")
-
-
-def parse_date(text: str) -> Column:
-    """A real day written exactly as ``yyyy-MM-dd``."""
-    return F.expr(f"CASE WHEN {_matches(text, _DATE)} THEN try_cast({text} AS date) END")
+    return F.expr(f"CASE WHEN {_matches(text, _INTEGER)} THEN try_cast({text} AS bigint) END")
 
 
 def parse_timestamp(text: str) -> Column:
@@ -56,9 +61,5 @@ def parse_iso_timestamp(text: str) -> Column:
     Missing parts are zero, and a missing zone is UTC.
     """
     text = f"trim({text})"
-    missing_parts = f"""CASE
-        WHEN length({text}) = length('yyyy-MM-dd') THEN ' 00:00:00Z'
-        WHEN length({text}) = length('yyyy-MM-dd HH:mm') THEN ':00Z'
-        WHEN {_matches(text, f".*{_ZONE}")} THEN ''
-        ELSE 'Z' END"""
-    return F.expr(f"CASE WHEN {_matches(text, _ISO_TIME)} THEN try_cast({text} || {missing_parts} AS timestamp_ltz) END")
+    missing_parts = " ".join(f"WHEN {_matches(text, form)} THEN '{rest}'" for form, rest in _ISO_FORMS.items())
+    return F.expr(f"try_cast({text} || CASE {missing_parts} END AS timestamp_ltz)")

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import MONEY, money_sum
 from tillhouse.jobs.ingest import land_load
@@ -19,18 +20,11 @@ from tillhouse.sources.raw import Tables
 
 RUN_LOG = "load_runs"
 
-_RUN_COLUMNS = {
-    "load_date": "date",
-    "status": "string",
-    "raw_sales_records": "bigint",
-    "checks_warning": "bigint",
-    "checks_failed": "bigint",
-    "clean_sales_records": "bigint",
-    "gross_revenue": MONEY,
-    "regions_covered": "bigint",
-    "products_sold": "bigint",
-    "published_load_date": "date",
-}
+_RUN_SCHEMA = f"""
+    load_date date, status string, raw_sales_records bigint, checks_warning bigint, checks_failed bigint,
+    clean_sales_records bigint, gross_revenue {MONEY}, regions_covered bigint, products_sold bigint,
+    published_load_date date
+"""
 
 
 def run_daily_load(lake: Lake, deliveries: Tables, load_date: date) -> bool:
@@ -54,7 +48,7 @@ def run_daily_load(lake: Lake, deliveries: Tables, load_date: date) -> bool:
 
 def run_history(lake: Lake) -> DataFrame:
     """One row per load that has been run. The figures of silver and gold are null for a failed load."""
-    return lake.log(RUN_LOG).read_or_empty(", ".join(f"{name} {kind}" for name, kind in _RUN_COLUMNS.items()))
+    return lake.log(RUN_LOG).read_or_empty(_RUN_SCHEMA)
 
 
 def published_load(lake: Lake) -> date | None:
@@ -85,6 +79,4 @@ def _run_record(lake: Lake, raw: Tables, load_date: date, outcome: DataFrame, pa
         union_all(raw[name].select() for name in SALES_DATASETS).selectExpr("count(*) AS raw_sales_records"),
         *(_published_figures(lake) if passed else []),
     ).withColumns({"load_date": F.lit(load_date), "published_load_date": F.lit(published_load(lake))})
-    return record.selectExpr(
-        *(f"CAST({name if name in record.columns else 'NULL'} AS {kind}) AS {name}" for name, kind in _RUN_COLUMNS.items())
-    )
+    return record.to(StructType.fromDDL(_RUN_SCHEMA))

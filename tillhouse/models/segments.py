@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import amount_sum
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import materialize
 from tillhouse.sources import files
@@ -23,12 +23,13 @@ _SAME_POINT = 1e-20
 
 def customer_profiles(sales: DataFrame) -> DataFrame:
     """Each known customer's days since the last sale, number of sales and spend, as of the latest sale of all."""
-    totals = materialize(
-        sales.where("sale_date IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(F.max("sale_date").alias("last_sale"), F.count("*").alias("frequency"), money_sum("total_amount").alias("spend")),
-        "customers",
+    customers = sales.where("sale_date IS NOT NULL").groupBy("customer_id")
+    totals = customers.agg(
+        F.max("sale_date").alias("last_sale"),
+        F.count("*").alias("frequency"),
+        amount_sum("total_amount").alias("spend"),
     )
+    totals = materialize(totals, "customers")
     today = totals.agg(F.max("last_sale")).first()[0]
     return totals.where("customer_id IS NOT NULL").select(
         "customer_id",

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import money_sum
+from tillhouse.functions.money import amount_sum
 from tillhouse.schemas import IN_STORE
 from tillhouse.session import checkpoint
 
@@ -25,7 +25,7 @@ def expected_store_revenue(sales: DataFrame, tolerance: float = 0.004) -> DataFr
     cells = (
         sales.where(F.col("channel") == IN_STORE)
         .groupBy("store_id", "sale_date")
-        .agg(money_sum("total_amount").cast("double").alias("revenue"))
+        .agg(amount_sum("total_amount").cast("double").alias("revenue"))
         .where("revenue > 0")
         .withColumn("expected_revenue", F.lit(1.0))
     )

@@ -1,0 +1,23 @@
+"""Keep all cores busy on small inputs, such as one day's load or one batch of a stream."""
+
+from pyspark.sql import Column, DataFrame
+
+# Spark cuts files into splits of at least 4 MiB, so at most two tasks scan an input below the upper bound.
+# Below the lower one, more tasks would cost more than they save.
+_WORTH_SPREADING = range(128 << 10, 8 << 20)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer assumes for ``rows``: for a scan, that of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_if_small(rows: DataFrame, key: Column) -> DataFrame:
+    """Partition a small input by ``key`` over all cores, ahead of costly work per row. A large one is left as it is.
+
+    A later step that groups by the same key then needs no shuffle of its own. The size bound also limits what a
+    dominant key can put on one task to about what that task would have scanned anyway.
+    """
+    if estimated_bytes(rows) not in _WORTH_SPREADING:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_month
-from tillhouse.functions.money import money_sum, rounded_ratio
+from tillhouse.functions.money import amount_sum, money_sum, rounded_ratio
 from tillhouse.operators.calendar import calendar_of
 from tillhouse.operators.ranking import number_rows
-from tillhouse.plans.silver import enrich_sales, with_product
+from tillhouse.plans.silver import with_product
 
 DAILY_GRAIN = ("sale_date", "region", "channel")
 
@@ -20,7 +20,7 @@ def _channel_totals() -> list[Column]:
     return [
         F.count("*").alias("num_transactions"),
         F.sum("quantity").alias("units_sold"),
-        money_sum("total_amount").alias("gross_revenue"),
+        amount_sum("total_amount").alias("gross_revenue"),
     ]
 
 
@@ -44,8 +44,9 @@ def sales_performance_daily(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A sale of unknown cost adds revenue but no cost. Undated sales form groups with a null date.
     """
-    days = enrich_sales(sales, catalog).groupBy(*DAILY_GRAIN)
-    return with_margin_and_order_value(days.agg(*_channel_totals(), money_sum("line_cost").alias("total_cost")))
+    days = with_product(sales, catalog, "unit_cost").groupBy(*DAILY_GRAIN)
+    total_cost = amount_sum("unit_cost", times="quantity").alias("total_cost")
+    return with_margin_and_order_value(days.agg(*_channel_totals(), total_cost))
 
 
 def sales_performance_monthly(daily: DataFrame) -> DataFrame:
@@ -57,23 +58,31 @@ def sales_performance_monthly(daily: DataFrame) -> DataFrame:
     )
 
 
+def _units_and_revenue() -> list[Column]:
+    return [F.sum("quantity").alias("units_sold"), amount_sum("total_amount").alias("revenue")]
+
+
 def product_sales(sales: DataFrame) -> DataFrame:
-    """The columns of :func:`product_trends` that need no catalog."""
-    return sales.groupBy("product_id").agg(
-        F.sum("quantity").alias("units_sold"),
-        money_sum("total_amount").alias("revenue"),
-        F.count_distinct("sale_id").alias("num_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    )
+    """Units and revenue of each sold product."""
+    return sales.groupBy("product_id").agg(*_units_and_revenue())
 
 
-def product_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """:func:`product_trends` without the rank. Sales are summed first, so the catalog joins one row per product."""
-    totals = product_sales(sales)
+def describe_products(totals: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add categories and names to totals per product. Even a best seller meets the catalog as one row."""
     described = with_product(totals, catalog, "category", "sub_category", "product_name")
     return described.select("category", "sub_category", "product_id", "product_name", *totals.columns[1:])
 
 
+def product_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`product_trends` without the rank."""
+    totals = sales.groupBy("product_id").agg(
+        *_units_and_revenue(),
+        F.count_distinct("sale_id").alias("num_orders"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
+    return describe_products(totals, catalog)
+
+
 def best_products_first() -> list[Column]:
     """The order of every product ranking: by revenue, ties to the lesser id."""
     return [F.desc("revenue"), F.asc_nulls_last("product_id")]
@@ -87,9 +96,8 @@ def product_trends(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def category_trends_monthly(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Units and revenue per month and category. A best seller meets the catalog as one row per month."""
-    product_months = sales.groupBy("product_id", F.trunc("sale_date", "month").alias("month")).agg(
-        F.sum("quantity").alias("units_sold"), money_sum("total_amount").alias("revenue")
-    )
+    month = F.trunc("sale_date", "month").alias("month")
+    product_months = sales.groupBy("product_id", month).agg(*_units_and_revenue())
     return (
         with_product(product_months, catalog, "category")
         .groupBy("month", "category")
@@ -100,7 +108,7 @@ def category_trends_monthly(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def regional_insights(sales: DataFrame) -> DataFrame:
     """Transactions, customers, units, revenue and mean sale of each region, numbered by revenue."""
-    revenue = money_sum("total_amount")
+    revenue = amount_sum("total_amount")
     regions = sales.groupBy("region").agg(
         F.count_distinct("sale_id").alias("num_transactions"),
         F.count_distinct("customer_id").alias("unique_customers"),

@@ -61,6 +61,11 @@ class SalesModel:
         """The whole daily report fact."""
         return gold.sales_performance_daily(self.anonymous_sales, self.catalog)
 
+    @cached_property
+    def product_revenues(self) -> DataFrame:
+        """Totals per product without the counts of orders and customers."""
+        return gold.describe_products(gold.product_sales(self.anonymous_sales), self.catalog)
+
     @cached_property
     def products(self) -> DataFrame:
         """Totals per product."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators.dedupe import flag_later_rows, flag_repeated_keys
 from tillhouse.operators.frames import row_counts, union_all
+from tillhouse.operators.partitioning import spread_if_small
 from tillhouse.plans.silver import CLEANSINGS, STORE_MASTER, Cleansing, is_usable_region, with_store_region
 from tillhouse.schemas import DATASETS
 from tillhouse.session import run_together
@@ -13,17 +14,22 @@ from tillhouse.sources.raw import Tables, as_text
 
 KEPT = "kept"
 
+_RAW_PREFIX = "_raw_"
+
 
 def _keep_raw_values(raw: DataFrame, cleansing: Cleansing) -> DataFrame:
-    return as_text(raw.withColumn("_raw", F.struct("*")), cleansing.dataset)
+    copies = (f"`{name}` AS `{_RAW_PREFIX}{name}`" for name in raw.columns)
+    return as_text(raw.selectExpr("*", *copies), cleansing.dataset)
 
 
 def _quarantine_rows(assessed: DataFrame, cleansing: Cleansing, reason: Column) -> DataFrame:
+    copies = [name for name in assessed.columns if name.startswith(_RAW_PREFIX)]
+    as_sent = F.struct(*(F.col(f"`{name}`").alias(name.removeprefix(_RAW_PREFIX)) for name in copies))
     return assessed.select(
         F.lit(cleansing.dataset).alias("dataset"),
         F.col(cleansing.key).alias("record_key"),
         reason.alias("reason"),
-        F.to_json("_raw", {"ignoreNullFields": "false"}).alias("raw_record"),
+        F.to_json(as_sent, {"ignoreNullFields": "false"}).alias("raw_record"),
     ).where("reason IS NOT NULL")
 
 
@@ -45,7 +51,9 @@ def rejected_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> Da
 
     A valid row with a region and a key of its own is certain to be kept, so only the few others are ranked.
     """
-    flagged = flag_repeated_keys(_keep_raw_values(raw, cleansing), empty_to_null(cleansing.key), "_repeated")
+    key = empty_to_null(cleansing.key)
+    raw = spread_if_small(as_text(raw, cleansing.dataset), F.xxhash64(key))
+    flagged = flag_repeated_keys(_keep_raw_values(raw, cleansing), key, "_repeated")
     assessed = _flag_missing_region(cleansing.assess(flagged), cleansing.dataset, stores)
     suspects = assessed.where("_repeated OR _no_region OR reason IS NOT NULL")
     ranked = flag_later_rows(suspects, cleansing.key, cleansing.valid_first_order, "_later")

@@ -12,6 +12,7 @@ from tillhouse.functions.money import discounted_total, exact
 from tillhouse.functions.parsing import parse_number, parse_timestamp, parse_whole_number
 from tillhouse.functions.text import empty_to_null, title_case, trimmed
 from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.partitioning import spread_if_small
 from tillhouse.schemas import IN_STORE, KEY_COLUMN, ONLINE, PLACEHOLDER_PRODUCT, PLACEHOLDER_STORE, RAW_COLUMNS
 from tillhouse.sources.raw import as_text
 
@@ -24,7 +25,7 @@ class Cleansing:
 
     dataset: str
     #: How to read the columns that do not stay plain text.
-    parsers: Mapping[str, Callable[[Column], Column]]
+    parsers: Mapping[str, Callable[[str], Column]]
     #: What a valid row satisfies, as SQL. The first unmet rule's name is the reason for rejection.
     rules: Mapping[str, str]
     #: Of the valid rows with one key, the least by these columns survives, nulls last.
@@ -68,7 +69,7 @@ class Cleansing:
         Spark cannot prune a column that breaks ties. Name the last survivor column that is needed as ``up_to``,
         and the later ones, which cannot change it or any before it, are left null instead of read and shuffled.
         """
-        rows = self.assess(raw)
+        rows = self.assess(spread_if_small(as_text(raw, self.dataset), self._conversions[self.key]))
         if up_to:
             unneeded = self.survivor_columns[self.survivor_columns.index(up_to) + 1 :]
             rows = rows.withColumns({name: F.expr(f"if(false, {name}, NULL)") for name in unneeded})

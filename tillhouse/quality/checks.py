@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse_number
+from tillhouse.functions.parsing import parse_numeral
 from tillhouse.functions.text import empty_to_null, is_blank
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.raw import Tables
@@ -157,7 +157,7 @@ class NonNegative(RowCheck):
         def is_bad(column: str) -> Column:
             value = _value(table, column)
             if _is_text(table, column):
-                return F.expr(f"{value} = 'NaN'") | (F.expr(f"contains({value}, '-')") & (parse_number(value) < 0))
+                return F.expr(f"{value} = 'NaN'") | (F.expr(f"contains({value}, '-')") & (parse_numeral(value) < 0))
             return F.expr(f"{value} < 0 OR isnan({value})")
 
         return reduce(or_, map(is_bad, self.columns), F.lit(False))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import parse_date, parse_integer, parse_iso_timestamp, parse_number
+from tillhouse.functions.parsing import parse_integer, parse_iso_timestamp, parse_numeral
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.partitioning import spread_if_small
 from tillhouse.quality.checks import ColumnTypes, RequiredColumns, failure_rate_pct, status
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.csv_exports import CsvExport
@@ -12,29 +13,33 @@ from tillhouse.sources.raw import Tables, as_text
 
 # The inferable types, narrowest first, each with its bit in the set of types that a value fits.
 _TYPE_BITS = {name: 1 << place for place, name in enumerate(("int", "bigint", "double", "date", "timestamp"))}
+_DATE_LENGTH = len("yyyy-MM-dd")
 
 
-def _fitting_types(text: str) -> Column:
+def _fitting_types(column: str) -> Column:
     def bits(*names: str) -> int:
         return sum(_TYPE_BITS[name] for name in names)
 
-    integer = parse_integer(text)
+    text, integer = F.col(column), parse_integer(column)
+    as_time = F.when(F.octet_length(text) == _DATE_LENGTH, bits("date", "timestamp")).otherwise(bits("timestamp"))
+    as_integer = F.when(text.try_cast("int").isNull(), bits("bigint")).otherwise(bits("int", "bigint"))
     return (
-        F.when(F.col(text) == "NaN", bits("double"))
+        F.when(text == "NaN", bits("double"))
         # Every other typed value begins with a space, sign, point or digit, which all sort before the colon.
-        .when(F.col(text) >= ":", bits())
-        .when(integer.try_cast("int").isNotNull(), bits("int", "bigint", "double"))
-        .when(integer.isNotNull(), bits("bigint", "double"))
-        .when(parse_number(text).isNotNull(), bits("double"))
-        .when(parse_date(text).isNotNull(), bits("date", "timestamp"))
-        .when(parse_iso_timestamp(text).isNotNull(), bits("timestamp"))
+        .when(text >= ":", bits())
+        .when((F.octet_length(text) >= _DATE_LENGTH) & parse_iso_timestamp(column).isNotNull(), as_time)
+        .when(~text.contains(".") & integer.isNotNull(), as_integer + bits("double"))
+        .when(parse_numeral(column).isNotNull(), bits("double"))
         .otherwise(bits())
     )
 
 
 def _inferred_types(raw: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
     load_date = "load_date" if "load_date" in raw.columns else "CAST(NULL AS date) AS load_date"
-    values = as_text(raw, dataset).selectExpr(load_date, *columns).unpivot("load_date", columns, "column_name", "text")
+    texts = as_text(raw, dataset).selectExpr(load_date, *columns)
+    if "load_date" in raw.columns:
+        texts = spread_if_small(texts, F.col("load_date"))
+    values = texts.unpivot("load_date", columns, "column_name", "text")
     fits = values.groupBy("load_date", "column_name").agg(
         F.bit_and(F.when(F.col("text") != "", _fitting_types("text"))).alias("fits"),
         F.expr("count_if(text <> '') AS value_count"),

@@ -87,27 +87,27 @@ def product_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue."""
-    return as_doubles(products.top_products(SalesModel.over(spark, data_dir).products))
+    return as_doubles(products.top_products(SalesModel.over(spark, data_dir).product_revenues))
 
 
 def top_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling product names, overall and within each category, ties included."""
-    return as_doubles(products.top_names(SalesModel.over(spark, data_dir).products))
+    return as_doubles(products.top_names(SalesModel.over(spark, data_dir).product_revenues))
 
 
 def category_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by category and sub-category, with each cell's share in both directions."""
-    return as_doubles(products.category_treemap(SalesModel.over(spark, data_dir).products))
+    return as_doubles(products.category_treemap(SalesModel.over(spark, data_dir).product_revenues))
 
 
 def category_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, share and rank of each category."""
-    return as_doubles(products.category_ranks(SalesModel.over(spark, data_dir).products))
+    return as_doubles(products.category_ranks(SalesModel.over(spark, data_dir).product_revenues))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make the first 80% of revenue, the next 15% and the rest."""
-    return as_doubles(products.abc_classes(gold.product_sales(SalesModel.over(spark, data_dir).sales)))
+    return as_doubles(products.abc_classes(gold.product_sales(SalesModel.over(spark, data_dir).anonymous_sales)))
 
 
 def region_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

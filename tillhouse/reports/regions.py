@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import dollars_label
-from tillhouse.functions.money import money_sum, ratio
+from tillhouse.functions.money import amount_sum, money_sum, ratio
 from tillhouse.operators.frames import as_rows
 from tillhouse.plans.gold import region_number
 from tillhouse.reports import measures
@@ -65,7 +65,7 @@ def store_performance(sales: DataFrame, stores: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("num_transactions"),
             F.count_distinct("customer_id").alias("unique_customers"),
-            money_sum("total_amount").alias("revenue"),
+            amount_sum("total_amount").alias("revenue"),
         )
     )
     listed = stores.where("store_id IS NOT NULL").select("store_id", "store_name", "store_type", "region")

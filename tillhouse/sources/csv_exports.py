@@ -73,11 +73,12 @@ class CsvExport:
         ``header`` is null if that line is missing or broken.
         """
         text = f"if(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
+        lines = rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '')"
         first = "get(lines, 0)"
         names = f"transform({self.quoting.fields(first)}, field -> {self.quoting.value('field')})"
         return (
             self.own_files(files)
-            .selectExpr("file_id", "load_date", "file_path", rf"array_remove(split({text}, r'\r?\n'), '') AS lines")
+            .selectExpr("file_id", "load_date", "file_path", f"{lines} AS lines")
             .selectExpr("*", f"if({self.quoting.is_well_formed(first)}, {names}, NULL) AS header")
         )
 
@@ -87,7 +88,7 @@ class CsvExport:
         origin = ("file_id", "load_date")
         return (
             self._data_lines(files)
-            .where(f"places IS NOT NULL AND {self.quoting.is_well_formed('line')}")
+            .where("reason IS NULL")
             .select(*origin, "places", "line")
             # Files differ hugely in size. Evening out the lines spreads a large file over many tasks and
             # gathers thousands of small ones into a few output files.
@@ -99,20 +100,18 @@ class CsvExport:
 
     def rejects(self, files: DataFrame) -> DataFrame:
         """The data lines that have broken quotes, or stand under a header that has."""
-        return (
-            self._data_lines(files)
-            .where(f"places IS NULL OR NOT {self.quoting.is_well_formed('line')}")
-            .withColumn("reason", F.expr("if(places IS NULL, 'broken_header', 'broken_quotes')"))
-            .drop("places")
-        )
+        return self._data_lines(files).where("reason IS NOT NULL").drop("places")
 
     def _data_lines(self, files: DataFrame) -> DataFrame:
         places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in RAW_COLUMNS[self.dataset])
+        reason = f"""CASE WHEN places IS NULL THEN 'broken_header'
+            WHEN NOT {self.quoting.is_well_formed("line")} THEN 'broken_quotes' END"""
         return (
             self.headers(files)
             .selectExpr("*", f"if(header IS NULL, NULL, array({places})) AS places")
             .selectExpr("file_id", "load_date", "file_path", "places", "posexplode_outer(lines) AS (data_line, line)")
             .where("data_line > 0")
+            .selectExpr("*", f"{reason} AS reason")
         )
 
 

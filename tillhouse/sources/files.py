@@ -24,7 +24,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
+def count_matches(spark: SparkSession, wildcard: str) -> int:
+    """The number of paths that match a wildcard."""
+    system, location = _locate(spark, wildcard)
+    return len(system.globStatus(location) or ())
+
+
+def write_note(spark: SparkSession, path: str, note: dict | None) -> None:
     """Write a small JSON document. Dates become ISO text."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
@@ -34,8 +40,14 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
         stream.close()
 
 
+def withdraw_note(spark: SparkSession, path: str) -> None:
+    """Make a note read as missing, before the files that it vouches for are touched."""
+    if exists(spark, path):
+        write_note(spark, path, None)
+
+
 def read_note(spark: SparkSession, path: str) -> dict | None:
-    """The document at ``path``, or None if it is missing or its writer was stopped halfway."""
+    """The document at ``path``, or None if it is missing or withdrawn, or its writer was stopped halfway."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None

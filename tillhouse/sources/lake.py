@@ -12,9 +12,10 @@ from tillhouse.session import scratch_folder
 from tillhouse.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_TABLE_NOTE = "_table.json"
 
-# The two facts are stored by day, so that date filters and refreshes touch only their own days.
-_PARTITION_COLUMN = {"sales_unified": "sale_date", "sales_performance_daily": "sale_date"}
+# The sales fact is stored by day, so that date filters and merges touch only their own days.
+_SILVER_PARTITIONS = {"sales_unified": "sale_date"}
 
 #: Partitions are named by their value as text: an ISO date, a number, or None.
 Partitions = Collection[str | None]
@@ -43,16 +44,12 @@ def in_partitions(column: str, partitions: Partitions) -> Column:
     return F.expr(" OR ".join(tests) or "false")
 
 
-def _schema_of(rows: DataFrame) -> dict:
-    return rows.schema.toNullable().jsonValue()
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of data files, optionally partitioned by one column.
 
-    The schema is noted beside the data after each write. The note lets an empty table be read, and marks the
-    table as complete: replacing a table takes the note away until the new rows are all there.
+    Schema and layout are noted beside the data after each write. The note lets an empty table be read, and marks
+    the table as complete: replacing a table withdraws the note until the new rows are all there.
     """
 
     spark: SparkSession
@@ -64,16 +61,21 @@ class Table:
 
     def is_complete(self) -> bool:
         """Whether the table has been written to the end."""
-        return files.read_note(self.spark, self._schema_note) is not None
+        return self._note() is not None
+
+    def has_its_layout(self) -> bool:
+        """Whether the table is complete and was written with this ``partition_by``."""
+        note = self._note()
+        return note is not None and note["partition_by"] == self.partition_by
 
     def read(self) -> DataFrame:
         """The rows as they are stored now, with the columns in their written order."""
-        note = files.read_note(self.spark, self._schema_note)
+        note = self._note()
         if note is None:
             raise IncompleteTableError(f"{self.path} is missing or only half written.")
-        schema = StructType.fromJson(note)
+        schema = StructType.fromJson(note["schema"])
         rows = self.spark.read.format(self.file_format).schema(schema).load(self.path)
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if self.partition_by else rows
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if note["partition_by"] else rows
 
     def read_or_empty(self, schema: str) -> DataFrame:
         """The rows of a log, or none with this schema if nothing has been appended yet."""
@@ -81,8 +83,9 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
+        files.withdraw_note(self.spark, f"{self.path}/{_TABLE_NOTE}")
         self._writer(rows).option("partitionOverwriteMode", "static").save(self.path)
-        files.write_note(self.spark, self._schema_note, _schema_of(rows))
+        self._mark_complete(rows)
 
     def replace_partitions(self, rows: DataFrame, now_empty: Partitions = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others alone.
@@ -96,12 +99,15 @@ class Table:
             partition = f"{self.partition_by}={_NULL_PARTITION if value is None else folder_name(value)}"
             no_rows = rows.drop(self.partition_by).limit(0)
             no_rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{partition}")
-        if files.read_note(self.spark, self._schema_note) != _schema_of(rows):
-            files.write_note(self.spark, self._schema_note, _schema_of(rows))
+        self._mark_complete(rows)
+
+    def _note(self) -> dict | None:
+        return files.read_note(self.spark, f"{self.path}/{_TABLE_NOTE}")
 
-    @property
-    def _schema_note(self) -> str:
-        return f"{self.path}/_schema.json"
+    def _mark_complete(self, rows: DataFrame) -> None:
+        note = {"partition_by": self.partition_by, "schema": rows.schema.toNullable().jsonValue()}
+        if note != self._note():
+            files.write_note(self.spark, f"{self.path}/{_TABLE_NOTE}", note)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
@@ -138,15 +144,15 @@ class Lake:
 
     def silver(self, name: str) -> Table:
         """A cleansed table."""
-        return self.table("silver", name, partition_by=_PARTITION_COLUMN.get(name))
+        return self.table("silver", name, partition_by=_SILVER_PARTITIONS.get(name))
 
-    def gold(self, name: str) -> Table:
+    def gold(self, name: str, partition_by: str | None = None) -> Table:
         """A report table."""
-        return self.table("gold", name, partition_by=_PARTITION_COLUMN.get(name), small_partitions=True)
+        return self.table("gold", name, partition_by=partition_by, small_partitions=True)
 
     def log(self, name: str) -> Table:
         """A gold table that grows by a few rows per load."""
-        return self.table("gold", name, partition_by="load_date", small_partitions=True)
+        return self.gold(name, partition_by="load_date")
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Store an intermediate result of a recurring job and read it back. The next run reuses the folder."""

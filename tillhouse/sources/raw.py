@@ -24,8 +24,12 @@ class SourceTables(dict):
         self.root = root
         self.declared = declared
 
+    def parquet_path(self, name: str) -> str:
+        """The file or folder of a table, if it is stored as Parquet."""
+        return f"{self.root}/{name}.parquet"
+
     def __missing__(self, name: str) -> DataFrame:
-        parquet, csv = f"{self.root}/{name}.parquet", f"{self.root}/{name}.csv"
+        parquet, csv = self.parquet_path(name), f"{self.root}/{name}.csv"
         if files.exists(self.spark, parquet):
             reader = self.spark.read.schema(SOURCE_SCHEMAS[name]) if self.declared else self.spark.read
             self[name] = reader.parquet(parquet)

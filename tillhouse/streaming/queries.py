@@ -15,7 +15,7 @@ from tillhouse.streaming.sources import catch_up, replay
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(SourceTables(spark, data_dir)[name], name)
+    return replay(SourceTables(spark, data_dir, declared=True), name)
 
 
 def stream_pos_exports_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.schemas import SOURCE_SCHEMAS
 from tillhouse.session import scratch_folder
+from tillhouse.sources import files
+from tillhouse.sources.raw import SourceTables
 
 
 def arrivals(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -14,14 +16,18 @@ def arrivals(spark: SparkSession, name: str, folder: str, files_per_batch: int =
     return spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, name: str, batches: int = 3) -> DataFrame:
-    """A stored table's rows, all and unchanged, as a stream of about ``batches`` batches of equal size."""
-    spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    written = len(spark.read.schema(SOURCE_SCHEMAS[name]).parquet(folder).inputFiles())
-    return arrivals(spark, name, folder, math.ceil(written / batches))
+def replay(source: SourceTables, name: str, batches: int = 3) -> DataFrame:
+    """A stored table's rows, all and unchanged, as a stream of about ``batches`` batches.
+
+    A file is the smallest unit of a batch. So a folder of enough Parquet files is streamed where it lies, and any
+    other table is first cut into such files.
+    """
+    spark, folder = source.spark, source.parquet_path(name)
+    if files.count_matches(spark, f"{folder}/*.parquet") < batches:
+        table, folder = source[name], scratch_folder(spark, "replay")
+        rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return arrivals(spark, name, folder, math.ceil(files.count_matches(spark, f"{folder}/*.parquet") / batches))
 
 
 def catch_up(job: DataStreamWriter) -> None:
