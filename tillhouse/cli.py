@@ -1,23 +1,25 @@
 """Run the lake's jobs and the named queries."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.catalog_merge import merge_catalog_snapshots
 from tillhouse.jobs.daily_load import run_daily_load, run_history
+from tillhouse.jobs.dashboards import export_dashboards
 from tillhouse.jobs.full_refresh import run_full_refresh
 from tillhouse.jobs.incremental import merge_sales_loads, refresh_daily_fact
+from tillhouse.jobs.ingest import land_all
+from tillhouse.jobs.snapshots import CATALOG_SNAPSHOTS, STORE_SNAPSHOTS
 from tillhouse.jobs.transform import STAGES, TransformRun
-from tillhouse.jobs.validate import log_checks, logged_checks
+from tillhouse.jobs.validate import backfill_check_log, log_checks, logged_checks, score_loads
 from tillhouse.named_queries import QUERIES
 from tillhouse.quality.gate import QualityGateError, enforce
 from tillhouse.session import build_session
 from tillhouse.sources.bronze import read_drop_folder
-from tillhouse.sources.csv_exports import CATALOG_EXPORTS
 from tillhouse.sources.csv_files import write_quoted_csv
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import SourceTables, Tables
@@ -36,6 +38,17 @@ _STREAMS = {
     "store-monitor": (streams.monitor_store_quality, ["store_sales"], []),
 }
 
+_SNAPSHOTS = {"products": CATALOG_SNAPSHOTS, "stores": STORE_SNAPSHOTS}
+
+# The parameters that some named queries take, each with how to read it from the command line.
+_QUERY_PARAMETERS = {
+    "first": date.fromisoformat,
+    "last": date.fromisoformat,
+    "n": int,
+    "scored_from": date.fromisoformat,
+    "model_path": str,
+}
+
 
 def _show(rows: DataFrame, count: int = 50) -> None:
     rows.show(count, truncate=False)
@@ -64,6 +77,18 @@ def _full_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     run_full_refresh(_lake(spark, options), SourceTables(spark, options.source)).show(vertical=True)
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land every delivered load in bronze."""
+    _show(land_all(_lake(spark, options), SourceTables(spark, options.source)).orderBy("load_date", "source"))
+
+
+def _backfill_checks(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Log and score the checks of every load in complete raw tables."""
+    lake = _lake(spark, options)
+    backfill_check_log(lake, SourceTables(spark, options.source))
+    score_loads(lake)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check complete raw tables and log the results."""
     results = log_checks(_lake(spark, options), SourceTables(spark, options.source))
@@ -85,9 +110,23 @@ def _merge_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh_daily_fact(lake)
 
 
-def _merge_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge new product snapshots into the catalog and log their changes."""
-    merge_catalog_snapshots(_lake(spark, options), SourceTables(spark, options.source)[CATALOG_EXPORTS.deliveries])
+def _merge_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge new snapshots into a master table and log their changes."""
+    snapshots = _SNAPSHOTS[options.master]
+    snapshots.merge(_lake(spark, options), SourceTables(spark, options.source)[snapshots.export.deliveries])
+
+
+def _export_dashboards(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the data behind each dashboard visual as CSV, and print the folders."""
+    lake = _lake(spark, options)
+    for visual in export_dashboards(lake):
+        print(visual.folder(lake))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the first rows of a statement over the views silver_<table> and gold_<table>."""
+    _lake(spark, options).create_views()
+    _show(spark.sql(options.statement), options.rows)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,7 +142,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the first rows of a named query, or write all of them."""
-    result = QUERIES[options.name](spark, options.source)
+    query = QUERIES[options.name]
+    given = {name: value for name in _QUERY_PARAMETERS if (value := getattr(options, name)) is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} has no parameter {', '.join(sorted(unknown))}.")
+    result = query(spark, options.source, **given)
     if options.output is None:
         _show(result, options.rows)
     elif options.format == "csv":
@@ -117,11 +160,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("queries", help="List the named queries.")
 
-    def command(name: str, action: Callable, uses_lake: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, source: bool = True, lake: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
-        options.add_argument("--source", required=True, help="the folder to read from")
-        if uses_lake:
+        if source:
+            options.add_argument("--source", required=True, help="the folder to read from")
+        if lake:
             options.add_argument("--lake", required=True, help="the root of bronze, silver and gold")
             options.add_argument("--format", choices=["parquet", "orc"], default="parquet")
         return options
@@ -130,20 +174,29 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--load-date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     daily.add_argument("--drop-folder", action="store_true", help="SOURCE holds this load's CSV and JSON files")
     command("full-refresh", _full_refresh)
+    command("land", _land)
     command("validate", _validate)
+    command("backfill-checks", _backfill_checks)
     transform = command("transform", _transform)
     transform.add_argument("--run", required=True, help="the run's name; give it again to resume")
     transform.add_argument("--until", choices=STAGES, default=STAGES[-1])
     command("merge-sales", _merge_sales)
-    command("merge-catalog", _merge_catalog)
+    command("merge-snapshots", _merge_snapshots).add_argument("master", choices=_SNAPSHOTS)
+    command("export-dashboards", _export_dashboards, source=False)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="an interval such as '5 minutes'; without it, catch up and stop")
-    query = command("query", _query, uses_lake=False)
+    sql = command("sql", _sql, source=False)
+    sql.add_argument("statement")
+    query = command("query", _query, lake=False)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="a new folder for the result")
     query.add_argument("--format", choices=["parquet", "orc", "csv"], default="parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    for name, kind in _QUERY_PARAMETERS.items():
+        takers = [query_name for query_name, each in QUERIES.items() if name in inspect.signature(each).parameters]
+        query.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"for {' and '.join(takers)}")
+    for showing in (sql, query):
+        showing.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 

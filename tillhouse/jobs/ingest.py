@@ -47,3 +47,15 @@ def land_all(lake: Lake, deliveries: Tables) -> DataFrame:
         )
 
     return union_all(run_together(lake.spark, [partial(land_and_count, feed) for feed in FEEDS]))
+
+
+def landed_rejects(lake: Lake) -> DataFrame:
+    """Every line and page that a landing set aside, with what the source system needs to send it again."""
+
+    def of_feed(feed: Feed) -> DataFrame:
+        bronze = Bronze(lake, feed)
+        names = {feed.id_column: "delivery_id", "line": "text", "body": "text"}
+        return bronze.rejects(bronze.loads()).withColumnsRenamed(names).withColumn("source", F.lit(feed.dataset))
+
+    rejects = union_all(map(of_feed, FEEDS))
+    return rejects.select("source", "load_date", "delivery_id", "file_path", "data_line", "reason", "text")

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import as_doubles
-from tillhouse.jobs import catalog_merge, daily_load, incremental, ingest, publish, validate
+from tillhouse.jobs import daily_load, dashboards, incremental, ingest, publish, validate
 from tillhouse.jobs.full_refresh import run_full_refresh
+from tillhouse.jobs.snapshots import CATALOG_SNAPSHOTS, STORE_SNAPSHOTS, Snapshots
 from tillhouse.jobs.transform import TransformRun
 from tillhouse.plans.model import SalesModel
 from tillhouse.session import run_together
@@ -26,9 +27,26 @@ def _landed_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return Bronze(lake, feed).read(ingest.land_feed(lake, feed, source[feed.deliveries]))
 
 
-def _publish_sales_fact(lake: Lake, source: SourceTables, *masters: str) -> None:
-    fact = partial(lake.silver(publish.SALES_FACT).replace, SalesModel(source).sales)
-    run_together(lake.spark, [fact, *(partial(publish.publish_cleansed, lake, source, name) for name in masters)])
+def _with_silver(spark: SparkSession, data_dir: str, *masters: str, by_day: bool) -> tuple[Lake, SourceTables]:
+    """A lake with the sales fact and these master tables. Only a job that merges into the fact needs it by day."""
+    lake, source = Lake.scratch(spark), SourceTables(spark, data_dir, declared=True)
+    fact = lake.silver(publish.SALES_FACT) if by_day else lake.table("silver", publish.SALES_FACT)
+    cleansings = [partial(publish.publish_cleansed, lake, source, name) for name in masters]
+    run_together(spark, [lambda: fact.replace(SalesModel(source).sales), *cleansings])
+    return lake, source
+
+
+def _with_gold(spark: SparkSession, data_dir: str) -> Lake:
+    lake, _ = _with_silver(spark, data_dir, "product_catalog", by_day=False)
+    publish.publish_gold(lake)
+    return lake
+
+
+def _merged_snapshots(spark: SparkSession, data_dir: str, snapshots: Snapshots) -> DataFrame:
+    lake, source = _open(spark, data_dir)
+    publish.publish_cleansed(lake, source, snapshots.export.dataset)
+    snapshots.merge(lake, source[snapshots.export.deliveries])
+    return snapshots.logged_changes(lake)
 
 
 def ingest_pos_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +74,13 @@ def ingest_sources_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.land_all(*_open(spark, data_dir))
 
 
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and pages that were set aside while landing all four sources, each with its origin."""
+    lake, source = _open(spark, data_dir)
+    ingest.land_all(lake, source)
+    return ingest.landed_rejects(lake)
+
+
 def validate_bronze(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
     """The eleven checks on both whole sales feeds, as logged."""
     job = validate.validate if raise_on_failure else validate.log_checks
@@ -93,10 +118,13 @@ def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue of the six gold tables, after publishing them from written silver."""
-    lake, source = _open(spark, data_dir)
-    _publish_sales_fact(lake, source, "product_catalog")
-    publish.publish_gold(lake)
-    return as_doubles(publish.gold_summary(lake))
+    return as_doubles(publish.gold_summary(_with_gold(spark, data_dir)))
+
+
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns and rows of each sales, product and region visual, after exporting it from gold as CSV."""
+    lake = _with_gold(spark, data_dir)
+    return dashboards.export_summary(lake, dashboards.export_dashboards(lake))
 
 
 def daily_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,16 +151,14 @@ def transform_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_unified_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact after the pending loads have been merged into it."""
-    lake, source = _open(spark, data_dir)
-    _publish_sales_fact(lake, source, "store_master")
+    lake, source = _with_silver(spark, data_dir, "store_master", by_day=True)
     incremental.merge_sales_loads(lake, source)
     return incremental.merged_sales(lake)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of the daily report fact that a refresh for the pending loads adds, removes or restates."""
-    lake, source = _open(spark, data_dir)
-    _publish_sales_fact(lake, source, "store_master", "product_catalog")
+    lake, source = _with_silver(spark, data_dir, "store_master", "product_catalog", by_day=True)
     publish.publish_gold(lake, [publish.DAILY_FACT])
     incremental.merge_sales_loads(lake, source)
     incremental.refresh_daily_fact(lake)
@@ -141,7 +167,9 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log after each delivered product snapshot has been merged into the silver catalog."""
-    lake, source = _open(spark, data_dir)
-    publish.publish_cleansed(lake, source, "product_catalog")
-    catalog_merge.merge_catalog_snapshots(lake, source[CATALOG_EXPORTS.deliveries])
-    return catalog_merge.logged_changes(lake)
+    return _merged_snapshots(spark, data_dir, CATALOG_SNAPSHOTS)
+
+
+def store_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores that each delivered snapshot opened, closed, renamed or moved to another region."""
+    return _merged_snapshots(spark, data_dir, STORE_SNAPSHOTS)

@@ -49,7 +49,7 @@ def predict_categories(catalog: DataFrame, smoothing: float = 5.0) -> DataFrame:
 
 
 def _clue_counts(clues: DataFrame) -> tuple[DataFrame, int]:
-    """How often each clue was ``seen`` in each ``candidate`` category of a given ``size``; and all labelled products."""
+    """How often each clue was ``seen`` in each ``candidate`` category of a given ``size``; and the sum of the sizes."""
     labelled = clues.where("category <> ''").withColumnRenamed("category", "candidate")
     is_any = F.col("clue") == _ANY_PRODUCT
     sizes = materialize(labelled.where(is_any).groupBy("candidate").agg(F.count("*").alias("size")), "category-sizes")

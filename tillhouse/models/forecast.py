@@ -31,10 +31,10 @@ def forecast(series: DataFrame, origin: date, days: int = 28) -> DataFrame:
     history = series.where(F.col("calendar_date") <= origin).withColumns(
         {"age": F.datediff(F.lit(origin), "calendar_date"), "weekday": F.weekday("calendar_date")}
     )
-    trading_days = history.groupBy("channel", "age", "weekday").agg(F.sum("revenue").alias("revenue")).where("revenue > 0")
-    pattern = (
-        trading_days.where(F.col("age") < _YEAR_DAYS).groupBy("channel", "weekday").agg(F.median("revenue").alias("usual"))
-    )
+    channel_days = history.groupBy("channel", "age", "weekday").agg(F.sum("revenue").alias("revenue"))
+    trading_days = channel_days.where("revenue > 0")
+    last_year = trading_days.where(F.col("age") < _YEAR_DAYS)
+    pattern = last_year.groupBy("channel", "weekday").agg(F.median("revenue").alias("usual"))
     levels = (
         history.join(pattern, ["channel", "weekday"], "left")
         .groupBy(*_SERIES)

@@ -21,7 +21,7 @@ _CATEGORY_CHART = "'category:' || coalesce(category, '')"
 _OVERALL_CHART = "'all'"
 
 
-def recommend(sales: DataFrame, catalog: DataFrame, n: int = 10, prior: float = 3.0) -> DataFrame:
+def recommend(sales: DataFrame, catalog: DataFrame, n: int = 10, prior: float = 8.0) -> DataFrame:
     """Each known customer's ``n`` best products that are in the catalog, have buyers and are new to the customer.
 
     ``prior`` is the number of purchases at which a customer's own taste weighs as much as everyone's.
@@ -59,5 +59,11 @@ def _charts(owned: DataFrame) -> DataFrame:
     )
     order = [F.desc("buyers"), F.col("product_id")]
     ranked = running_totals(entries, order, {"place": F.lit(1), "chart_buyers": F.col("buyers")}, ["chart"])
-    shares = ["buyers / chart_buyers_overall AS chart_share", f"try_divide(buyers, {in_catalog.count()}) AS overall_share"]
-    return materialize(ranked.selectExpr("chart", "place", "product_id", *shares), "charts")
+    charts = ranked.selectExpr(
+        "chart",
+        "place",
+        "product_id",
+        "buyers / chart_buyers_overall AS chart_share",
+        f"try_divide(buyers, {in_catalog.count()}) AS overall_share",
+    )
+    return materialize(charts, "charts")

@@ -112,4 +112,5 @@ def fit_segments(profiles: DataFrame, segments: int = 5, max_moving_share: float
 def _fit_scaling(profiles: DataFrame) -> SegmentModel:
     means = (f"coalesce(avg(log1p({name})), 0)" for name in FEATURES)
     deviations = (f"if(min({name}) < max({name}), stddev_pop(log1p({name})), 0)" for name in FEATURES)
-    return SegmentModel(*profiles.selectExpr(f"array({', '.join(means)})", f"array({', '.join(deviations)})").first(), [])
+    scaling = profiles.selectExpr(f"array({', '.join(means)})", f"array({', '.join(deviations)})").first()
+    return SegmentModel(*scaling, centres=[])

@@ -1,6 +1,8 @@
 """The raw rows that do not reach silver or the sales fact, each with the reason why."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_to_null
@@ -22,15 +24,15 @@ def _keep_raw_values(raw: DataFrame, cleansing: Cleansing) -> DataFrame:
     return as_text(raw.selectExpr("*", *copies), cleansing.dataset)
 
 
-def _quarantine_rows(assessed: DataFrame, cleansing: Cleansing, reason: Column) -> DataFrame:
-    copies = [name for name in assessed.columns if name.startswith(_RAW_PREFIX)]
+def _quarantine_rows(rejected: DataFrame, cleansing: Cleansing) -> DataFrame:
+    copies = [name for name in rejected.columns if name.startswith(_RAW_PREFIX)]
     as_sent = F.struct(*(F.col(f"`{name}`").alias(name.removeprefix(_RAW_PREFIX)) for name in copies))
-    return assessed.select(
+    return rejected.select(
         F.lit(cleansing.dataset).alias("dataset"),
         F.col(cleansing.key).alias("record_key"),
-        reason.alias("reason"),
+        "reason",
         F.to_json(as_sent, {"ignoreNullFields": "false"}).alias("raw_record"),
-    ).where("reason IS NOT NULL")
+    )
 
 
 def _flag_missing_region(assessed: DataFrame, dataset: str, stores: DataFrame) -> DataFrame:
@@ -43,13 +45,14 @@ def _flag_missing_region(assessed: DataFrame, dataset: str, stores: DataFrame) -
 
 def rule_breakers(raw: DataFrame, cleansing: Cleansing) -> DataFrame:
     """The quarantine rows that can be told without looking at any other row."""
-    return _quarantine_rows(cleansing.assess(_keep_raw_values(raw, cleansing)), cleansing, F.col("reason"))
+    return _quarantine_rows(cleansing.assess(_keep_raw_values(raw, cleansing)).where("reason IS NOT NULL"), cleansing)
 
 
 def rejected_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> DataFrame:
     """One source's rule breakers, valid rows that lose to another with their key, and sales without a region.
 
-    A valid row with a region and a key of its own is certain to be kept, so only the few others are ranked.
+    Each comes with its typed values and its ``reason``. A valid row with a region and a key of its own is certain
+    to be kept, so only the few others are ranked.
     """
     key = empty_to_null(cleansing.key)
     raw = spread_if_small(as_text(raw, cleansing.dataset), F.xxhash64(key))
@@ -58,14 +61,17 @@ def rejected_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> Da
     suspects = assessed.where("_repeated OR _no_region OR reason IS NOT NULL")
     ranked = flag_later_rows(suspects, cleansing.key, cleansing.valid_first_order, "_later")
     reason = F.coalesce("reason", F.when(F.col("_later"), "duplicate_key").when(F.col("_no_region"), "region_guard"))
-    return _quarantine_rows(ranked, cleansing, reason)
+    return ranked.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def quarantine(raw: Tables) -> DataFrame:
     """The rejected rows of all four sources. ``raw_record`` is the row as sent, in JSON."""
     stores = STORE_MASTER.clean(raw["store_master"])
-    sources = [lambda name=name: rejected_rows(raw[name], CLEANSINGS[name], stores) for name in DATASETS]
-    return union_all(run_together(stores.sparkSession, sources))
+
+    def of_source(cleansing: Cleansing) -> DataFrame:
+        return _quarantine_rows(rejected_rows(raw[cleansing.dataset], cleansing, stores), cleansing)
+
+    return union_all(run_together(stores.sparkSession, [partial(of_source, each) for each in CLEANSINGS.values()]))
 
 
 def outcome_counts(raw: Tables, quarantined: DataFrame) -> DataFrame:

@@ -120,8 +120,9 @@ class ColumnTypes(SchemaCheck):
     MISMATCH = "%s: expected %s, got %s"
 
     def _mismatches(self, table: DataFrame) -> list[str]:
-        found = {**self.expected, **dict(table.dtypes)}
-        return [self.MISMATCH % (name, kind, found[name]) for name, kind in self.expected.items() if found[name] != kind]
+        found = dict(table.dtypes)
+        wrong = {name: kind for name, kind in self.expected.items() if found.get(name, kind) != kind}
+        return [self.MISMATCH % (name, kind, found[name]) for name, kind in wrong.items()]
 
     def counts(self, table):
         return len(self.expected), len(self._mismatches(table))

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.parsing import parse_iso_timestamp, parse_timestamp
 from tillhouse.functions.text import empty_to_null
+from tillhouse.operators.calendar import fill_gaps
 from tillhouse.operators.dedupe import flag_repeated_keys
 from tillhouse.operators.frames import union_all
-from tillhouse.quality.checks import ForeignKey, Suites, status
+from tillhouse.quality.checks import FAILED, PASSED, WARNING, ForeignKey, Suites, status
 from tillhouse.schemas import AMOUNT_COLUMN, KEY_COLUMN, RAW_COLUMNS, TIME_COLUMN
 from tillhouse.sources.raw import Tables, as_text
 
@@ -79,6 +80,23 @@ def arrival_delays(raw: DataFrame, dataset: str) -> DataFrame:
     return delays.withColumn("cumulative_share", landed / F.sum("row_count").over(feed))
 
 
+def load_volumes(raw: DataFrame, dataset: str, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Each day's landed rows against the median of the same weekday in the ``weeks`` before.
+
+    Row checks cannot see rows that never came. A day without any is FAILED where rows are usual, and a day that is
+    off by more than ``factor`` either way gets a WARNING.
+    """
+    days = fill_gaps(raw.groupBy(F.lit(dataset).alias("dataset"), "load_date").count(), ["dataset"], "load_date")
+    weeks_before = Window.partitionBy(F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    landed, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = F.when(landed == 0, FAILED).when(~landed.between(usual / factor, usual * factor), WARNING)
+    return (
+        days.selectExpr("dataset", "load_date", "coalesce(count, 0) AS row_count")
+        .withColumn("usual_rows", F.percentile(landed, 0.5).over(weeks_before))
+        .withColumn("status", F.coalesce(F.when(usual > 0, verdict), F.lit(PASSED)))
+    )
+
+
 def recovered_times(raw: DataFrame, dataset: str) -> DataFrame:
     """The rows whose time the strict format rejects, with that time where it is another ISO form."""
     time = TIME_COLUMN[dataset]

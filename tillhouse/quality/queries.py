@@ -1,12 +1,14 @@
 """Quality reports, each computed from the raw tables in ``data_dir``."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.money import as_doubles
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.model import SalesModel
-from tillhouse.quality import drift, profiles
+from tillhouse.quality import drift, profiles, reconciliation
 from tillhouse.quality.acceptance import acceptance_checks
 from tillhouse.quality.checks import run_checks
 from tillhouse.quality.gate import enforce, verdicts
@@ -22,7 +24,9 @@ def _log_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(SourceTables(spark, data_dir), LOAD_CHECKS, by=["load_date"])
 
 
-def _for_each(spark: SparkSession, data_dir: str, datasets: tuple[str, ...], profile) -> DataFrame:
+def _for_each(
+    spark: SparkSession, data_dir: str, datasets: tuple[str, ...], profile: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
     raw = SourceTables(spark, data_dir)
     return union_all(run_together(spark, [partial(profile, raw[dataset], dataset) for dataset in datasets]))
 
@@ -76,6 +80,11 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each(spark, data_dir, SALES_DATASETS, profiles.arrival_delays)
 
 
+def dq_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sales feed and day, whether about as many rows landed as usual."""
+    return _for_each(spark, data_dir, SALES_DATASETS, profiles.load_volumes)
+
+
 def lenient_timestamp_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose time the strict format rejects, recovered where it is another ISO form."""
     return _for_each(spark, data_dir, SALES_DATASETS, profiles.recovered_times)
@@ -85,3 +94,15 @@ def run_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a rebuild from these tables has the expected volume, coverage and quarantine rate."""
     model = SalesModel.over(spark, data_dir)
     return acceptance_checks(model.raw, model.anonymous_sales)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge from the totals that each feed sent, over repairs and rejections, to reported revenue."""
+    model = SalesModel.over(spark, data_dir)
+    return as_doubles(reconciliation.revenue_bridge(model.raw, model.stores, model.anonymous_sales))
+
+
+def dq_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted sales whose total disagrees with their quantity, price and discount."""
+    model = SalesModel.over(spark, data_dir)
+    return as_doubles(reconciliation.total_mismatches(model.store_sales, model.online_sales))

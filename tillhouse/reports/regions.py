@@ -53,7 +53,7 @@ def channel_shares(channel_mix: DataFrame) -> DataFrame:
     """Both channels' shares of each region's revenue; a channel without sales has a row with 0."""
     per_channel = [money_sum(F.expr(f"if(channel = '{name}', revenue, 0)")).alias(name) for name in CHANNELS]
     regions = channel_mix.groupBy("region").agg(money_sum("revenue").alias("total"), *per_channel)
-    bars = [{"channel": name, "revenue": F.col(name), "channel_share": ratio(F.col(name), "total")} for name in CHANNELS]
+    bars = [{"channel": name, "revenue": F.col(name), "channel_share": ratio(name, "total")} for name in CHANNELS]
     return regions.select("region", as_rows(bars))
 
 

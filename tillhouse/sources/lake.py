@@ -154,6 +154,18 @@ class Lake:
         """A gold table that grows by a few rows per load."""
         return self.gold(name, partition_by="load_date")
 
+    def create_views(self) -> list[str]:
+        """Open every complete silver and gold table to ``spark.sql``, as ``<zone>_<table>``, and list the views."""
+        views = {
+            f"{zone}_{name}": self.table(zone, name)
+            for zone in ("silver", "gold")
+            for name in files.list_names(self.spark, self.path(zone))
+            if name.isidentifier() and self.table(zone, name).is_complete()
+        }
+        for view, table in views.items():
+            table.read().createOrReplaceTempView(view)
+        return list(views)
+
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Store an intermediate result of a recurring job and read it back. The next run reuses the folder."""
         table = self.table("staging", name)

@@ -61,7 +61,8 @@ class SurvivorLog:
         if batch_id > 0:
             arrived = self.lake.stage(f"{self.job}.{dataset}", arrived)
             earlier = log.read().where(f"batch_id < {batch_id} AND weight = 1")
-        log.replace_partitions(survivor_changes(earlier, arrived, self.cleansing).withColumn("batch_id", F.lit(batch_id)))
+        changes = survivor_changes(earlier, arrived, self.cleansing)
+        log.replace_partitions(changes.withColumn("batch_id", F.lit(batch_id)))
         return log.read().where(f"batch_id = {batch_id}").drop("batch_id")
 
 
@@ -91,8 +92,8 @@ class RunningTotals:
         if batch_id > 0:
             parts.append(self._after(batch_id - 1).read())
         columns = {"rows": "bigint", **self.sums, **{f"{name}_rows": "bigint" for name in self.sums}}
-        totals = union_all(parts).groupBy(*self.by).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in columns.items()))
-        self._after(batch_id).replace(totals.where("rows > 0"))
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in columns.items()]
+        self._after(batch_id).replace(union_all(parts).groupBy(*self.by).agg(*sums).where("rows > 0"))
         known = (f"if({name}_rows > 0, {name}, NULL) AS {name}" for name in self.sums)
         return self._after(batch_id).read().selectExpr(*self.by, "rows", *known)
 
