@@ -47,7 +47,8 @@ def test_percentiles_are_amounts_within_half_a_percent_of_their_rank(sales):
 def test_best_sellers_include_all_from_one_percent_and_none_below_half(sales):
     estimates = sketches.best_sellers(sales).toPandas()
     for region, sold in sales.toPandas().groupby("region").product_id:
-        shares, listed = sold.value_counts(normalize=True), estimates[estimates.region == region].set_index("product_id")
+        shares = sold.value_counts(normalize=True)
+        listed = estimates[estimates.region == region].set_index("product_id")
         assert set(shares[shares >= 0.01].index) <= set(listed.index) <= set(shares[shares >= 0.005].index)
         assert (listed.region_sales == len(sold)).all()
         assert (listed.estimated_sales / len(sold) - shares[listed.index]).abs().max() <= 0.005

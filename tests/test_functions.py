@@ -24,7 +24,8 @@ def utc(*parts: int) -> float:
 
 def test_a_number_is_a_plain_decimal_numeral(spark):
     readable = {"12": 12, " -1.5 ": -1.5, "+.5": 0.5, "7.": 7, "1e3": 1000, "2.5E-1": 0.25}
-    unreadable = [None, "", " ", ".", "NaN", "Infinity", "12,50", "$5", "10%", "1d", "0x1p3", "\t1", "1\n", "١", "1e999"]
+    unreadable = [None, "", " ", ".", "NaN", "Infinity", "12,50", "$5", "10%", "١", "1e999"]
+    unreadable += ["1d", "0x1p3", "\t1", "1\n"]
     assert_gives(spark, parsing.parse_number("text"), readable | dict.fromkeys(unreadable))
 
 
@@ -34,7 +35,8 @@ def test_a_whole_number_loses_its_fraction_and_fits_32_bits(spark):
 
 
 def test_a_strict_time_has_one_form_and_exists(spark):
-    unreadable = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "2024-1-1 10:00:00", "2024-01-01T10:00:00", "31-13-2026"]
+    unreadable = ["2023-02-29 10:00:00", "2024-01-01 24:00:00", "31-13-2026"]
+    unreadable += ["2024-1-1 10:00:00", "2024-01-01T10:00:00", "2024-01-01 10:00:00 "]
     expected = {"2024-02-29 23:59:59": utc(2024, 2, 29, 23, 59, 59)} | dict.fromkeys(unreadable)
     assert_gives(spark, parsing.parse_timestamp("text").cast("double"), expected)
 

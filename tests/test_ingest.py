@@ -103,7 +103,8 @@ def test_members_can_be_mapped_to_other_names(spark):
 
 @few_examples
 @given(st.lists(st.text(min_size=1), min_size=30))
-@example([" a ", "  ", '"', '""', '",', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\0", "#", "\ufeff", "null", "x" * 100_000])
+@example([" a ", "  ", '"', '""', '",', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\0", "#", "\ufeff", "null"])
+@example(["x" * 100_000])
 def test_any_text_survives_landing(spark, texts):
     landings = Bronze(Lake.scratch(spark), ORDER_PAGES)
     landings.land(pages(spark, json.dumps({"orders": [{"is_returned": text} for text in texts]})), MONDAY)

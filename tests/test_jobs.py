@@ -91,7 +91,8 @@ def test_a_failed_stage_is_reported_and_the_next_attempt_starts_with_it(spark, l
 
 @pytest.fixture
 def published(spark, lake) -> Lake:
-    model = SalesModel(tables(spark, store_sales=[till_line("A"), till_line("B", transaction_ts="2025-01-01 09:00:00")]))
+    lines = [till_line("A"), till_line("B", transaction_ts="2025-01-01 09:00:00")]
+    model = SalesModel(tables(spark, store_sales=lines))
     silver = {publish.SALES_FACT: model.sales, "product_catalog": model.catalog, "store_master": model.stores}
     for name, rows in silver.items():
         lake.silver(name).replace(rows)

@@ -48,7 +48,8 @@ def test_segments_are_stable_tighter_than_spend_tiers_and_can_be_reloaded(spark,
     assert set(own) == set(range(5))
     assert np.mean(distances(own).argmin(0) == own) >= 0.98
     assert own.choose(distances(own)).sum() < tiers.choose(distances(tiers)).sum()
-    assert_same_rows(SegmentModel.load(spark, str(tmp_path / "segments.json")).assign(segments.drop("segment")), segments)
+    reloaded = SegmentModel.load(spark, str(tmp_path / "segments.json"))
+    assert_same_rows(reloaded.assign(segments.drop("segment")), segments)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])

@@ -78,7 +78,7 @@ def test_counting_up_in_steps(spark):
 def test_repeated_pairs(spark, block_size):
     chance = random.Random(2)
     groups = [sorted(chance.sample(range(60), size)) for size in [50, 20, 20, 9, *[3] * 20, 1]]
-    members = frame(spark, "group int, item int", [(group, item) for group, items in enumerate(groups) for item in items])
+    members = frame(spark, "group int, item int", [(n, item) for n, items in enumerate(groups) for item in items])
     shared = Counter(pair for items in groups for pair in combinations(items, 2))
     assert values(repeated_pairs(members, block_size)) == sorted((*pair, n) for pair, n in shared.items() if n > 1)
 

@@ -41,7 +41,8 @@ def test_an_order_needs_a_quantity_and_a_total_but_no_time(spark):
 
 def test_only_an_unreadable_total_is_repaired(spark):
     factors = {"quantity": "1", "unit_price": "2.01", "discount_pct": "50"}
-    model = SalesModel(tables(spark, store_sales=[till_line(text, total_amount=text, **factors) for text in ("7", "?")]))
+    lines = [till_line(total, total_amount=total, **factors) for total in ("7", "?")]
+    model = SalesModel(tables(spark, store_sales=lines))
     assert values(model.store_sales, "transaction_id", "total_amount") == [("7", 7), ("?", 1.01)]
 
 

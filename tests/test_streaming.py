@@ -7,27 +7,28 @@ import pytest
 from tests.builders import MONDAY, TUESDAY, drop_file, export_file, order, page, tables, till_line
 from tests.compare import assert_same_rows, values
 from tillhouse.plans.model import SalesModel
-from tillhouse.streaming import jobs
+from tillhouse.streaming import jobs, state
 from tillhouse.streaming.sources import arrivals, catch_up
-from tillhouse.streaming.state import for_each_batch
 
-EARLIER = "2024-01-01 08:00:00"
+EARLY, EARLIER = "2024-06-01 08:00:00", "2024-01-01 08:00:00"
 TILL_BATCHES = [
     [till_line("A"), till_line("B", transaction_ts="2025-02-01 08:00:00"), till_line("C", quantity=None)],
-    [till_line("A", transaction_ts="2024-06-01 08:00:00"), till_line("C", quantity="-1"), till_line("D", store_id="S2")],
+    [till_line("A", transaction_ts=EARLY), till_line("C", quantity="-1"), till_line("D", store_id="S2")],
     [till_line(key, transaction_ts=EARLIER, total_amount="7") for key in "AAB"] + [till_line("C", quantity=None)],
 ]
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "LONG_HISTORY", 2)
+
     def stopping_after_second_batch(stream, lake, name, process):
         def process_and_stop(batch, batch_id):
             process(batch, batch_id)
             if batch_id == 1:
                 raise RuntimeError("stopped before the batch was committed")
 
-        return for_each_batch(stream, lake, name, process_and_stop)
+        return state.for_each_batch(stream, lake, name, process_and_stop)
 
     def run_job(job, *arguments, **feeds: list[list[dict]]) -> None:
         def start() -> None:
@@ -49,7 +50,8 @@ def test_each_till_export_is_landed_once(run, lake):
     files = [(1, content, TUESDAY), (2, content, MONDAY), (3, "", MONDAY)]
     batches = [[export_file(number, "exports/pos/store_sales.csv", *rest)] for number, *rest in files]
     run(jobs.land_till_exports, lake, pos_export_files=batches)
-    assert values(jobs.landed_till_files(lake), "file_id", "rows_landed", "rejects") == [(1, 2, 1), (2, 2, 1), (3, 0, 0)]
+    landed = values(jobs.landed_till_files(lake), "file_id", "rows_landed", "rejects")
+    assert landed == [(1, 2, 1), (2, 2, 1), (3, 0, 0)]
 
 
 def test_the_live_till_table_equals_the_batch_table(spark, run, lake):

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, year_month
 from tillhouse.functions.money import amount_sum, money_sum
+from tillhouse.operators.frames import union_all
+from tillhouse.session import checkpoint
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
@@ -36,23 +38,26 @@ def slicer_totals(sales: DataFrame, slicers: Sequence[str]) -> DataFrame:
     """Totals and exact customer counts for every combination of values of every subset of ``slicers``.
 
     ``cube`` with a distinct count would shuffle every sale once per subset. Here sales are first reduced to one
-    row per customer and finest cell, which bounds any customer's rows by the number of cells. Then they are
-    partitioned by customer once, and each task rolls its own customers up into all subsets.
+    row per customer and finest cell, which bounds any customer's rows by the number of cells. Sums are rolled up
+    from the cells alone. Customers are partitioned once, and each task counts its own in all subsets.
     """
     subsets = [[name for bit, name in enumerate(slicers) if mask >> bit & 1] for mask in range(2 ** len(slicers))]
-    sums = [F.sum(name).alias(name) for name in ("num_sales", "units_sold", "revenue")]
-    cells = sales.groupBy("customer_id", *slicers).agg(
-        F.count("*").alias("num_sales"),
-        F.sum("quantity").alias("units_sold"),
-        amount_sum("total_amount").alias("revenue"),
-    )
-    per_customer = (
-        cells.repartition("customer_id")
-        .withColumn("mask", F.expr(f"explode(sequence(0, {len(subsets) - 1}))"))
-        .withColumns({name: F.expr(f"if(getbit(mask, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(slicers)})
-        .groupBy("customer_id", "mask", *slicers)
-        .agg(*sums)
+
+    def in_every_subset(rows: DataFrame) -> DataFrame:
+        masked = {name: F.expr(f"if(getbit(mask, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(slicers)}
+        return rows.withColumn("mask", F.expr(f"explode(sequence(0, {len(subsets) - 1}))")).withColumns(masked)
+
+    visits = checkpoint(
+        sales.groupBy("customer_id", *slicers).agg(
+            F.count("*").alias("num_sales"),
+            F.sum("quantity").alias("units_sold"),
+            amount_sum("total_amount").alias("revenue"),
+        )
     )
-    totals = per_customer.groupBy("mask", *slicers).agg(*sums, F.count("customer_id").alias("unique_customers"))
+    sums = [F.sum(name).alias(name) for name in ("num_sales", "units_sold", "revenue")]
+    cells = in_every_subset(visits.groupBy(*slicers).agg(*sums))
+    customers = in_every_subset(visits.select("customer_id", *slicers).repartition("customer_id")).distinct()
+    counts = customers.groupBy("mask", *slicers).agg(F.count("customer_id").alias("customers"))
+    totals = union_all([cells, counts]).groupBy("mask", *slicers).agg(*sums, F.expr("sum(customers) unique_customers"))
     names = F.lit([",".join(subset) for subset in subsets])
     return totals.select(F.get(names, "mask").alias("grouped_by"), *totals.columns[1:])

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.publish import DAILY_FACT, SALES_FACT, publish_gold, publish_silver
+from tillhouse.jobs.publish import DAILY_FACT, publish_gold, publish_silver
 from tillhouse.jobs.validate import CHECK_LOG, dated_checks
 from tillhouse.operators.frames import side_by_side
 from tillhouse.quality.suites import REFRESH_CHECKS
@@ -47,7 +47,7 @@ def _metrics(lake: Lake, raw: Tables) -> DataFrame:
     return side_by_side(
         raw["store_sales"].selectExpr("count(*) AS till_lines"),
         raw["online_sales"].selectExpr("count(*) AS orders"),
-        lake.silver(SALES_FACT).read().selectExpr("count(*) AS clean"),
+        lake.gold(DAILY_FACT).read().selectExpr("coalesce(sum(num_transactions), 0) AS clean"),
         lake.gold("regional_insights").read().selectExpr("count(*) AS regions"),
         lake.log(CHECK_LOG).read().selectExpr("count(*) AS checks", "sum(records_failed) AS flagged"),
     ).selectExpr(

@@ -6,7 +6,8 @@ WITH counted AS (
         dataset,
         check_name,
         count(*) AS checked,
-        if(check_name = 'duplicate_primary_key', count(*) - count(DISTINCT record_key), count(*) FILTER (fails)) AS failed
+        if(check_name = 'duplicate_primary_key', count(*) - count(DISTINCT record_key), count(*) FILTER (fails))
+            AS failed
     FROM row_findings
     GROUP BY dataset, check_name, ROLLUP (load_date)
 ), expected AS (

@@ -23,19 +23,23 @@ def _with_features(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         "is_returned",
         "category",
         "channel",
-        "ln(quantity) AS log_quantity",
-        "log1p(order_total / quantity) AS log_unit_value",
+        "rint(ln(quantity) * 10) / 10 AS log_quantity",
+        "rint(log1p(order_total / quantity) * 10) / 10 AS log_unit_value",
     )
 
 
 def fit_return_model(orders: DataFrame, catalog: DataFrame) -> PipelineModel:
-    """Learn from the silver orders whose flag is 0 or 1. Keep the result with its own ``save`` and ``load``."""
-    flagged = _with_features(orders.where("is_returned IN (0, 1)"), catalog).select("is_returned", *_FEATURES)
+    """Learn from the silver orders whose flag is 0 or 1. Keep the result with its own ``save`` and ``load``.
+
+    The logarithms are rounded to tenths, so many orders share their features. The orders are scanned once to count
+    these, and the optimizer's passes then run over the weighted counts.
+    """
+    flagged = _with_features(orders.where("is_returned IN (0, 1)"), catalog).groupBy("is_returned", *_FEATURES).count()
     # One featureless order of each kind (Laplace's rule) keeps the fit defined when a kind is missing.
-    prior = orders.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS is_returned")
+    prior = orders.sparkSession.range(0, 2, 1, 1).selectExpr("int(id) AS is_returned", "1L AS count")
     stages = [
         FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(labelCol="is_returned", regParam=1e-3, tol=1e-5),
+        LogisticRegression(labelCol="is_returned", weightCol="count", regParam=1e-3, tol=1e-5),
     ]
     return Pipeline(stages=stages).fit(checkpoint(union_all([flagged, prior])))
 

@@ -1,15 +1,21 @@
-"""Keep all cores busy on small inputs, such as one day's load or one batch of a stream."""
+"""Fit the number of tasks to small inputs, such as one day's load or one batch of a stream."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Spark cuts files into splits of at least 4 MiB, so at most two tasks scan an input below the upper bound.
 # Below the lower one, more tasks would cost more than they save.
 _WORTH_SPREADING = range(128 << 10, 8 << 20)
 
+# A partitioned write of less than this does little but create files. On a local disk Hadoop starts a process for
+# each, and on a busy machine more than two tasks that do so at once slow each other down many times over.
+_SMALL_WRITE_BYTES, _SMALL_WRITE_TASKS = 32 << 20, 2
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimizer assumes for ``rows``: for a scan, that of its files. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files or other sources that ``rows`` are computed from; huge if unknown. Runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
 def spread_if_small(rows: DataFrame, key: Column) -> DataFrame:
@@ -18,6 +24,16 @@ def spread_if_small(rows: DataFrame, key: Column) -> DataFrame:
     A later step that groups by the same key then needs no shuffle of its own. The size bound also limits what a
     dominant key can put on one task to about what that task would have scanned anyway.
     """
-    if estimated_bytes(rows) not in _WORTH_SPREADING:
+    if input_bytes(rows) not in _WORTH_SPREADING:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def gather_for_writing(rows: DataFrame, partition_by: str, is_summary: bool = False) -> DataFrame:
+    """Bring each small partition's rows into one task, so that it gets one file, and spread a large one over many.
+
+    ``is_summary`` promises that the rows stay few however large their input is.
+    """
+    if is_summary or input_bytes(rows) < _SMALL_WRITE_BYTES:
+        return rows.repartition(_SMALL_WRITE_TASKS, F.xxhash64(partition_by))
+    return rows.hint("rebalance", partition_by)

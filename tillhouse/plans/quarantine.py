@@ -1,5 +1,6 @@
 """The raw rows that do not reach silver or the sales fact, each with the reason why."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -19,9 +20,8 @@ KEPT = "kept"
 _RAW_PREFIX = "_raw_"
 
 
-def _keep_raw_values(raw: DataFrame, cleansing: Cleansing) -> DataFrame:
-    copies = (f"`{name}` AS `{_RAW_PREFIX}{name}`" for name in raw.columns)
-    return as_text(raw.selectExpr("*", *copies), cleansing.dataset)
+def _keep_as_sent(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return raw.selectExpr("*", *(f"`{name}` AS `{_RAW_PREFIX}{name}`" for name in columns))
 
 
 def _quarantine_rows(rejected: DataFrame, cleansing: Cleansing) -> DataFrame:
@@ -45,7 +45,7 @@ def _flag_missing_region(assessed: DataFrame, dataset: str, stores: DataFrame) -
 
 def rule_breakers(raw: DataFrame, cleansing: Cleansing) -> DataFrame:
     """The quarantine rows that can be told without looking at any other row."""
-    return _quarantine_rows(cleansing.assess(_keep_raw_values(raw, cleansing)).where("reason IS NOT NULL"), cleansing)
+    return _quarantine_rows(cleansing.assess(_keep_as_sent(raw, raw.columns)).where("reason IS NOT NULL"), cleansing)
 
 
 def rejected_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def rejected_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> Da
     """
     key = empty_to_null(cleansing.key)
     raw = spread_if_small(as_text(raw, cleansing.dataset), F.xxhash64(key))
-    flagged = flag_repeated_keys(_keep_raw_values(raw, cleansing), key, "_repeated")
+    flagged = _keep_as_sent(flag_repeated_keys(raw, key, "_repeated"), raw.columns)
     assessed = _flag_missing_region(cleansing.assess(flagged), cleansing.dataset, stores)
     suspects = assessed.where("_repeated OR _no_region OR reason IS NOT NULL")
     ranked = flag_later_rows(suspects, cleansing.key, cleansing.valid_first_order, "_later")

@@ -8,7 +8,8 @@ WITH expected (place, column_name, expected_type) AS (
 ), compared AS (
     SELECT
         *,
-        if(inferred_type <> expected_type, format('{}: expected {}, got {}', column_name, expected_type, inferred_type), NULL)
+        CASE WHEN inferred_type <> expected_type
+            THEN format('{}: expected {}, got {}', column_name, expected_type, inferred_type) END
             AS mismatch
     FROM bronze_schema_inference JOIN expected USING (column_name)
     WHERE dataset IN ('store_sales', 'online_sales')

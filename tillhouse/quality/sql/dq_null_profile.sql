@@ -3,7 +3,8 @@
 WITH listed AS (
     SELECT table_name AS dataset, column_name
     FROM information_schema.columns
-    WHERE table_name IN ('store_sales', 'online_sales', 'product_catalog', 'store_master') AND column_name <> 'load_date'
+    WHERE table_name IN ('store_sales', 'online_sales', 'product_catalog', 'store_master')
+        AND column_name <> 'load_date'
 )
 SELECT
     dataset,

@@ -18,7 +18,9 @@ SELECT
     record_key,
     raw_ts,
     try_cast(trim(concat(part.day, ' ', part.clock, part.seconds)) AS TIMESTAMP)
-        - to_minutes(coalesce(try_cast(part.sign || part.hours AS INT) * 60 + try_cast(part.sign || part.minutes AS INT), 0))
+        - to_minutes(coalesce(
+            try_cast(part.sign || part.hours AS INT) * 60 + try_cast(part.sign || part.minutes AS INT), 0
+        ))
         AS recovered_ts,
     recovered_ts::DATE AS sale_date
 FROM unreadable

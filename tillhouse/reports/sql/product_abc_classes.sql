@@ -17,5 +17,6 @@ SELECT
     own::DOUBLE AS revenue,
     place AS position,
     if(overall > 0, so_far / overall, 0) AS cumulative_share,
-    CASE WHEN so_far - own < overall * 0.8 THEN 'A' WHEN so_far - own < overall * 0.95 THEN 'B' ELSE 'C' END AS abc_class
+    CASE WHEN so_far - own < overall * 0.8 THEN 'A' WHEN so_far - own < overall * 0.95 THEN 'B' ELSE 'C' END
+        AS abc_class
 FROM ranked

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.partitioning import gather_for_writing
 from tillhouse.session import scratch_folder
 from tillhouse.sources import files
 
@@ -57,7 +58,7 @@ class Table:
     partition_by: str | None = None
     file_format: str = "parquet"
     #: Set for summaries, whose partitions stay small however large the data gets.
-    small_partitions: bool = False
+    is_summary: bool = False
 
     def is_complete(self) -> bool:
         """Whether the table has been written to the end."""
@@ -112,12 +113,7 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
             return rows.write.format(self.file_format).mode("overwrite")
-        if self.small_partitions:
-            # Opening files is the main cost here, so all cores share it although the bytes would fit one task.
-            gathered = rows.repartition(self.spark.sparkContext.defaultParallelism, F.xxhash64(self.partition_by))
-        else:
-            # Rebalancing gathers each small partition into one file and spreads a large one over many tasks.
-            gathered = rows.hint("rebalance", self.partition_by)
+        gathered = gather_for_writing(rows, self.partition_by, self.is_summary)
         return gathered.write.format(self.file_format).mode("overwrite").partitionBy(self.partition_by)
 
 
@@ -138,9 +134,9 @@ class Lake:
         """A path below the root."""
         return "/".join([str(self.root).rstrip("/"), *map(folder_name, steps)])
 
-    def table(self, *steps: object, partition_by: str | None = None, small_partitions: bool = False) -> Table:
+    def table(self, *steps: object, partition_by: str | None = None, is_summary: bool = False) -> Table:
         """The table in a folder below the root."""
-        return Table(self.spark, self.path(*steps), partition_by, self.file_format, small_partitions)
+        return Table(self.spark, self.path(*steps), partition_by, self.file_format, is_summary)
 
     def silver(self, name: str) -> Table:
         """A cleansed table."""
@@ -148,7 +144,7 @@ class Lake:
 
     def gold(self, name: str, partition_by: str | None = None) -> Table:
         """A report table."""
-        return self.table("gold", name, partition_by=partition_by, small_partitions=True)
+        return self.table("gold", name, partition_by=partition_by, is_summary=True)
 
     def log(self, name: str) -> Table:
         """A gold table that grows by a few rows per load."""

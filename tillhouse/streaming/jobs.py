@@ -69,7 +69,7 @@ def maintain_store_sales(till_lines: DataFrame, lake: Lake) -> DataStreamWriter:
     def plan(batch: DataFrame, batch_id: int) -> Rewrite:
         arrived = lake.stage(LIVE_STORE_SALES, STORE_SALES.clean(batch).withColumn("batch_id", F.lit(batch_id)))
         stored = table.read()
-        changes = lake.stage(f"{LIVE_STORE_SALES}.changes", survivor_changes(stored, arrived, STORE_SALES))
+        changes = lake.stage(f"{LIVE_STORE_SALES}.changes", survivor_changes(stored, arrived, STORE_SALES, batch_id))
         displaced = changes.where("weight < 0")
         touched = distinct_partitions(displaced, "batch_id")
         remaining = stored.where(in_partitions("batch_id", touched)).join(displaced, STORE_SALES.key, "left_anti")

@@ -16,7 +16,10 @@ from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import rows_with_keys
 from tillhouse.plans.silver import Cleansing
-from tillhouse.sources.lake import Lake, Table
+from tillhouse.sources.lake import Lake, Table, distinct_partitions, in_partitions
+
+#: From this batch on, a pass over the keys alone first finds the few earlier batches whose rows are needed.
+LONG_HISTORY = 8
 
 
 def for_each_batch(
@@ -26,19 +29,20 @@ def for_each_batch(
     return stream.writeStream.option("checkpointLocation", lake.path("streams", job, "progress")).foreachBatch(process)
 
 
-def survivor_changes(stored: DataFrame | None, arrived: DataFrame, cleansing: Cleansing) -> DataFrame:
+def survivor_changes(stored: DataFrame, arrived: DataFrame, cleansing: Cleansing, batch_id: int) -> DataFrame:
     """The arrived rows that beat every stored row of their key (``weight`` 1), and the rows they displace (-1).
 
-    ``arrived`` holds a batch's cleansed rows, one per key, and should be stored. On a tie the stored row stays.
+    ``stored`` is partitioned by batch. ``arrived`` holds this batch's cleansed rows, one per key, and should be
+    written too. On a tie the stored row stays.
     """
-    challengers = arrived.withColumn("weight", F.lit(1))
-    if stored is None:
-        return challengers
+    if batch_id >= LONG_HISTORY:
+        needed = distinct_partitions(rows_with_keys(stored, arrived, [cleansing.key]), "batch_id")
+        stored = stored.where(in_partitions("batch_id", needed))
     order = cleansing.survivor_order
     holders = first_per_key(rows_with_keys(stored, arrived, [cleansing.key]), cleansing.key, order)
     duel = Window.partitionBy(cleansing.key).orderBy(*order, "weight").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        union_all([challengers, holders.withColumn("weight", F.lit(-1))])
+        union_all([arrived.withColumn("weight", F.lit(1)), holders.withColumn("weight", F.lit(-1))])
         .withColumn("_winner", F.first("weight").over(duel))
         .where("_winner = 1")
         .drop("_winner")
@@ -57,11 +61,12 @@ class SurvivorLog:
         """Cleanse a batch, and log and return its changes."""
         dataset = self.cleansing.dataset
         log = self.lake.table("streams", self.job, dataset, partition_by="batch_id")
-        arrived, earlier = self.cleansing.clean(raw), None
-        if batch_id > 0:
-            arrived = self.lake.stage(f"{self.job}.{dataset}", arrived)
+        if batch_id == 0:
+            changes = self.cleansing.clean(raw).withColumn("weight", F.lit(1))
+        else:
+            arrived = self.lake.stage(f"{self.job}.{dataset}", self.cleansing.clean(raw))
             earlier = log.read().where(f"batch_id < {batch_id} AND weight = 1")
-        changes = survivor_changes(earlier, arrived, self.cleansing)
+            changes = survivor_changes(earlier, arrived, self.cleansing, batch_id)
         log.replace_partitions(changes.withColumn("batch_id", F.lit(batch_id)))
         return log.read().where(f"batch_id = {batch_id}").drop("batch_id")
 
