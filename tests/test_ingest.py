@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+from datetime import timedelta
 
 import pytest
 from hypothesis import example, given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from tests.builders import MONDAY, TUESDAY, export_file, frame, page, tables
 from tests.compare import values
 from tests.faults import stopped_at
-from tillhouse.jobs.ingest import land_load
+from tillhouse.jobs.ingest import land_feed, land_load
 from tillhouse.sources import bronze
 from tillhouse.sources.bronze import Bronze, read_drop_folder
 from tillhouse.sources.csv_exports import CATALOG_EXPORTS, POS_EXPORTS
@@ -120,6 +121,13 @@ def test_landing_again_replaces_only_that_load(spark, lake):
     assert landings.rejects([MONDAY]).isEmpty()
 
 
+def test_a_backlog_lands_load_by_load(spark, lake):
+    days = [MONDAY + timedelta(number) for number in range(9)]
+    backlog = [page(day.day, json.dumps({"orders": [{"order_id": str(day)}]}), day) for day in days]
+    assert land_feed(lake, ORDER_PAGES, tables(spark, order_api_pages=backlog)["order_api_pages"]) == days
+    assert values(Bronze(lake, ORDER_PAGES).read(days[-1:]), "load_date", "order_id") == [(days[-1], str(days[-1]))]
+
+
 def test_a_stopped_landing_cannot_be_read(spark, lake):
     landings, files = Bronze(lake, POS_EXPORTS), till_files(spark, "transaction_id\nA")
     landings.land(files, MONDAY)

@@ -32,6 +32,12 @@ def test_replacing_leaves_nothing_of_the_earlier_rows(spark, tmp_path, file_form
         assert_same_rows(table.read(), frame(spark, SCHEMA, rows))
 
 
+def test_appending_a_load_again_replaces_it_even_with_no_rows(spark, table):
+    for day, rows in [(WEDNESDAY, [("d", 4)]), (WEDNESDAY, [("e", 5)]), (None, [])]:
+        table.append(frame(spark, "id string, amount int", rows), day)
+    assert values(table.read()) == [*STORED[:2], (WEDNESDAY, "e", 5)]
+
+
 def test_a_half_written_table_cannot_be_read(spark, table):
     with pytest.raises(Exception, match="disk full"):
         table.replace(spark.range(9).selectExpr("current_date() AS day", "if(id < 8, id, raise_error('disk full')) id"))

@@ -8,6 +8,7 @@ from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 from tests.odd_tables import ODD_TABLES
 from tillhouse.named_queries import QUERIES
+from tillhouse.operators import joins, partitioning, ranking
 from tillhouse.sql_definitions import definition, has_definition
 
 DATA_SETS = ("sample", "odd", "empty")
@@ -51,3 +52,16 @@ def test_time_zone_and_ansi_mode_change_nothing(spark, tmp_path, name):
     session.conf.set("spark.sql.ansi.enabled", "false")
     folder = write_tables(tmp_path, **ODD_TABLES)
     assert_matches_sql(QUERIES[name](session, folder), definition(name), folder)
+
+
+@pytest.mark.parametrize("name", ["product_trends", "product_abc_classes", "dq_quarantine", "sales_unified_upsert"])
+def test_the_plans_for_large_tables_give_the_same_rows(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(ranking, "ONE_TASK_BYTES", 0)
+    monkeypatch.setattr(partitioning, "SMALL_WRITE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    folder = write_tables(tmp_path, **ODD_TABLES)
+    assert_matches_sql(QUERIES[name](session, folder), definition(name), folder)

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import values
-from tillhouse.operators import joins
+from tillhouse.operators import joins, ranking
 from tillhouse.operators.calendar import fill_gaps
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.dedupe import first_per_key, flag_later_rows, flag_repeated_keys
 from tillhouse.operators.frames import count_up_to
 from tillhouse.operators.pairs import repeated_pairs
-from tillhouse.operators.ranking import running_totals
 
 ROWS = [("hot" if n % 3 == 0 else None if n % 50 == 1 else f"key {n * n % 701}", n * 7919 % 1009) for n in range(600)]
 BY_KEY = {key: sorted(value for other, value in ROWS if other == key) for key, _ in ROWS}
@@ -43,11 +42,13 @@ def test_repeated_keys_are_flagged(rows):
     assert Counter(values(flagged)) == Counter((key, value, len(BY_KEY[key]) > 1) for key, value in ROWS)
 
 
-def test_running_totals_continue_across_ranges(spark):
+@pytest.mark.parametrize("one_task_bytes", [0, ranking.ONE_TASK_BYTES], ids=["in ranges", "in one task"])
+def test_running_totals(spark, monkeypatch, one_task_bytes):
+    monkeypatch.setattr(ranking, "ONE_TASK_BYTES", one_task_bytes)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = frame(session, "key string, value int", ROWS)
-    totals = running_totals(rows, [F.desc("value")], {"total": F.col("value")}, ["key"])
+    totals = ranking.running_totals(rows, [F.desc("value")], {"total": F.col("value")}, ["key"])
     assert Counter(values(totals)) == Counter(
         (key, value, total, sum(group))
         for key, group in BY_KEY.items()

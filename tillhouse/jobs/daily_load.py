@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import MONEY, money_sum
 from tillhouse.jobs.ingest import land_load
-from tillhouse.jobs.publish import publish_gold, publish_silver
+from tillhouse.jobs.publish import publish_silver_and_gold
 from tillhouse.jobs.validate import log_checks, score_loads
 from tillhouse.operators.frames import side_by_side, union_all
 from tillhouse.quality.checks import PASSED
@@ -21,7 +21,7 @@ from tillhouse.sources.raw import Tables
 RUN_LOG = "load_runs"
 
 _RUN_SCHEMA = f"""
-    load_date date, status string, raw_sales_records bigint, checks_warning bigint, checks_failed bigint,
+    status string, raw_sales_records bigint, checks_warning bigint, checks_failed bigint,
     clean_sales_records bigint, gross_revenue {MONEY}, regions_covered bigint, products_sold bigint,
     published_load_date date
 """
@@ -38,17 +38,16 @@ def run_daily_load(lake: Lake, deliveries: Tables, load_date: date) -> bool:
     passed = outcome.first().verdict == PASSED
     if passed:
         _note_published(lake, None)
-        publish_silver(lake, raw)
-        publish_gold(lake)
+        publish_silver_and_gold(lake, raw)
         _note_published(lake, load_date)
         score_loads(lake, load_date)
-    lake.log(RUN_LOG).replace_partitions(_run_record(lake, raw, load_date, outcome, passed))
+    lake.log(RUN_LOG).append(_run_record(lake, raw, outcome, passed), load_date)
     return passed
 
 
 def run_history(lake: Lake) -> DataFrame:
     """One row per load that has been run. The figures of silver and gold are null for a failed load."""
-    return lake.log(RUN_LOG).read_or_empty(_RUN_SCHEMA)
+    return lake.log(RUN_LOG).read_or_empty(f"load_date date, {_RUN_SCHEMA}")
 
 
 def published_load(lake: Lake) -> date | None:
@@ -73,10 +72,10 @@ def _published_figures(lake: Lake) -> list[DataFrame]:
     ]
 
 
-def _run_record(lake: Lake, raw: Tables, load_date: date, outcome: DataFrame, passed: bool) -> DataFrame:
+def _run_record(lake: Lake, raw: Tables, outcome: DataFrame, passed: bool) -> DataFrame:
     record = side_by_side(
         outcome.withColumnRenamed("verdict", "status"),
         union_all(raw[name].select() for name in SALES_DATASETS).selectExpr("count(*) AS raw_sales_records"),
         *(_published_figures(lake) if passed else []),
-    ).withColumns({"load_date": F.lit(load_date), "published_load_date": F.lit(published_load(lake))})
+    ).withColumn("published_load_date", F.lit(published_load(lake)))
     return record.to(StructType.fromDDL(_RUN_SCHEMA))

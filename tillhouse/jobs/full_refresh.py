@@ -5,8 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.jobs.publish import DAILY_FACT, publish_gold, publish_silver
-from tillhouse.jobs.validate import CHECK_LOG, dated_checks
+from tillhouse.jobs.publish import DAILY_FACT, publish_silver_and_gold
+from tillhouse.jobs.validate import CHECK_LOG, restart_check_log
 from tillhouse.operators.frames import side_by_side
 from tillhouse.quality.suites import REFRESH_CHECKS
 from tillhouse.schemas import DATASETS
@@ -30,12 +30,8 @@ def run_full_refresh(lake: Lake, source: Tables) -> DataFrame:
     copies = {name: lake.table("bronze", name, "full") for name in DATASETS}
     run_together(lake.spark, [partial(table.replace, source[name]) for name, table in copies.items()])
     raw = {name: table.read() for name, table in copies.items()}
-
-    def rebuild() -> None:
-        publish_silver(lake, raw)
-        publish_gold(lake, DASHBOARD_TABLES)
-
-    run_together(lake.spark, [rebuild, lambda: lake.log(CHECK_LOG).replace(dated_checks(raw, None, REFRESH_CHECKS))])
+    rebuild = partial(publish_silver_and_gold, lake, raw, DASHBOARD_TABLES)
+    run_together(lake.spark, [rebuild, partial(restart_check_log, lake, raw, REFRESH_CHECKS)])
 
     metrics, path = _metrics(lake, raw), lake.path("runs", "full_refresh.json")
     measured = metrics.first().asDict()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.session import run_together
+from tillhouse.session import CONCURRENT_ACTIONS, run_together
 from tillhouse.sources.bronze import FEEDS, Bronze, Feed, load_dates
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import Tables
@@ -27,8 +27,13 @@ def landed_tables(lake: Lake, loads: Sequence[date]) -> dict[str, DataFrame]:
 
 
 def land_feed(lake: Lake, feed: Feed, deliveries: DataFrame) -> list[date]:
-    """Land every load for which one source has deliveries, and return their dates."""
+    """Land every load for which one source has deliveries, and return their dates.
+
+    A long backlog is first sorted into its loads, so that each landing scans only its own deliveries.
+    """
     loads = load_dates(deliveries)
+    if len(loads) > CONCURRENT_ACTIONS:
+        deliveries = lake.stage(feed.deliveries, deliveries, partition_by="load_date")
     run_together(lake.spark, [partial(Bronze(lake, feed).land, deliveries, load) for load in loads])
     return loads
 

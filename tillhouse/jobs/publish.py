@@ -45,17 +45,24 @@ def publish_quarantine(lake: Lake, raw: Tables) -> None:
 
 
 def publish_silver(lake: Lake, raw: Tables) -> None:
-    """Replace the four cleansed tables, the sales fact and the quarantine.
+    """Replace the four cleansed tables, the sales fact and the quarantine."""
+    publish_silver_and_gold(lake, raw, gold_tables=())
 
-    The fact is built from the written tables, so that no sale is parsed and deduplicated a second time.
+
+def publish_silver_and_gold(lake: Lake, raw: Tables, gold_tables: Collection[str] = GOLD_TABLES) -> None:
+    """Replace silver and then report tables. No report reads the quarantine, so it is written alongside both.
+
+    Each step reads what the one before has written, so that no sale is parsed and deduplicated a second time.
     """
 
-    def cleanse_and_unify() -> None:
+    def step_by_step() -> None:
         run_together(lake.spark, [partial(publish_cleansed, lake, raw, dataset) for dataset in DATASETS])
         written = (lake.silver(name).read() for name in ("store_sales", "online_sales", "store_master"))
         lake.silver(SALES_FACT).replace(unify_sales(*written))
+        if gold_tables:
+            publish_gold(lake, gold_tables)
 
-    run_together(lake.spark, [cleanse_and_unify, partial(publish_quarantine, lake, raw)])
+    run_together(lake.spark, [step_by_step, partial(publish_quarantine, lake, raw)])
 
 
 def publish_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
@@ -64,14 +71,18 @@ def publish_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
     if unknown:
         raise ValueError(f"No such gold tables: {', '.join(sorted(unknown))}")
     sales, catalog = lake.silver(SALES_FACT).read(), lake.silver("product_catalog").read()
+    roll_ups = [name for name in _FROM_DAILY_FACT if name in tables]
+
+    def roll_up(name: str) -> None:
+        lake.gold(name).replace(_FROM_DAILY_FACT[name](lake.gold(DAILY_FACT).read()))
 
-    def publish(plans: dict, *inputs: DataFrame) -> None:
-        wanted = [name for name in plans if name in tables]
-        run_together(lake.spark, [lambda name=name: lake.gold(name).replace(plans[name](*inputs)) for name in wanted])
+    def aggregate(name: str) -> None:
+        if name in tables:
+            lake.gold(name).replace(_FROM_SILVER[name](sales, catalog))
+        if name == DAILY_FACT:
+            run_together(lake.spark, [partial(roll_up, each) for each in roll_ups])
 
-    publish(_FROM_SILVER, sales, catalog)
-    if _FROM_DAILY_FACT.keys() & set(tables):
-        publish(_FROM_DAILY_FACT, lake.gold(DAILY_FACT).read())
+    run_together(lake.spark, [partial(aggregate, name) for name in _FROM_SILVER])
 
 
 def silver_summary(lake: Lake, raw: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.money import as_doubles
 from tillhouse.jobs import daily_load, dashboards, incremental, ingest, publish, validate
 from tillhouse.jobs.full_refresh import run_full_refresh
-from tillhouse.jobs.snapshots import CATALOG_SNAPSHOTS, STORE_SNAPSHOTS, Snapshots
+from tillhouse.jobs.snapshots import CATALOG_SNAPSHOTS, STORE_SNAPSHOTS, Snapshots, with_sales_at_stake
 from tillhouse.jobs.transform import TransformRun
 from tillhouse.plans.model import SalesModel
 from tillhouse.session import run_together
@@ -170,6 +170,7 @@ def catalog_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_snapshots(spark, data_dir, CATALOG_SNAPSHOTS)
 
 
-def store_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores that each delivered snapshot opened, closed, renamed or moved to another region."""
-    return _merged_snapshots(spark, data_dir, STORE_SNAPSHOTS)
+def store_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores that each delivered snapshot opens, closes, renames or reassigns, with their sales on record."""
+    changes = _merged_snapshots(spark, data_dir, STORE_SNAPSHOTS)
+    return as_doubles(with_sales_at_stake(changes, SalesModel.over(spark, data_dir).store_sales))

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import amount_sum
 from tillhouse.plans.silver import CLEANSINGS
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources import files
@@ -34,12 +35,12 @@ class Snapshots:
         merged = [date.fromisoformat(note.removesuffix(".merged")) for note in notes if note.endswith(".merged")]
         if merged:
             export_files = export_files.where(F.col("load_date") > max(merged))
-        listed = lake.stage(f"{dataset}.exports", self.export.rows(export_files))
+        listed = lake.stage(f"{dataset}.exports", self.export.rows(export_files), partition_by="load_date")
         for load_date in load_dates(listed):
             of_load = listed.where(F.col("load_date") == load_date)
             snapshot = lake.stage(f"{dataset}.snapshot", CLEANSINGS[dataset].clean(of_load))
             if f"{load_date}.logged" not in notes:
-                self._change_log(lake).replace_partitions(self.changes(master.read(), snapshot, load_date))
+                self._change_log(lake).append(self.changes(master.read(), snapshot), load_date)
                 files.write_note(lake.spark, f"{progress}/{load_date}.logged", {})
             master.replace(snapshot)
             files.write_note(lake.spark, f"{progress}/{load_date}.merged", {})
@@ -49,9 +50,9 @@ class Snapshots:
         if self._change_log(lake).is_complete():
             return self._change_log(lake).read()
         nothing = lake.silver(self.export.dataset).read().limit(0)
-        return self.changes(nothing, nothing, None)
+        return self.changes(nothing, nothing).selectExpr("CAST(NULL AS date) AS load_date", "*")
 
-    def changes(self, old: DataFrame, new: DataFrame, load_date: date | None) -> DataFrame:
+    def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The records that differ between two cleansed states of the table. Rows without an id are ignored."""
         key, *attributes = RAW_COLUMNS[self.export.dataset]
 
@@ -63,9 +64,7 @@ class Snapshots:
             state(old, "old")
             .join(state(new, "new"), key, "full")
             .where("old IS DISTINCT FROM new")
-            .withColumn("load_date", F.lit(load_date).cast("date"))
             .selectExpr(
-                "load_date",
                 key,
                 "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
                 f"if(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
@@ -80,3 +79,16 @@ class Snapshots:
 
 CATALOG_SNAPSHOTS = Snapshots(CATALOG_EXPORTS, watched="unit_price")
 STORE_SNAPSHOTS = Snapshots(STORE_EXPORTS, watched="region")
+
+
+def with_sales_at_stake(store_changes: DataFrame, store_sales: DataFrame) -> DataFrame:
+    """Add each changed store's silver till lines and revenue.
+
+    A sale takes the region that its store has when the fact is built. The next rebuild therefore moves this much
+    history with a reassigned store, and quarantines it with a deleted one.
+    """
+    totals = store_sales.groupBy("store_id").agg(
+        F.count("*").alias("num_transactions"), amount_sum("total_amount").alias("revenue")
+    )
+    or_zero = (F.coalesce(name, F.lit(0)).alias(name) for name in totals.columns[1:])
+    return store_changes.join(totals, "store_id", "left").select(*store_changes.columns, *or_zero)

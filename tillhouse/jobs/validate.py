@@ -16,17 +16,17 @@ CHECK_LOG = "dq_check_results"
 SCORECARD = "dq_scorecard"
 
 
-def dated_checks(raw: Tables, load_date: date | None, suites: Suites) -> DataFrame:
-    """The check log of ``raw`` under one load date; None stands for whole tables."""
-    return run_checks(raw, suites).select(F.lit(load_date).cast("date").alias("load_date"), "*")
-
-
 def log_checks(lake: Lake, raw: Tables, load_date: date | None = None, suites: Suites = LOAD_CHECKS) -> DataFrame:
-    """Check ``raw``, append the results to the log, and return them as logged."""
-    lake.log(CHECK_LOG).replace_partitions(dated_checks(raw, load_date, suites))
+    """Check one load, or without a date whole tables. Append the results to the log, and return them as logged."""
+    lake.log(CHECK_LOG).append(run_checks(raw, suites), load_date)
     return logged_checks(lake, load_date)
 
 
+def restart_check_log(lake: Lake, raw: Tables, suites: Suites) -> None:
+    """Make the checks of whole tables, which have no load date, the log's only content."""
+    lake.log(CHECK_LOG).replace(run_checks(raw, suites).selectExpr("CAST(NULL AS date) AS load_date", "*"))
+
+
 def logged_checks(lake: Lake, load_date: date | None) -> DataFrame:
     """One load's rows of the check log."""
     return lake.log(CHECK_LOG).read().where(in_partitions("load_date", [load_date])).drop("load_date")

@@ -10,9 +10,11 @@ from tillhouse.schemas import IN_STORE
 from tillhouse.session import checkpoint
 
 _MOST_SWEEPS_PER_CHECK = 6
-# Sparse tables converge slowly. Overshooting small corrections by this power speeds them up and still
-# converges (Thibault, Chizat, Dossal and Papadakis, 2017).
+# Sparse tables converge slowly. Overshooting small corrections by this power speeds them up
+# (Thibault, Chizat, Dossal and Papadakis, 2017).
 _OVERSHOOT, _SMALL_CORRECTION = 1.6, 0.25
+# Dense tables are done before these checks, and plain sweeps, which always converge, take over after them.
+_CHECKS_WITH_OVERSHOOT = range(1, 20)
 
 
 def expected_store_revenue(sales: DataFrame, tolerance: float = 0.004) -> DataFrame:
@@ -32,7 +34,7 @@ def expected_store_revenue(sales: DataFrame, tolerance: float = 0.004) -> DataFr
     for checks in count():
         for _ in range(min(2 + 2 * checks, _MOST_SWEEPS_PER_CHECK)):
             for margin in ("store_id", "sale_date"):
-                cells = cells.withColumn("expected_revenue", _rescaled(margin, overshoot=checks > 0))
+                cells = cells.withColumn("expected_revenue", _rescaled(margin, checks in _CHECKS_WITH_OVERSHOOT))
         cells = checkpoint(cells)
         if _worst_margin(cells) <= tolerance:
             return cells.withColumn("revenue_ratio", F.col("revenue") / F.col("expected_revenue"))

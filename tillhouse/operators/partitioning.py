@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 # Below the lower one, more tasks would cost more than they save.
 _WORTH_SPREADING = range(128 << 10, 8 << 20)
 
-# A partitioned write of less than this does little but create files. On a local disk Hadoop starts a process for
-# each, and on a busy machine more than two tasks that do so at once slow each other down many times over.
-_SMALL_WRITE_BYTES, _SMALL_WRITE_TASKS = 32 << 20, 2
+#: A partitioned write from less input than this does little but create files.
+SMALL_WRITE_BYTES = 32 << 20
+# On a local disk Hadoop starts a process for each file. On a busy machine, more tasks that do so at once slow each
+# other down many times over.
+_SMALL_WRITE_TASKS = 2
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -34,6 +36,6 @@ def gather_for_writing(rows: DataFrame, partition_by: str, is_summary: bool = Fa
 
     ``is_summary`` promises that the rows stay few however large their input is.
     """
-    if is_summary or input_bytes(rows) < _SMALL_WRITE_BYTES:
+    if is_summary or input_bytes(rows) < SMALL_WRITE_BYTES:
         return rows.repartition(_SMALL_WRITE_TASKS, F.xxhash64(partition_by))
     return rows.hint("rebalance", partition_by)

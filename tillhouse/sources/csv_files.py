@@ -10,6 +10,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file with line breaks in its values is read by one task, so none may grow large.
+_ROWS_PER_FILE = 1_000_000
+
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **options) -> DataFrame:
     """Files or a wildcard with the header's columns, as text unless ``infer_types`` is set.
@@ -22,7 +25,8 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False, **option
 
 def write_quoted_csv(rows: DataFrame, folder: str, mode: str = "errorifexists", extension: str = "csv") -> None:
     """Write every value in quotes. Null is written as empty text."""
-    rows.write.mode(mode).options(**_DIALECT, quoteAll=True, lineSep="\n", extension=extension).csv(folder)
+    writer = rows.write.options(**_DIALECT, quoteAll=True, lineSep="\n", extension=extension)
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(folder, mode=mode)
 
 
 def read_quoted_csv(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:

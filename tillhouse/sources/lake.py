@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -88,20 +89,30 @@ class Table:
         self._writer(rows).option("partitionOverwriteMode", "static").save(self.path)
         self._mark_complete(rows)
 
+    def append(self, rows: DataFrame, partition: date | int | None) -> None:
+        """Add one load or batch as a partition of its own, without a shuffle. Adding it again replaces it.
+
+        The partition column comes first in the table. None stands for a missing date.
+        """
+        self._write_partition(rows, partition)
+        value = F.lit(partition).cast("int" if isinstance(partition, int) else "date")
+        self._mark_complete(rows.select(value.alias(self.partition_by), "*"))
+
     def replace_partitions(self, rows: DataFrame, now_empty: Partitions = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others alone.
 
-        This is how logs are appended to: writing a load or batch again replaces its earlier copy. Spark only
-        replaces partitions that receive rows, so those that should end up with none are named in ``now_empty``.
-        A column that ``rows`` add to the table is null in the other partitions.
+        Spark only replaces partitions that receive rows, so those that should end up with none are named in
+        ``now_empty``. A column that ``rows`` add to the table is null in the other partitions.
         """
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
-        for value in now_empty:
-            partition = f"{self.partition_by}={_NULL_PARTITION if value is None else folder_name(value)}"
-            no_rows = rows.drop(self.partition_by).limit(0)
-            no_rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{partition}")
+        for partition in now_empty:
+            self._write_partition(rows.drop(self.partition_by).limit(0), partition)
         self._mark_complete(rows)
 
+    def _write_partition(self, rows: DataFrame, partition: object) -> None:
+        folder = f"{self.partition_by}={_NULL_PARTITION if partition is None else folder_name(partition)}"
+        rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{folder}")
+
     def _note(self) -> dict | None:
         return files.read_note(self.spark, f"{self.path}/{_TABLE_NOTE}")
 
@@ -162,8 +173,8 @@ class Lake:
             table.read().createOrReplaceTempView(view)
         return list(views)
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store an intermediate result of a recurring job and read it back. The next run reuses the folder."""
-        table = self.table("staging", name)
+        table = self.table("staging", name, partition_by=partition_by)
         table.replace(rows)
         return table.read()

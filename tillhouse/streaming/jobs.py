@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import utc_hour, week_start
 from tillhouse.functions.money import MONEY, exact
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import rows_with_keys
 from tillhouse.plans import gold, silver
 from tillhouse.plans.quarantine import rule_breakers
 from tillhouse.plans.silver import ONLINE_SALES, STORE_SALES
@@ -32,10 +33,6 @@ def per_batch(lake: Lake, *steps: str) -> Table:
     return lake.table(*steps, partition_by="batch_id")
 
 
-def _append(table: Table, rows: DataFrame, batch_id: int) -> None:
-    table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
-
-
 def land_till_exports(exports: DataFrame, lake: Lake) -> DataStreamWriter:
     """Land till exports in the bronze folders of their loads as they arrive, and list the files that were read."""
     bronze, file_list = Bronze(lake, POS_EXPORTS), per_batch(lake, "bronze", "till_files")
@@ -44,7 +41,7 @@ def land_till_exports(exports: DataFrame, lake: Lake) -> DataStreamWriter:
         read = POS_EXPORTS.own_files(batch)
         landings = [partial(bronze.land, read, load_date, batch_id) for load_date in load_dates(read)]
         run_together(lake.spark, landings)
-        _append(file_list, read.select("file_id", "load_date", "file_path"), batch_id)
+        file_list.append(read.select("file_id", "load_date", "file_path"), batch_id)
 
     return for_each_batch(exports, lake, "till_exports", land)
 
@@ -66,23 +63,28 @@ def maintain_store_sales(till_lines: DataFrame, lake: Lake) -> DataStreamWriter:
     """
     table, quarantine = per_batch(lake, "silver", LIVE_STORE_SALES), per_batch(lake, "silver", "dq_quarantine_live")
 
-    def plan(batch: DataFrame, batch_id: int) -> Rewrite:
-        arrived = lake.stage(LIVE_STORE_SALES, STORE_SALES.clean(batch).withColumn("batch_id", F.lit(batch_id)))
-        stored = table.read()
-        changes = lake.stage(f"{LIVE_STORE_SALES}.changes", survivor_changes(stored, arrived, STORE_SALES, batch_id))
-        displaced = changes.where("weight < 0")
-        touched = distinct_partitions(displaced, "batch_id")
-        remaining = stored.where(in_partitions("batch_id", touched)).join(displaced, STORE_SALES.key, "left_anti")
-        return Rewrite(touched, remaining.unionByName(changes.where("weight > 0").drop("weight")))
+    def without_displaced_rows(batch_id: int) -> Rewrite:
+        stored, key = table.read(), [STORE_SALES.key]
+        earlier, newest = stored.where(f"batch_id < {batch_id}"), stored.where(f"batch_id = {batch_id}")
+        touched = distinct_partitions(rows_with_keys(earlier, newest, key), "batch_id")
+        return Rewrite(touched, stored.where(in_partitions("batch_id", touched)).join(newest, key, "left_anti"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            merge = partial(_append, table, STORE_SALES.clean(batch), batch_id)
-        else:
-            merge = partial(Merges(table).apply, partial(plan, batch, batch_id), batch_id)
-        run_together(lake.spark, [merge, partial(_append, quarantine, rule_breakers(batch, STORE_SALES), batch_id)])
+            table.append(STORE_SALES.clean(batch), batch_id)
+            return
+        merges = Merges(table)
+        merges.finish_pending()
+        arrived = lake.stage(LIVE_STORE_SALES, STORE_SALES.clean(batch))
+        changes = survivor_changes(table.read().where(f"batch_id < {batch_id}"), arrived, STORE_SALES, batch_id)
+        table.append(changes.where("weight > 0").drop("weight"), batch_id)
+        merges.apply(partial(without_displaced_rows, batch_id), batch_id)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        keep_rejects = partial(quarantine.append, rule_breakers(batch, STORE_SALES), batch_id)
+        run_together(lake.spark, [partial(upsert, batch, batch_id), keep_rejects])
 
-    return for_each_batch(till_lines, lake, LIVE_STORE_SALES, upsert)
+    return for_each_batch(till_lines, lake, LIVE_STORE_SALES, update)
 
 
 def maintain_daily_fact(
@@ -131,7 +133,7 @@ def maintain_hourly_orders(pages: DataFrame, lake: Lake) -> DataStreamWriter:
         lake.gold(HOURLY_ORDERS).replace(totals.add(orders, batch_id).withColumnRenamed("rows", "num_orders"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        keep_rejects = partial(_append, rejected, ORDER_PAGES.rejects(batch), batch_id)
+        keep_rejects = partial(rejected.append, ORDER_PAGES.rejects(batch), batch_id)
         run_together(lake.spark, [partial(count_orders, batch, batch_id), keep_rejects])
 
     return for_each_batch(pages, lake, HOURLY_ORDERS, update)

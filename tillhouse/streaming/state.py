@@ -45,7 +45,7 @@ def survivor_changes(stored: DataFrame, arrived: DataFrame, cleansing: Cleansing
         union_all([arrived.withColumn("weight", F.lit(1)), holders.withColumn("weight", F.lit(-1))])
         .withColumn("_winner", F.first("weight").over(duel))
         .where("_winner = 1")
-        .drop("_winner")
+        .drop("_winner", "batch_id")
     )
 
 
@@ -67,7 +67,7 @@ class SurvivorLog:
             arrived = self.lake.stage(f"{self.job}.{dataset}", self.cleansing.clean(raw))
             earlier = log.read().where(f"batch_id < {batch_id} AND weight = 1")
             changes = survivor_changes(earlier, arrived, self.cleansing, batch_id)
-        log.replace_partitions(changes.withColumn("batch_id", F.lit(batch_id)))
+        log.append(changes, batch_id)
         return log.read().where(f"batch_id = {batch_id}").drop("batch_id")
 
 
