@@ -11,8 +11,12 @@ from tillhouse.named_queries import QUERIES
 from tillhouse.operators import joins, partitioning, ranking
 from tillhouse.sql_definitions import definition, has_definition
 
-DATA_SETS = ("sample", "odd", "empty")
-CASES = [(data, name) for name in QUERIES for data in DATA_SETS if has_definition(name) or data != "sample"]
+CASES = [
+    pytest.param(data, name, marks=() if data == "odd" else pytest.mark.slow)
+    for name in QUERIES
+    for data in ("odd", "sample", "empty")
+    if has_definition(name) or data != "sample"
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +43,7 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(("data", "name"), CASES)
 def test_query(comparisons, data, name):
-    """Estimates and models have no definition and only have to run here; their own tests judge their results."""
+    """Estimates and models have no definition and only have to run here; their own tests check their results."""
     comparisons[data, name].result()
 
 
