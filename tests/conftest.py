@@ -13,7 +13,6 @@ from tillhouse.sources.lake import Lake
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
