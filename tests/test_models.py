@@ -2,14 +2,14 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, frame, order, product, tables
+from tests.builders import frame, order, product, tables
 from tests.compare import assert_same_rows, values
 from tillhouse.models import queries
 from tillhouse.models.categories import predict_categories
