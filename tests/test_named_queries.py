@@ -60,7 +60,6 @@ def test_time_zone_and_ansi_mode_change_nothing(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", ["product_trends", "product_abc_classes", "dq_quarantine", "sales_unified_upsert"])
 def test_the_plans_for_large_tables_give_the_same_rows(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(ranking, "ONE_TASK_BYTES", 0)
     monkeypatch.setattr(partitioning, "SMALL_WRITE_BYTES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
     session = spark.newSession()

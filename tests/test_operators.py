@@ -42,9 +42,7 @@ def test_repeated_keys_are_flagged(rows):
     assert Counter(values(flagged)) == Counter((key, value, len(BY_KEY[key]) > 1) for key, value in ROWS)
 
 
-@pytest.mark.parametrize("one_task_bytes", [0, ranking.ONE_TASK_BYTES], ids=["in ranges", "in one task"])
-def test_running_totals(spark, monkeypatch, one_task_bytes):
-    monkeypatch.setattr(ranking, "ONE_TASK_BYTES", one_task_bytes)
+def test_running_totals(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = frame(session, "key string, value int", ROWS)

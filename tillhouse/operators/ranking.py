@@ -6,12 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.partitioning import input_bytes
 from tillhouse.session import checkpoint
 
-#: Rows that are computed from less than this, which is what Spark gives a single task to scan, need no ranges.
-ONE_TASK_BYTES = 128 << 20
-
 
 def running_totals(
     rows: DataFrame, order: Sequence[Column], totals: Mapping[str, Column], within: Sequence[str] = ()
@@ -25,8 +21,6 @@ def running_totals(
     is summed on its own, and only one subtotal per range and group is accumulated across ranges. The ranges
     are checkpointed because their bounds are sampled and both readers must see the same ones.
     """
-    if input_bytes(rows) < ONE_TASK_BYTES:
-        return _by_plain_window(rows, order, totals, within)
     ranged = checkpoint(
         rows.repartitionByRange(*within, *order).withColumn(
             "_range", F.struct(*within, F.spark_partition_id().alias("_number"))
@@ -53,16 +47,6 @@ def running_totals(
     )
 
 
-def _by_plain_window(
-    rows: DataFrame, order: Sequence[Column], totals: Mapping[str, Column], within: Sequence[str]
-) -> DataFrame:
-    group = Window.partitionBy(*within)
-    frames = {"": group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0), "_overall": group}
-    return rows.withColumns(
-        {name + suffix: F.sum(value).over(frame) for suffix, frame in frames.items() for name, value in totals.items()}
-    )
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, within: Sequence[str] = ()) -> DataFrame:
     """``row_number`` as a bigint, for groups of any size."""
     return running_totals(rows, order, {name: F.lit(1)}, within).drop(f"{name}_overall")
