@@ -30,16 +30,21 @@ def count_matches(spark: SparkSession, wildcard: str) -> int:
     return len(system.globStatus(location) or ())
 
 
-def write_note(spark: SparkSession, path: str, note: dict | None) -> None:
-    """Write a small JSON document. Dates become ISO text."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(note, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict | None) -> None:
+    """Write a small JSON document. Dates become ISO text."""
+    write_bytes(spark, path, json.dumps(note, indent=2, default=str).encode())
+
+
 def withdraw_note(spark: SparkSession, path: str) -> None:
     """Make a note read as missing, before the files that it vouches for are touched."""
     if exists(spark, path):
