@@ -69,9 +69,10 @@ class Scanner:
         self._automaton = SuffixAutomaton(sequences)
         ends = self._automaton.ends
         self._template_ends = [[(number, end) for number, end in places if number < len(templates)] for places in ends]
+        phrase_ends = set(list(enumerate(self._sizes))[len(templates) :])
         self._whole_phrases = [
-            [number for number, end in places if number >= len(templates) and end == self._sizes[number]]
-            for places in ends
+            [place[0] for suffix in self._automaton.suffixes(state) for place in ends[suffix] if place in phrase_ends]
+            for state in range(len(ends))
         ]
 
     def scan(self, text: bytes) -> tuple[int, list[tuple], list[tuple]]:

@@ -19,9 +19,14 @@ class SuffixAutomaton:
         self.ends: list[list[tuple[int, int]]] = [[] for _ in self._moves]
         for number, sequence in enumerate(sequences):
             for end, state, _ in self.matching_statistics(sequence):
-                while state > 0:
-                    self.ends[state].append((number, end))
-                    state = self._link[state]
+                for suffix in self.suffixes(state):
+                    self.ends[suffix].append((number, end))
+
+    def suffixes(self, state: int) -> Iterator[int]:
+        """A state and those of all shorter suffixes of its substrings."""
+        while state > 0:
+            yield state
+            state = self._link[state]
 
     def _add_state(self, moves: dict[bytes, int], link: int, longest: int) -> int:
         self._moves.append(moves)
