@@ -35,11 +35,12 @@ def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
     return spark.sparkContext.broadcast(source.read_text(encoding="utf-8"))
 
 
-def _opens_word(content: np.ndarray) -> np.ndarray:
-    """True at each space or line feed before a word. Byte-level pre-tokenization always cuts there."""
+def _opens_word(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """True at each space or line feed before a word of the same text. Byte-level pre-tokenization always cuts there."""
     opens = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero((content[:-1] == 0x20) | (content[:-1] == 0x0A))
     opens[spaces] = _BEGINS_WORD[content[spaces + 1]]
+    opens[bounds - 1] = False
     return opens
 
 
@@ -88,7 +89,7 @@ class Encoder:
 
     def _encode_by_words(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         content, text_bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of([len(text) for text in texts])
-        opens = _opens_word(content)
+        opens = _opens_word(content, text_bounds)
         opens[text_bounds] = True
         cuts = np.flatnonzero(opens)
         # The words that came first are mostly the frequent ones, so those stay when room runs out.
@@ -102,7 +103,7 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that begin with their space are encoded as one text, whose ids are told apart by their lengths."""
         content, bounds = from_blobs(words, np.uint8)
-        joins = _opens_word(content)[bounds] & (np.diff(bounds, append=0) > 1)
+        joins = _opens_word(content, bounds)[bounds]
         joins[::_WORDS_PER_CALL] = False
         parts = [self._encode_whole(content[start:end].tobytes()) for start, end in pairwise(bounds[~joins])]
         ids = np.concatenate([np.empty(0, ID_TYPE), *parts])
