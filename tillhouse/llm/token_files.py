@@ -74,8 +74,8 @@ class TokenFile:
         table = self._read_skippable(_SEEK_TABLE_MAGIC, table_start, size)
         stored_sizes, self._sizes, self._checksums = np.frombuffer(table, "<3u4", frames).T
         self._offsets = bounds_of(stored_sizes).tolist()
-        if self._offsets[-1] != table_start:
-            raise CorruptTokenFileError("The frames of the seek table do not fill the file.")
+        if (self._offsets[-1], self._sizes[-1], self._checksums[-1]) != (table_start, 0, _checksum(b"")):
+            raise CorruptTokenFileError("The seek table does not describe this file.")
         contents = self._read_skippable(_CONTENTS_MAGIC, *self._offsets[-2:])
         if int.from_bytes(contents[:4], "little") != _checksum(contents[4:]):
             raise CorruptTokenFileError("The list of documents fails its checksum.")
