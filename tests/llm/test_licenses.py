@@ -13,6 +13,8 @@ from tillhouse.llm.suffix_automaton import SuffixAutomaton
 
 MIT = next(text for label, text in TEMPLATES if label == "mit")
 LETTERS = st.text("abc", max_size=14)
+PHRASE_PARTS = ["cc", "by", "general", "public license", "license", "all rights", "reserved"]
+SCANNER = Scanner()
 
 
 def phrase_places(text: str | None) -> tuple[int, list[tuple[str, int]]]:
@@ -23,7 +25,7 @@ def phrase_places(text: str | None) -> tuple[int, list[tuple[str, int]]]:
 
 
 def notices(text: str) -> list[tuple]:
-    return Scanner().scan(text.encode())[2]
+    return SCANNER.scan(text.encode())[2]
 
 
 @settings(deadline=None)
@@ -37,6 +39,13 @@ def test_matching_statistics_and_end_positions(templates, text):
         assert found.get(end) == ((len(match), ends) if match else None)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*PHRASE_PARTS, "under the gnu", "under the mit", "licensed under"])).map(" ".join))
+def test_each_phrase_is_found_once_wherever_it_stands(text):
+    n_words, phrases, _ = SCANNER.scan(text.encode())
+    assert (n_words, sorted(phrases)) == phrase_places(text)
+
+
 def test_every_template_is_recognised_as_itself_and_not_as_a_relative():
     for label, text in TEMPLATES:
         assert [(found[0], found[-1]) for found in notices(f"{prose(1, 10)} {text} {prose(2, 10)}")] == [(label, 1.0)]

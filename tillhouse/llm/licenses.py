@@ -69,9 +69,12 @@ class Scanner:
         self._automaton = SuffixAutomaton(sequences)
         ends = self._automaton.ends
         self._template_ends = [[(number, end) for number, end in places if number < len(templates)] for places in ends]
-        phrase_ends = set(list(enumerate(self._sizes))[len(templates) :])
+        phrases_at = defaultdict(list)
+        for number in range(len(templates), len(sequences)):
+            *_, (_, state, _) = self._automaton.matching_statistics(sequences[number])
+            phrases_at[state].append(number)
         self._whole_phrases = [
-            [place[0] for suffix in self._automaton.suffixes(state) for place in ends[suffix] if place in phrase_ends]
+            [number for suffix in self._automaton.suffixes(state) for number in phrases_at[suffix]]
             for state in range(len(ends))
         ]
 
