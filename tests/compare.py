@@ -8,12 +8,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.money import as_doubles
-
 
 def values(rows: DataFrame, *columns: str) -> list:
-    """These columns (or all) as sorted tuples, nulls last and money as floats. A single column gives plain values."""
-    found = [tuple(row) for row in as_doubles(rows.select(*columns or "*")).collect()]
+    """These columns (or all) as sorted tuples, nulls last. A single column gives plain values."""
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
     found.sort(key=lambda row: [(value is None, value) for value in row])
     return [row[0] for row in found] if len(columns) == 1 else found
 

@@ -2,16 +2,19 @@
 
 import random
 from datetime import UTC, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tillhouse.functions import labels, parsing
-from tillhouse.functions.money import amount_sum, discounted_total, exact, ratio, rounded_ratio
+from tillhouse.functions.money import discounted_total, money_sum, ratio, rounded_ratio
 from tillhouse.functions.text import is_blank, title_case
 
+AMOUNT = "double(text)"
+
 
 def assert_gives(spark, expression: Column, expected: dict) -> None:
     texts = frame(spark, "text string", [(text,) for text in expected])
@@ -31,6 +34,7 @@ def test_a_number_is_a_plain_decimal_numeral(spark):
 
 def test_a_whole_number_loses_its_fraction_and_fits_32_bits(spark):
     expected = {"2.75": 2, "-0.9": 0, "1e2": 100, "2147483647.9": 2147483647, "2147483648": None, "NaN": None}
+    expected |= {"0.99999999999999999": 0, f" {'9' * 40}e-39": 9, f"{'0' * 30}12.5": 12, "1e999": None, "1" * 20 + "d": None}
     assert_gives(spark, parsing.parse_whole_number("text"), expected)
 
 
@@ -62,8 +66,30 @@ def test_sums_of_amounts_are_exact(spark):
     chance = random.Random(1)
     rows = [(Decimal(chance.randint(-10**9, 10**11)).scaleb(-chance.choice([2, 2, 3, 9])), n) for n in range(2000)]
     amounts = frame(spark, "amount double, times int", [(float(amount), times) for amount, times in rows])
-    sums = amounts.repartition(5).agg(amount_sum("amount"), amount_sum("amount", "times")).first()
-    assert sums == (sum(amount for amount, _ in rows), sum(amount * times for amount, times in rows))
+    sums = amounts.repartition(5).agg(money_sum("amount"), money_sum("amount", "times")).first()
+    assert sums == (float(sum(amount for amount, _ in rows)), float(sum(amount * times for amount, times in rows)))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_amount_is_too_large_or_too_small_to_be_summed(spark, ansi):
+    groups = [
+        ["0.1", "0.2"],
+        ["1e17", *["5.25"] * 64],
+        ["1e20", "1e17"],
+        ["1e300", "0.01"],
+        ["1e300", "-1e300", "0.07"],
+        ["1.7e308", "1.7e308"],
+        ["1234567890.125", "0.333", "0.003"],
+        ["1.0000000001", "1.0000000004"],
+        ["1e-300"],
+    ]
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    amounts = frame(session, "key int, amount double", [(n, float(x)) for n, group in enumerate(groups) for x in group])
+    subtotals = amounts.groupBy("key").agg(money_sum("amount").alias("amount"))
+    totals = subtotals.groupBy("key").agg(money_sum("amount"))
+    with localcontext(prec=400):
+        assert dict(totals.collect()) == {key: float(sum(map(Decimal, group))) for key, group in enumerate(groups)}
 
 
 def test_repaired_totals_match_decimal_arithmetic(spark):
@@ -74,17 +100,17 @@ def test_repaired_totals_match_decimal_arithmetic(spark):
 
 
 def test_a_ratio_is_zero_without_a_divisor(spark):
-    assert_gives(spark, ratio(F.lit(1), exact("text")), {"4": 0.25, "0": 0, None: 0})
-    assert_gives(spark, ratio(exact("text"), F.lit(2)), {None: None})
+    assert_gives(spark, ratio(F.lit(1), F.expr(AMOUNT)), {"4": 0.25, "0": 0, None: 0})
+    assert_gives(spark, ratio(F.expr(AMOUNT), F.lit(2)), {None: None})
 
 
 def test_a_ratio_is_rounded_once_and_half_up(spark):
-    expected = {"3.015": Decimal("1.01"), "3.014999999": Decimal("1.00")}
-    assert_gives(spark, rounded_ratio("text", F.lit(3), 2), expected)
+    expected = {"3.015": 1.01, "3.014999999": 1.0, "3e17": 1e17, "3e300": 1e300}
+    assert_gives(spark, rounded_ratio(F.expr(AMOUNT), F.lit(3), 2), expected)
 
 
 def test_labels(spark):
-    amount = exact("text")
+    amount = F.expr(AMOUNT)
     assert_gives(spark, labels.dollars_label(amount), {"1234.5": "$1,235", None: None})
     assert_gives(spark, labels.dollars_label(amount, 2), {"1234.5": "$1,234.50"})
     assert_gives(spark, labels.thousands_label(amount), {"1234500": "$1235K", "499": "$0K"})

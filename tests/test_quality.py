@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,7 +133,7 @@ def test_the_revenue_bridge_ends_at_the_sales_fact(spark):
     gaps = Counter()
     for step in reconciliation.revenue_bridge(model.raw, model.stores, model.sales).collect():
         for figure in ("row_count", "amount"):
-            gaps[step.dataset, figure] += -step[figure] if step.step == "reported" else step[figure]
+            gaps[step.dataset, figure] += Decimal(str(step[figure])) * (-1 if step.step == "reported" else 1)
     assert list(gaps.values()) == [0, 0, 0, 0]
 
 

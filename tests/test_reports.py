@@ -1,13 +1,11 @@
 """Gold tables and measures on figures that can be worked out by hand: ties, gaps, nulls and half cents."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 
 from tests.builders import frame, order, tables, till_line
 from tests.compare import values
-from tillhouse.functions.money import MONEY
 from tillhouse.plans import gold
 from tillhouse.plans.model import SalesModel
 from tillhouse.reports import measures, periods, products, regions, sales
@@ -21,7 +19,7 @@ def model(spark) -> SalesModel:
 
 
 def revenues(spark, key: str, amount: str, amounts: dict):
-    return frame(spark, f"{key}, {amount} {MONEY}", [(name, Decimal(value)) for name, value in amounts.items()])
+    return frame(spark, f"{key}, {amount} double", amounts.items())
 
 
 def days(spark, amounts: dict[str, int]):
@@ -106,3 +104,10 @@ def test_equal_regions_share_a_rank_and_the_average_is_not_above_itself(spark):
 def test_a_channel_without_sales_has_a_share_of_zero(spark):
     mix = revenues(spark, "channel string", "revenue", {"Online": 7}).selectExpr("'North' AS region", "*")
     assert values(regions.channel_shares(mix)) == [("North", "In-Store", 0, 0), ("North", "Online", 7, 1)]
+
+
+def test_a_difference_in_the_tenth_decimal_decides_a_rank(spark):
+    totals = {"a": "1.0000000001", "b": "1.0000000004"}
+    lines = [till_line(name, product_id=name, total_amount=total) for name, total in totals.items()]
+    sold = gold.product_sales(SalesModel(tables(spark, store_sales=lines)).sales)
+    assert values(products.abc_classes(sold), "position", "revenue") == [(1, 1.0000000004), (2, 1.0000000001)]

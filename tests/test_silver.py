@@ -103,3 +103,19 @@ def test_typed_and_absent_columns_are_read_like_text(spark):
     raw = tables(spark, store_sales=[till_line("A")])["store_sales"]
     drifted = raw.withColumn("quantity", raw.quantity.cast("double")).drop("customer_id")
     assert values(STORE_SALES.clean(drifted), "quantity", "customer_id") == [(2, None)]
+
+
+def test_a_total_is_repaired_from_all_digits_of_its_factors(spark):
+    totals = {
+        ("1.01", "50"): 0.51,
+        ("1.01", "50.00000001"): 0.5,
+        ("1.01", " 50.000000000000000001 "): 0.5,
+        ("0.004999999999999999", "0"): 0,
+        ("1e-999999999", "0e999999999"): 0,
+        ("1234567890123.455", "0"): 1234567890123.46,
+        ("1e300", "50"): 5e299,
+        ("1e300", "-1e300"): None,
+    }
+    lines = [till_line("A", quantity="1", unit_price=price, discount_pct=off, total_amount="") for price, off in totals]
+    assessed = STORE_SALES.assess(tables(spark, store_sales=lines)["store_sales"])
+    assert [row.total_amount for row in assessed.collect()] == list(totals.values())

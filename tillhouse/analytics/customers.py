@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, year_month
-from tillhouse.functions.money import amount_sum, money_sum
+from tillhouse.functions.money import money_sum
 from tillhouse.operators.frames import union_all
 from tillhouse.session import checkpoint
 
@@ -16,7 +16,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     active = (
         sales.where("customer_id IS NOT NULL AND sale_date IS NOT NULL")
         .groupBy("customer_id", F.trunc("sale_date", "month").alias("month"))
-        .agg(amount_sum("total_amount").alias("revenue"))
+        .agg(money_sum("total_amount").alias("revenue"))
         # Even the largest customer is down to one row per month here.
         .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
     )
@@ -51,10 +51,10 @@ def slicer_totals(sales: DataFrame, slicers: Sequence[str]) -> DataFrame:
         sales.groupBy("customer_id", *slicers).agg(
             F.count("*").alias("num_sales"),
             F.sum("quantity").alias("units_sold"),
-            amount_sum("total_amount").alias("revenue"),
+            money_sum("total_amount").alias("revenue"),
         )
     )
-    sums = [F.sum(name).alias(name) for name in ("num_sales", "units_sold", "revenue")]
+    sums = [*(F.sum(name).alias(name) for name in ("num_sales", "units_sold")), money_sum("revenue").alias("revenue")]
     cells = in_every_subset(visits.groupBy(*slicers).agg(*sums))
     customers = in_every_subset(visits.select("customer_id", *slicers).repartition("customer_id")).distinct()
     counts = customers.groupBy("mask", *slicers).agg(F.count("customer_id").alias("customers"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_sum, money_sum, ratio
+from tillhouse.functions.money import money_difference, money_sum, ratio
 from tillhouse.plans.silver import with_product
 
 
@@ -14,8 +14,8 @@ def return_rates(online_sales: DataFrame, catalog: DataFrame) -> DataFrame:
         F.expr("count(*) AS num_orders"),
         F.expr("count_if(is_returned IN (0, 1)) AS flagged_orders"),
         F.expr("count_if(is_returned = 1) AS returned_orders"),
-        amount_sum("order_total").alias("gross_revenue"),
-        amount_sum("if(is_returned = 1, order_total, 0)").alias("refunded"),
+        money_sum("order_total").alias("gross_revenue"),
+        money_sum("if(is_returned = 1, 0, order_total)").alias("net_revenue"),
     )
     return (
         with_product(per_product, catalog, "category")
@@ -24,7 +24,7 @@ def return_rates(online_sales: DataFrame, catalog: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in counts),
             ratio(F.sum("returned_orders"), F.sum("flagged_orders")).alias("return_rate"),
             money_sum("gross_revenue").alias("gross_revenue"),
-            money_sum(F.expr("gross_revenue - refunded")).alias("net_revenue"),
+            money_sum("net_revenue").alias("net_revenue"),
         )
     )
 
@@ -32,15 +32,14 @@ def return_rates(online_sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def discount_margins(store_sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Revenue and margin per category and discount level. Only lines of known cost count towards the margin."""
     lines = with_product(store_sales, catalog, "category", "unit_cost")
-    costed_revenue = amount_sum("if(quantity IS NULL OR unit_cost IS NULL, 0, total_amount)")
-    gross_margin = costed_revenue - F.coalesce(amount_sum("unit_cost", times="quantity"), F.lit(0))
-    return lines.groupBy("category", "discount_pct").agg(
+    levels = lines.groupBy("category", "discount_pct").agg(
         F.count("*").alias("num_lines"),
-        amount_sum("total_amount").alias("revenue"),
-        costed_revenue.alias("costed_revenue"),
-        gross_margin.alias("gross_margin"),
-        ratio(gross_margin, costed_revenue).alias("gross_margin_pct"),
+        money_sum("total_amount").alias("revenue"),
+        money_sum("if(quantity IS NULL OR unit_cost IS NULL, 0, total_amount)").alias("costed_revenue"),
+        F.coalesce(money_sum("unit_cost", times="quantity"), F.lit(0)).alias("cost"),
     )
+    margins = levels.withColumn("gross_margin", money_difference("costed_revenue", "cost")).drop("cost")
+    return margins.withColumn("gross_margin_pct", ratio("gross_margin", "costed_revenue"))
 
 
 def discount_response(store_sales: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, customers, margins, sketches
 from tillhouse.functions.dates import year_month
-from tillhouse.functions.money import as_doubles
 from tillhouse.plans.model import SalesModel
 from tillhouse.plans.silver import with_product
 
@@ -21,26 +20,26 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in later months."""
-    return as_doubles(customers.cohort_retention(SalesModel.over(spark, data_dir).sales))
+    return customers.cohort_retention(SalesModel.over(spark, data_dir).sales)
 
 
 def sales_slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals with true customer counts for every combination of the month, region, channel and category filters."""
     model = SalesModel.over(spark, data_dir)
     sales = with_product(model.sales, model.catalog, "category").withColumn("year_month", year_month("sale_date"))
-    return as_doubles(customers.slicer_totals(sales, ["year_month", "region", "channel", "category"]))
+    return customers.slicer_totals(sales, ["year_month", "region", "channel", "category"])
 
 
 def online_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return rates and revenue net of returns, by category and shop front."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(margins.return_rates(model.online_sales, model.catalog))
+    return margins.return_rates(model.online_sales, model.catalog)
 
 
 def discount_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each discount level earns in revenue and margin at the tills, by category."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(margins.discount_margins(model.store_sales, model.catalog))
+    return margins.discount_margins(model.store_sales, model.catalog)
 
 
 def discount_response_fit(spark: SparkSession, data_dir: str) -> DataFrame:

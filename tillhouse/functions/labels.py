@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import rounded_ratio
 
 
+def _digits(value: Column, places: int) -> Column:
+    return F.replace(F.format_number(value, places), F.lit(","))
+
+
 def count_label(count: Column) -> Column:
     """``1,234``"""
     return F.format_number(count, 0)
@@ -18,14 +22,14 @@ def dollars_label(amount: Column, places: int = 0) -> Column:
 
 def thousands_label(amount: Column) -> Column:
     """``$1234K``"""
-    return F.concat(F.lit("$"), rounded_ratio(amount, F.lit(1_000), 0).cast("string"), F.lit("K"))
+    return F.concat(F.lit("$"), _digits(rounded_ratio(amount, F.lit(1_000), 0), 0), F.lit("K"))
 
 
 def millions_label(amount: Column) -> Column:
     """``$1234.5M``"""
-    return F.concat(F.lit("$"), rounded_ratio(amount, F.lit(1_000_000), 1).cast("string"), F.lit("M"))
+    return F.concat(F.lit("$"), _digits(rounded_ratio(amount, F.lit(1_000_000), 1), 1), F.lit("M"))
 
 
 def percent_label(part: Column, whole: Column, places: int = 0) -> Column:
     """``12%``, or ``12.3%`` with one place; a share of nothing is zero."""
-    return F.concat(rounded_ratio(part * 100, whole, places).cast("string"), F.lit("%"))
+    return F.concat(_digits(rounded_ratio(part, whole, places + 2) * 100, places), F.lit("%"))

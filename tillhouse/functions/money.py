@@ -1,43 +1,71 @@
-"""Exact money arithmetic.
+"""Money arithmetic on the decimal values that amounts were written as.
 
-Silver rows carry amounts as doubles. Sums of doubles depend on the order of addition, which would make
-ranks, ties and half cents vary between runs, so every total is an exact decimal. Totals have nine decimals
-and can reach 9e16 dollars.
+Amounts and totals are doubles, so no value is too large for them. Plain double arithmetic would make ranks, ties
+and half cents depend on the order of the rows, so each result here is worked out exactly and only then rounded to
+the nearest double. Results with more digits than a double has, such as cents beyond 9e13 dollars, are as close as
+floating point gets.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-# The widest type with nine decimals that Spark still sums and multiplies by an int without losing any.
-MONEY = "decimal(27, 9)"
+#: The names of the parts that :func:`money_terms` splits an amount into.
+TERMS = ("large", "cents", "rest")
+
+# The widest decimals that Spark still subtracts, and still multiplies by an int, without losing a digit.
+_SUMMAND = "decimal(37, 18)"
+_FACTOR = "decimal(27, 12)"
+_EXACT_BELOW = 1e15
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def exact(amount: Column | str) -> Column:
-    """An amount as the decimal it was written as (up to 15 significant digits for a double)."""
-    return _column(amount).cast(MONEY)
+def money_terms(amount: str, times: str = "1") -> list[str]:
+    """SQL for three parts of an amount times a whole number, each of which can be summed without rounding.
+
+    They are the dollars of an amount from a billion on, which would swallow ordinary ones; the other cents; and the
+    rest in trillionths. All are whole numbers in doubles, so that no decimal is made for an ordinary sale.
+    """
+    amount = f"double({amount})"
+    large = f"if(abs({amount}) < 1e9, 0, rint({amount}))"
+    cents = f"rint(nanvl({amount} - {large}, 0) * 100)"
+    written = f"CAST({amount} AS decimal(37, 21)) - bigint({large}) - bigint({cents}) * 0.01"
+    rest = f"""CASE WHEN {cents} / 100 = {amount} OR {large} = {amount} THEN 0
+        WHEN abs({amount}) < 1e-12 THEN {amount} * 1e12 ELSE double(({written}) * 1000000000000BD) END"""
+    return [term if times == "1" else f"{term} * ({times})" for term in (large, cents, rest)]
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of a group's decimal subtotals; null if it has none."""
-    return F.sum(exact(amount)).cast(MONEY)
+def from_terms(large: Column | str, cents: Column | str, rest: Column | str) -> Column:
+    """The amount that summed :func:`money_terms` stand for."""
+    large, cents, rest = _column(large), _column(cents), _column(rest)
+    whole_cents = large.try_cast("decimal(16, 0)") * 100 + cents.try_cast("decimal(18, 0)")
+    total = (whole_cents + rest.try_cast("decimal(25, 4)") * Decimal("1e-10")) * Decimal("0.01")
+    exact = F.when((rest != 0) & (cents != 0) | (large != 0), total.cast("double"))
+    return F.coalesce(exact, large + cents / 100 + rest / 1e12)
 
 
-def amount_sum(amount: str, times: str = "1") -> Column:
-    """The exact sum of a group's double amounts, each multiplied by a whole number; null if it has none.
+def money_sum(amount: str, times: str = "1", over: WindowSpec | None = None) -> Column:
+    """The sum of a group's or window's amounts, each multiplied by a whole number; null if it has none.
 
-    Both arguments are SQL. Cents and the rare billionths beyond them are summed as two bigints, so a decimal
-    is made once per group and not once per sale, which is several times faster.
+    ``amount`` and ``times`` are SQL.
     """
-    cents = f"bigint(rint({amount} * 100))"
-    billionths = f"if({cents} / 100 = {amount}, 0, bigint((CAST({amount} AS {MONEY}) * 100 - {cents}) * 1e7BD))"
-    return F.expr(f"CAST(sum({cents} * {times}) * 1e-2BD + sum({billionths} * {times}) * 1e-9BD AS {MONEY})")
+    sums = [F.expr(f"sum({term})") for term in money_terms(amount, times)]
+    return from_terms(*(total if over is None else total.over(over) for total in sums))
+
+
+def money_difference(amount: Column | str, less: Column | str) -> Column:
+    """``amount - less``"""
+    amount, less = _column(amount), _column(less)
+    return F.coalesce((amount.try_cast(_SUMMAND) - less.try_cast(_SUMMAND)).cast("double"), amount - less)
+
+
+def money_product(amount: str, times: str) -> Column:
+    """An amount times a whole number, both in SQL."""
+    return from_terms(*map(F.expr, money_terms(amount, times)))
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
@@ -47,26 +75,31 @@ def ratio(dividend: Column | str, divisor: Column | str) -> Column:
 
 
 def rounded_ratio(dividend: Column | str, divisor: Column | str, places: int) -> Column:
-    """:func:`ratio` of exact, non-negative numbers as a decimal, rounded half up.
+    """:func:`ratio` of non-negative numbers, rounded half up.
 
     Integer division rounds only once; a decimal quotient would already be rounded before ``round`` saw it.
     """
-    dividend, divisor = exact(dividend), exact(divisor)
+    quotient = ratio(dividend, divisor)
+    dividend, divisor = _column(dividend).try_cast(_FACTOR), _column(divisor).try_cast(_FACTOR)
     steps = F.call_function("div", dividend * Decimal(2 * 10**places) + divisor, divisor * Decimal(2))
-    return F.when(divisor != 0, steps).otherwise(0) * Decimal(1).scaleb(-places)
+    exact = F.when((divisor != 0) & (quotient < _EXACT_BELOW / 10**places), steps / 10**places)
+    return F.coalesce(exact, F.round(quotient, places))
 
 
-def discounted_total(quantity: str, unit_price: str, discount_pct: str) -> Column:
-    """``quantity * unit_price * (1 - discount_pct / 100)``, computed exactly and rounded half up to cents.
+def discounted_total(quantity: str, unit_price: str, discount_pct: str, written: str = "{}") -> Column:
+    """``quantity * unit_price * (1 - discount_pct / 100)``, rounded once, half up, to cents; null if infinite.
 
-    The decimals are as wide as an exact product allows. Factors too large for them fall back to doubles.
+    The factors are numeric columns. ``written`` is the pattern for the names of columns with their original text,
+    which may have more digits than a double.
     """
-    gross = f"try_cast({quantity} * try_cast({unit_price} AS decimal(24, 9)) AS decimal(24, 9))"
-    exact_cents = f"round({gross} * (100 - try_cast({discount_pct} AS decimal(12, 7))))"
-    return F.expr(f"coalesce(double({exact_cents}), round({quantity} * {unit_price} * (100 - {discount_pct}))) / 100")
 
+    def decimal(name: str) -> str:
+        text = f"if(abs({name}) BETWEEN 1e-20 AND 1e20, trim(string({written.format(name)})), string({name}))"
+        return f"try_cast({text} AS decimal(34, 18))"
 
-def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn decimal columns into doubles; the last step before a result is handed out."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in decimals}) if decimals else rows
+    # A product that outgrows 38 digits keeps six decimals, so the price is scaled up until these reach deep enough.
+    scaled_price = f"{decimal(unit_price)} * 10000000000000000BD"
+    scaled_cents = f"try_multiply(try_multiply({scaled_price}, {quantity}), 100 - {decimal(discount_pct)})"
+    half_cents = f"({scaled_cents} div 5000000000000000BD)"
+    inexact = f"round({quantity} * {unit_price} * (1 - {discount_pct} / 100), 2)"
+    return F.expr(f"coalesce(round({half_cents} / 2) / 100, nanvl({inexact} + 0 * {inexact}, NULL))")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"[+-]?\d++"
 _NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
+_LONG_NUMBER = r"^([ +\-0.]*+[\d.]{0,15})([\d.]*+)(.*)"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _STRICT_TIME = rf"{_DATE} \d\d:\d\d:\d\d"
@@ -42,7 +43,11 @@ def parse_number(text: str) -> Column:
 
 def parse_whole_number(text: str) -> Column:
     """A number with its fraction cut off; null beyond 32 bits."""
-    return parse_number(text).try_cast("int")
+    # A double could round a long numeral up to the next whole number, so its later digits are read as zeros.
+    head, later, exponent = (f"regexp_extract({text}, r'{_LONG_NUMBER}', {group})" for group in (1, 2, 3))
+    zeroed = f"{head} || translate({later}, '123456789', '000000000') || {exponent}"
+    long_form = F.expr(f"CASE WHEN {_matches(text, _NUMBER)} THEN try_cast({zeroed} AS double) END")
+    return F.when(F.expr(f"octet_length({text}) > 15"), long_form).otherwise(parse_numeral(text)).try_cast("int")
 
 
 def parse_integer(text: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.money import MONEY, money_sum
+from tillhouse.functions.money import money_sum
 from tillhouse.jobs.ingest import land_load
 from tillhouse.jobs.publish import publish_silver_and_gold
 from tillhouse.jobs.validate import log_checks, score_loads
@@ -20,9 +20,9 @@ from tillhouse.sources.raw import Tables
 
 RUN_LOG = "load_runs"
 
-_RUN_SCHEMA = f"""
+_RUN_SCHEMA = """
     status string, raw_sales_records bigint, checks_warning bigint, checks_failed bigint,
-    clean_sales_records bigint, gross_revenue {MONEY}, regions_covered bigint, products_sold bigint,
+    clean_sales_records bigint, gross_revenue double, regions_covered bigint, products_sold bigint,
     published_load_date date
 """
 

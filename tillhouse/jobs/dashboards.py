@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import as_doubles
 from tillhouse.jobs.publish import DAILY_FACT
 from tillhouse.jobs.validate import SCORECARD
 from tillhouse.operators.frames import union_all
@@ -61,7 +60,7 @@ def export_dashboards(lake: Lake) -> list[Visual]:
     visuals = [visual for visual in VISUALS if visual.table in published]
 
     def export(visual: Visual) -> None:
-        write_quoted_csv(as_doubles(visual.plan(published[visual.table])), visual.folder(lake), mode="overwrite")
+        write_quoted_csv(visual.plan(published[visual.table]), visual.folder(lake), mode="overwrite")
 
     run_together(lake.spark, [partial(export, visual) for visual in visuals])
     return visuals

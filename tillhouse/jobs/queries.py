@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.money import as_doubles
 from tillhouse.jobs import daily_load, dashboards, incremental, ingest, publish, validate
 from tillhouse.jobs.full_refresh import run_full_refresh
 from tillhouse.jobs.snapshots import CATALOG_SNAPSHOTS, STORE_SNAPSHOTS, Snapshots, with_sales_at_stake
@@ -118,7 +117,7 @@ def build_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue of the six gold tables, after publishing them from written silver."""
-    return as_doubles(publish.gold_summary(_with_gold(spark, data_dir)))
+    return publish.gold_summary(_with_gold(spark, data_dir))
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ def daily_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = load_dates(*(source[feed.deliveries] for feed in FEEDS))
     for load_date in loads:
         daily_load.run_daily_load(lake, source, load_date)
-    return as_doubles(daily_load.run_history(lake))
+    return daily_load.run_history(lake)
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +161,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     publish.publish_gold(lake, [publish.DAILY_FACT])
     incremental.merge_sales_loads(lake, source)
     incremental.refresh_daily_fact(lake)
-    return as_doubles(incremental.logged_restatements(lake).drop("load_date"))
+    return incremental.logged_restatements(lake).drop("load_date")
 
 
 def catalog_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,4 +172,4 @@ def catalog_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that each delivered snapshot opens, closes, renames or reassigns, with their sales on record."""
     changes = _merged_snapshots(spark, data_dir, STORE_SNAPSHOTS)
-    return as_doubles(with_sales_at_stake(changes, SalesModel.over(spark, data_dir).store_sales))
+    return with_sales_at_stake(changes, SalesModel.over(spark, data_dir).store_sales)

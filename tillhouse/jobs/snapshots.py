@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_sum
+from tillhouse.functions.money import money_sum
 from tillhouse.plans.silver import CLEANSINGS
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources import files
@@ -88,7 +88,7 @@ def with_sales_at_stake(store_changes: DataFrame, store_sales: DataFrame) -> Dat
     history with a reassigned store, and quarantines it with a deleted one.
     """
     totals = store_sales.groupBy("store_id").agg(
-        F.count("*").alias("num_transactions"), amount_sum("total_amount").alias("revenue")
+        F.count("*").alias("num_transactions"), money_sum("total_amount").alias("revenue")
     )
     or_zero = (F.coalesce(name, F.lit(0)).alias(name) for name in totals.columns[1:])
     return store_changes.join(totals, "store_id", "left").select(*store_changes.columns, *or_zero)

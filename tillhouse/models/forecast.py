@@ -21,7 +21,7 @@ _YEAR_DAYS = 364
 def revenue_series(daily: DataFrame) -> DataFrame:
     """The revenue of each region and channel on every calendar day of the daily fact; null without sales."""
     dated = daily.where("sale_date IS NOT NULL").selectExpr(
-        "sale_date AS calendar_date", *_SERIES, "double(gross_revenue) AS revenue"
+        "sale_date AS calendar_date", *_SERIES, "gross_revenue AS revenue"
     )
     return checkpoint(fill_gaps(dated, _SERIES, "calendar_date"))
 
@@ -65,7 +65,7 @@ def _season(trading_days: DataFrame, pattern: DataFrame) -> DataFrame:
         .agg(F.expr("median(revenue / usual) AS level"), F.count("*").alias("days"))
     )
     before = F.max(F.expr("if(week = 0 AND days >= 14, level, NULL)")).over(Window.partitionBy("channel"))
-    return weeks.select("channel", "week", (F.col("level") / before).alias("season"))
+    return weeks.select("channel", "week", F.try_divide("level", before).alias("season"))
 
 
 def backtest(daily: DataFrame, days: int = 28) -> DataFrame:

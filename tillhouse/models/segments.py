@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_sum
+from tillhouse.functions.money import money_sum
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import materialize
 from tillhouse.sources import files
@@ -27,7 +27,7 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
     totals = customers.agg(
         F.max("sale_date").alias("last_sale"),
         F.count("*").alias("frequency"),
-        amount_sum("total_amount").alias("spend"),
+        money_sum("total_amount").alias("spend"),
     )
     totals = materialize(totals, "customers")
     today = totals.agg(F.max("last_sale")).first()[0]
@@ -35,7 +35,7 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
         "customer_id",
         F.datediff(F.lit(today), "last_sale").alias("recency_days"),
         "frequency",
-        F.col("spend").cast("double"),
+        "spend",
     )
 
 

@@ -1,4 +1,4 @@
-"""The report tables, aggregated from the sales fact and the silver catalog. Money is exact decimal.
+"""The report tables, aggregated from the sales fact and the silver catalog.
 
 The fact has one row per channel and sale id. Within a channel, transactions are therefore counted as rows;
 only groups that span both channels pay for a distinct count.
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_month
-from tillhouse.functions.money import amount_sum, money_sum, rounded_ratio
+from tillhouse.functions.money import money_difference, money_sum, rounded_ratio
 from tillhouse.operators.calendar import calendar_of
 from tillhouse.operators.ranking import number_rows
 from tillhouse.plans.silver import with_product
@@ -20,7 +20,7 @@ def _channel_totals() -> list[Column]:
     return [
         F.count("*").alias("num_transactions"),
         F.sum("quantity").alias("units_sold"),
-        amount_sum("total_amount").alias("gross_revenue"),
+        money_sum("total_amount").alias("gross_revenue"),
     ]
 
 
@@ -33,7 +33,7 @@ def with_margin_and_order_value(totals: DataFrame) -> DataFrame:
     """Add the two figures of the daily fact that cannot be summed, both rounded to cents."""
     return totals.withColumns(
         {
-            "gross_margin": F.round(F.col("gross_revenue") - F.col("total_cost"), 2),
+            "gross_margin": F.round(money_difference("gross_revenue", "total_cost"), 2),
             "avg_order_value": rounded_ratio("gross_revenue", "num_transactions", 2),
         }
     )
@@ -45,7 +45,7 @@ def sales_performance_daily(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     A sale of unknown cost adds revenue but no cost. Undated sales form groups with a null date.
     """
     days = with_product(sales, catalog, "unit_cost").groupBy(*DAILY_GRAIN)
-    total_cost = amount_sum("unit_cost", times="quantity").alias("total_cost")
+    total_cost = money_sum("unit_cost", times="quantity").alias("total_cost")
     return with_margin_and_order_value(days.agg(*_channel_totals(), total_cost))
 
 
@@ -59,7 +59,7 @@ def sales_performance_monthly(daily: DataFrame) -> DataFrame:
 
 
 def _units_and_revenue() -> list[Column]:
-    return [F.sum("quantity").alias("units_sold"), amount_sum("total_amount").alias("revenue")]
+    return [F.sum("quantity").alias("units_sold"), money_sum("total_amount").alias("revenue")]
 
 
 def product_sales(sales: DataFrame) -> DataFrame:
@@ -108,15 +108,15 @@ def category_trends_monthly(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def regional_insights(sales: DataFrame) -> DataFrame:
     """Transactions, customers, units, revenue and mean sale of each region, numbered by revenue."""
-    revenue = amount_sum("total_amount")
     regions = sales.groupBy("region").agg(
         F.count_distinct("sale_id").alias("num_transactions"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("quantity").alias("units_sold"),
-        revenue.alias("gross_revenue"),
-        rounded_ratio(revenue, F.count("*"), 2).alias("avg_transaction_value"),
+        money_sum("total_amount").alias("gross_revenue"),
+        F.count("*").alias("sales"),
     )
-    return regions.withColumn("revenue_rank", region_number())
+    mean_sale = rounded_ratio("gross_revenue", "sales", 2)
+    return regions.withColumns({"avg_transaction_value": mean_sale, "revenue_rank": region_number()}).drop("sales")
 
 
 def region_number() -> Column:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.money import as_doubles
 from tillhouse.plans import gold, silver
 from tillhouse.plans.model import SalesModel
 from tillhouse.plans.quarantine import outcome_counts, quarantine
@@ -42,7 +41,7 @@ def sales_unified(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact with product attributes and the cost of each line."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(silver.enrich_sales(model.sales, model.catalog))
+    return silver.enrich_sales(model.sales, model.catalog)
 
 
 def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,34 +52,34 @@ def quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, units, revenue, cost, margin and order value per day, region and channel."""
-    return as_doubles(SalesModel.over(spark, data_dir).daily_performance)
+    return SalesModel.over(spark, data_dir).daily_performance
 
 
 def sales_performance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, units and revenue per month, region and channel."""
-    return as_doubles(gold.sales_performance_monthly(SalesModel.over(spark, data_dir).daily_sales))
+    return gold.sales_performance_monthly(SalesModel.over(spark, data_dir).daily_sales)
 
 
 def product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue, orders and customers of each product, ranked within its category."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(gold.product_trends(model.sales, model.catalog))
+    return gold.product_trends(model.sales, model.catalog)
 
 
 def category_trends_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per month and category."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(gold.category_trends_monthly(model.anonymous_sales, model.catalog))
+    return gold.category_trends_monthly(model.anonymous_sales, model.catalog)
 
 
 def regional_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, customers, units, revenue and mean sale of each region, ranked by revenue."""
-    return as_doubles(SalesModel.over(spark, data_dir).regions)
+    return SalesModel.over(spark, data_dir).regions
 
 
 def regional_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and transactions per region and channel."""
-    return as_doubles(gold.regional_channel_mix(SalesModel.over(spark, data_dir).daily_sales))
+    return gold.regional_channel_mix(SalesModel.over(spark, data_dir).daily_sales)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

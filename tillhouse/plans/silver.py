@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.money import discounted_total, exact
+from tillhouse.functions.money import discounted_total, money_product
 from tillhouse.functions.parsing import parse_number, parse_timestamp, parse_whole_number
 from tillhouse.functions.text import empty_to_null, title_case, trimmed
 from tillhouse.operators.dedupe import first_per_key
@@ -18,6 +18,9 @@ from tillhouse.sources.raw import as_text
 
 SALES_KEY = ("channel", "sale_id")
 
+# The name under which repairs find a converted column's text.
+_AS_SENT = "_sent_{}"
+
 
 @dataclass(frozen=True)
 class Cleansing:
@@ -58,7 +61,9 @@ class Cleansing:
         """Every raw row, converted and repaired, with the first rule it breaks as ``reason`` (else null)."""
         cases = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in self.rules.items())
         reason = f"CASE {cases} END" if cases else "CAST(NULL AS string)"
-        return _with_columns(self.convert(raw), self.repairs()).selectExpr("*", f"{reason} AS reason")
+        texts = {_AS_SENT.format(name): F.col(name) for name in self.parsers}
+        converted = self.convert(as_text(raw, self.dataset).withColumns(texts))
+        return _with_columns(converted, self.repairs()).drop(*texts).selectExpr("*", f"{reason} AS reason")
 
     def clean(self, raw: DataFrame, up_to: str | None = None) -> DataFrame:
         """The silver table: one valid row per key.
@@ -95,7 +100,7 @@ STORE_SALES = Cleansing(
         "transaction_ts": parse_timestamp,
     },
     repairs=lambda: {
-        "total_amount": F.coalesce("total_amount", discounted_total("quantity", "unit_price", "discount_pct"))
+        "total_amount": F.coalesce("total_amount", discounted_total("quantity", "unit_price", "discount_pct", _AS_SENT))
     },
     rules={
         "missing_key": "transaction_id IS NOT NULL",
@@ -246,4 +251,4 @@ def unify_sales(
 def enrich_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sales with their product's name, categories and cost, and the exact cost of the line."""
     described = with_product(sales, catalog, "product_name", "category", "sub_category", "unit_cost")
-    return described.withColumn("line_cost", F.col("quantity") * exact("unit_cost"))
+    return described.withColumn("line_cost", money_product("unit_cost", "quantity"))

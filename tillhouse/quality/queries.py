@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.money import as_doubles
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.model import SalesModel
 from tillhouse.quality import drift, profiles, reconciliation
@@ -99,10 +98,10 @@ def run_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from the totals that each feed sent, over repairs and rejections, to reported revenue."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(reconciliation.revenue_bridge(model.raw, model.stores, model.anonymous_sales))
+    return reconciliation.revenue_bridge(model.raw, model.stores, model.anonymous_sales)
 
 
 def dq_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted sales whose total disagrees with their quantity, price and discount."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(reconciliation.total_mismatches(model.store_sales, model.online_sales))
+    return reconciliation.total_mismatches(model.store_sales, model.online_sales)

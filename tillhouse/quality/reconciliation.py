@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_sum, discounted_total, exact
+from tillhouse.functions.money import discounted_total, money_difference, money_sum
 from tillhouse.functions.parsing import parse_number
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.quarantine import rejected_rows
@@ -43,7 +43,7 @@ def revenue_bridge(raw: Tables, stores: DataFrame, sales: DataFrame) -> DataFram
     return (
         union_all([*feeds, reported])
         .groupBy("dataset", "step")
-        .agg(F.sum("sign").alias("row_count"), amount_sum("coalesce(amount, 0)", times="sign").alias("amount"))
+        .agg(F.sum("sign").alias("row_count"), money_sum("coalesce(amount, 0)", times="sign").alias("amount"))
     )
 
 
@@ -62,6 +62,6 @@ def total_mismatches(store_sales: DataFrame, online_sales: DataFrame, tolerance_
     return (
         lines.unionByName(orders)
         .withColumn("expected_amount", discounted_total("quantity", "unit_price", "discount_pct"))
-        .withColumn("difference", exact("total_amount") - exact("expected_amount"))
-        .where(F.abs("difference") * 100 > tolerance_cents)
+        .withColumn("difference", money_difference("total_amount", "expected_amount"))
+        .where(F.abs("difference") > tolerance_cents / 100)
     )

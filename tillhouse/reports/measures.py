@@ -8,7 +8,7 @@ Each comes named after its function. Ratios are unrounded fractions, and 0 where
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY, exact, money_sum, ratio
+from tillhouse.functions.money import money_product, money_sum, ratio
 from tillhouse.schemas import ONLINE
 
 # Over the daily fact.
@@ -46,7 +46,7 @@ def gross_margin_pct() -> Column:
 
 def online_revenue() -> Column:
     """The web shop's revenue; 0 if there is none."""
-    online = money_sum(F.expr(f"if(channel = '{ONLINE}', gross_revenue, NULL)"))
+    online = money_sum(f"if(channel = '{ONLINE}', gross_revenue, NULL)")
     return F.coalesce(online, F.lit(0)).alias("online_revenue")
 
 
@@ -93,16 +93,17 @@ def regional_revenue() -> Column:
 
 def avg_transaction_value() -> Column:
     """The plain mean of the regions' mean sales: each region weighs the same."""
-    return F.avg(exact("avg_transaction_value")).alias("avg_transaction_value")
+    name = "avg_transaction_value"
+    return F.try_divide(money_sum(name), F.count(name)).alias(name)
 
 
 # Between the rows of a visual. These are windows, meant for rows that are already one per region, category or
 # the like; ``operators.ranking`` handles groups that grow with the data.
 
 
-def overall(amount: Column | str, *within: str) -> Column:
+def overall(amount: str, *within: str) -> Column:
     """The sum over all rows that agree in ``within``."""
-    return F.sum(exact(amount)).over(Window.partitionBy(*within)).cast(MONEY)
+    return money_sum(amount, over=Window.partitionBy(*within))
 
 
 def share(amount: str, *within: str) -> Column:
@@ -117,4 +118,4 @@ def shared_rank(amount: str, *within: str) -> Column:
 
 def is_above_average(amount: str) -> Column:
     """Whether a row's amount is strictly above the mean of all rows, compared without dividing."""
-    return exact(amount) * F.count("*").over(Window.partitionBy()).cast("int") > overall(amount)
+    return money_product(amount, "count(*) OVER ()") > overall(amount)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_month
-from tillhouse.functions.money import ratio
+from tillhouse.functions.money import money_difference, money_sum, ratio
 from tillhouse.operators.calendar import fill_gaps
 from tillhouse.reports.measures import total_revenue
 
@@ -22,14 +22,15 @@ def _revenue_per_day(daily: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def growth(revenue: Column, earlier: Column) -> Column:
     """The change as a fraction of the earlier revenue; 0 without any, and -1 when sales have stopped."""
-    return ratio(F.coalesce(revenue, F.lit(0)) - earlier, earlier)
+    return ratio(money_difference(F.coalesce(revenue, F.lit(0)), earlier), earlier)
 
 
 def revenue_to_date(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each day's revenue with the running totals of its month and its year."""
 
     def running_total(period: str) -> Column:
-        return F.sum("revenue").over(Window.partitionBy(*by, F.trunc("calendar_date", period)).orderBy("calendar_date"))
+        so_far = Window.partitionBy(*by, F.trunc("calendar_date", period)).orderBy("calendar_date")
+        return money_sum("revenue", over=so_far)
 
     totals = {"revenue_mtd": running_total("month"), "revenue_ytd": running_total("year")}
     return _revenue_per_day(daily, by).withColumns(totals)
@@ -38,7 +39,7 @@ def revenue_to_date(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def rolling_revenue(daily: DataFrame, by: Sequence[str] = (), days: int = 7) -> DataFrame:
     """Each day's revenue with that of the last ``days`` calendar days, the day itself included."""
     trailing = Window.partitionBy(*by).orderBy("calendar_date").rowsBetween(1 - days, 0)
-    return _revenue_per_day(daily, by).withColumn(f"revenue_{days}_days", F.sum("revenue").over(trailing))
+    return _revenue_per_day(daily, by).withColumn(f"revenue_{days}_days", money_sum("revenue", over=trailing))
 
 
 def _against_earlier_month(daily: DataFrame, by: Sequence[str], back: int, earlier: str, change: str) -> DataFrame:

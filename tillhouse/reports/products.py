@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import thousands_label
-from tillhouse.functions.money import MONEY, exact, ratio
+from tillhouse.functions.money import TERMS, from_terms, money_product, money_terms, ratio
 from tillhouse.operators.frames import as_rows, side_by_side
 from tillhouse.operators.ranking import running_totals
 from tillhouse.plans.gold import best_products_first
@@ -76,14 +76,22 @@ def category_ranks(products: DataFrame) -> DataFrame:
 
 def abc_classes(products: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
     """Rank the whole range, and class a product by the share of revenue that those before it already make."""
-    listed = products.where("product_id IS NOT NULL").select("product_id", exact("revenue").alias("revenue"))
-    ranked = running_totals(listed, best_products_first(), {"position": F.lit(1), "so_far": F.col("revenue")})
-    so_far, total = F.col("so_far").cast(MONEY), F.col("so_far_overall").cast(MONEY)
-    before = (so_far - F.col("revenue")) * 100
+    listed = products.where("product_id IS NOT NULL").select("product_id", "revenue")
+    terms = dict(zip(TERMS, map(F.expr, money_terms("revenue"))))
+    ranked = running_totals(listed, best_products_first(), {"position": F.lit(1), **terms}).withColumns(
+        {
+            "before": from_terms(*(F.col(name) - own for name, own in terms.items())),
+            "total": from_terms(*(f"{name}_overall" for name in TERMS)),
+        }
+    )
+
+    def within(pct: int) -> Column:
+        return money_product("before", "100") < money_product("total", str(pct))
+
     return ranked.select(
         "product_id",
         "revenue",
         "position",
-        ratio(so_far, total).alias("cumulative_share"),
-        F.when(before < total * a_pct, "A").when(before < total * b_pct, "B").otherwise("C").alias("abc_class"),
+        ratio(from_terms(*TERMS), "total").alias("cumulative_share"),
+        F.when(within(a_pct), "A").when(within(b_pct), "B").otherwise("C").alias("abc_class"),
     )

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.money import as_doubles
 from tillhouse.plans import gold
 from tillhouse.plans.model import SalesModel
 from tillhouse.reports import cards, periods, products, regions, sales
@@ -16,7 +15,7 @@ SLICER_FIRST, SLICER_LAST = date(2024, 10, 15), date(2025, 3, 31)
 
 def sales_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, transactions, order value, margin, online share and the latest monthly change."""
-    return as_doubles(sales.kpi_cards(SalesModel.over(spark, data_dir).daily_performance).drop("online_revenue"))
+    return sales.kpi_cards(SalesModel.over(spark, data_dir).daily_performance).drop("online_revenue")
 
 
 def sales_star_slice(
@@ -24,27 +23,27 @@ def sales_star_slice(
 ) -> DataFrame:
     """The five core measures per month, region and channel within a date range."""
     daily = checkpoint(SalesModel.over(spark, data_dir).daily_performance)
-    return as_doubles(sales.star_slice(daily, regions.revenue_ranks(daily), first, last))
+    return sales.star_slice(daily, regions.revenue_ranks(daily), first, last)
 
 
 def revenue_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue by channel."""
-    return as_doubles(sales.revenue_over_time(SalesModel.over(spark, data_dir).daily_sales))
+    return sales.revenue_over_time(SalesModel.over(spark, data_dir).daily_sales)
 
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and share of each channel."""
-    return as_doubles(sales.revenue_by_channel(SalesModel.over(spark, data_dir).daily_sales))
+    return sales.revenue_by_channel(SalesModel.over(spark, data_dir).daily_sales)
 
 
 def revenue_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue beside the gross margin rate."""
-    return as_doubles(sales.revenue_vs_margin(SalesModel.over(spark, data_dir).daily_performance))
+    return sales.revenue_vs_margin(SalesModel.over(spark, data_dir).daily_performance)
 
 
 def online_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online share of revenue per month and region."""
-    return as_doubles(sales.online_share_by_month(SalesModel.over(spark, data_dir).daily_sales))
+    return sales.online_share_by_month(SalesModel.over(spark, data_dir).daily_sales)
 
 
 def top_bottom_days(
@@ -52,88 +51,88 @@ def top_bottom_days(
 ) -> DataFrame:
     """The best and worst trading days within a date range."""
     daily = sales.between(SalesModel.over(spark, data_dir).daily_sales, first, last)
-    return as_doubles(sales.top_bottom_days(daily, n))
+    return sales.top_bottom_days(daily, n)
 
 
 def daily_trend_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals with a moving average over the last seven trading days."""
-    return as_doubles(sales.smoothed_trend(SalesModel.over(spark, data_dir).daily_sales))
+    return sales.smoothed_trend(SalesModel.over(spark, data_dir).daily_sales)
 
 
 def revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-date and year-to-date revenue for every calendar day, region and channel."""
-    return as_doubles(periods.revenue_to_date(SalesModel.over(spark, data_dir).daily_sales, ["region", "channel"]))
+    return periods.revenue_to_date(SalesModel.over(spark, data_dir).daily_sales, ["region", "channel"])
 
 
 def revenue_rolling_7_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue of the last seven calendar days, for every day and region."""
-    return as_doubles(periods.rolling_revenue(SalesModel.over(spark, data_dir).daily_sales, ["region"]))
+    return periods.rolling_revenue(SalesModel.over(spark, data_dir).daily_sales, ["region"])
 
 
 def revenue_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue against the previous month's, by region and channel."""
-    return as_doubles(periods.month_over_month(SalesModel.over(spark, data_dir).daily_sales, ["region", "channel"]))
+    return periods.month_over_month(SalesModel.over(spark, data_dir).daily_sales, ["region", "channel"])
 
 
 def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue against the same month a year before, by region."""
-    return as_doubles(periods.year_over_year(SalesModel.over(spark, data_dir).daily_sales, ["region"]))
+    return periods.year_over_year(SalesModel.over(spark, data_dir).daily_sales, ["region"])
 
 
 def product_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product revenue, units, revenue per customer and the revenue of the top ten names."""
-    return as_doubles(products.kpi_cards(SalesModel.over(spark, data_dir).products))
+    return products.kpi_cards(SalesModel.over(spark, data_dir).products)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the highest revenue."""
-    return as_doubles(products.top_products(SalesModel.over(spark, data_dir).product_revenues))
+    return products.top_products(SalesModel.over(spark, data_dir).product_revenues)
 
 
 def top_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling product names, overall and within each category, ties included."""
-    return as_doubles(products.top_names(SalesModel.over(spark, data_dir).product_revenues))
+    return products.top_names(SalesModel.over(spark, data_dir).product_revenues)
 
 
 def category_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by category and sub-category, with each cell's share in both directions."""
-    return as_doubles(products.category_treemap(SalesModel.over(spark, data_dir).product_revenues))
+    return products.category_treemap(SalesModel.over(spark, data_dir).product_revenues)
 
 
 def category_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, share and rank of each category."""
-    return as_doubles(products.category_ranks(SalesModel.over(spark, data_dir).product_revenues))
+    return products.category_ranks(SalesModel.over(spark, data_dir).product_revenues)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make the first 80% of revenue, the next 15% and the rest."""
-    return as_doubles(products.abc_classes(gold.product_sales(SalesModel.over(spark, data_dir).anonymous_sales)))
+    return products.abc_classes(gold.product_sales(SalesModel.over(spark, data_dir).anonymous_sales))
 
 
 def region_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, regions covered, regions above average, the top region and the mean sale."""
-    return as_doubles(regions.kpi_cards(SalesModel.over(spark, data_dir).regions))
+    return regions.kpi_cards(SalesModel.over(spark, data_dir).regions)
 
 
 def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six regions with the highest revenue, in the order of their bar chart."""
-    return as_doubles(regions.top_regions(regions.revenue_ranks(SalesModel.over(spark, data_dir).daily_sales)))
+    return regions.top_regions(regions.revenue_ranks(SalesModel.over(spark, data_dir).daily_sales))
 
 
 def region_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, share, rank, customers and mean sale of each region."""
-    return as_doubles(regions.detail_table(SalesModel.over(spark, data_dir).regions))
+    return regions.detail_table(SalesModel.over(spark, data_dir).regions)
 
 
 def region_channel_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's share of its region's revenue."""
-    return as_doubles(regions.channel_shares(gold.regional_channel_mix(SalesModel.over(spark, data_dir).daily_sales)))
+    return regions.channel_shares(gold.regional_channel_mix(SalesModel.over(spark, data_dir).daily_sales))
 
 
 def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's revenue, customers, and share and rank within its region."""
     model = SalesModel.over(spark, data_dir)
-    return as_doubles(regions.store_performance(model.sales, model.stores))
+    return regions.store_performance(model.sales, model.stores)
 
 
 def dashboard_kpi_labels(spark: SparkSession, data_dir: str) -> DataFrame:

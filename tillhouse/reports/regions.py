@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import dollars_label
-from tillhouse.functions.money import amount_sum, money_sum, ratio
+from tillhouse.functions.money import money_sum, ratio
 from tillhouse.operators.frames import as_rows
 from tillhouse.plans.gold import region_number
 from tillhouse.reports import measures
@@ -51,7 +51,7 @@ def detail_table(regions: DataFrame) -> DataFrame:
 
 def channel_shares(channel_mix: DataFrame) -> DataFrame:
     """Both channels' shares of each region's revenue; a channel without sales has a row with 0."""
-    per_channel = [money_sum(F.expr(f"if(channel = '{name}', revenue, 0)")).alias(name) for name in CHANNELS]
+    per_channel = [money_sum(f"if(channel = '{name}', revenue, 0)").alias(name) for name in CHANNELS]
     regions = channel_mix.groupBy("region").agg(money_sum("revenue").alias("total"), *per_channel)
     bars = [{"channel": name, "revenue": F.col(name), "channel_share": ratio(name, "total")} for name in CHANNELS]
     return regions.select("region", as_rows(bars))
@@ -65,7 +65,7 @@ def store_performance(sales: DataFrame, stores: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("num_transactions"),
             F.count_distinct("customer_id").alias("unique_customers"),
-            amount_sum("total_amount").alias("revenue"),
+            money_sum("total_amount").alias("revenue"),
         )
     )
     listed = stores.where("store_id IS NOT NULL").select("store_id", "store_name", "store_type", "region")

@@ -31,14 +31,15 @@ def kpi_cards(daily: DataFrame) -> DataFrame:
         measures.gross_margin(),
     )
     aged = months.withColumn("age", F.max(month_number("month")).over(Window.partitionBy()) - month_number("month"))
-    latest, previous = (money_sum(F.expr(f"if(age = {age}, gross_revenue, NULL)")) for age in (0, 1))
-    return aged.agg(
+    cards = aged.agg(
         *measures.core_measures(),
         measures.online_revenue(),
         measures.online_revenue_share(),
         year_month(F.max("month")).alias("latest_month"),
-        growth(latest, previous).alias("revenue_mom_pct"),
+        money_sum("if(age = 0, gross_revenue, NULL)").alias("latest"),
+        money_sum("if(age = 1, gross_revenue, NULL)").alias("previous"),
     )
+    return cards.withColumn("revenue_mom_pct", growth(F.col("latest"), F.col("previous"))).drop("latest", "previous")
 
 
 def star_slice(daily: DataFrame, regions: DataFrame, first: date, last: date) -> DataFrame:
@@ -69,12 +70,12 @@ def revenue_by_channel(daily: DataFrame) -> DataFrame:
     the filter and the divisor keeps it, so it is 1 for the web shop and may exceed 1 for the stores.
     """
     channels = daily.groupBy("channel").agg(measures.total_revenue(), measures.online_revenue())
-    return channels.select(
+    return channels.withColumn("all_channels", measures.overall("total_revenue")).select(
         "channel",
         "total_revenue",
-        measures.share("total_revenue").alias("revenue_share"),
+        ratio("total_revenue", "all_channels").alias("revenue_share"),
         ratio(measures.overall("online_revenue"), "total_revenue").alias("online_ratio"),
-        percent_label(F.col("total_revenue"), measures.overall("total_revenue")).alias("share_label"),
+        percent_label(F.col("total_revenue"), F.col("all_channels")).alias("share_label"),
     )
 
 
@@ -100,4 +101,4 @@ def smoothed_trend(daily: DataFrame, trading_days: int = 7) -> DataFrame:
         daily, measures.total_revenue().alias("gross_revenue"), measures.total_transactions().alias("num_transactions")
     )
     latest = Window.orderBy("sale_date").rowsBetween(1 - trading_days, 0)
-    return days.withColumn("smoothed_revenue", F.avg("gross_revenue").over(latest))
+    return days.withColumn("smoothed_revenue", money_sum("gross_revenue", over=latest) / F.count("*").over(latest))

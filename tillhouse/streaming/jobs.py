@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import utc_hour, week_start
-from tillhouse.functions.money import MONEY, exact
+from tillhouse.functions.money import money_terms
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import rows_with_keys
 from tillhouse.plans import gold, silver
@@ -95,8 +95,8 @@ def maintain_daily_fact(
     A displaced sale is taken back with the region and cost of the silver ``catalog`` and ``stores``, so these
     must stay the same for as long as the job's state is kept.
     """
-    sums = {"units_sold": "bigint", "gross_revenue": MONEY, "total_cost": MONEY}
-    totals = RunningTotals(lake, LIVE_DAILY_FACT, gold.DAILY_GRAIN, sums)
+    amounts = {"gross_revenue": money_terms("total_amount"), "total_cost": money_terms("unit_cost", "quantity")}
+    totals = RunningTotals(lake, LIVE_DAILY_FACT, gold.DAILY_GRAIN, amounts)
     feeds = {STORE_SALES.dataset: till_lines, ONLINE_SALES.dataset: orders}
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -105,9 +105,7 @@ def maintain_daily_fact(
             return SurvivorLog(lake, LIVE_DAILY_FACT, silver.CLEANSINGS[dataset]).record(raw, batch_id)
 
         changes = run_together(lake.spark, [partial(changes_of, dataset) for dataset in feeds])
-        sales = silver.enrich_sales(silver.unify_sales(*changes, stores, carrying=["weight"]), catalog).withColumns(
-            {"units_sold": F.col("quantity"), "gross_revenue": exact("total_amount"), "total_cost": exact("line_cost")}
-        )
+        sales = silver.with_product(silver.unify_sales(*changes, stores, carrying=["weight"]), catalog, "unit_cost")
         days = totals.add(sales, batch_id).withColumnRenamed("rows", "num_transactions")
         lake.gold(LIVE_DAILY_FACT).replace(gold.with_margin_and_order_value(days))
 
@@ -118,7 +116,7 @@ def maintain_daily_fact(
 def maintain_hourly_orders(pages: DataFrame, lake: Lake) -> DataStreamWriter:
     """Turn order pages into orders, units and revenue per UTC hour and region. Refetched orders count once."""
     log = SurvivorLog(lake, HOURLY_ORDERS, ONLINE_SALES)
-    totals = RunningTotals(lake, HOURLY_ORDERS, ("hour_start", "region"), {"units_sold": "bigint", "revenue": MONEY})
+    totals = RunningTotals(lake, HOURLY_ORDERS, ("hour_start", "region"), {"revenue": money_terms("order_total")})
     rejected = per_batch(lake, "bronze", "rejects", "order_pages_live")
 
     def count_orders(batch: DataFrame, batch_id: int) -> None:
@@ -126,8 +124,8 @@ def maintain_hourly_orders(pages: DataFrame, lake: Lake) -> DataStreamWriter:
         orders = changes.where(F.col("order_ts").isNotNull() & silver.is_usable_region("shipping_region")).select(
             utc_hour("order_ts").alias("hour_start"),
             F.col("shipping_region").alias("region"),
-            F.col("quantity").alias("units_sold"),
-            exact("order_total").alias("revenue"),
+            "quantity",
+            "order_total",
             "weight",
         )
         lake.gold(HOURLY_ORDERS).replace(totals.add(orders, batch_id).withColumnRenamed("rows", "num_orders"))

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.money import as_doubles
 from tillhouse.jobs.publish import publish_cleansed
 from tillhouse.schemas import SALES_DATASETS
 from tillhouse.session import run_together
@@ -39,14 +38,14 @@ def stream_sales_performance_daily(spark: SparkSession, data_dir: str) -> DataFr
     preparations += [partial(publish_cleansed, lake, SourceTables(spark, data_dir), name) for name in masters]
     till_lines, orders, *_ = run_together(spark, preparations)
     catch_up(jobs.maintain_daily_fact(till_lines, orders, *(lake.silver(name).read() for name in masters), lake))
-    return as_doubles(lake.gold(jobs.LIVE_DAILY_FACT).read())
+    return lake.gold(jobs.LIVE_DAILY_FACT).read()
 
 
 def stream_order_pages_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online orders, units and revenue per hour and region, from arriving order pages."""
     lake = Lake.scratch(spark)
     catch_up(jobs.maintain_hourly_orders(_replay(spark, data_dir, "order_api_pages"), lake))
-    return as_doubles(lake.gold(jobs.HOURLY_ORDERS).read())
+    return lake.gold(jobs.HOURLY_ORDERS).read()
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.money import from_terms
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import rows_with_keys
@@ -73,7 +74,7 @@ class SurvivorLog:
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Per group, the number of ``rows`` that count and the exact sums of some of their columns.
+    """Per group, the number of ``rows`` that count, their ``units_sold`` and the sums of some amounts.
 
     Batches write to two folders in turn, so the totals that a batch starts from stay intact until it is done.
     """
@@ -81,26 +82,30 @@ class RunningTotals:
     lake: Lake
     job: str
     by: Sequence[str]
-    #: The columns to sum, each with the type of its sum.
-    sums: Mapping[str, str]
+    #: The name of each sum, with the ``money_terms`` of a row's amount.
+    amounts: Mapping[str, Sequence[str]]
 
     def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch's changes and return the totals. A sum is null once none of its rows has a value."""
-        parts = [
-            changes.selectExpr(
-                *self.by,
-                "weight AS rows",
-                *(f"if(weight < 0, -{name}, {name}) AS {name}" for name in self.sums),
-                *(f"if({name} IS NULL, 0, weight) AS {name}_rows" for name in self.sums),
-            )
-        ]
+        """Apply a batch's changes and return the totals. A sum is null once none of its rows has a value.
+
+        Rows are counted apart by their large amounts and by which values they lack. Taking one back therefore leaves
+        neither a rounding error nor a zero behind.
+        """
+        apart, summed = {"lacks_quantity": "quantity IS NULL"}, {"rows": "1", "units_sold": "quantity"}
+        for name, (large, cents, rest) in self.amounts.items():
+            apart[f"{name}_large"] = large
+            summed |= {f"{name}_cents": cents, f"{name}_rest": rest}
+        columns = apart | {name: f"({value}) * weight" for name, value in summed.items()}
+        parts = [changes.selectExpr(*self.by, *(f"{value} AS {name}" for name, value in columns.items()))]
         if batch_id > 0:
             parts.append(self._after(batch_id - 1).read())
-        columns = {"rows": "bigint", **self.sums, **{f"{name}_rows": "bigint" for name in self.sums}}
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in columns.items()]
-        self._after(batch_id).replace(union_all(parts).groupBy(*self.by).agg(*sums).where("rows > 0"))
-        known = (f"if({name}_rows > 0, {name}, NULL) AS {name}" for name in self.sums)
-        return self._after(batch_id).read().selectExpr(*self.by, "rows", *known)
+        sums = {name: F.sum(name).alias(name) for name in summed}
+        self._after(batch_id).replace(union_all(parts).groupBy(*self.by, *apart).agg(*sums.values()).where("rows > 0"))
+        amounts = (
+            from_terms(F.expr(f"sum({name}_large * rows)"), F.sum(f"{name}_cents"), F.sum(f"{name}_rest")).alias(name)
+            for name in self.amounts
+        )
+        return self._after(batch_id).read().groupBy(*self.by).agg(sums["rows"], sums["units_sold"], *amounts)
 
     def _after(self, batch_id: int) -> Table:
         return self.lake.table("streams", self.job, f"totals-{batch_id % 2}")
