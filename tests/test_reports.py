@@ -111,3 +111,16 @@ def test_a_difference_in_the_tenth_decimal_decides_a_rank(spark):
     lines = [till_line(name, product_id=name, total_amount=total) for name, total in totals.items()]
     sold = gold.product_sales(SalesModel(tables(spark, store_sales=lines)).sales)
     assert values(products.abc_classes(sold), "position", "revenue") == [(1, 1.0000000004), (2, 1.0000000001)]
+
+
+def test_totals_and_comparisons_reach_back_before_the_shown_range(spark):
+    daily, shown = days(spark, {"2024-03-05": 8, "2025-02-27": 1, "2025-03-02": 2}), (date(2025, 3, 2), date(2025, 3, 9))
+    assert values(periods.revenue_to_date(daily, shown=shown)) == [(date(2025, 3, 2), 2, 2, 3)]
+    assert values(periods.rolling_revenue(daily, shown=shown)) == [(date(2025, 3, 2), 2, 3)]
+    assert values(periods.month_over_month(daily, shown=shown)) == [("2025-03", 2, 1, 1)]
+    assert values(periods.year_over_year(daily, shown=shown)) == [("2025-03", 2, 8, -0.75)]
+
+
+def test_a_mistyped_year_only_lengthens_the_calendar(spark):
+    totals = periods.revenue_to_date(days(spark, {"0202-03-01": 1, "2025-03-01": 2}))
+    assert totals.count() == (date(2025, 3, 1) - date(202, 3, 1)).days + 1

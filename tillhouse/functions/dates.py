@@ -1,9 +1,16 @@
 """Calendar keys that do not depend on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """A constant day. ``lit`` fails on years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_date(time: str) -> Column:
     """The day of an instant in UTC."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({time}) / 86400)))")

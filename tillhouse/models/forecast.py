@@ -4,12 +4,10 @@ The weekday pattern and the season are learned per channel, since a single regio
 three parts are medians, which minimise absolute error and are not thrown by closures or one large order.
 """
 
-from datetime import date, timedelta
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.calendar import fill_gaps
+from tillhouse.operators.calendar import date_bounds, fill_gaps
 from tillhouse.session import checkpoint
 
 _SERIES = ["region", "channel"]
@@ -26,10 +24,10 @@ def revenue_series(daily: DataFrame) -> DataFrame:
     return checkpoint(fill_gaps(dated, _SERIES, "calendar_date"))
 
 
-def forecast(series: DataFrame, origin: date, days: int = 28) -> DataFrame:
+def forecast(series: DataFrame, origin: Column, days: int = 28) -> DataFrame:
     """The ``days`` after ``origin``, for every series with a sale by then. Later revenue is never looked at."""
     history = series.where(F.col("calendar_date") <= origin).withColumns(
-        {"age": F.datediff(F.lit(origin), "calendar_date"), "weekday": F.weekday("calendar_date")}
+        {"age": F.datediff(origin, "calendar_date"), "weekday": F.weekday("calendar_date")}
     )
     channel_days = history.groupBy("channel", "age", "weekday").agg(F.sum("revenue").alias("revenue"))
     trading_days = channel_days.where("revenue > 0")
@@ -46,7 +44,7 @@ def forecast(series: DataFrame, origin: date, days: int = 28) -> DataFrame:
     )
     future = (
         levels.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days))))
-        .withColumn("calendar_date", F.date_add(F.lit(origin), "ahead"))
+        .withColumn("calendar_date", F.date_add(origin, "ahead"))
         .withColumns({"weekday": F.weekday("calendar_date"), "week": F.expr("ceil(ahead / 7)")})
     )
     return (
@@ -74,9 +72,9 @@ def backtest(daily: DataFrame, days: int = 28) -> DataFrame:
     The baseline repeats the last week before the held-out days.
     """
     series = revenue_series(daily)
-    last_day = series.agg(F.max("calendar_date")).first()[0] or date.max
-    origin = last_day - timedelta(days)
-    age = F.datediff(F.lit(origin), "calendar_date")
+    _, last_day = date_bounds(series, "calendar_date")
+    origin = F.date_sub(last_day, days)
+    age = F.datediff(origin, "calendar_date")
     same_weekday = Window.partitionBy(*_SERIES, F.weekday("calendar_date"))
     known = series.where(age < 7).select(
         "calendar_date",

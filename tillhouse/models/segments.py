@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
+from tillhouse.operators.calendar import date_bounds
 from tillhouse.operators.ranking import running_totals
 from tillhouse.session import materialize
 from tillhouse.sources import files
@@ -30,10 +31,10 @@ def customer_profiles(sales: DataFrame) -> DataFrame:
         money_sum("total_amount").alias("spend"),
     )
     totals = materialize(totals, "customers")
-    today = totals.agg(F.max("last_sale")).first()[0]
+    _, today = date_bounds(totals, "last_sale")
     return totals.where("customer_id IS NOT NULL").select(
         "customer_id",
-        F.datediff(F.lit(today), "last_sale").alias("recency_days"),
+        F.datediff(today, "last_sale").alias("recency_days"),
         "frequency",
         "spend",
     )

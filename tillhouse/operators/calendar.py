@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.session import checkpoint
 
 
+def date_bounds(rows: DataFrame, day: str) -> list[Column]:
+    """The earliest and the latest ``day`` of ``rows`` as constants, which are null if no row has one."""
+    bounds = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+    return [F.date_from_unix_date(F.lit(number).cast("int")) for number in bounds]
+
+
 def calendar_of(rows: DataFrame, day: str, name: str) -> DataFrame:
     """Every day from the earliest to the latest ``day`` of ``rows``; none if no row has one."""
     bounds = rows.agg(F.min(day).alias("first"), F.max(day).alias("last"))
@@ -19,10 +25,11 @@ def fill_gaps(series: DataFrame, by: Sequence[str], period: str, unit: str = "da
 
     ``series`` has one row per group and non-null ``period``: a day, or with ``unit="month"`` the first of a
     month. Added rows have null in all other columns. Each row generates the gap that follows it, so groups
-    and calendar are never joined, and a task holds at most one calendar per group.
+    and calendar are never joined. One stray date can make a calendar very long, so the filled groups are dealt
+    out to tasks anew.
     """
     series = checkpoint(series)
-    first, last = (F.lit(day).cast("date") for day in series.agg(F.min(period), F.max(period)).first())
+    first, last = date_bounds(series, period)
     step = F.expr(f"INTERVAL 1 {unit}")
     in_order = Window.partitionBy(*by).orderBy(period)
     values = [name for name in series.columns if name not in (*by, period)]
@@ -32,8 +39,9 @@ def fill_gaps(series: DataFrame, by: Sequence[str], period: str, unit: str = "da
             "_to": F.coalesce(F.lead(period).over(in_order) - step, last),
         }
     )
-    return spans.withColumn("_period", F.explode(F.sequence("_from", "_to", step))).select(
+    filled = spans.withColumn("_period", F.explode(F.sequence("_from", "_to", step))).select(
         F.col("_period").alias(period),
         *by,
         *(F.when(F.col("_period") == F.col(period), F.col(name)).alias(name) for name in values),
     )
+    return filled.hint("rebalance", *by)

@@ -2,18 +2,30 @@
 
 Every group gets every day or month between the first and the last sale of all groups. Revenue is null in a
 period without sales, and undated sales are left out.
+
+``shown`` is a date slicer. It picks the rows of the result, while totals and comparisons still reach back to the
+days before it.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import year_month
+from tillhouse.functions.dates import date_literal, year_month
 from tillhouse.functions.money import money_difference, money_sum, ratio
 from tillhouse.operators.calendar import fill_gaps
 from tillhouse.reports.measures import total_revenue
 
+#: The first and the last day to show.
+DateRange = tuple[date, date]
+ALL_DAYS = (date.min, date.max)
+
+
+def _touching(rows: DataFrame, first: Column, last: Column, shown: DateRange) -> DataFrame:
+    return rows.where((last >= date_literal(shown[0])) & (first <= date_literal(shown[1])))
+
 
 def _revenue_per_day(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     days = daily.where("sale_date IS NOT NULL").groupBy(F.col("sale_date").alias("calendar_date"), *by)
@@ -25,7 +37,7 @@ def growth(revenue: Column, earlier: Column) -> Column:
     return ratio(money_difference(F.coalesce(revenue, F.lit(0)), earlier), earlier)
 
 
-def revenue_to_date(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def revenue_to_date(daily: DataFrame, by: Sequence[str] = (), shown: DateRange = ALL_DAYS) -> DataFrame:
     """Each day's revenue with the running totals of its month and its year."""
 
     def running_total(period: str) -> Column:
@@ -33,31 +45,37 @@ def revenue_to_date(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return money_sum("revenue", over=so_far)
 
     totals = {"revenue_mtd": running_total("month"), "revenue_ytd": running_total("year")}
-    return _revenue_per_day(daily, by).withColumns(totals)
+    day = F.col("calendar_date")
+    return _touching(_revenue_per_day(daily, by).withColumns(totals), day, day, shown)
 
 
-def rolling_revenue(daily: DataFrame, by: Sequence[str] = (), days: int = 7) -> DataFrame:
+def rolling_revenue(daily: DataFrame, by: Sequence[str] = (), days: int = 7, shown: DateRange = ALL_DAYS) -> DataFrame:
     """Each day's revenue with that of the last ``days`` calendar days, the day itself included."""
     trailing = Window.partitionBy(*by).orderBy("calendar_date").rowsBetween(1 - days, 0)
-    return _revenue_per_day(daily, by).withColumn(f"revenue_{days}_days", money_sum("revenue", over=trailing))
+    rolled = _revenue_per_day(daily, by).withColumn(f"revenue_{days}_days", money_sum("revenue", over=trailing))
+    return _touching(rolled, F.col("calendar_date"), F.col("calendar_date"), shown)
 
 
-def _against_earlier_month(daily: DataFrame, by: Sequence[str], back: int, earlier: str, change: str) -> DataFrame:
+def _against_earlier_month(
+    daily: DataFrame, by: Sequence[str], shown: DateRange, back: int, earlier: str, change: str
+) -> DataFrame:
     months = daily.where("sale_date IS NOT NULL").groupBy(F.trunc("sale_date", "month").alias("month"), *by)
     gap_free = fill_gaps(months.agg(total_revenue().alias("revenue")), by, "month", unit="month")
-    return gap_free.select(
+    compared = gap_free.withColumn(earlier, F.lag("revenue", back).over(Window.partitionBy(*by).orderBy("month")))
+    return _touching(compared, F.col("month"), F.last_day("month"), shown).select(
         year_month("month").alias("year_month"),
         *by,
         "revenue",
-        F.lag("revenue", back).over(Window.partitionBy(*by).orderBy("month")).alias(earlier),
-    ).withColumn(change, growth(F.col("revenue"), F.col(earlier)))
+        earlier,
+        growth(F.col("revenue"), F.col(earlier)).alias(change),
+    )
 
 
-def month_over_month(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def month_over_month(daily: DataFrame, by: Sequence[str] = (), shown: DateRange = ALL_DAYS) -> DataFrame:
     """Each month's revenue against that of the previous calendar month."""
-    return _against_earlier_month(daily, by, 1, "revenue_prior_month", "revenue_mom_pct")
+    return _against_earlier_month(daily, by, shown, 1, "revenue_prior_month", "revenue_mom_pct")
 
 
-def year_over_year(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def year_over_year(daily: DataFrame, by: Sequence[str] = (), shown: DateRange = ALL_DAYS) -> DataFrame:
     """Each month's revenue against that of the same month a year before."""
-    return _against_earlier_month(daily, by, 12, "revenue_last_year", "revenue_yoy_pct")
+    return _against_earlier_month(daily, by, shown, 12, "revenue_last_year", "revenue_yoy_pct")

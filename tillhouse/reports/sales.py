@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_number, year_month
+from tillhouse.functions.dates import date_literal, month_number, year_month
 from tillhouse.functions.labels import percent_label
 from tillhouse.functions.money import money_sum, ratio
 from tillhouse.operators.frames import as_rows
@@ -15,7 +15,7 @@ from tillhouse.reports.periods import growth
 
 def between(daily: DataFrame, first: date, last: date) -> DataFrame:
     """The date slicer: both days included. On a published table only these days are read."""
-    return daily.where(F.col("sale_date").between(first, last))
+    return daily.where(F.col("sale_date").between(date_literal(first), date_literal(last)))
 
 
 def _per_day(daily: DataFrame, *aggregates: Column, by: tuple[str, ...] = ()) -> DataFrame:
