@@ -8,7 +8,8 @@ from tests.builders import write_tables
 from tests.compare import assert_matches_sql
 from tests.odd_tables import ODD_TABLES
 from tillhouse.named_queries import QUERIES
-from tillhouse.operators import joins, partitioning, ranking
+from tillhouse.operators import joins
+from tillhouse.plans import quarantine
 from tillhouse.sql_definitions import definition, has_definition
 
 CASES = [
@@ -60,7 +61,7 @@ def test_time_zone_and_ansi_mode_change_nothing(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", ["product_trends", "product_abc_classes", "dq_quarantine", "sales_unified_upsert"])
 def test_the_plans_for_large_tables_give_the_same_rows(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(partitioning, "SMALL_WRITE_BYTES", 0)
+    monkeypatch.setattr(quarantine, "MAX_BROADCAST_STORES", 0)
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -13,7 +13,7 @@ from tests.compare import values
 from tillhouse.operators import joins, ranking
 from tillhouse.operators.calendar import fill_gaps
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.dedupe import first_per_key, flag_later_rows, flag_repeated_keys
+from tillhouse.operators.dedupe import first_per_key, flag_later_rows, flag_repeated_keys, spread_by_key
 from tillhouse.operators.frames import count_up_to
 from tillhouse.operators.pairs import repeated_pairs
 
@@ -31,10 +31,13 @@ def test_first_per_key(rows):
     assert Counter(values(firsts)) == {(key, group[0]): 1 for key, group in BY_KEY.items()}
 
 
-def test_all_but_one_of_identical_rows_are_flagged(rows):
-    flagged = values(flag_later_rows(rows.union(rows), "key", [F.col("value")], "later"))
+def test_a_hot_key_is_split_and_all_but_one_row_of_each_group_are_flagged(rows):
+    spread = spread_by_key(rows.union(rows).repartition(6), F.col("key"))
+    flagged = values(flag_later_rows(spread, "key", [F.col("value")], "later"), "key", "_salt", "value", "later")
     assert len(flagged) == 2 * len(ROWS)
-    assert Counter(row[:2] for row in flagged if not row[2]) == {(key, group[0]): 1 for key, group in BY_KEY.items()}
+    assert Counter(key for key, salt in {row[:2] for row in flagged} if salt is not None) == {"hot": 6}
+    least = {row[:2]: row[2] for row in reversed(flagged)}
+    assert Counter(row[:3] for row in flagged if not row[3]) == {(*group, value): 1 for group, value in least.items()}
 
 
 def test_repeated_keys_are_flagged(rows):

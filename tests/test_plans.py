@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, frame
 from tillhouse.named_queries import QUERIES
-from tillhouse.plans.silver import with_product
+from tillhouse.plans.model import SalesModel
+from tillhouse.plans.quarantine import judge_rows
+from tillhouse.plans.silver import STORE_SALES, with_product
 from tillhouse.reports.sales import between
 
 
@@ -33,6 +35,24 @@ def test_reports_read_only_the_columns_they_need(spark, sample_dir, plan_of):
     assert not re.search("payment_method|customer_id|is_returned|load_date", " ".join(scans))
 
 
+def test_each_task_sends_one_row_per_id_to_the_deduplication(spark, sample_dir, plan_of):
+    assert re.search(r"row_number\(\), 1, Partial", plan_of(QUERIES["silver_store_sales"](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("name", ["product_trends", "product_abc_classes"])
+def test_products_are_ranked_in_ranges(spark, sample_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert set(re.findall(r"windowspecdefinition\((\w+)[^)]*product_id", plan)) == {"_range"}
+
+
+def test_silver_and_quarantine_share_one_shuffle_and_one_parse(spark, sample_dir, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    model = SalesModel.over(session, sample_dir)
+    plan = plan_of(judge_rows(model.raw["store_sales"], STORE_SALES, model.raw["store_master"]))
+    assert plan.count("hashpartitioning") == plan.count("store_sales.parquet") == plan.count("as timestamp)") == 1
+
+
 def test_a_date_range_prunes_the_published_fact(spark, lake, plan_of):
     fact = lake.silver("sales_unified")
     fact.replace(frame(spark, "sale_id string, sale_date date", [("A", MONDAY)]))

@@ -131,7 +131,7 @@ def test_resends_are_told_from_conflicts(spark):
 def test_the_revenue_bridge_ends_at_the_sales_fact(spark):
     model = SalesModel(tables(spark, **ODD_TABLES))
     gaps = Counter()
-    for step in reconciliation.revenue_bridge(model.raw, model.stores, model.sales).collect():
+    for step in reconciliation.revenue_bridge(model.raw, model.stores).collect():
         for figure in ("row_count", "amount"):
             gaps[step.dataset, figure] += Decimal(str(step[figure])) * (-1 if step.step == "reported" else 1)
     assert list(gaps.values()) == [0, 0, 0, 0]

@@ -7,7 +7,7 @@ from tests.builders import order, product, store, tables, till_line
 from tests.compare import assert_same_rows, values
 from tests.odd_tables import ODD_TABLES
 from tillhouse.plans.model import SalesModel
-from tillhouse.plans.quarantine import quarantine, rule_breakers
+from tillhouse.plans.quarantine import all_outcomes, quarantine, rule_breakers
 from tillhouse.plans.silver import ONLINE_SALES, STORE_SALES, enrich_sales
 
 
@@ -119,3 +119,11 @@ def test_a_total_is_repaired_from_all_digits_of_its_factors(spark):
     lines = [till_line("A", quantity="1", unit_price=price, discount_pct=off, total_amount="") for price, off in totals]
     assessed = STORE_SALES.assess(tables(spark, store_sales=lines)["store_sales"])
     assert [row.total_amount for row in assessed.collect()] == list(totals.values())
+
+
+def test_one_pass_gives_the_same_silver_when_a_hot_id_lies_in_many_partitions(spark):
+    raw = tables(spark, **ODD_TABLES)
+    for dataset, outcomes in all_outcomes({name: rows.repartition(5) for name, rows in raw.items()}).items():
+        assert_same_rows(outcomes.silver(), outcomes.cleansing.clean(raw[dataset]))
+        assert outcomes.rows.count() == len(ODD_TABLES[dataset])
+        assert outcomes.quarantined().where("raw_record IS NULL").isEmpty()

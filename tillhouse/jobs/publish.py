@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import money_sum
 from tillhouse.operators.frames import row_counts, union_all
 from tillhouse.plans import gold
-from tillhouse.plans.quarantine import quarantine
+from tillhouse.plans.quarantine import all_outcomes, quarantine
 from tillhouse.plans.silver import CLEANSINGS, unify_sales
 from tillhouse.schemas import DATASETS, SALES_DATASETS
 from tillhouse.session import run_together
@@ -50,19 +50,14 @@ def publish_silver(lake: Lake, raw: Tables) -> None:
 
 
 def publish_silver_and_gold(lake: Lake, raw: Tables, gold_tables: Collection[str] = GOLD_TABLES) -> None:
-    """Replace silver and then report tables. No report reads the quarantine, so it is written alongside both.
-
-    Each step reads what the one before has written, so that no sale is parsed and deduplicated a second time.
-    """
-
-    def step_by_step() -> None:
-        run_together(lake.spark, [partial(publish_cleansed, lake, raw, dataset) for dataset in DATASETS])
-        written = (lake.silver(name).read() for name in ("store_sales", "online_sales", "store_master"))
-        lake.silver(SALES_FACT).replace(unify_sales(*written))
-        if gold_tables:
-            publish_gold(lake, gold_tables)
-
-    run_together(lake.spark, [step_by_step, partial(publish_quarantine, lake, raw)])
+    """Replace silver and then report tables. Each raw row is shuffled and parsed once for all of them."""
+    outcomes = all_outcomes(raw)
+    tables = {dataset: each.silver() for dataset, each in outcomes.items()}
+    tables[SALES_FACT] = unify_sales(tables["store_sales"], tables["online_sales"], tables["store_master"])
+    tables[QUARANTINE] = union_all(each.quarantined() for each in outcomes.values())
+    run_together(lake.spark, [partial(lake.silver(name).replace, rows) for name, rows in tables.items()])
+    if gold_tables:
+        publish_gold(lake, gold_tables)
 
 
 def publish_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import materialize
 
+# A key is hot if it has more than one row in this many, and more than a few.
+_HOT_KEYS = 2000
+_FEW_ROWS = 100
+
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """The first row of each key in ``order``; null is a key like any other.
@@ -24,20 +28,26 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
     )
 
 
+def spread_by_key(rows: DataFrame, key: Column) -> DataFrame:
+    """Shuffle the rows so that those with one ``_key_hash`` and ``_salt`` lie together, in a bounded group.
+
+    The salt is null for ordinary keys. A frequent-items sketch, which reads only the key and has a fixed size, finds
+    the keys that would fill a task. Their rows stay grouped by input partition, whose number is their salt.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(key))
+    total, frequent = hashed.selectExpr("count(*)", f"approx_top_k(_key_hash, {_HOT_KEYS}, {10 * _HOT_KEYS})").first()
+    hot = [each.item for each in frequent if each["count"] > max(total / _HOT_KEYS, _FEW_ROWS)]
+    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{value}L' for value in hot) or 'NULL'})")
+    return hashed.withColumn("_salt", F.when(is_hot, F.spark_partition_id())).repartition("_key_hash", "_salt")
+
+
 def flag_later_rows(rows: DataFrame, key: str, order: Sequence[Column], flag: str) -> DataFrame:
-    """All rows, with ``flag`` true on those that :func:`first_per_key` would drop.
+    """Rows of :func:`spread_by_key`, with ``flag`` true on all but the first of each key and salt. Nothing is shuffled.
 
-    Rows first compete within their input partition. Only the winners then meet under their key, while the
-    others stay spread, so no task receives all copies of a key.
+    The few salted rows that are left unflagged have yet to compete with each other.
     """
-    in_partition = Window.partitionBy(key, "_origin").orderBy(*order)
-    among_winners = Window.partitionBy(key, F.when(F.col(flag), F.col("_origin"))).orderBy(*order)
-    return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .withColumn(flag, F.row_number().over(in_partition) > 1)
-        .withColumn(flag, F.col(flag) | (F.row_number().over(among_winners) > 1))
-        .drop("_origin")
-    )
+    in_group = Window.partitionBy("_key_hash", "_salt", key).orderBy(*order)
+    return rows.withColumn(flag, F.row_number().over(in_group) > 1)
 
 
 def flag_repeated_keys(rows: DataFrame, key: Column, flag: str) -> DataFrame:

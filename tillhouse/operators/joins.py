@@ -1,4 +1,4 @@
-"""Find a few keys in a large table."""
+"""Joins that broadcast one side only behind a count of its rows."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_HASHES = 2_000_000
 
 
+def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:
+    """Narrow ``rows``, marked for a broadcast if there are at most ``most``. Otherwise Spark may shuffle the join."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``wanted``, which has one row per key and should be stored.
 

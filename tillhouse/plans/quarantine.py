@@ -1,43 +1,46 @@
-"""The raw rows that do not reach silver or the sales fact, each with the reason why."""
+"""What becomes of every raw row: the silver tables, and beside them the rejected rows with the reason why."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_to_null
-from tillhouse.operators.dedupe import flag_later_rows, flag_repeated_keys
+from tillhouse.operators.dedupe import flag_later_rows, spread_by_key
 from tillhouse.operators.frames import row_counts, union_all
-from tillhouse.operators.partitioning import spread_if_small
+from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.plans.silver import CLEANSINGS, STORE_MASTER, Cleansing, is_usable_region, with_store_region
 from tillhouse.schemas import DATASETS
-from tillhouse.session import run_together
+from tillhouse.session import materialize, run_together
 from tillhouse.sources.raw import Tables, as_text
 
 KEPT = "kept"
 
+#: The most stores whose id and region are broadcast.
+MAX_BROADCAST_STORES = 200_000
+
 _RAW_PREFIX = "_raw_"
 
 
-def _keep_as_sent(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return raw.selectExpr("*", *(f"`{name}` AS `{_RAW_PREFIX}{name}`" for name in columns))
+def _keep_as_sent(raw: DataFrame) -> DataFrame:
+    return raw.selectExpr("*", *(f"`{name}` AS `{_RAW_PREFIX}{name}`" for name in raw.columns))
+
+
+def _raw_record(raw: DataFrame) -> Column:
+    as_sent = F.struct(*(F.col(f"`{_RAW_PREFIX}{name}`").alias(name) for name in raw.columns))
+    return F.to_json(as_sent, {"ignoreNullFields": "false"})
 
 
 def _quarantine_rows(rejected: DataFrame, cleansing: Cleansing) -> DataFrame:
-    copies = [name for name in rejected.columns if name.startswith(_RAW_PREFIX)]
-    as_sent = F.struct(*(F.col(f"`{name}`").alias(name.removeprefix(_RAW_PREFIX)) for name in copies))
-    return rejected.select(
-        F.lit(cleansing.dataset).alias("dataset"),
-        F.col(cleansing.key).alias("record_key"),
-        "reason",
-        F.to_json(as_sent, {"ignoreNullFields": "false"}).alias("raw_record"),
-    )
+    source = F.lit(cleansing.dataset).alias("dataset")
+    return rejected.select(source, F.col(cleansing.key).alias("record_key"), "reason", "raw_record")
 
 
 def _flag_missing_region(assessed: DataFrame, dataset: str, stores: DataFrame) -> DataFrame:
     if dataset == "store_sales":
-        return with_store_region(assessed, stores).withColumn("_no_region", ~is_usable_region("region"))
+        regions = broadcast_if_few(stores.select("store_id", "region"), MAX_BROADCAST_STORES)
+        return with_store_region(assessed, regions).withColumn("_no_region", ~is_usable_region("region"))
     if dataset == "online_sales":
         return assessed.withColumn("_no_region", ~is_usable_region("shipping_region"))
     return assessed.withColumn("_no_region", F.lit(False))
@@ -45,33 +48,69 @@ def _flag_missing_region(assessed: DataFrame, dataset: str, stores: DataFrame) -
 
 def rule_breakers(raw: DataFrame, cleansing: Cleansing) -> DataFrame:
     """The quarantine rows that can be told without looking at any other row."""
-    return _quarantine_rows(cleansing.assess(_keep_as_sent(raw, raw.columns)).where("reason IS NOT NULL"), cleansing)
+    broken = cleansing.assess(_keep_as_sent(raw)).where("reason IS NOT NULL")
+    return _quarantine_rows(broken.withColumn("raw_record", _raw_record(raw)), cleansing)
 
 
-def rejected_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> DataFrame:
-    """One source's rule breakers, valid rows that lose to another with their key, and sales without a region.
+def judge_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> DataFrame:
+    """Every raw row with its typed values and its ``reason`` for rejection, after one shuffle and one parse.
 
-    Each comes with its typed values and its ``reason``. A valid row with a region and a key of its own is certain
-    to be kept, so only the few others are ranked.
+    The text is shuffled and parsed afterwards, so that a rejected row still has its ``raw_record``. Of a hot key,
+    one row per input partition is left ``undecided``.
     """
-    key = empty_to_null(cleansing.key)
-    raw = spread_if_small(as_text(raw, cleansing.dataset), F.xxhash64(key))
-    flagged = _keep_as_sent(flag_repeated_keys(raw, key, "_repeated"), raw.columns)
-    assessed = _flag_missing_region(cleansing.assess(flagged), cleansing.dataset, stores)
-    suspects = assessed.where("_repeated OR _no_region OR reason IS NOT NULL")
-    ranked = flag_later_rows(suspects, cleansing.key, cleansing.valid_first_order, "_later")
+    raw = as_text(raw, cleansing.dataset)
+    assessed = cleansing.assess(_keep_as_sent(spread_by_key(raw, empty_to_null(cleansing.key))))
+    ranked = flag_later_rows(assessed, cleansing.key, cleansing.valid_first_order, "_later")
     reason = F.coalesce("reason", F.when(F.col("_later"), "duplicate_key").when(F.col("_no_region"), "region_guard"))
-    return ranked.withColumn("reason", reason).where("reason IS NOT NULL")
+    undecided = F.expr("_salt IS NOT NULL AND reason IS NULL AND NOT _later")
+    return _flag_missing_region(ranked, cleansing.dataset, stores).select(
+        cleansing.key,
+        *cleansing.survivor_columns,
+        reason.alias("reason"),
+        undecided.alias("undecided"),
+        F.when(reason.isNotNull() | undecided, _raw_record(raw)).alias("raw_record"),
+    )
 
 
-def quarantine(raw: Tables) -> DataFrame:
-    """The rejected rows of all four sources. ``raw_record`` is the row as sent, in JSON."""
+@dataclass(frozen=True)
+class Outcomes:
+    """One source's stored :func:`judge_rows`, from which its silver table and its quarantine are both read."""
+
+    cleansing: Cleansing
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> "Outcomes":
+        """Judge and store the rows now, and settle the undecided ones among themselves."""
+        judged = materialize(judge_rows(raw, cleansing, stores), f"{cleansing.dataset}-outcomes")
+        place = F.row_number().over(Window.partitionBy(cleansing.key).orderBy(*cleansing.survivor_order, "raw_record"))
+        reason = F.when(place > 1, "duplicate_key").otherwise(F.col("reason"))
+        settled = judged.where("undecided").withColumn("reason", reason)
+        return cls(cleansing, judged.where("NOT undecided").union(settled))
+
+    def silver(self) -> DataFrame:
+        """The same rows as :meth:`Cleansing.clean`. A sale without a region is only kept out of the fact."""
+        return self.cleansing.complete(self.rows.where("reason IS NULL OR reason = 'region_guard'"))
+
+    def rejected(self) -> DataFrame:
+        """Rule breakers, valid rows that lose to another with their key, and sales without a region."""
+        return self.rows.where("reason IS NOT NULL")
+
+    def quarantined(self) -> DataFrame:
+        """The rejected rows as the quarantine lists them. ``raw_record`` is the row as sent, in JSON."""
+        return _quarantine_rows(self.rejected(), self.cleansing)
+
+
+def all_outcomes(raw: Tables) -> dict[str, Outcomes]:
+    """The outcomes of all four sources."""
     stores = STORE_MASTER.clean(raw["store_master"])
+    judgings = [partial(Outcomes.of, raw[dataset], cleansing, stores) for dataset, cleansing in CLEANSINGS.items()]
+    return dict(zip(CLEANSINGS, run_together(stores.sparkSession, judgings)))
 
-    def of_source(cleansing: Cleansing) -> DataFrame:
-        return _quarantine_rows(rejected_rows(raw[cleansing.dataset], cleansing, stores), cleansing)
 
-    return union_all(run_together(stores.sparkSession, [partial(of_source, each) for each in CLEANSINGS.values()]))
+def quarantine(raw: Tables) -> DataFrame:
+    """The rejected rows of all four sources."""
+    return union_all(each.quarantined() for each in all_outcomes(raw).values())
 
 
 def outcome_counts(raw: Tables, quarantined: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from tillhouse.functions.money import discounted_total, money_product
 from tillhouse.functions.parsing import parse_number, parse_timestamp, parse_whole_number
 from tillhouse.functions.text import empty_to_null, title_case, trimmed
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.operators.partitioning import spread_if_small
 from tillhouse.schemas import IN_STORE, KEY_COLUMN, ONLINE, PLACEHOLDER_PRODUCT, PLACEHOLDER_STORE, RAW_COLUMNS
 from tillhouse.sources.raw import as_text
 
@@ -74,11 +73,14 @@ class Cleansing:
         Spark cannot prune a column that breaks ties. Name the last survivor column that is needed as ``up_to``,
         and the later ones, which cannot change it or any before it, are left null instead of read and shuffled.
         """
-        rows = self.assess(spread_if_small(as_text(raw, self.dataset), self._conversions[self.key]))
+        rows = self.assess(raw)
         if up_to:
             unneeded = self.survivor_columns[self.survivor_columns.index(up_to) + 1 :]
             rows = rows.withColumns({name: F.expr(f"if(false, {name}, NULL)") for name in unneeded})
-        survivors = first_per_key(rows, self.key, self.valid_first_order).where("reason IS NULL")
+        return self.complete(first_per_key(rows, self.key, self.valid_first_order).where("reason IS NULL"))
+
+    def complete(self, survivors: DataFrame) -> DataFrame:
+        """Assessed survivors with the columns of the silver table."""
         return _with_columns(survivors.selectExpr(*RAW_COLUMNS[self.dataset]), self.additions())
 
     @cached_property

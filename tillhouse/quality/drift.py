@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_integer, parse_iso_timestamp, parse_numeral
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.partitioning import spread_if_small
 from tillhouse.quality.checks import ColumnTypes, RequiredColumns, failure_rate_pct, status
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources.csv_exports import CsvExport
@@ -37,8 +36,6 @@ def _fitting_types(column: str) -> Column:
 def _inferred_types(raw: DataFrame, dataset: str, columns: list[str]) -> DataFrame:
     load_date = "load_date" if "load_date" in raw.columns else "CAST(NULL AS date) AS load_date"
     texts = as_text(raw, dataset).selectExpr(load_date, *columns)
-    if "load_date" in raw.columns:
-        texts = spread_if_small(texts, F.col("load_date"))
     values = texts.unpivot("load_date", columns, "column_name", "text")
     fits = values.groupBy("load_date", "column_name").agg(
         F.bit_and(F.when(F.col("text") != "", _fitting_types("text"))).alias("fits"),

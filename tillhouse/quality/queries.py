@@ -98,7 +98,7 @@ def run_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge from the totals that each feed sent, over repairs and rejections, to reported revenue."""
     model = SalesModel.over(spark, data_dir)
-    return reconciliation.revenue_bridge(model.raw, model.stores, model.anonymous_sales)
+    return reconciliation.revenue_bridge(model.raw, model.stores)
 
 
 def dq_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

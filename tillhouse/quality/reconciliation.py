@@ -8,40 +8,40 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import discounted_total, money_difference, money_sum
 from tillhouse.functions.parsing import parse_number
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.quarantine import rejected_rows
-from tillhouse.plans.silver import CLEANSINGS
+from tillhouse.plans.quarantine import Outcomes
+from tillhouse.plans.silver import CLEANSINGS, unify_sales
 from tillhouse.schemas import AMOUNT_COLUMN, IN_STORE, ONLINE, SALES_DATASETS
 from tillhouse.session import run_together
 from tillhouse.sources.raw import Tables, as_text
 
 
-def revenue_bridge(raw: Tables, stores: DataFrame, sales: DataFrame) -> DataFrame:
+def revenue_bridge(raw: Tables, stores: DataFrame) -> DataFrame:
     """Explain, per sales feed, the gap between the totals that were sent and the revenue in the sales fact.
 
     The steps ``total_sent`` and ``total_missing`` cover all raw rows, the latter with the amounts that were
-    repaired. Each quarantine reason then takes its rows and amounts away, as negative numbers. ``reported`` is
-    measured on ``sales`` itself, so the other steps add up to it only if nothing was lost or counted twice.
+    repaired. Each quarantine reason then takes its rows and amounts away, as negative numbers. The first steps are
+    measured on the raw amounts and ``reported`` on the fact, so they agree only if nothing was lost or counted twice.
     """
+    judgings = [partial(Outcomes.of, raw[dataset], CLEANSINGS[dataset], stores) for dataset in SALES_DATASETS]
+    outcomes = dict(zip(SALES_DATASETS, run_together(stores.sparkSession, judgings)))
 
     def steps(dataset: str) -> DataFrame:
-        cleansing, amount = CLEANSINGS[dataset], AMOUNT_COLUMN[dataset]
+        amount = AMOUNT_COLUMN[dataset]
         origin = F.when(parse_number(amount).isNull(), "total_missing").otherwise("total_sent")
-        arrived = cleansing.assess(as_text(raw[dataset], dataset).withColumn("step", origin))
-        rejected = rejected_rows(raw[dataset], cleansing, stores)
+        arrived = CLEANSINGS[dataset].assess(as_text(raw[dataset], dataset).withColumn("step", origin))
         return union_all(
             rows.selectExpr(f"'{dataset}' AS dataset", f"{step} AS step", f"{amount} AS amount", f"{sign} AS sign")
-            for rows, step, sign in ((arrived, "step", 1), (rejected, "reason", -1))
+            for rows, step, sign in ((arrived, "step", 1), (outcomes[dataset].rejected(), "reason", -1))
         )
 
-    reported = sales.selectExpr(
+    reported = unify_sales(*(each.silver() for each in outcomes.values()), stores).selectExpr(
         f"if(channel = '{ONLINE}', 'online_sales', 'store_sales') AS dataset",
         "'reported' AS step",
         "total_amount AS amount",
         "1 AS sign",
     )
-    feeds = run_together(sales.sparkSession, [partial(steps, dataset) for dataset in SALES_DATASETS])
     return (
-        union_all([*feeds, reported])
+        union_all([*map(steps, SALES_DATASETS), reported])
         .groupBy("dataset", "step")
         .agg(F.sum("sign").alias("row_count"), money_sum("coalesce(amount, 0)", times="sign").alias("amount"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.partitioning import gather_for_writing
 from tillhouse.session import scratch_folder
 from tillhouse.sources import files
 
@@ -58,8 +57,6 @@ class Table:
     path: str
     partition_by: str | None = None
     file_format: str = "parquet"
-    #: Set for summaries, whose partitions stay small however large the data gets.
-    is_summary: bool = False
 
     def is_complete(self) -> bool:
         """Whether the table has been written to the end."""
@@ -124,7 +121,8 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
             return rows.write.format(self.file_format).mode("overwrite")
-        gathered = gather_for_writing(rows, self.partition_by, self.is_summary)
+        # A small partition then gets one file, and a large one is spread over many tasks.
+        gathered = rows.hint("rebalance", self.partition_by)
         return gathered.write.format(self.file_format).mode("overwrite").partitionBy(self.partition_by)
 
 
@@ -145,9 +143,9 @@ class Lake:
         """A path below the root."""
         return "/".join([str(self.root).rstrip("/"), *map(folder_name, steps)])
 
-    def table(self, *steps: object, partition_by: str | None = None, is_summary: bool = False) -> Table:
+    def table(self, *steps: object, partition_by: str | None = None) -> Table:
         """The table in a folder below the root."""
-        return Table(self.spark, self.path(*steps), partition_by, self.file_format, is_summary)
+        return Table(self.spark, self.path(*steps), partition_by, self.file_format)
 
     def silver(self, name: str) -> Table:
         """A cleansed table."""
@@ -155,7 +153,7 @@ class Lake:
 
     def gold(self, name: str, partition_by: str | None = None) -> Table:
         """A report table."""
-        return self.table("gold", name, partition_by=partition_by, is_summary=True)
+        return self.table("gold", name, partition_by=partition_by)
 
     def log(self, name: str) -> Table:
         """A gold table that grows by a few rows per load."""
