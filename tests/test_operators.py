@@ -33,9 +33,9 @@ def test_first_per_key(rows):
 
 def test_a_hot_key_is_split_and_all_but_one_row_of_each_group_are_flagged(rows):
     spread = spread_by_key(rows.union(rows).repartition(6), F.col("key"))
-    flagged = values(flag_later_rows(spread, "key", [F.col("value")], "later"), "key", "_salt", "value", "later")
+    flagged = values(flag_later_rows(spread, "key", [F.col("value")], "later"), "key", "_group", "value", "later")
     assert len(flagged) == 2 * len(ROWS)
-    assert Counter(key for key, salt in {row[:2] for row in flagged} if salt is not None) == {"hot": 6}
+    assert Counter(key for key, _ in {row[:2] for row in flagged}) == dict.fromkeys(BY_KEY, 1) | {"hot": 6}
     least = {row[:2]: row[2] for row in reversed(flagged)}
     assert Counter(row[:3] for row in flagged if not row[3]) == {(*group, value): 1 for group, value in least.items()}
 

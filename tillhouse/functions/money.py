@@ -27,16 +27,16 @@ def _column(value: Column | str) -> Column:
 def money_terms(amount: str, times: str = "1") -> list[str]:
     """SQL for three parts of an amount times a whole number, each of which can be summed without rounding.
 
-    They are the dollars of an amount from a billion on, which would swallow ordinary ones; the other cents; and the
-    rest in trillionths. All are whole numbers in doubles, so that no decimal is made for an ordinary sale.
+    They are the dollars where these make a million or more and could swallow ordinary amounts; the other cents; and
+    the rest in trillionths. All are whole numbers in doubles, so that no decimal is made for an ordinary sale.
     """
-    amount = f"double({amount})"
-    large = f"if(abs({amount}) < 1e9, 0, rint({amount}))"
+    amount, factor = f"double({amount})", "" if times == "1" else f" * ({times})"
+    large = f"if(abs({amount}{factor}) < 1e6, 0, rint({amount}))"
     cents = f"rint(nanvl({amount} - {large}, 0) * 100)"
     written = f"CAST({amount} AS decimal(37, 21)) - bigint({large}) - bigint({cents}) * 0.01"
     rest = f"""CASE WHEN {cents} / 100 = {amount} OR {large} = {amount} THEN 0
         WHEN abs({amount}) < 1e-12 THEN {amount} * 1e12 ELSE double(({written}) * 1000000000000BD) END"""
-    return [term if times == "1" else f"{term} * ({times})" for term in (large, cents, rest)]
+    return [term + factor for term in (large, cents, rest)]
 
 
 def from_terms(large: Column | str, cents: Column | str, rest: Column | str) -> Column:

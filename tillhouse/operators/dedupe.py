@@ -29,25 +29,26 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
 
 
 def spread_by_key(rows: DataFrame, key: Column) -> DataFrame:
-    """Shuffle the rows so that those with one ``_key_hash`` and ``_salt`` lie together, in a bounded group.
+    """Shuffle the rows by ``_group``, which is one per key, or one per input partition of a key that is ``_hot``.
 
-    The salt is null for ordinary keys. A frequent-items sketch, which reads only the key and has a fixed size, finds
-    the keys that would fill a task. Their rows stay grouped by input partition, whose number is their salt.
+    A frequent-items sketch, which reads only the key and has a fixed size, finds the keys that would fill a task.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(key))
-    total, frequent = hashed.selectExpr("count(*)", f"approx_top_k(_key_hash, {_HOT_KEYS}, {10 * _HOT_KEYS})").first()
-    hot = [each.item for each in frequent if each["count"] > max(total / _HOT_KEYS, _FEW_ROWS)]
-    is_hot = F.expr(f"_key_hash IN ({', '.join(f'{value}L' for value in hot) or 'NULL'})")
-    return hashed.withColumn("_salt", F.when(is_hot, F.spark_partition_id())).repartition("_key_hash", "_salt")
+    hashed = rows.withColumn("_group", F.xxhash64(key))
+    total, frequent = hashed.selectExpr("count(*)", f"approx_top_k(_group, {_HOT_KEYS}, {10 * _HOT_KEYS})").first()
+    hot = ", ".join(f"{value}L" for value, count in frequent if count > max(total / _HOT_KEYS, _FEW_ROWS))
+    return (
+        hashed.withColumn("_hot", F.expr(f"_group IN ({hot})" if hot else "false"))
+        .withColumn("_group", F.expr("if(_hot, xxhash64(_group, spark_partition_id()), _group)"))
+        .repartition("_group")
+    )
 
 
 def flag_later_rows(rows: DataFrame, key: str, order: Sequence[Column], flag: str) -> DataFrame:
-    """Rows of :func:`spread_by_key`, with ``flag`` true on all but the first of each key and salt. Nothing is shuffled.
+    """Rows of :func:`spread_by_key`, with ``flag`` true on all but the first of each group. Nothing is shuffled.
 
-    The few salted rows that are left unflagged have yet to compete with each other.
+    The few rows of a hot key that are left unflagged have yet to compete with each other.
     """
-    in_group = Window.partitionBy("_key_hash", "_salt", key).orderBy(*order)
-    return rows.withColumn(flag, F.row_number().over(in_group) > 1)
+    return rows.withColumn(flag, F.row_number().over(Window.partitionBy("_group", key).orderBy(*order)) > 1)
 
 
 def flag_repeated_keys(rows: DataFrame, key: Column, flag: str) -> DataFrame:

@@ -62,7 +62,7 @@ def judge_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> DataF
     assessed = cleansing.assess(_keep_as_sent(spread_by_key(raw, empty_to_null(cleansing.key))))
     ranked = flag_later_rows(assessed, cleansing.key, cleansing.valid_first_order, "_later")
     reason = F.coalesce("reason", F.when(F.col("_later"), "duplicate_key").when(F.col("_no_region"), "region_guard"))
-    undecided = F.expr("_salt IS NOT NULL AND reason IS NULL AND NOT _later")
+    undecided = F.expr("_hot AND reason IS NULL AND NOT _later")
     return _flag_missing_region(ranked, cleansing.dataset, stores).select(
         cleansing.key,
         *cleansing.survivor_columns,
