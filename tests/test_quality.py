@@ -7,11 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, TUESDAY, frame, order, tables, till_line
+from tests.builders import MONDAY, TUESDAY, WEDNESDAY, frame, order, tables, till_line, write_tables
 from tests.compare import values
 from tests.odd_tables import ODD_TABLES
+from tillhouse.jobs.queries import validate_bronze
 from tillhouse.plans.model import SalesModel
-from tillhouse.quality import drift, profiles, reconciliation
+from tillhouse.quality import drift, profiles, queries, reconciliation
 from tillhouse.quality.acceptance import Expectations, acceptance_checks
 from tillhouse.quality.checks import (
     ColumnTypes,
@@ -80,7 +81,7 @@ def test_only_failed_checks_block(depot):
     enforce(run_checks(depot, {"parcels": [UniqueKey(["id"])]}))
     with pytest.raises(QualityGateError) as blocked:
         enforce(run_checks(depot, {"parcels": [UniqueKey(["id"]), RequiredColumns(["size"])]}))
-    assert blocked.value.blocking_checks == ["parcels.required_columns_present"]
+    assert blocked.value.blocked == {None: ["parcels.required_columns_present"]}
 
 
 def test_loads_are_checked_apart_and_scored_to_date(spark):
@@ -116,11 +117,44 @@ def test_one_odd_value_decides_a_columns_type(spark):
 def test_thin_and_missing_loads_are_noticed(spark):
     sizes = [10, 12, 10, 4, 0, 10]
     lines = [till_line("A", load_date=MONDAY + timedelta(weeks=week)) for week, n in enumerate(sizes) for _ in range(n)]
-    days = profiles.load_volumes(tables(spark, store_sales=lines)["store_sales"], "store_sales")
+    days = profiles.load_volumes({"store_sales": tables(spark, store_sales=lines)["store_sales"]})
     flagged = values(days.where("status <> 'PASSED'"), "row_count", "usual_rows", "status")
     assert flagged == [(0, 10, "FAILED"), (4, 10, "WARNING")]
 
 
+def test_a_feed_that_stops_fails_on_every_day_that_a_load_was_due(spark, tmp_path):
+    lines = [till_line("A", load_date=MONDAY + timedelta(day)) for day in range(28)]
+    orders = [order("B", load_date=MONDAY + timedelta(day)) for day in range(14)]
+    folder = write_tables(tmp_path, store_sales=lines, online_sales=orders)
+    for as_of, failures in {None: [("online_sales", 14)], 30: [("online_sales", 17), ("store_sales", 3)], 13: []}.items():
+        days = queries.dq_load_volumes(spark, folder, as_of and MONDAY + timedelta(as_of))
+        assert values(days.where("status <> 'PASSED'").groupBy("dataset").count()) == failures
+
+
+def test_a_long_outage_never_becomes_usual(spark):
+    lines = [till_line("A", load_date=MONDAY + timedelta(day)) for day in (*range(14), 56)]
+    days = profiles.load_volumes({"store_sales": tables(spark, store_sales=lines)["store_sales"]})
+    assert values(days.groupBy("row_count", "status").count()) == [(0, "FAILED", 42), (1, "PASSED", 15)]
+
+
+def test_the_gate_names_each_failed_load_with_its_own_checks(spark, tmp_path):
+    lines = [
+        till_line("A", store_id="unlisted"),
+        till_line("B", load_date=TUESDAY),
+        till_line("C", product_id="unlisted", load_date=WEDNESDAY),
+    ]
+    folder = write_tables(tmp_path, store_sales=lines)
+    by_store, by_product = (f"store_sales.referential_integrity_{key}" for key in ("store_id", "product_id"))
+    with pytest.raises(QualityGateError) as failure:
+        queries.dq_gate(spark, folder, raise_on_failure=True)
+    assert failure.value.blocked == {MONDAY: [by_store], WEDNESDAY: [by_product]}
+    with pytest.raises(QualityGateError, match=f"^Load 2025-03-05 is blocked by {by_product}$"):
+        queries.dq_gate(spark, folder, raise_on_failure=True, load_date=WEDNESDAY)
+    assert values(queries.dq_gate(spark, folder, raise_on_failure=True, load_date=TUESDAY), "verdict") == ["PASSED"]
+    with pytest.raises(QualityGateError, match=f"^The data is blocked by {by_product}, {by_store}$"):
+        validate_bronze(spark, folder, raise_on_failure=True)
+
+
 def test_resends_are_told_from_conflicts(spark):
     lines = [till_line("A"), till_line("A", load_date=TUESDAY), till_line("B"), till_line("B", total_amount="9")]
     raw = tables(spark, store_sales=[*lines, till_line("C"), till_line(""), till_line(None)])

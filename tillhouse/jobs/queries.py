@@ -170,6 +170,6 @@ def catalog_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stores that each delivered snapshot opens, closes, renames or reassigns, with their sales on record."""
+    """The stores that each delivered snapshot opens, closes, renames or reassigns, with the sales that this moves."""
     changes = _merged_snapshots(spark, data_dir, STORE_SNAPSHOTS)
     return with_sales_at_stake(changes, SalesModel.over(spark, data_dir).store_sales)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
-from tillhouse.plans.silver import CLEANSINGS
+from tillhouse.plans.silver import CLEANSINGS, is_usable_region
 from tillhouse.schemas import RAW_COLUMNS
 from tillhouse.sources import files
 from tillhouse.sources.bronze import load_dates
@@ -82,13 +82,14 @@ STORE_SNAPSHOTS = Snapshots(STORE_EXPORTS, watched="region")
 
 
 def with_sales_at_stake(store_changes: DataFrame, store_sales: DataFrame) -> DataFrame:
-    """Add each changed store's silver till lines and revenue.
+    """Add the silver till lines and the revenue that each change of a store makes the next rebuild move.
 
-    A sale takes the region that its store has when the fact is built. The next rebuild therefore moves this much
-    history with a reassigned store, and quarantines it with a deleted one.
+    A sale takes the region that its store has when the fact is built. So its store's history moves if the usable
+    region changes, enters the fact if one appears and leaves it if that goes. Any other change moves nothing.
     """
     totals = store_sales.groupBy("store_id").agg(
         F.count("*").alias("num_transactions"), money_sum("total_amount").alias("revenue")
     )
-    or_zero = (F.coalesce(name, F.lit(0)).alias(name) for name in totals.columns[1:])
-    return store_changes.join(totals, "store_id", "left").select(*store_changes.columns, *or_zero)
+    old, new = (F.when(is_usable_region(name), F.col(name)) for name in ("old_region", "new_region"))
+    moved = (F.coalesce(F.when(~old.eqNullSafe(new), F.col(name)), F.lit(0)).alias(name) for name in totals.columns[1:])
+    return store_changes.join(totals, "store_id", "left").select(*store_changes.columns, *moved)

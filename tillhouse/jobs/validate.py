@@ -35,7 +35,7 @@ def logged_checks(lake: Lake, load_date: date | None) -> DataFrame:
 def validate(lake: Lake, raw: Tables, load_date: date | None = None, suites: Suites = LOAD_CHECKS) -> DataFrame:
     """:func:`log_checks`, and then raise ``QualityGateError`` if any check failed."""
     results = log_checks(lake, raw, load_date, suites)
-    enforce(results)
+    enforce(results, load_date)
     return results
 
 

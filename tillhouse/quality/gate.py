@@ -1,6 +1,7 @@
 """Decide from the check log whether data may go on to silver. Warnings never block."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from tillhouse.quality.checks import FAILED, PASSED, WARNING
 
 
 class QualityGateError(RuntimeError):
-    """At least one check failed. ``blocking_checks`` names them as ``dataset.check_name``."""
+    """Checks failed. ``blocked`` names those of each load, or of whole tables under None, as ``dataset.check_name``."""
 
-    def __init__(self, blocking_checks: Sequence[str]):
-        super().__init__(f"Blocked by failed checks: {', '.join(blocking_checks)}")
-        self.blocking_checks = list(blocking_checks)
+    def __init__(self, blocked: Mapping[date | None, Sequence[str]]):
+        subjects = {f"Load {load}" if load else "The data": checks for load, checks in blocked.items()}
+        super().__init__("\n".join(f"{name} is blocked by {', '.join(checks)}" for name, checks in subjects.items()))
+        self.blocked = dict(blocked)
 
 
 def verdicts(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -28,8 +30,9 @@ def verdicts(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def enforce(log: DataFrame) -> None:
-    """Raise :class:`QualityGateError` if any check in the log failed."""
-    outcome = verdicts(log).first()
-    if outcome.verdict == FAILED:
-        raise QualityGateError(outcome.blocking_checks.split(","))
+def enforce(log: DataFrame, load_date: date | None = None) -> None:
+    """Raise :class:`QualityGateError` if any check failed. A log without a column ``load_date`` is that load's."""
+    loads = log if "load_date" in log.columns else log.withColumn("load_date", F.lit(load_date))
+    failed = verdicts(loads, ["load_date"]).where(F.col("verdict") == FAILED).orderBy("load_date").collect()
+    if failed:
+        raise QualityGateError({load.load_date: load.blocking_checks.split(",") for load in failed})

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_date
+from tillhouse.functions.dates import date_literal, utc_date
 from tillhouse.functions.parsing import parse_iso_timestamp, parse_timestamp
 from tillhouse.functions.text import empty_to_null
 from tillhouse.operators.calendar import fill_gaps
 from tillhouse.operators.dedupe import flag_repeated_keys
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.quality.checks import FAILED, PASSED, WARNING, ForeignKey, Suites, status
 from tillhouse.schemas import AMOUNT_COLUMN, KEY_COLUMN, RAW_COLUMNS, TIME_COLUMN
 from tillhouse.sources.raw import Tables, as_text
@@ -80,19 +80,30 @@ def arrival_delays(raw: DataFrame, dataset: str) -> DataFrame:
     return delays.withColumn("cumulative_share", landed / F.sum("row_count").over(feed))
 
 
-def load_volumes(raw: DataFrame, dataset: str, weeks: int = 4, factor: float = 2.0) -> DataFrame:
-    """Each day's landed rows against the median of the same weekday in the ``weeks`` before.
+def load_volumes(feeds: Tables, as_of: date | None = None, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Each feed's landed rows per day, against the median of the latest ``weeks`` such weekdays that had any.
 
-    Row checks cannot see rows that never came. A day without any is FAILED where rows are usual, and a day that is
-    off by more than ``factor`` either way gets a WARNING.
+    Row checks cannot see rows that never came. A day without any is FAILED where rows are usual, however long the
+    outage lasts, and a day that is off by more than ``factor`` either way gets a WARNING. All feeds share one
+    calendar, which ends with the latest load of any, or with ``as_of``, the day on which a load was last due.
     """
-    days = fill_gaps(raw.groupBy(F.lit(dataset).alias("dataset"), "load_date").count(), ["dataset"], "load_date")
-    weeks_before = Window.partitionBy(F.weekday("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    counted = [rows.groupBy(F.lit(dataset).alias("dataset"), "load_date").count() for dataset, rows in feeds.items()]
+    loads = union_all(counted).where("load_date IS NOT NULL")
+    if as_of:
+        last_day = date_literal(as_of)
+        due = as_rows({"dataset": dataset, "load_date": last_day, "count": 0} for dataset in feeds)
+        until_then = loads.where(F.col("load_date") <= last_day).union(loads.sparkSession.range(1).select(due))
+        loads = until_then.groupBy("dataset", "load_date").agg(F.sum("count").alias("count"))
+    weekday = Window.partitionBy("dataset", F.weekday("load_date")).orderBy("load_date")
+    earlier = [F.expr(f"lag(nullif(row_count, 0), {week + 1}) IGNORE NULLS").over(weekday) for week in range(weeks)]
+    median = "(get(earlier, int((size(earlier) - 1) / 2)) + get(earlier, int(size(earlier) / 2))) / 2"
     landed, usual = F.col("row_count"), F.col("usual_rows")
     verdict = F.when(landed == 0, FAILED).when(~landed.between(usual / factor, usual * factor), WARNING)
     return (
-        days.selectExpr("dataset", "load_date", "coalesce(count, 0) AS row_count")
-        .withColumn("usual_rows", F.percentile(landed, 0.5).over(weeks_before))
+        fill_gaps(loads, ["dataset"], "load_date")
+        .selectExpr("dataset", "load_date", "coalesce(count, 0) AS row_count")
+        .withColumn("earlier", F.sort_array(F.array_compact(F.array(*earlier))))
+        .selectExpr("dataset", "load_date", "row_count", f"{median} AS usual_rows")
         .withColumn("status", F.coalesce(F.when(usual > 0, verdict), F.lit(PASSED)))
     )
 

@@ -1,6 +1,7 @@
 """Quality reports, each computed from the raw tables in ``data_dir``."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,13 @@ def _for_each(
     return union_all(run_together(spark, [partial(profile, raw[dataset], dataset) for dataset in datasets]))
 
 
-def dq_gate(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
-    """For each landed load, whether it may go on to silver and which checks block it."""
+def dq_gate(
+    spark: SparkSession, data_dir: str, raise_on_failure: bool = False, load_date: date | None = None
+) -> DataFrame:
+    """For each landed load, or for one, whether it may go on to silver and which checks block it."""
     log = _log_by_load(spark, data_dir)
+    if load_date:
+        log = log.where(log["load_date"] == load_date)
     if raise_on_failure:
         enforce(log)
     return verdicts(log, by=["load_date"])
@@ -79,9 +84,10 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each(spark, data_dir, SALES_DATASETS, profiles.arrival_delays)
 
 
-def dq_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_load_volumes(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """For each sales feed and day, whether about as many rows landed as usual."""
-    return _for_each(spark, data_dir, SALES_DATASETS, profiles.load_volumes)
+    raw = SourceTables(spark, data_dir)
+    return profiles.load_volumes({dataset: raw[dataset] for dataset in SALES_DATASETS}, as_of)
 
 
 def lenient_timestamp_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
