@@ -153,3 +153,21 @@ def test_csv_files_are_written_quoted_and_read_as_text_or_typed(spark, tmp_path)
     assert next(tmp_path.glob("out/*.txt")).read_text() == '"name","units","price"\n"a ""b""","2","1.5"\n'
     assert values(read_csv(spark, f"{tmp_path}/out/*.txt")) == [('a "b"', "2", "1.5")]
     assert read_csv(spark, f"{tmp_path}/out", infer_types=True).dtypes == rows.dtypes
+
+
+def test_a_member_may_nest_to_any_depth_but_must_be_valid(spark):
+    def body(core: str, levels: int = 1_100, closing: str = "}]") -> str:
+        return '{"orders": [{"notes": ' + '[{"a]": ' * levels + core + closing * levels + ', "order_id": "A"}]}'
+
+    delivered = pages(spark, body("1"), body('"\\"["', 248), body("1,"), body("1", closing="]}"), body("1")[:-900])
+    assert values(ORDER_PAGES.rows(delivered), "page_id", "order_id") == [(0, "A"), (1, "A")]
+    assert values(ORDER_PAGES.rejects(delivered), "page_id") == [2, 3, 4]
+
+
+def test_a_file_that_is_landed_with_its_load_and_streamed_counts_once(spark, lake):
+    files = till_files(spark, 'transaction_id\nA\nA\n"cut off', "transaction_id\nB")
+    landings = Bronze(lake, POS_EXPORTS)
+    landings.land(files.where("file_id = 0"), MONDAY)
+    landings.land(files, MONDAY, batch_id=0)
+    assert values(landings.read([MONDAY]), "transaction_id") == ["A", "A", "B"]
+    assert values(landings.rejects([MONDAY]), "file_id") == [0]
