@@ -4,7 +4,7 @@ import csv
 
 import pytest
 
-from tests.builders import MONDAY, delivery, drop_file, order, product, store, till_line, write_tables
+from tests.builders import MONDAY, TUESDAY, combined, delivery, drop_file, order, product, store, till_line, write_tables
 from tests.compare import values
 from tillhouse.cli import BLOCKED, main
 from tillhouse.named_queries import QUERIES
@@ -41,6 +41,16 @@ def test_a_blocked_load_has_its_own_exit_status(tillhouse, tmp_path, capsys):
     assert "store_sales.referential_integrity_store_id" in capsys.readouterr().err
 
 
+def test_landed_loads_are_validated_published_and_merged_from_bronze(tillhouse, lake, tmp_path, capsys):
+    loads = delivery(MONDAY, [till_line("A")]), delivery(TUESDAY, [till_line("B", product_id="unlisted")])
+    assert tillhouse("land", "--source", write_tables(tmp_path, **combined(*loads))) == 0
+    assert tillhouse("validate", "--load-date", TUESDAY) == BLOCKED
+    assert "Load 2025-03-04 is blocked by store_sales.referential_integrity_product_id\n" in capsys.readouterr().err
+    assert tillhouse("daily-load", "--load-date", MONDAY) == 0
+    assert tillhouse("merge-sales", "--landed-until", TUESDAY) == 0
+    assert values(lake.gold("regional_insights").read(), "gross_revenue") == [20]
+
+
 def test_from_csv_files_over_a_merge_to_sql(tillhouse, tmp_path, capsys):
     rows = {
         "store_sales": till_line("A"),

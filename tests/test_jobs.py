@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -17,8 +18,8 @@ from tillhouse.jobs.transform import TransformRun
 from tillhouse.plans.gold import sales_performance_daily
 from tillhouse.plans.model import SalesModel
 from tillhouse.quality.gate import QualityGateError
-from tillhouse.sources import files
-from tillhouse.sources.lake import Lake, Table
+from tillhouse.sources import files, merges
+from tillhouse.sources.lake import IncompleteTableError, Lake, Table
 
 
 def stored_files(lake: Lake, *steps: str) -> set[Path]:
@@ -67,8 +68,10 @@ def test_a_full_refresh_forgets_the_one_before_and_feeds_the_dashboards(spark, l
     noted = json.loads(Path(lake.path("runs", "full_refresh.json")).read_text())
     assert noted.pop("runtime_seconds") > 0
     assert noted == metrics.asDict()
-    exported = {visual.name: visual for visual in export_dashboards(lake)}
-    assert "category_trend" not in exported
+    assert values(publish.gold_summary(lake), "revenue") == [15] * 6
+    with pytest.raises(IncompleteTableError, match=validate.SCORECARD):
+        export_dashboards(lake)
+    exported = {visual.name: visual for visual in export_dashboards(lake, ["sales"])}
     channels = values(read_export(lake, exported["revenue_by_channel"]), "channel", "total_revenue", "share_label")
     assert channels == [("In-Store", 10, "67%"), ("Online", 5, "33%")]
 
@@ -115,6 +118,28 @@ def test_a_refresh_restates_only_the_touched_days_and_equals_a_rebuild(spark, pu
     assert stored_files(published) == refreshed
 
 
+def test_merged_sales_reach_all_report_tables_before_any_is_exported(spark, published):
+    publish.publish_gold(published)
+    incremental.merge_sales_loads(published, tables(spark, **delivery(MONDAY, [till_line("C", total_amount="90")])))
+    incremental.refresh_daily_fact(published)
+    with pytest.raises(IncompleteTableError, match="yet to reach regional_insights, regional_channel_mix"):
+        export_dashboards(published, ["sales", "region"])
+    assert not Path(published.path("dashboards")).exists()
+    incremental.refresh_gold(published)
+    assert values(publish.gold_summary(published), "revenue") == [110] * 6
+    assert publish.stale_tables(published) == []
+
+
+def test_a_backlog_scans_the_keys_of_the_fact_once(spark, published, monkeypatch):
+    scans = Mock(wraps=incremental.rows_with_keys)
+    for module in (incremental, merges):
+        monkeypatch.setattr(module, "rows_with_keys", scans)
+    loads = [delivery(day, [till_line("A", transaction_ts=f"{day} 00:00:00")]) for day in (MONDAY, TUESDAY, WEDNESDAY)]
+    incremental.merge_sales_loads(published, tables(spark, **combined(*loads)))
+    assert scans.call_count == 1
+    assert values(incremental.merged_sales(published).where("sale_id = 'A'"), "sale_date") == [WEDNESDAY]
+
+
 def test_a_load_that_turns_up_late_does_not_undo_newer_corrections(spark, published):
     newer = delivery(TUESDAY, [till_line("A", total_amount="2")])
     older = delivery(MONDAY, [till_line("A", total_amount="1"), till_line("C", total_amount="3")])

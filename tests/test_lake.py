@@ -91,6 +91,15 @@ def test_a_stopped_merge_is_finished_by_the_next(table, stop):
     assert set(Merges(table).applied()["first"]) == {str(MONDAY), str(TUESDAY)}
 
 
+def test_a_half_applied_merge_cannot_be_read(table):
+    with stopped_at(Table, "_write_partition"):
+        merge(table, "first", (TUESDAY, "a", 10))
+    with pytest.raises(IncompleteTableError):
+        table.read()
+    Merges(table).finish_pending()
+    assert values(table.read()) == [(TUESDAY, "a", 10), *STORED[1:]]
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: settings.get(CHECKPOINT_SETTING))
     return SimpleNamespace(sparkContext=context, conf=settings)

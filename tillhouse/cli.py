@@ -8,11 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.daily_load import run_daily_load, run_history
-from tillhouse.jobs.dashboards import export_dashboards
+from tillhouse.jobs.daily_load import publish_load, run_daily_load, run_history
+from tillhouse.jobs.dashboards import PAGES, export_dashboards
 from tillhouse.jobs.full_refresh import run_full_refresh
-from tillhouse.jobs.incremental import merge_sales_loads, refresh_daily_fact
-from tillhouse.jobs.ingest import land_all
+from tillhouse.jobs.incremental import merge_landed_sales, merge_sales_loads, refresh_gold
+from tillhouse.jobs.ingest import land_all, landed_tables
 from tillhouse.jobs.snapshots import CATALOG_SNAPSHOTS, STORE_SNAPSHOTS
 from tillhouse.jobs.transform import STAGES, TransformRun
 from tillhouse.jobs.validate import backfill_check_log, log_checks, logged_checks, score_loads
@@ -45,6 +45,8 @@ _QUERY_PARAMETERS = {
     "first": date.fromisoformat,
     "last": date.fromisoformat,
     "n": int,
+    "as_of": date.fromisoformat,
+    "load_date": date.fromisoformat,
     "scored_from": date.fromisoformat,
     "model_path": str,
 }
@@ -65,11 +67,14 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 
 def _daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Land, check and publish one load."""
+    """Land, check and publish one load. Without a source, take it as it has landed in bronze."""
     lake = _lake(spark, options)
-    run_daily_load(lake, _deliveries(spark, options), options.load_date)
+    if options.source:
+        run_daily_load(lake, _deliveries(spark, options), options.load_date)
+    else:
+        publish_load(lake, options.load_date)
     _show(run_history(lake).orderBy("load_date", ascending=False))
-    enforce(logged_checks(lake, options.load_date))
+    enforce(logged_checks(lake, options.load_date), options.load_date)
 
 
 def _full_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,10 +95,12 @@ def _backfill_checks(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Check complete raw tables and log the results."""
-    results = log_checks(_lake(spark, options), SourceTables(spark, options.source))
+    """Check complete raw tables, or one load in bronze, and log the results."""
+    lake = _lake(spark, options)
+    raw = SourceTables(spark, options.source) if options.source else landed_tables(lake, [options.load_date])
+    results = log_checks(lake, raw, options.load_date)
     _show(results.orderBy("dataset", "check_name"))
-    enforce(results)
+    enforce(results, options.load_date)
 
 
 def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -104,10 +111,13 @@ def _transform(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge_sales(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge pending loads into the sales fact and refresh the days that they touch."""
+    """Merge pending loads, as delivered or from bronze, into the sales fact, and refresh the report tables."""
     lake = _lake(spark, options)
-    merge_sales_loads(lake, SourceTables(spark, options.source))
-    refresh_daily_fact(lake)
+    if options.source:
+        merge_sales_loads(lake, SourceTables(spark, options.source))
+    else:
+        merge_landed_sales(lake, options.landed_until)
+    refresh_gold(lake)
 
 
 def _merge_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,7 +129,7 @@ def _merge_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export_dashboards(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the data behind each dashboard visual as CSV, and print the folders."""
     lake = _lake(spark, options)
-    for visual in export_dashboards(lake):
+    for visual in export_dashboards(lake, options.pages):
         print(visual.folder(lake))
 
 
@@ -170,19 +180,26 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--format", choices=["parquet", "orc"], default="parquet")
         return options
 
-    daily = command("daily-load", _daily_load)
+    def from_source_or_bronze(name: str, action: Callable, day: str, meaning: str) -> None:
+        origin = command(name, action, source=False).add_mutually_exclusive_group(required=True)
+        origin.add_argument("--source", help="the folder to read from")
+        origin.add_argument(day, type=date.fromisoformat, metavar="YYYY-MM-DD", help=meaning)
+
+    daily = command("daily-load", _daily_load, source=False)
+    daily.add_argument("--source", help="the folder to read from")
     daily.add_argument("--load-date", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
     daily.add_argument("--drop-folder", action="store_true", help="SOURCE holds this load's CSV and JSON files")
     command("full-refresh", _full_refresh)
     command("land", _land)
-    command("validate", _validate)
+    from_source_or_bronze("validate", _validate, "--load-date", "the landed load to check")
     command("backfill-checks", _backfill_checks)
     transform = command("transform", _transform)
     transform.add_argument("--run", required=True, help="the run's name; give it again to resume")
     transform.add_argument("--until", choices=STAGES, default=STAGES[-1])
-    command("merge-sales", _merge_sales)
+    from_source_or_bronze("merge-sales", _merge_sales, "--landed-until", "the last landed load to merge")
     command("merge-snapshots", _merge_snapshots).add_argument("master", choices=_SNAPSHOTS)
-    command("export-dashboards", _export_dashboards, source=False)
+    export = command("export-dashboards", _export_dashboards, source=False)
+    export.add_argument("--pages", nargs="+", choices=PAGES, default=PAGES)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="an interval such as '5 minutes'; without it, catch up and stop")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import money_sum
-from tillhouse.jobs.ingest import land_load
+from tillhouse.jobs.ingest import land_load, landed_tables
 from tillhouse.jobs.publish import publish_silver_and_gold
 from tillhouse.jobs.validate import log_checks, score_loads
 from tillhouse.operators.frames import side_by_side, union_all
@@ -28,12 +28,18 @@ _RUN_SCHEMA = """
 
 
 def run_daily_load(lake: Lake, deliveries: Tables, load_date: date) -> bool:
-    """Land and check one load and, if no check fails, make it the content of silver and gold and score it.
+    """Land one load, and :func:`publish_load`."""
+    land_load(lake, deliveries, load_date)
+    return publish_load(lake, load_date)
+
+
+def publish_load(lake: Lake, load_date: date) -> bool:
+    """Check a landed load and, if no check fails, make it the content of silver and gold and score it.
 
     A failed load stays in bronze and in the check log, and leaves the published tables as they were. Either
     way the outcome is recorded in the run log. Returns whether the load passed.
     """
-    raw = land_load(lake, deliveries, load_date)
+    raw = landed_tables(lake, [load_date])
     outcome = verdicts(log_checks(lake, raw, load_date))
     passed = outcome.first().verdict == PASSED
     if passed:

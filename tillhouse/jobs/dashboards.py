@@ -1,13 +1,13 @@
 """Hand the dashboards their data: one small CSV table per visual, computed from the published gold tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.publish import DAILY_FACT
+from tillhouse.jobs.publish import DAILY_FACT, stale_tables
 from tillhouse.jobs.validate import SCORECARD
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.gold import dim_date
@@ -15,7 +15,7 @@ from tillhouse.quality.scorecard import health_kpis
 from tillhouse.reports import periods, products, regions, sales
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_csv, write_quoted_csv
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import IncompleteTableError, Lake
 
 
 class Visual(NamedTuple):
@@ -39,9 +39,14 @@ VISUALS = (
     Visual("sales", "revenue_by_channel", DAILY_FACT, sales.revenue_by_channel),
     Visual("sales", "revenue_vs_margin", DAILY_FACT, sales.revenue_vs_margin),
     Visual("sales", "revenue_to_date", DAILY_FACT, periods.revenue_to_date),
+    Visual("sales", "rolling_7_days", DAILY_FACT, periods.rolling_revenue),
+    Visual("sales", "month_over_month", DAILY_FACT, periods.month_over_month),
+    Visual("sales", "year_over_year", DAILY_FACT, periods.year_over_year),
+    Visual("sales", "online_share", DAILY_FACT, sales.online_share_by_month),
     Visual("sales", "top_bottom_days", DAILY_FACT, sales.top_bottom_days),
     Visual("product", "kpi_cards", "product_trends", products.kpi_cards),
     Visual("product", "top_products", "product_trends", products.top_products),
+    Visual("product", "top_names", "product_trends", products.top_names),
     Visual("product", "category_treemap", "product_trends", products.category_treemap),
     Visual("product", "category_ranks", "product_trends", products.category_ranks),
     Visual("product", "category_trend", "category_trends_monthly"),
@@ -50,14 +55,20 @@ VISUALS = (
     Visual("region", "detail_table", "regional_insights", regions.detail_table),
     Visual("region", "channel_shares", "regional_channel_mix", regions.channel_shares),
     Visual("quality", "health_kpis", SCORECARD, health_kpis),
+    Visual("quality", "scorecard", SCORECARD),
 )
+PAGES = tuple(dict.fromkeys(visual.page for visual in VISUALS))
 
 
-def export_dashboards(lake: Lake) -> list[Visual]:
-    """Replace ``dashboards/<page>/<visual>`` for every visual whose gold table is published, and list these."""
-    tables = {name: lake.gold(name) for name in {visual.table for visual in VISUALS}}
-    published = {name: table.read() for name, table in tables.items() if table.is_complete()}
-    visuals = [visual for visual in VISUALS if visual.table in published]
+def export_dashboards(lake: Lake, pages: Collection[str] = PAGES) -> list[Visual]:
+    """Replace ``dashboards/<page>/<visual>`` for every visual of these pages, and list the visuals.
+
+    Pages must agree with each other, so nothing is exported if one of their tables is missing or stale.
+    """
+    visuals = [visual for visual in VISUALS if visual.page in pages]
+    published = {name: lake.gold(name).read() for name in {visual.table for visual in visuals}}
+    if stale := [name for name in stale_tables(lake) if name in published]:
+        raise IncompleteTableError(f"Merged sales have yet to reach {', '.join(stale)}.")
 
     def export(visual: Visual) -> None:
         write_quoted_csv(visual.plan(published[visual.table]), visual.folder(lake), mode="overwrite")

@@ -15,12 +15,9 @@ from tillhouse.sources import files
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import Tables
 
-#: The gold tables that the three dashboards rest on.
-DASHBOARD_TABLES = (DAILY_FACT, "product_trends", "regional_insights")
-
 
 def run_full_refresh(lake: Lake, source: Tables) -> DataFrame:
-    """Replace bronze, the check log, silver and the dashboard tables, and return one row of run metrics.
+    """Replace bronze, the check log, silver and all report tables, and return one row of run metrics.
 
     The metrics are also written, with the run time, to ``runs/full_refresh.json``. The raw tables are copied
     to ``bronze/<source>/full``, beside the dated landings. Failed checks are logged but stop nothing, so they
@@ -30,7 +27,7 @@ def run_full_refresh(lake: Lake, source: Tables) -> DataFrame:
     copies = {name: lake.table("bronze", name, "full") for name in DATASETS}
     run_together(lake.spark, [partial(table.replace, source[name]) for name, table in copies.items()])
     raw = {name: table.read() for name, table in copies.items()}
-    rebuild = partial(publish_silver_and_gold, lake, raw, DASHBOARD_TABLES)
+    rebuild = partial(publish_silver_and_gold, lake, raw)
     run_together(lake.spark, [rebuild, partial(restart_check_log, lake, raw, REFRESH_CHECKS)])
 
     metrics, path = _metrics(lake, raw), lake.path("runs", "full_refresh.json")

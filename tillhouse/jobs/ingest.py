@@ -22,8 +22,11 @@ def land_load(lake: Lake, deliveries: Tables, load_date: date) -> dict[str, Data
 
 
 def landed_tables(lake: Lake, loads: Sequence[date]) -> dict[str, DataFrame]:
-    """The four raw tables as these loads landed them."""
-    return {feed.dataset: Bronze(lake, feed).read(loads) for feed in FEEDS}
+    """The four raw tables as these loads landed them. A source may have been silent, but not all four."""
+    landed = {feed.dataset: set(loads).intersection(Bronze(lake, feed).loads()) for feed in FEEDS}
+    if missing := set(loads).difference(*landed.values()):
+        raise IncompleteTableError(f"Nothing has landed for {min(missing)}.")
+    return {feed.dataset: Bronze(lake, feed).read(landed[feed.dataset]) for feed in FEEDS}
 
 
 def land_feed(lake: Lake, feed: Feed, deliveries: DataFrame) -> list[date]:

@@ -13,6 +13,7 @@ from tillhouse.plans.quarantine import all_outcomes, quarantine
 from tillhouse.plans.silver import CLEANSINGS, unify_sales
 from tillhouse.schemas import DATASETS, SALES_DATASETS
 from tillhouse.session import run_together
+from tillhouse.sources import files
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import Tables
 
@@ -34,6 +35,17 @@ _FROM_DAILY_FACT = {
 GOLD_TABLES = (*_FROM_SILVER, *_FROM_DAILY_FACT)
 
 
+def mark_stale(lake: Lake, tables: Collection[str] = GOLD_TABLES, stale: bool = True) -> None:
+    """Note, before a merge into the sales fact, that report tables no longer follow it; or that they do again."""
+    for name in tables:
+        files.write_note(lake.spark, lake.path("runs", "stale", f"{name}.json"), {"stale": True} if stale else None)
+
+
+def stale_tables(lake: Lake) -> list[str]:
+    """The report tables that lack loads which have been merged into the sales fact."""
+    return [name for name in GOLD_TABLES if files.read_note(lake.spark, lake.path("runs", "stale", f"{name}.json"))]
+
+
 def publish_cleansed(lake: Lake, raw: Tables, dataset: str) -> None:
     """Replace one source's silver table."""
     lake.silver(dataset).replace(CLEANSINGS[dataset].clean(raw[dataset]))
@@ -50,11 +62,16 @@ def publish_silver(lake: Lake, raw: Tables) -> None:
 
 
 def publish_silver_and_gold(lake: Lake, raw: Tables, gold_tables: Collection[str] = GOLD_TABLES) -> None:
-    """Replace silver and then report tables. Each raw row is shuffled and parsed once for all of them."""
+    """Replace silver and then report tables. Those of the old silver can no longer be read from the start.
+
+    Each raw row is shuffled and parsed once for its cleansed table, the sales fact and the quarantine together.
+    """
     outcomes = all_outcomes(raw)
     tables = {dataset: each.silver() for dataset, each in outcomes.items()}
     tables[SALES_FACT] = unify_sales(tables["store_sales"], tables["online_sales"], tables["store_master"])
     tables[QUARANTINE] = union_all(each.quarantined() for each in outcomes.values())
+    for name in GOLD_TABLES:
+        lake.gold(name).withdraw()
     run_together(lake.spark, [partial(lake.silver(name).replace, rows) for name, rows in tables.items()])
     if gold_tables:
         publish_gold(lake, gold_tables)
@@ -67,6 +84,8 @@ def publish_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
         raise ValueError(f"No such gold tables: {', '.join(sorted(unknown))}")
     sales, catalog = lake.silver(SALES_FACT).read(), lake.silver("product_catalog").read()
     roll_ups = [name for name in _FROM_DAILY_FACT if name in tables]
+    if roll_ups and DAILY_FACT in stale_tables(lake):
+        tables = {*tables, DAILY_FACT}
 
     def roll_up(name: str) -> None:
         lake.gold(name).replace(_FROM_DAILY_FACT[name](lake.gold(DAILY_FACT).read()))
@@ -78,6 +97,7 @@ def publish_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
             run_together(lake.spark, [partial(roll_up, each) for each in roll_ups])
 
     run_together(lake.spark, [partial(aggregate, name) for name in _FROM_SILVER])
+    mark_stale(lake, tables, stale=False)
 
 
 def silver_summary(lake: Lake, raw: Tables) -> DataFrame:

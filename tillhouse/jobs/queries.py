@@ -121,8 +121,10 @@ def build_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns and rows of each sales, product and region visual, after exporting it from gold as CSV."""
+    """The columns and rows of each visual of the four dashboard pages, after exporting it from gold as CSV."""
     lake = _with_gold(spark, data_dir)
+    validate.backfill_check_log(lake, SourceTables(spark, data_dir))
+    validate.score_loads(lake)
     return dashboards.export_summary(lake, dashboards.export_dashboards(lake))
 
 
@@ -136,7 +138,7 @@ def daily_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics of a rebuild of bronze, the check log, silver and the dashboard tables."""
+    """The metrics of a rebuild of bronze, the check log, silver and the report tables."""
     return run_full_refresh(*_open(spark, data_dir))
 
 

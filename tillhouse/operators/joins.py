@@ -15,7 +15,7 @@ def broadcast_if_few(rows: DataFrame, most: int) -> DataFrame:
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``wanted``, which has one row per key and should be stored.
+    """The rows of ``table`` whose key occurs in ``wanted``, which should be stored.
 
     While ``wanted`` is counted to be small enough, its hashes are broadcast and filter the table as it is
     scanned, so that only the matches are shuffled. Beyond that this is a plain semi join.

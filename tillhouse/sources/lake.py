@@ -80,9 +80,13 @@ class Table:
         """The rows of a log, or none with this schema if nothing has been appended yet."""
         return self.read() if self.is_complete() else self.spark.read.schema(schema).format(self.file_format).load([])
 
+    def withdraw(self) -> None:
+        """Make the table unreadable until it is written again. Its files stay."""
+        files.withdraw_note(self.spark, f"{self.path}/{_TABLE_NOTE}")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        files.withdraw_note(self.spark, f"{self.path}/{_TABLE_NOTE}")
+        self.withdraw()
         self._writer(rows).option("partitionOverwriteMode", "static").save(self.path)
         self._mark_complete(rows)
 
@@ -99,8 +103,10 @@ class Table:
         """Replace the partitions that ``rows`` fall into, and leave the others alone.
 
         Spark only replaces partitions that receive rows, so those that should end up with none are named in
-        ``now_empty``. A column that ``rows`` add to the table is null in the other partitions.
+        ``now_empty``. A column that ``rows`` add to the table is null in the other partitions. The table cannot be
+        read until all of them are done.
         """
+        self.withdraw()
         self._writer(rows).option("partitionOverwriteMode", "dynamic").save(self.path)
         for partition in now_empty:
             self._write_partition(rows.drop(self.partition_by).limit(0), partition)
