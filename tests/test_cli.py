@@ -71,7 +71,8 @@ def test_from_csv_files_over_a_merge_to_sql(tillhouse, tmp_path, capsys):
     assert "North15" in shown and "West100" in shown
 
 
-def test_a_stream_catches_up_and_stops(tillhouse, lake, tmp_path):
+def test_a_stream_catches_up_and_stops(tillhouse, tmp_path, capsys):
     drop_file(tmp_path, "store_sales", [till_line("A"), till_line("A")])
     assert tillhouse("stream", "store-sales", "--source", tmp_path) == 0
-    assert values(lake.silver("store_sales_live").read(), "transaction_id") == ["A"]
+    tillhouse("sql", "SELECT collect_list(transaction_id) FROM silver_store_sales_live")
+    assert "[A]" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Corrections across batches. Each job is stopped after it has written its second batch, and so repeats that batch."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -11,17 +12,16 @@ from tillhouse.streaming import jobs, state
 from tillhouse.streaming.sources import arrivals, catch_up
 
 EARLY, EARLIER = "2024-06-01 08:00:00", "2024-01-01 08:00:00"
+OVERSIZED = [till_line("X", total_amount="1e300"), till_line("Y", total_amount="1e17")]
 TILL_BATCHES = [
-    [till_line("A"), till_line("B", transaction_ts="2025-02-01 08:00:00"), till_line("C", quantity=None)],
+    [till_line("A"), till_line("B", transaction_ts="2025-02-01 08:00:00"), till_line("C", quantity=None), *OVERSIZED],
     [till_line("A", transaction_ts=EARLY), till_line("C", quantity="-1"), till_line("D", store_id="S2")],
-    [till_line(key, transaction_ts=EARLIER, total_amount="7") for key in "AAB"] + [till_line("C", quantity=None)],
+    [till_line(key, transaction_ts=EARLIER, total_amount="7") for key in "AABXY"] + [till_line("C", quantity=None)],
 ]
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "LONG_HISTORY", 2)
-
+def run(spark, tmp_path):
     def stopping_after_second_batch(stream, lake, name, process):
         def process_and_stop(batch, batch_id):
             process(batch, batch_id)
@@ -56,7 +56,7 @@ def test_each_till_export_is_landed_once(run, lake):
 
 def test_the_live_till_table_equals_the_batch_table(spark, run, lake):
     run(jobs.maintain_store_sales, lake, store_sales=TILL_BATCHES)
-    live = jobs.per_batch(lake, "silver", jobs.LIVE_STORE_SALES).read().drop("batch_id")
+    live = jobs.live_store_sales(lake).read()
     assert_same_rows(live, SalesModel(tables(spark, store_sales=sum(TILL_BATCHES, []))).store_sales)
     rejected = jobs.per_batch(lake, "silver", "dq_quarantine_live").read()
     assert values(rejected, "record_key", "reason") == [("C", "quantity_not_positive")]
@@ -85,3 +85,24 @@ def test_the_monitor_counts_every_line_once(run, lake):
     run(jobs.monitor_store_quality, lake, store_sales=TILL_BATCHES)
     weeks = values(lake.gold(jobs.STORE_MONITOR).read())
     assert weeks == [(MONDAY, "S1", 9, 1, 11.1111, "FAILED"), (MONDAY, "S2", 1, 0, 0, "PASSED")]
+
+
+def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, lake):
+    def raw(*lines: dict):
+        return tables(spark, store_sales=lines)["store_sales"]
+
+    survivors, lines = jobs.live_store_sales(lake), [till_line(f"T{number:03}") for number in range(100)]
+    for batch_id in range(20):
+        batch = raw(*lines[5 * batch_id : 5 * batch_id + 5])
+        assert survivors.files_with_keys(batch, batch_id) == []
+        survivors.record(batch, batch_id)
+    folder = Path(lake.path(*survivors.steps))
+    stored = set(folder.rglob("*.parquet"))
+    assert len(stored) <= 5
+
+    correction = till_line("T007", transaction_ts=EARLY)
+    assert len(survivors.files_with_keys(raw(correction), 20)) == 1
+    assert values(survivors.record(raw(correction), 20), "transaction_id", "weight") == [("T007", -1), ("T007", 1)]
+    (written,) = set(folder.rglob("*.parquet")) - stored
+    assert spark.read.parquet(str(written)).count() == 1
+    assert_same_rows(survivors.read(), survivors.cleansing.clean(raw(*lines, correction)))

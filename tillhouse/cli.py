@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tillhouse.quality.gate import QualityGateError, enforce
 from tillhouse.session import build_session
 from tillhouse.sources.bronze import read_drop_folder
 from tillhouse.sources.csv_files import write_quoted_csv
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import IncompleteTableError, Lake
 from tillhouse.sources.raw import SourceTables, Tables
 from tillhouse.streaming import jobs as streams
 from tillhouse.streaming.sources import arrivals, catch_up
@@ -135,7 +136,10 @@ def _export_dashboards(spark: SparkSession, options: argparse.Namespace) -> None
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the first rows of a statement over the views silver_<table> and gold_<table>."""
-    _lake(spark, options).create_views()
+    lake = _lake(spark, options)
+    lake.create_views()
+    with suppress(IncompleteTableError):
+        streams.live_store_sales(lake).read().createOrReplaceTempView(f"silver_{streams.LIVE_STORE_SALES}")
     _show(spark.sql(options.statement), options.rows)
 
 

@@ -93,8 +93,11 @@ def fit_segments(profiles: DataFrame, segments: int = 5, max_moving_share: float
     tiers = running_totals(points, [F.col("spend"), F.col("customer_id")], {"place": F.lit(1)})
     tier = F.expr(f"(place - 1) * {segments} div place_overall AS tier")
     model = replace(model, centres=[row.centre for row in sorted(tiers.groupBy(tier).agg(mean_point).collect())])
-    previous = None
+    previous, tried = None, []
     while model.centres:
+        if (previous, model) in tried:
+            raise RuntimeError("The segments go round in a cycle instead of settling.")
+        tried.append((previous, model))
         moved = F.lit(True) if previous is None else model.nearest() != previous.nearest()
         groups = points.groupBy(model.nearest().alias("segment")).agg(
             mean_point, F.count("*").alias("size"), F.count_if(moved).alias("moved")

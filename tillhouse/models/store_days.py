@@ -1,6 +1,7 @@
 """Expected revenue per store and day, as store size times day strength, to spot incomplete till uploads."""
 
 from itertools import count
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,13 +32,18 @@ def expected_store_revenue(sales: DataFrame, tolerance: float = 0.004) -> DataFr
         .where("revenue > 0")
         .withColumn("expected_revenue", F.lit(1.0))
     )
+    least_error, stalled = inf, 0
     for checks in count():
         for _ in range(min(2 + 2 * checks, _MOST_SWEEPS_PER_CHECK)):
             for margin in ("store_id", "sale_date"):
                 cells = cells.withColumn("expected_revenue", _rescaled(margin, checks in _CHECKS_WITH_OVERSHOOT))
         cells = checkpoint(cells)
-        if _worst_margin(cells) <= tolerance:
+        error = _worst_margin(cells)
+        if error <= tolerance:
             return cells.withColumn("revenue_ratio", F.col("revenue") / F.col("expected_revenue"))
+        least_error, stalled = (error, 0) if error < least_error else (least_error, stalled + 1)
+        if stalled > _CHECKS_WITH_OVERSHOOT.stop:
+            raise RuntimeError(f"The store and day factors stopped improving at an error of {least_error:.3g}.")
 
 
 def _rescaled(margin: str, overshoot: bool) -> Column:

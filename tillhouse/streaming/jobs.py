@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import utc_hour, week_start
 from tillhouse.functions.money import money_terms
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import rows_with_keys
 from tillhouse.plans import gold, silver
 from tillhouse.plans.quarantine import rule_breakers
 from tillhouse.plans.silver import ONLINE_SALES, STORE_SALES
@@ -18,9 +17,9 @@ from tillhouse.session import run_together
 from tillhouse.sources.bronze import Bronze, load_dates
 from tillhouse.sources.csv_exports import POS_EXPORTS
 from tillhouse.sources.json_pages import ORDER_PAGES
-from tillhouse.sources.lake import Lake, Table, distinct_partitions, in_partitions
-from tillhouse.sources.merges import Merges, Rewrite
-from tillhouse.streaming.state import RunningTotals, SurvivorLog, for_each_batch, survivor_changes
+from tillhouse.sources.lake import Lake, Table
+from tillhouse.streaming.state import RunningTotals, for_each_batch
+from tillhouse.streaming.survivors import Survivors
 
 LIVE_STORE_SALES = "store_sales_live"
 LIVE_DAILY_FACT = "sales_performance_daily_live"
@@ -55,34 +54,18 @@ def landed_till_files(lake: Lake) -> DataFrame:
     return listed
 
 
-def maintain_store_sales(till_lines: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep the cleansed till lines current, and quarantine the lines that break a rule.
+def live_store_sales(lake: Lake) -> Survivors:
+    """The cleansed till lines that :func:`maintain_store_sales` keeps."""
+    return Survivors(lake, ("silver", LIVE_STORE_SALES), STORE_SALES)
 
-    A row lies in the partition of the batch that brought it. New and late sales therefore rewrite nothing;
-    an earlier partition is rewritten only when a correction displaces one of its rows.
-    """
-    table, quarantine = per_batch(lake, "silver", LIVE_STORE_SALES), per_batch(lake, "silver", "dq_quarantine_live")
-
-    def without_displaced_rows(batch_id: int) -> Rewrite:
-        stored, key = table.read(), [STORE_SALES.key]
-        earlier, newest = stored.where(f"batch_id < {batch_id}"), stored.where(f"batch_id = {batch_id}")
-        touched = distinct_partitions(rows_with_keys(earlier, newest, key), "batch_id")
-        return Rewrite(touched, stored.where(in_partitions("batch_id", touched)).join(newest, key, "left_anti"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            table.append(STORE_SALES.clean(batch), batch_id)
-            return
-        merges = Merges(table)
-        merges.finish_pending()
-        arrived = lake.stage(LIVE_STORE_SALES, STORE_SALES.clean(batch))
-        changes = survivor_changes(table.read().where(f"batch_id < {batch_id}"), arrived, STORE_SALES, batch_id)
-        table.append(changes.where("weight > 0").drop("weight"), batch_id)
-        merges.apply(partial(without_displaced_rows, batch_id), batch_id)
+
+def maintain_store_sales(till_lines: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Keep the cleansed till lines current, and quarantine the lines that break a rule."""
+    table, quarantine = live_store_sales(lake), per_batch(lake, "silver", "dq_quarantine_live")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         keep_rejects = partial(quarantine.append, rule_breakers(batch, STORE_SALES), batch_id)
-        run_together(lake.spark, [partial(upsert, batch, batch_id), keep_rejects])
+        run_together(lake.spark, [partial(table.record, batch, batch_id), keep_rejects])
 
     return for_each_batch(till_lines, lake, LIVE_STORE_SALES, update)
 
@@ -102,7 +85,8 @@ def maintain_daily_fact(
     def update(batch: DataFrame, batch_id: int) -> None:
         def changes_of(dataset: str) -> DataFrame:
             raw = batch.where(F.col("dataset") == dataset).select(feeds[dataset].columns)
-            return SurvivorLog(lake, LIVE_DAILY_FACT, silver.CLEANSINGS[dataset]).record(raw, batch_id)
+            survivors = Survivors(lake, ("streams", LIVE_DAILY_FACT, dataset), silver.CLEANSINGS[dataset])
+            return survivors.record(raw, batch_id)
 
         changes = run_together(lake.spark, [partial(changes_of, dataset) for dataset in feeds])
         sales = silver.with_product(silver.unify_sales(*changes, stores, carrying=["weight"]), catalog, "unit_cost")
@@ -115,12 +99,12 @@ def maintain_daily_fact(
 
 def maintain_hourly_orders(pages: DataFrame, lake: Lake) -> DataStreamWriter:
     """Turn order pages into orders, units and revenue per UTC hour and region. Refetched orders count once."""
-    log = SurvivorLog(lake, HOURLY_ORDERS, ONLINE_SALES)
+    survivors = Survivors(lake, ("streams", HOURLY_ORDERS, ONLINE_SALES.dataset), ONLINE_SALES)
     totals = RunningTotals(lake, HOURLY_ORDERS, ("hour_start", "region"), {"revenue": money_terms("order_total")})
     rejected = per_batch(lake, "bronze", "rejects", "order_pages_live")
 
     def count_orders(batch: DataFrame, batch_id: int) -> None:
-        changes = log.record(ORDER_PAGES.rows(batch), batch_id)
+        changes = survivors.record(ORDER_PAGES.rows(batch), batch_id)
         orders = changes.where(F.col("order_ts").isNotNull() & silver.is_usable_region("shipping_region")).select(
             utc_hour("order_ts").alias("hour_start"),
             F.col("shipping_region").alias("region"),

@@ -1,4 +1,4 @@
-"""State that streaming jobs keep in lake tables: the surviving row of every key, and running totals.
+"""The progress of streaming jobs, and the running totals that they keep in lake tables.
 
 The state covers all history, and a correction must take back what the displaced row added. Spark's state
 store offers neither cheaply, so each batch becomes signed changes: weight 1 for a row that begins to count and
@@ -8,19 +8,13 @@ store offers neither cheaply, so each batch becomes signed changes: weight 1 for
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import from_terms
-from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import rows_with_keys
-from tillhouse.plans.silver import Cleansing
-from tillhouse.sources.lake import Lake, Table, distinct_partitions, in_partitions
-
-#: From this batch on, a pass over the keys alone first finds the few earlier batches whose rows are needed.
-LONG_HISTORY = 8
+from tillhouse.sources.lake import Lake, Table
 
 
 def for_each_batch(
@@ -30,48 +24,6 @@ def for_each_batch(
     return stream.writeStream.option("checkpointLocation", lake.path("streams", job, "progress")).foreachBatch(process)
 
 
-def survivor_changes(stored: DataFrame, arrived: DataFrame, cleansing: Cleansing, batch_id: int) -> DataFrame:
-    """The arrived rows that beat every stored row of their key (``weight`` 1), and the rows they displace (-1).
-
-    ``stored`` is partitioned by batch. ``arrived`` holds this batch's cleansed rows, one per key, and should be
-    written too. On a tie the stored row stays.
-    """
-    if batch_id >= LONG_HISTORY:
-        needed = distinct_partitions(rows_with_keys(stored, arrived, [cleansing.key]), "batch_id")
-        stored = stored.where(in_partitions("batch_id", needed))
-    order = cleansing.survivor_order
-    holders = first_per_key(rows_with_keys(stored, arrived, [cleansing.key]), cleansing.key, order)
-    duel = Window.partitionBy(cleansing.key).orderBy(*order, "weight").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        union_all([arrived.withColumn("weight", F.lit(1)), holders.withColumn("weight", F.lit(-1))])
-        .withColumn("_winner", F.first("weight").over(duel))
-        .where("_winner = 1")
-        .drop("_winner", "batch_id")
-    )
-
-
-@dataclass(frozen=True)
-class SurvivorLog:
-    """Every change of a key's surviving row, one partition per batch. Earlier batches are never rewritten."""
-
-    lake: Lake
-    job: str
-    cleansing: Cleansing
-
-    def record(self, raw: DataFrame, batch_id: int) -> DataFrame:
-        """Cleanse a batch, and log and return its changes."""
-        dataset = self.cleansing.dataset
-        log = self.lake.table("streams", self.job, dataset, partition_by="batch_id")
-        if batch_id == 0:
-            changes = self.cleansing.clean(raw).withColumn("weight", F.lit(1))
-        else:
-            arrived = self.lake.stage(f"{self.job}.{dataset}", self.cleansing.clean(raw))
-            earlier = log.read().where(f"batch_id < {batch_id} AND weight = 1")
-            changes = survivor_changes(earlier, arrived, self.cleansing, batch_id)
-        log.append(changes, batch_id)
-        return log.read().where(f"batch_id = {batch_id}").drop("batch_id")
-
-
 @dataclass(frozen=True)
 class RunningTotals:
     """Per group, the number of ``rows`` that count, their ``units_sold`` and the sums of some amounts.
