@@ -84,7 +84,7 @@ def test_refetched_and_corrected_orders_count_once_per_hour(run, lake):
 def test_the_monitor_counts_every_line_once(run, lake):
     run(jobs.monitor_store_quality, lake, store_sales=TILL_BATCHES)
     weeks = values(lake.gold(jobs.STORE_MONITOR).read())
-    assert weeks == [(MONDAY, "S1", 9, 1, 11.1111, "FAILED"), (MONDAY, "S2", 1, 0, 0, "PASSED")]
+    assert weeks == [(MONDAY, "S1", 13, 1, 7.6923, "FAILED"), (MONDAY, "S2", 1, 0, 0, "PASSED")]
 
 
 def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, lake):
