@@ -28,7 +28,7 @@ def stream_silver_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed till lines, with resends and corrections settled across batches."""
     lake = Lake.scratch(spark)
     catch_up(jobs.maintain_store_sales(_replay(spark, data_dir, "store_sales"), lake))
-    return jobs.per_batch(lake, "silver", jobs.LIVE_STORE_SALES).read().drop("batch_id")
+    return jobs.live_store_sales(lake).read()
 
 
 def stream_sales_performance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
