@@ -103,3 +103,19 @@ ODD_TABLES = combined(
     delivery(TUESDAY, [till_line("T2", store_id="STR-9999"), till_line("T1", total_amount="8")], [order("O1")]),
     delivery(WEDNESDAY, orders=[order("O2", product_id="P7")], products=[product("P7")], stores=[]),
 )
+
+_OVERSIZED = ["1e17", "1e20", "1e300", "12.50"]
+_OVERSIZED_SALES = (
+    [
+        till_line(f"{shop} {time}", store_id=shop, product_id=amount, total_amount=amount, transaction_ts=time)
+        for time, oversized in zip(_GOOD_TIMES, _OVERSIZED)
+        for shop, amount in (("S1", oversized), ("S2", "7.25"))
+    ]
+    + [till_line("repaired", unit_price="1e20", total_amount=None, customer_id="C2")] * 2,
+    [order(amount, product_id=amount, order_total=amount, is_returned="1") for amount in _OVERSIZED],
+    [product(amount, unit_cost=amount, unit_price=amount) for amount in _OVERSIZED] + [product("P1"), product("7.25")],
+    [store("S1"), store("S2", region="South")],
+)
+
+#: Amounts and costs far beyond any decimal type, as when an id slips into their column.
+OVERSIZED_TABLES = combined(dict(zip(_LANDED, _OVERSIZED_SALES)), delivery(MONDAY, *_OVERSIZED_SALES))

@@ -4,7 +4,18 @@ import csv
 
 import pytest
 
-from tests.builders import MONDAY, TUESDAY, combined, delivery, drop_file, order, product, store, till_line, write_tables
+from tests.builders import (
+    MONDAY,
+    TUESDAY,
+    combined,
+    delivery,
+    drop_file,
+    order,
+    product,
+    store,
+    till_line,
+    write_tables,
+)
 from tests.compare import values
 from tillhouse.cli import BLOCKED, main
 from tillhouse.named_queries import QUERIES

@@ -34,7 +34,8 @@ def test_a_number_is_a_plain_decimal_numeral(spark):
 
 def test_a_whole_number_loses_its_fraction_and_fits_32_bits(spark):
     expected = {"2.75": 2, "-0.9": 0, "1e2": 100, "2147483647.9": 2147483647, "2147483648": None, "NaN": None}
-    expected |= {"0.99999999999999999": 0, f" {'9' * 40}e-39": 9, f"{'0' * 30}12.5": 12, "1e999": None, "1" * 20 + "d": None}
+    expected |= {"0.99999999999999999": 0, f" {'9' * 40}e-39": 9, f"{'0' * 30}12.5": 12}
+    expected |= {"1e999": None, "1" * 20 + "d": None}
     assert_gives(spark, parsing.parse_whole_number("text"), expected)
 
 

@@ -4,18 +4,30 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.builders import write_tables
-from tests.compare import assert_matches_sql
-from tests.odd_tables import ODD_TABLES
+from tests.builders import order, till_line, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.odd_tables import ODD_TABLES, OVERSIZED_TABLES
 from tillhouse.named_queries import QUERIES
 from tillhouse.operators import joins
 from tillhouse.plans import quarantine
 from tillhouse.sql_definitions import definition, has_definition
 
+# The oversized tables have none of the faults or baskets that these queries list.
+FINDS_NOTHING = {
+    "catalog_snapshot_merge",
+    "dq_orphan_keys",
+    "gold_incremental_refresh",
+    "ingest_rejects",
+    "lenient_timestamp_recovery",
+    "product_affinity_groups",
+    "product_affinity_pairs",
+    "store_change_impact",
+}
+
 CASES = [
     pytest.param(data, name, marks=() if data == "odd" else pytest.mark.slow)
     for name in QUERIES
-    for data in ("odd", "sample", "empty")
+    for data in ("odd", "sample", "empty", "oversized")
     if has_definition(name) or data != "sample"
 ]
 
@@ -27,14 +39,15 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
         "sample": sample_dir,
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), product_catalog=[], store_master=[]),
+        "oversized": write_tables(tmp_path_factory.mktemp("oversized"), **OVERSIZED_TABLES),
     }
 
     def compare(data: str, name: str) -> None:
         result = QUERIES[name](spark, folders[data])
-        if has_definition(name):
+        if has_definition(name) and data != "oversized":
             assert_matches_sql(result, definition(name), folders[data])
         else:
-            assert result.collect() or data == "empty"
+            assert result.collect() or data == "empty" or (data == "oversized" and name in FINDS_NOTHING)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -44,7 +57,7 @@ def comparisons(request, spark, sample_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(("data", "name"), CASES)
 def test_query(comparisons, data, name):
-    """Estimates and models have no definition and only have to run here; their own tests check their results."""
+    """Estimates, models and oversized sums have no SQL and only have to run here; other tests check their results."""
     comparisons[data, name].result()
 
 
@@ -69,3 +82,19 @@ def test_the_plans_for_large_tables_give_the_same_rows(spark, tmp_path, monkeypa
     session.conf.set("spark.sql.shuffle.partitions", "3")
     folder = write_tables(tmp_path, **ODD_TABLES)
     assert_matches_sql(QUERIES[name](session, folder), definition(name), folder)
+
+
+@pytest.mark.parametrize("name", ["sales_performance_daily", "dashboard_kpi_labels", "product_abc_classes"])
+def test_oversized_amounts_give_the_same_rows_without_ansi_mode(spark, tmp_path, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    folder = write_tables(tmp_path, **OVERSIZED_TABLES)
+    assert_same_rows(QUERIES[name](session, folder), QUERIES[name](spark, folder))
+
+
+@pytest.mark.parametrize(
+    "name", ["revenue_year_over_year", "approx_unique_customers", "revenue_forecast", "customer_segments"]
+)
+def test_sales_from_before_the_year_1000(spark, tmp_path, name):
+    lines, orders = [till_line("A", transaction_ts="0202-03-01 10:00:00")], [order("B", order_ts="0202-05-01 10:00:00")]
+    assert not QUERIES[name](spark, write_tables(tmp_path, store_sales=lines, online_sales=orders)).isEmpty()

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, frame
+from tillhouse.models.categories import predict_categories
+from tillhouse.models.recommendations import recommend
 from tillhouse.named_queries import QUERIES
 from tillhouse.plans.model import SalesModel
 from tillhouse.plans.quarantine import judge_rows
@@ -45,9 +47,7 @@ def test_products_are_ranked_in_ranges(spark, sample_dir, plan_of, name):
     assert set(re.findall(r"windowspecdefinition\((\w+)[^)]*product_id", plan)) == {"_range"}
 
 
-def test_silver_and_quarantine_share_one_shuffle_and_one_parse(spark, sample_dir, plan_of):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_silver_and_quarantine_share_one_shuffle_and_one_parse(session, sample_dir, plan_of):
     model = SalesModel.over(session, sample_dir)
     plan = plan_of(judge_rows(model.raw["store_sales"], STORE_SALES, model.raw["store_master"]))
     assert plan.count("hashpartitioning") == plan.count("store_sales.parquet") == plan.count("as timestamp)") == 1
@@ -59,13 +59,39 @@ def test_a_date_range_prunes_the_published_fact(spark, lake, plan_of):
     assert re.search(r"PartitionFilters: .*sale_date#\d+ >= 2025-03-03", plan_of(between(fact.read(), MONDAY, MONDAY)))
 
 
-def test_a_best_seller_is_split_over_tasks_when_the_catalog_is_too_large_to_broadcast(spark):
+@pytest.fixture
+def session(spark):
+    """A session in which small tables behave like large ones: nothing is broadcast, and little makes a skew."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
+def test_the_clue_that_all_products_have_is_split_over_tasks(session, plan_of):
+    catalog = session.range(0, 30_000, 1, 12).selectExpr(
+        "string(id) AS product_id",
+        "string(id % 3) AS category",
+        "string(id % 997) AS product_name",
+        "string(NULL) AS supplier",
+        *(f"double(NULL) AS {name}" for name in ("unit_price", "unit_cost")),
+    )
+    predictions = predict_categories(catalog)
+    assert len(predictions.collect()) == 30_000
+    assert re.search(r"skew=true\).*\nLeft keys \[1\]: \[clue", plan_of(predictions))
+
+
+def test_the_top_of_the_charts_is_split_over_tasks(session, plan_of):
+    sales = session.range(0, 30_000, 1, 12).selectExpr("string(id) AS customer_id", "string(id % 50) AS product_id")
+    advice = recommend(sales, session.range(50).selectExpr("string(id) AS product_id", "'Home' AS category"), n=1)
+    assert len(advice.collect()) == 30_000
+    assert re.search(r"skew=true\).*\nLeft keys \[2\]: \[chart", plan_of(advice))
+
+
+def test_a_best_seller_is_split_over_tasks_when_the_catalog_is_too_large_to_broadcast(session):
     sales = session.range(0, 90_000, 1, 12).selectExpr("string(if(id % 3 = 0, 0, id % 997)) AS product_id", "rand(1) x")
     catalog = session.range(997).selectExpr("string(id) AS product_id", "id AS unit_cost")
     tasks = with_product(sales, catalog, "unit_cost").select(F.spark_partition_id().alias("task"), "*").toPandas()

@@ -126,7 +126,8 @@ def test_a_feed_that_stops_fails_on_every_day_that_a_load_was_due(spark, tmp_pat
     lines = [till_line("A", load_date=MONDAY + timedelta(day)) for day in range(28)]
     orders = [order("B", load_date=MONDAY + timedelta(day)) for day in range(14)]
     folder = write_tables(tmp_path, store_sales=lines, online_sales=orders)
-    for as_of, failures in {None: [("online_sales", 14)], 30: [("online_sales", 17), ("store_sales", 3)], 13: []}.items():
+    expected = {None: [("online_sales", 14)], 30: [("online_sales", 17), ("store_sales", 3)], 13: []}
+    for as_of, failures in expected.items():
         days = queries.dq_load_volumes(spark, folder, as_of and MONDAY + timedelta(as_of))
         assert values(days.where("status <> 'PASSED'").groupBy("dataset").count()) == failures
 

@@ -114,7 +114,8 @@ def test_a_difference_in_the_tenth_decimal_decides_a_rank(spark):
 
 
 def test_totals_and_comparisons_reach_back_before_the_shown_range(spark):
-    daily, shown = days(spark, {"2024-03-05": 8, "2025-02-27": 1, "2025-03-02": 2}), (date(2025, 3, 2), date(2025, 3, 9))
+    daily = days(spark, {"2024-03-05": 8, "2025-02-27": 1, "2025-03-02": 2})
+    shown = date(2025, 3, 2), date(2025, 3, 9)
     assert values(periods.revenue_to_date(daily, shown=shown)) == [(date(2025, 3, 2), 2, 2, 3)]
     assert values(periods.rolling_revenue(daily, shown=shown)) == [(date(2025, 3, 2), 2, 3)]
     assert values(periods.month_over_month(daily, shown=shown)) == [("2025-03", 2, 1, 1)]
