@@ -126,12 +126,12 @@ def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def describe_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum of their ids."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def retrieval_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1,024 tokens, beside their lexical neighbours."""
-    return describe_pieces(pack_documents(read_table(spark, sf_dir, "documents"), window=1024))
+    return with_checksums(pack_documents(read_table(spark, sf_dir, "documents"), window=1024)).drop("token_ids")
