@@ -66,7 +66,8 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
 
 
 def sample_rows(sample_dir: str, table: str = "documents", columns: int = 2) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in pq.read_table(f"{sample_dir}/{table}.parquet").columns[:columns])))
+    stored = pq.read_table(f"{sample_dir}/{table}.parquet")
+    return list(zip(*(column.to_pylist() for column in stored.columns[:columns])))
 
 
 def in_id_order(rows: Rows) -> Rows:

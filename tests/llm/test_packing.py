@@ -68,7 +68,8 @@ def test_neighbours_in_a_window_share_their_subject(spark):
 
 def test_copies_of_one_text_spread_over_shards(spark):
     rows = [(number, prose("copy", 20)) for number in range(600)]
-    shards = Counter(row.sequence_id >> 32 for row in pack_documents(documents(spark, rows), shard_bytes=12_000).collect())
+    pieces = pack_documents(documents(spark, rows), shard_bytes=12_000).collect()
+    shards = Counter(piece.sequence_id >> 32 for piece in pieces)
     assert len(shards) >= 8 and max(shards.values()) < 120
 
 

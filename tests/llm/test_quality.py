@@ -55,7 +55,8 @@ def test_each_kind_of_junk_sets_its_bit(spark):
 
 def test_policies_keep_whole_rows_and_differ_on_insults(spark):
     clean, rude = prose(1, 80) + ".", prose(2, 80) + " Idiot!"
-    rows = with_clashing_columns(documents(spark, [(1, clean), (1, clean), (2, rude), (3, None), (4, JUNK["shouting"])]))
+    texts = [(1, clean), (1, clean), (2, rude), (3, None), (4, JUNK["shouting"])]
+    rows = with_clashing_columns(documents(spark, texts))
     assert bag(quality.keep_passing(rows)) == bag(rows.where("doc_id <= 2"))
     assert bag(quality.keep_passing(rows, quality.STRICT)) == bag(rows.where("doc_id = 1"))
 

@@ -46,7 +46,8 @@ def test_links_connect_what_all_close_pairs_do(spark, budget, tuning):
     chance, values = random.Random(budget), {0, 2**63, 2**63 - 1, 2**64 - 1}
     for size in [300] + [6] * 100:
         centre = chance.getrandbits(64)
-        values |= {centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))) for _ in range(size)}
+        flips = (chance.sample(range(64), chance.randint(1, 4)) for _ in range(size))
+        values |= {centre ^ sum(1 << bit for bit in bits) for bits in flips}
     signed = frame(spark, "fingerprint bigint", [(value - (value >> 63 << 64),) for value in values])
     ship_library(spark)
     links = [(left % 2**64, right % 2**64) for left, right in spanning_links(signed, budget, **tuning).collect()]

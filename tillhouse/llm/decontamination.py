@@ -8,6 +8,8 @@
 3. Multi-index hashing (Norouzi, Punjani and Fleet, 2012) pairs each window with all items of its size within a
    Hamming radius: in one of the eight bytes, two such fingerprints differ in at most ``radius // 8`` bits.
 4. A pair counts if the window holds enough of the item's shingles, by weight, computed exactly.
+
+``explode(array(x))`` evaluates a costly ``x`` once, where Spark would copy it into every filter that uses it.
 """
 
 from dataclasses import dataclass
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import nested, unnested
 from tillhouse.llm.runtime import store
+from tillhouse.operators.joins import broadcast_if_few
 
 #: The most rows of a benchmark table that are broadcast. Each has a few numbers, so they make some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -64,8 +67,7 @@ def _weight(features: str) -> str:
 
 def _lookup(rows: DataFrame, label: str) -> DataFrame:
     """A table of numbers that is broadcast if it is counted to be small, and else joined by a shuffle."""
-    rows = store(rows, label)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return broadcast_if_few(store(rows, label), MAX_BROADCAST_ROWS)
 
 
 def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -88,6 +90,7 @@ def _windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFram
     """
     features = items.selectExpr("size", "total", "inline(features)")
     vocabulary = features.groupBy("shingle", "size", "weight").agg(F.min("total").alias("lightest"))
+    in_window = "filter(content, each -> each.position - start BETWEEN 0 AND size - 1)"
     enough = f"{_weight('content')} / array_min(content.lightest) >= {matching.similarity}D"
     return (
         _shingles(texts, matching.shingle_words)
@@ -97,7 +100,7 @@ def _windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFram
         .agg(F.collect_set(F.struct("position", "shingle", "weight", "lightest")).alias("content"))
         .where(enough)
         .withColumn("start", F.expr("explode(filter(content.position, position -> position div size = tile))"))
-        .withColumn("content", F.expr("explode(array(filter(content, each -> each.position - start BETWEEN 0 AND size - 1)))"))
+        .withColumn("content", F.expr(f"explode(array({in_window}))"))
         .where(enough)
         .select("owner", "size", "start", "content", F.explode(F.array(_simhash("content"))).alias("seen"))
     )
@@ -111,7 +114,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     index = (
         items.selectExpr("item", "size", "fingerprint", blocks)
         .withColumn("flip", F.expr(f"explode(array({flips}))"))
-        .selectExpr("item", "size", "fingerprint", "block", "(shiftright(fingerprint, 8 * block) & 255) ^ flip AS value")
+        .withColumn("value", F.expr("(shiftright(fingerprint, 8 * block) & 255) ^ flip"))
+        .drop("flip")
     )
     close_blocks = " ".join(f"WHEN bit_count(shiftright(errors, {8 * n}) & 255) <= {slack} THEN {n}" for n in range(8))
     return (
@@ -127,10 +131,8 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
 def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per ``owner`` and item that it holds, with the best window; of equals, the first."""
     items = _items(benchmark, matching.shingle_words)
-    occurrences = "size({0}) - size(array_remove({0}, each.shingle))".format
-    shared = f"""aggregate(
-        array_distinct(features), 0L, (sum, each) -> sum + each.weight * least({occurrences('have')}, {occurrences('need')})
-    )"""
+    have, need = (f"size({name}) - size(array_remove({name}, each.shingle))" for name in ("have", "need"))
+    shared = f"aggregate(array_distinct(features), 0L, (sum, each) -> sum + each.weight * least({have}, {need}))"
     return (
         _within_radius(_windows(texts, items, matching), items, matching.radius)
         .selectExpr("owner", "start", "item", "distance", "content.shingle AS have")

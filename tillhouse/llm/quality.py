@@ -99,6 +99,7 @@ def _measured(documents: DataFrame) -> DataFrame:
     steps = {"words": words("text"), "lines": lines}, {"windows": windows}, {"sorted": sorted_windows}
     rows = reduce(_evaluate_once, (*steps, {"starts": repeat_starts}), texts)
     newly_covered = f"transform(starts, (start, i) -> least({REPEAT_WINDOW}, start - get(starts, i - 1)))"
+    bare_word = """lower(btrim(word, '.,!?;:"()'))"""
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -110,9 +111,10 @@ def _measured(documents: DataFrame) -> DataFrame:
         "n_letters": "length(text) - " + _characters_besides(r"[\p{L}\p{M}]+"),
         "n_capitals": _characters_besides(r"\P{Lu}+"),
         "n_echoed_words": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
-        "n_abusive_words": f"""size(filter(words, word -> lower(btrim(word, '.,!?;:"()')) IN {tuple(ABUSIVE_WORDS)}))""",
+        "n_abusive_words": f"size(filter(words, word -> {bare_word} IN {tuple(ABUSIVE_WORDS)}))",
     }
-    return _evaluate_once(rows, {name: f"bigint({count})" for name, count in counts.items()}).select("document", *counts)
+    measured = _evaluate_once(rows, {name: f"bigint({count})" for name, count in counts.items()})
+    return measured.select("document", *counts)
 
 
 def _assessed(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -160,7 +162,7 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES, rules: S
         "kept": "failed_bits & mask = 0",
         "kept_if_switched": "failed_bits & (mask ^ shiftleft(1L, bit)) = 0",
     }
-    sums = [f"sum(if({case}, {unit}, 0)) AS {unit}_{name}" for unit in ("docs", "words") for name, case in cases.items()]
+    sums = [f"sum(if({cases[name]}, {unit}, 0)) AS {unit}_{name}" for unit in ("docs", "words") for name in cases]
     return (
         combinations.select("*", trials)
         .groupBy("policy", "rule", F.expr("getbit(mask, bit) = 1 AS enforced"))

@@ -23,7 +23,7 @@ def shard_of(key: Column | str, shards: Shards) -> Column:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else shards
     if not weights or not all(isfinite(weight) and weight > 0 for weight in weights.values()):
         raise ValueError("There must be a shard, and every weight must be positive.")
-    table = ", ".join(f"struct({int(shard)} AS shard, {float(weight)!r}D AS weight)" for shard, weight in weights.items())
+    table = ", ".join(f"struct({int(shard)} AS shard, {float(weights[shard])!r}D AS weight)" for shard in weights)
 
     def draw(entry: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, entry["shard"]), 12) + 0.5) / 2**52

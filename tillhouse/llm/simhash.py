@@ -49,10 +49,12 @@ def _grouped(corpus: DataFrame, shingle_words: int, max_distance: int, **tuning:
     distinct = store(hashed.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")), "distinct")
     links = spanning_links(distinct.select("fingerprint"), max_distance, **tuning)
     components = connected_components(links, "fingerprint", "linked_to").toDF("fingerprint", "component")
-    members = distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    component = F.coalesce("component", "fingerprint")
+    members = distinct.join(components, "fingerprint", "left").withColumn("component", component)
     # Joining on a struct gives both sides a shuffle of their own, in which Spark can split a huge component.
-    leaders = members.groupBy("component").agg(F.min("first").alias("leader")).selectExpr("struct(component) AS group", "leader")
-    return hashed, members.selectExpr("fingerprint", "first", "struct(component) AS group").join(leaders, "group")
+    leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
+    group = F.struct("component").alias("group")
+    return hashed, members.select("fingerprint", "first", group).join(leaders.select(group, "leader"), "group")
 
 
 def near_duplicate_groups(
@@ -65,7 +67,7 @@ def near_duplicate_groups(
     are joined as one fingerprint, however many they are. ``tuning`` goes to :func:`spanning_links`.
     """
     hashed, groups = _grouped(keyed(documents), shingle_words, max_distance, **tuning)
-    return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    return hashed.join(groups, "fingerprint").selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_duplicates(
