@@ -1,6 +1,7 @@
 """The command line, from arguments to exit status and written files."""
 
 import csv
+import re
 
 import pytest
 
@@ -42,10 +43,16 @@ def test_a_query_takes_its_own_parameters_and_writes_csv(spark, tmp_path):
     options = ["--source", write_tables(tmp_path, store_sales=lines), "--first", "2025-03-02", "--n", "1"]
     assert main(["query", "top_bottom_days", *options, "--format", "csv", "--output", f"{tmp_path}/out"], spark) == 0
     assert values(read_csv(spark, f"{tmp_path}/out"), "side", "total_revenue") == [("bottom", "2.0"), ("top", "3.0")]
+    assert values(read_csv(spark, f"{tmp_path}/out"), "sale_date") == ["2025-03-02", "2025-03-03"]
     with pytest.raises(SystemExit, match="dim_date has no parameter first, n"):
         main(["query", "dim_date", *options], spark)
 
 
+def test_only_the_first_rows_are_shown(tillhouse, capsys):
+    tillhouse("sql", "SELECT 'row' || id FROM range(9) ORDER BY id", "--rows", 2)
+    assert re.findall(r"row\d", capsys.readouterr().out) == ["row0", "row1"]
+
+
 def test_a_blocked_load_has_its_own_exit_status(tillhouse, tmp_path, capsys):
     source = write_tables(tmp_path, **delivery(MONDAY, [till_line("A", store_id="unlisted")]))
     assert tillhouse("daily-load", "--source", source, "--load-date", MONDAY) == BLOCKED
@@ -56,7 +63,10 @@ def test_landed_loads_are_validated_published_and_merged_from_bronze(tillhouse,
     loads = delivery(MONDAY, [till_line("A")]), delivery(TUESDAY, [till_line("B", product_id="unlisted")])
     assert tillhouse("land", "--source", write_tables(tmp_path, **combined(*loads))) == 0
     assert tillhouse("validate", "--load-date", TUESDAY) == BLOCKED
-    assert "Load 2025-03-04 is blocked by store_sales.referential_integrity_product_id\n" in capsys.readouterr().err
+    shown, error = capsys.readouterr()
+    assert "Load 2025-03-04 is blocked by store_sales.referential_integrity_product_id\n" in error
+    checks = [(dataset, name) for name, dataset in re.findall(r"^\|(\w+) *\|(\w+_sales)", shown, re.MULTILINE)]
+    assert len(checks) == 11 and checks == sorted(checks)
     assert tillhouse("daily-load", "--load-date", MONDAY) == 0
     assert tillhouse("merge-sales", "--landed-until", TUESDAY) == 0
     assert values(lake.gold("regional_insights").read(), "gross_revenue") == [20]

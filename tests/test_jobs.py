@@ -19,6 +19,7 @@ from tillhouse.plans.gold import sales_performance_daily
 from tillhouse.plans.model import SalesModel
 from tillhouse.quality.gate import QualityGateError
 from tillhouse.sources import files, merges
+from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.lake import IncompleteTableError, Lake, Table
 
 
@@ -72,6 +73,7 @@ def test_a_full_refresh_forgets_the_one_before_and_feeds_the_dashboards(spark, l
     with pytest.raises(IncompleteTableError, match=validate.SCORECARD):
         export_dashboards(lake)
     exported = {visual.name: visual for visual in export_dashboards(lake, ["sales"])}
+    assert values(read_csv(spark, exported["calendar"].folder(lake)), "calendar_date") == ["2025-03-01"]
     channels = values(read_export(lake, exported["revenue_by_channel"]), "channel", "total_revenue", "share_label")
     assert channels == [("In-Store", 10, "67%"), ("Online", 5, "33%")]
 

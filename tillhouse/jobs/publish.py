@@ -66,7 +66,7 @@ def publish_silver_and_gold(lake: Lake, raw: Tables, gold_tables: Collection[str
 
     Each raw row is shuffled and parsed once for its cleansed table, the sales fact and the quarantine together.
     """
-    outcomes = all_outcomes(raw)
+    outcomes = all_outcomes(raw, lambda rows, name: lake.stage(name, rows))
     tables = {dataset: each.silver() for dataset, each in outcomes.items()}
     tables[SALES_FACT] = unify_sales(tables["store_sales"], tables["online_sales"], tables["store_master"])
     tables[QUARANTINE] = union_all(each.quarantined() for each in outcomes.values())

@@ -1,5 +1,6 @@
 """What becomes of every raw row: the silver tables, and beside them the rejected rows with the reason why."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +21,9 @@ KEPT = "kept"
 #: The most stores whose id and region are broadcast.
 MAX_BROADCAST_STORES = 200_000
 
+#: Writes rows under a name and reads them back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _RAW_PREFIX = "_raw_"
 
 
@@ -80,9 +84,9 @@ class Outcomes:
     rows: DataFrame
 
     @classmethod
-    def of(cls, raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> "Outcomes":
+    def of(cls, raw: DataFrame, cleansing: Cleansing, stores: DataFrame, store: Store = materialize) -> "Outcomes":
         """Judge and store the rows now, and settle the undecided ones among themselves."""
-        judged = materialize(judge_rows(raw, cleansing, stores), f"{cleansing.dataset}-outcomes")
+        judged = store(judge_rows(raw, cleansing, stores), f"{cleansing.dataset}-outcomes")
         place = F.row_number().over(Window.partitionBy(cleansing.key).orderBy(*cleansing.survivor_order, "raw_record"))
         reason = F.when(place > 1, "duplicate_key").otherwise(F.col("reason"))
         settled = judged.where("undecided").withColumn("reason", reason)
@@ -101,10 +105,10 @@ class Outcomes:
         return _quarantine_rows(self.rejected(), self.cleansing)
 
 
-def all_outcomes(raw: Tables) -> dict[str, Outcomes]:
+def all_outcomes(raw: Tables, store: Store = materialize) -> dict[str, Outcomes]:
     """The outcomes of all four sources."""
     stores = STORE_MASTER.clean(raw["store_master"])
-    judgings = [partial(Outcomes.of, raw[dataset], cleansing, stores) for dataset, cleansing in CLEANSINGS.items()]
+    judgings = [partial(Outcomes.of, raw[name], cleansing, stores, store) for name, cleansing in CLEANSINGS.items()]
     return dict(zip(CLEANSINGS, run_together(stores.sparkSession, judgings)))
 
 

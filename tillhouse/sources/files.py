@@ -24,12 +24,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def count_matches(spark: SparkSession, wildcard: str) -> int:
-    """The number of paths that match a wildcard."""
-    system, location = _locate(spark, wildcard)
-    return len(system.globStatus(location) or ())
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _locate(spark, path)

@@ -19,15 +19,16 @@ def arrivals(spark: SparkSession, name: str, folder: str, files_per_batch: int =
 def replay(source: SourceTables, name: str, batches: int = 3) -> DataFrame:
     """A stored table's rows, all and unchanged, as a stream of about ``batches`` batches.
 
-    A file is the smallest unit of a batch. So a folder of enough Parquet files is streamed where it lies, and any
-    other table is first cut into such files.
+    A file is the smallest unit of a batch. So a folder of enough Parquet files, partitioned or not, is streamed
+    where it lies, and any other table is first cut into such files.
     """
-    spark, folder = source.spark, source.parquet_path(name)
-    if files.count_matches(spark, f"{folder}/*.parquet") < batches:
-        table, folder = source[name], scratch_folder(spark, "replay")
+    spark, folder, table = source.spark, source.parquet_path(name), source[name]
+    if not files.exists(spark, folder) or len(table.inputFiles()) < batches:
+        folder = scratch_folder(spark, "replay")
         rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return arrivals(spark, name, folder, math.ceil(files.count_matches(spark, f"{folder}/*.parquet") / batches))
+        table = spark.read.schema(table.schema).parquet(folder)
+    return arrivals(spark, name, folder, math.ceil(len(table.inputFiles()) / batches))
 
 
 def catch_up(job: DataStreamWriter) -> None:
