@@ -41,7 +41,7 @@ def expected_components(rows) -> list[tuple]:
     return [(doc_id, value, least.get(groups[value])) for doc_id, value in prints]
 
 
-@pytest.mark.parametrize(("budget", "tuning"), [(4, {}), (4, {"trie_leaves": 16}), (2, {"exact_blocks": 1}), (0, {})])
+@pytest.mark.parametrize(("budget", "tuning"), [(4, {}), (4, {"trie_leaves": 8}), (2, {"exact_blocks": 1}), (0, {})])
 def test_links_connect_what_all_close_pairs_do(spark, budget, tuning):
     chance, values = random.Random(budget), {0, 2**63, 2**63 - 1, 2**64 - 1}
     for size in [300] + [6] * 100:

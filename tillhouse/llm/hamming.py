@@ -25,6 +25,7 @@ TRIE_LEAVES = 1024
 
 _FOREST_LEAVES = 1 << 17
 _FRONTIER_PAIRS = 1 << 16
+_BITS_PER_STEP = 3
 
 
 class _Forest:
@@ -108,23 +109,34 @@ def _error_free_masks(budget: int, exact_blocks: int) -> list[int]:
     return np.array([sum(chosen) for chosen in combinations(blocks, exact_blocks)], np.uint64).view(np.int64).tolist()
 
 
+def _close_runs(runs: DataFrame, budget: int) -> DataFrame:
+    """The same walk as in a task, over the levels above the runs: the ``left`` and ``right`` that are not pruned."""
+    pairs = runs.where("run = 0").selectExpr("trie", "run AS left", "run AS right")
+    for shift in reversed(range(0, runs.agg(F.max("run")).first()[0].bit_length(), _BITS_PER_STEP)):
+        nodes = runs.groupBy("trie", F.shiftright("run", shift)).agg(
+            F.min("first"), F.expr("shiftrightunsigned(-1L, 64 - length(bin(min(first) ^ max(last))))")
+        )
+        for side in ("left", "right"):
+            first_child = F.shiftleft(side, _BITS_PER_STEP)
+            children = pairs.withColumn(side, F.explode(F.sequence(first_child, first_child + 2**_BITS_PER_STEP - 1)))
+            pairs = children.join(nodes.toDF("trie", side, f"{side}_prefix", f"{side}_undecided"), ["trie", side])
+        errors = "bit_count((left_prefix ^ right_prefix) & ~(left_undecided | right_undecided))"
+        pairs = pairs.where(f"left <= right AND {errors} <= {budget}").select("trie", "left", "right")
+    return pairs
+
+
 def _subtrie_pairs(leaves: DataFrame, budget: int, trie_leaves: int) -> DataFrame:
     """Cut large tries into runs of neighbouring leaves, and pair the runs whose prefixes are within ``budget``."""
     numbered = number_rows(leaves, [F.col("fingerprint")], "number", within=["trie"])
     runs = numbered.groupBy("trie", F.expr(f"(number - 1) div {trie_leaves} AS run")).agg(
         F.sort_array(F.collect_set("fingerprint")).alias("leaves"),
-        F.min("fingerprint").alias("prefix"),
-        F.expr("shiftrightunsigned(-1L, 64 - length(bin(min(fingerprint) ^ max(fingerprint)))) AS undecided"),
+        F.min("fingerprint").alias("first"),
+        F.max("fingerprint").alias("last"),
     )
     runs = store(runs, "subtries")
-    visitors = runs.selectExpr("trie", "struct(run, prefix, undecided) AS guest", "explode(sequence(0, run)) AS run")
-    meetings = (
-        visitors.join(runs.drop("leaves"), ["trie", "run"])
-        .where(f"bit_count((prefix ^ guest.prefix) & ~(undecided | guest.undecided)) <= {budget}")
-        .selectExpr("trie", "array_distinct(array(run, guest.run)) AS meeting")
-    )
-    attending = meetings.withColumn("run", F.explode("meeting")).join(runs, ["trie", "run"])
-    return attending.groupBy("trie", "meeting").agg(F.collect_list("leaves").alias("tries")).select("tries")
+    meetings = _close_runs(runs, budget).withColumn("run", F.explode(F.array_distinct(F.array("left", "right"))))
+    attended = meetings.join(runs, ["trie", "run"]).groupBy("trie", "left", "right")
+    return attended.agg(F.collect_list("leaves").alias("tries")).select("tries")
 
 
 def spanning_links(
