@@ -10,6 +10,7 @@ from tillhouse.session import materialize
 # A key is hot if it has more than one row in this many, and more than a few.
 _HOT_KEYS = 2000
 _FEW_ROWS = 100
+_SKETCHES_PER_MERGE = 1024
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -34,8 +35,14 @@ def spread_by_key(rows: DataFrame, key: Column) -> DataFrame:
     A frequent-items sketch, which reads only the key and has a fixed size, finds the keys that would fill a task.
     """
     hashed = rows.withColumn("_group", F.xxhash64(key))
-    total, frequent = hashed.selectExpr("count(*)", f"approx_top_k(_group, {_HOT_KEYS}, {10 * _HOT_KEYS})").first()
-    hot = ", ".join(f"{value}L" for value, count in frequent if count > max(total / _HOT_KEYS, _FEW_ROWS))
+    sketches = hashed.withColumn("_team", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).groupBy("_team")
+    frequent = (
+        sketches.agg(F.expr(f"approx_top_k(_group, {_HOT_KEYS}, {10 * _HOT_KEYS}) AS top"), F.expr("count(*) AS rows"))
+        .selectExpr("rows", "inline(top)")
+        .where(f"count > greatest(rows / {_HOT_KEYS}, {_FEW_ROWS})")
+    )
+    hottest = frequent.groupBy("item").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows")).take(_HOT_KEYS)
+    hot = ", ".join(f"{row.item}L" for row in hottest)
     return (
         hashed.withColumn("_hot", F.expr(f"_group IN ({hot})" if hot else "false"))
         .withColumn("_group", F.expr("if(_hot, xxhash64(_group, spark_partition_id()), _group)"))
