@@ -23,6 +23,8 @@ DOCUMENT_BYTES = 64
 _K1, _B = 1.2, 0.75
 
 _STRIPES = 64
+_STRIPE_SCHEMA = "stripe int, sums binary"
+_TASKS_PER_TEAM = 1024
 _DOCUMENT_BITS = 23
 _FOLDED = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else 0 for byte in bytes(range(256)).lower())
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -81,9 +83,11 @@ class Statistics:
 
     @classmethod
     def of(cls, texts: DataFrame) -> Self:
-        """Count a column ``text`` of bytes. Each task sends one sum per slot."""
-        partial_sums = texts.select("text").mapInArrow(_count_terms, "stripe int, sums binary")
-        stripes = partial_sums.groupBy("stripe").applyInArrow(_add_stripes, "stripe int, sums binary")
+        """Count a column ``text`` of bytes. Each task sends one sum per slot, and these are added in two steps."""
+        per_task = texts.select("text").mapInArrow(_count_terms, _STRIPE_SCHEMA)
+        teams = per_task.withColumn("team", F.expr(f"spark_partition_id() div {_TASKS_PER_TEAM}"))
+        per_team = teams.groupBy("stripe", "team").applyInArrow(_add_stripes, _STRIPE_SCHEMA)
+        stripes = per_team.groupBy("stripe").applyInArrow(_add_stripes, _STRIPE_SCHEMA)
         totals = np.zeros((_STRIPES, 4 * SLOTS // _STRIPES), np.int64)
         for stripe, sums in stripes.collect():
             totals[stripe] = np.frombuffer(sums, np.int64)
@@ -106,7 +110,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _add_stripes(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(sums, np.int64) for _, sums in rows_of(batches))
+    total = sum(np.frombuffer(sums, np.int64) for _, sums, *_ in rows_of(batches))
     yield pa.record_batch({"stripe": pa.array([key[0].as_py()], pa.int32()), "sums": [total.tobytes()]})
 
 
