@@ -156,4 +156,6 @@ def spanning_links(
     work = small.where("size(leaves) > 1").selectExpr("array(sort_array(leaves)) AS tries")
     if not large.isEmpty():
         work = work.union(_subtrie_pairs(leaves.join(large, "trie", "left_semi"), budget, trie_leaves))
-    return work.mapInArrow(partial(_join_tries, budget=budget), "fingerprint bigint, linked_to bigint").distinct()
+    links = work.mapInArrow(partial(_join_tries, budget=budget), "fingerprint bigint, linked_to bigint")
+    # Which links a task picks depends on the order of its rows. A shuffle could mix those of two attempts.
+    return store(links, "links").distinct()

@@ -27,6 +27,7 @@ from tillhouse.llm.arrays import (
     stable_order,
     to_blobs,
 )
+from tillhouse.llm.corpus import KEY
 from tillhouse.llm.spans import FOUND_SCHEMA, covering, maximal_spans, span_rows
 
 #: The hashes that one task counts at a time.
@@ -138,6 +139,8 @@ def repeated_spans(
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(int(size / bytes_per_mark / BUCKET_HASHES), 4 * texts.sparkSession.sparkContext.defaultParallelism)
+    # A task that is run again must form the same batches, as some of its first results may have been read already.
+    texts = texts.sortWithinPartitions(*KEY)
     count = _Count(marker, buckets, before, after, with_first)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

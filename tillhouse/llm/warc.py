@@ -128,7 +128,7 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
     }
     if not original:
         return format_record(headers, http.encode() + payload)
-    reference = {
+    revisit = {
         "WARC-Profile": _IDENTICAL_PAYLOAD,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], payload_digest, date),
         "WARC-Refers-To-Target-URI": _uri(original["url"]),
@@ -136,7 +136,7 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
         "Refers-To-Page-ID": original["page_id"],
         "Revisited-Length": len(payload),
     }
-    return format_record(headers | reference, http.encode())
+    return format_record(headers | revisit, http.encode())
 
 
 def _write_partition(
