@@ -1,7 +1,8 @@
 """Count hashes of places in a corpus, and return the spans around those that repeat.
 
 A corpus has about as many such hashes as words. As rows they would take several times the space of its text, so
-they are shuffled as packed arrays, one per batch of text and bucket of hashes, at about eleven bytes each.
+they are shuffled as packed arrays, one per batch of text and bucket of hashes. A hash then takes about eleven
+bytes, and nears the cost of a row only once the buckets outnumber the hashes of a batch.
 
 Each batch settles its own repeats first and sends only its earliest place of a hash. A bucket is read as a stream
 and remembers one place per hash. So a passage that fills a third of the corpus burdens neither.
@@ -51,6 +52,11 @@ class Marks(NamedTuple):
         """Some of the marks."""
         return Marks(self.blocks, self.block[which], self.start[which], self.hash[which])
 
+    def without_unused_blocks(self) -> Self:
+        """The same marks in less memory."""
+        used, block = np.unique(self.block, return_inverse=True)
+        return self._replace(blocks=self.blocks[used], block=block)
+
     @classmethod
     def joined(cls, parts: list[Self]) -> Self:
         """Several sets of marks as one."""
@@ -122,7 +128,7 @@ class _Count:
             blocks, _ = from_blobs(batch["blocks"], "4i8")
             block = np.repeat(np.arange(len(blocks), dtype=np.int32), blocks[:, 3])
             marks = Marks(blocks[:, :3], block, from_blobs(batch["starts"], "u2")[0], from_blobs(batch["hashes"], "u8")[0])
-            marks = Marks.joined([known, marks]) if known else marks
+            marks = Marks.joined([known.without_unused_blocks(), marks]) if known else marks
             earliest, spans = self.settle(marks)
             known = marks.take(earliest)
             yield span_rows(np.concatenate([spans, from_blobs(batch["settled"], "4i8")[0]]))

@@ -36,8 +36,8 @@ def _mark_windows(rows: Iterator[tuple[int, int, bytes]], window: int) -> Iterat
         tokens, inside = np.concatenate(tokens), ranges(bounds[:-1], counts)
         block = np.repeat(np.arange(len(batch)), counts)
         starts = (inside - bounds[block]).astype(np.uint16)
-        marks = Marks(np.array(places), block, starts, window_hashes(tokens, window)[inside])
-        yield marks, window_hashes(tokens, window, _ROUTE_BASE, _ROUTE_PRIME)[inside]
+        routes = window_hashes(tokens, window, _ROUTE_BASE, _ROUTE_PRIME)[inside]
+        yield Marks(np.array(places), block, starts, window_hashes(tokens, window)[inside] + routes), routes
 
 
 def _without_words(text: bytes | None, spans: list | None) -> bytes | None:
