@@ -35,15 +35,25 @@ _FROM_DAILY_FACT = {
 GOLD_TABLES = (*_FROM_SILVER, *_FROM_DAILY_FACT)
 
 
-def mark_stale(lake: Lake, tables: Collection[str] = GOLD_TABLES, stale: bool = True) -> None:
-    """Note, before a merge into the sales fact, that report tables no longer follow it; or that they do again."""
+def _stale_note(lake: Lake, table: str) -> str:
+    return lake.path("runs", "stale", f"{table}.json")
+
+
+def mark_stale(lake: Lake) -> None:
+    """Note, before a merge into the sales fact, that the report tables no longer follow it."""
+    for name in GOLD_TABLES:
+        files.write_note(lake.spark, _stale_note(lake, name), {"stale": True})
+
+
+def mark_current(lake: Lake, tables: Collection[str]) -> None:
+    """Note that report tables follow the sales fact again."""
     for name in tables:
-        files.write_note(lake.spark, lake.path("runs", "stale", f"{name}.json"), {"stale": True} if stale else None)
+        files.withdraw_note(lake.spark, _stale_note(lake, name))
 
 
 def stale_tables(lake: Lake) -> list[str]:
     """The report tables that lack loads which have been merged into the sales fact."""
-    return [name for name in GOLD_TABLES if files.read_note(lake.spark, lake.path("runs", "stale", f"{name}.json"))]
+    return [name for name in GOLD_TABLES if files.read_note(lake.spark, _stale_note(lake, name))]
 
 
 def publish_cleansed(lake: Lake, raw: Tables, dataset: str) -> None:
@@ -97,7 +107,7 @@ def publish_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
             run_together(lake.spark, [partial(roll_up, each) for each in roll_ups])
 
     run_together(lake.spark, [partial(aggregate, name) for name in _FROM_SILVER])
-    mark_stale(lake, tables, stale=False)
+    mark_current(lake, tables)
 
 
 def silver_summary(lake: Lake, raw: Tables) -> DataFrame:
