@@ -47,6 +47,15 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def store_for_join(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`store` the small side of a join, where that side grows with the corpus.
+
+    It is hashed per partition at every size. So the wide side is not sorted, and nothing is broadcast on the
+    strength of a compressed file size.
+    """
+    return store(rows, label).hint("shuffle_hash")
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a path that Spark has qualified."""
     if path.startswith("file:"):

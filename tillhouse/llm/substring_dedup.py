@@ -11,7 +11,7 @@ from xxhash import xxh3_64_intdigest
 from tillhouse.llm.arrays import bounds_of, gathered, ranges, window_hashes
 from tillhouse.llm.corpus import KEY, keyed, keyed_texts, unnested, utf8, word_blocks
 from tillhouse.llm.repeats import Marks, repeated_spans
-from tillhouse.llm.runtime import ship_library, store
+from tillhouse.llm.runtime import ship_library, store_for_join
 from tillhouse.llm.spans import or_no_spans
 
 #: The words that a task hashes at a time.
@@ -70,4 +70,4 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame
     touched = F.when(F.col("spans").isNotNull(), utf8("document.text"))
     remaining = F.udf(_without_words, "binary", useArrow=True)(touched, "spans").cast("string")
     results = {"text": F.coalesce(remaining, "document.text"), "removed_spans": or_no_spans("spans")}
-    return unnested(corpus.join(store(spans, "repeated-windows"), KEY, "left"), results)
+    return unnested(corpus.join(store_for_join(spans, "repeated-windows"), KEY, "left"), results)

@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import BLOCK_BYTES, KEY, keyed, keyed_texts, unnested, utf8
 from tillhouse.llm.repeats import Marks, repeated_spans
-from tillhouse.llm.runtime import ship_library, store
+from tillhouse.llm.runtime import ship_library, store, store_for_join
 from tillhouse.llm.spans import FOUND_SCHEMA, covering, maximal_spans, or_no_spans, span_rows
 from tillhouse.llm.suffix_arrays import Run, common_prefixes, suffix_array
 
@@ -88,7 +88,7 @@ def _suspect_passages(texts: DataFrame, length: int) -> DataFrame:
     width = max(2 * length // 3, 1)
     marker = partial(_mark_anchors, length=length, width=width)
     spans = repeated_spans(texts, marker, (length - width + 2) / 2, length - width, length, with_first=True)
-    suspects = texts.join(store(spans, "suspect-spans"), KEY)
+    suspects = texts.join(store_for_join(spans, "suspect-spans"), KEY)
     return store(suspects.mapInArrow(partial(_cut_passages, length=length), _PASSAGE_SCHEMA), "suspect-passages")
 
 
@@ -150,7 +150,7 @@ def _contested_fragments(fragments: DataFrame, length: int, bucket_bytes: int) -
     loads = fragments.groupBy("anchor").agg(
         F.sum(F.octet_length("ranks") / 4 * length).alias("load"), (F.min("shard") < F.max("shard")).alias("shared")
     )
-    loads = store(loads.where("shared").drop("shared"), "shared-anchors")
+    loads = store_for_join(loads.where("shared").drop("shared"), "shared-anchors")
     total = loads.agg(F.sum("load")).first()[0] or 0
     buckets = max(int(total / bucket_bytes), 4 * fragments.sparkSession.sparkContext.defaultParallelism)
     apart = f"""transform(
@@ -208,7 +208,7 @@ def _repeated_strings(texts: DataFrame, length: int, shard_bytes: int, bucket_by
     within_shards = searched.where("spans IS NOT NULL").select(*KEY, "spans")
     contested = _contested_fragments(searched.where("anchor IS NOT NULL").drop("spans"), length, bucket_bytes)
     across_shards = contested.groupBy("bucket").applyInArrow(merge_bucket, FOUND_SCHEMA)
-    return store(maximal_spans(within_shards.union(across_shards)), "repeated-strings")
+    return store_for_join(maximal_spans(within_shards.union(across_shards)), "repeated-strings")
 
 
 def _remaining_parts(text: bytes, spans: list) -> list[bytes]:
