@@ -78,6 +78,8 @@ class Encoder:
         """The ids of valid UTF-8 texts, each followed by ``end_id``, end to end; and the bounds between them."""
         if self._by_words:
             ids, bounds = self._encode_by_words(texts)
+            # This process outlives its task, and Arrow would hold on to the freed buffers through later stages.
+            pa.default_memory_pool().release_unused()
         else:
             parts = [self._encode_whole(text) for text in texts]
             ids, bounds = np.concatenate(parts), bounds_of([len(part) for part in parts])
