@@ -32,7 +32,7 @@ def base_measurements(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_measurements_of_odd_rows(spark):
-    rows = [*ODD_ROWS, *enumerate(JUNK.values()), (20, "a\r\na\n \n \na\r\n" + "b " * 9)]
+    rows = [*ODD_ROWS, *enumerate(JUNK.values()), (20, "a\r\na\n \n \na\r\n" + "b " * 9), (21, "x" * 2_000_000)]
     ledger = quality.build_ledger(with_clashing_columns(documents(spark, rows)))
     assert bag(ledger.select(ledger.columns[:6])) == bag(base_measurements(*row) for row in rows)
 

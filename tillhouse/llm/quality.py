@@ -87,9 +87,8 @@ def _measured(documents: DataFrame) -> DataFrame:
     """Each row as ``document``, followed by its measurements."""
     texts = nested(documents).withColumn("text", F.coalesce("document.text", F.lit("")))
     lines = r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')"
-    windows = f"""CASE WHEN size(words) > {REPEAT_WINDOW} THEN transform(
-        sequence(1, size(words) - {REPEAT_WINDOW - 1}), i -> concat_ws(' ', slice(words, i, {REPEAT_WINDOW}))
-    ) END"""
+    window = " ".join(["[^ ]++"] * REPEAT_WINDOW)
+    windows = f"regexp_extract_all(concat_ws(' ', words), '(?<![^ ])(?=({window}))[^ ]++ ')"
     # Few texts repeat a window, and only those need sorting. Equal windows are then neighbours.
     sorted_windows = """CASE WHEN size(array_distinct(windows)) < size(windows)
         THEN sort_array(transform(windows, (words, start) -> struct(words AS words, start AS start))) END"""
