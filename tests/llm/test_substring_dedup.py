@@ -34,7 +34,7 @@ def assert_matches_brute_force(spark, rows, window: int) -> None:
 @given(st.lists(st.integers(0, 2**64 - 1), max_size=40), st.integers(1, 25), st.sampled_from([None, 2**31 - 1]))
 def test_window_hashes_are_polynomials(values, width, prime):
     windows = [values[start : start + width] for start in range(len(values) - width + 1)]
-    expected = [sum(value * 48271**power for power, value in enumerate(each[::-1])) % (prime or 2**64) for each in windows]
+    expected = [sum(x * 48271**power for power, x in enumerate(each[::-1])) % (prime or 2**64) for each in windows]
     assert window_hashes(np.array(values, np.uint64), width, 48271, prime).tolist() == expected
 
 

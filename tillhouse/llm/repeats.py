@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.arrays import (
-    GOLDEN,
     bounds_of,
     from_blobs,
     gathered,
@@ -34,8 +34,7 @@ from tillhouse.llm.spans import FOUND_SCHEMA, covering, maximal_spans, span_rows
 #: The hashes that one task counts at a time.
 BUCKET_HASHES = 1 << 20
 
-_SENT = pa.schema([("bucket", pa.int64()), *((name, pa.binary()) for name in ("hashes", "starts", "blocks", "settled"))])
-_SENT_SCHEMA = "bucket bigint, hashes binary, starts binary, blocks binary, settled binary"
+_SENT = pa.schema({"bucket": pa.int64()} | dict.fromkeys(["hashes", "starts", "blocks", "settled"], pa.binary()))
 
 
 class Marks(NamedTuple):
@@ -117,9 +116,8 @@ class _Count:
             arrays = to_blobs(marks.hash, rows), to_blobs(marks.start, rows), to_blobs(blocks, runs.searchsorted(rows))
             yield pa.record_batch([bucket[rows[:-1]], *arrays, [b""] * (len(rows) - 1)], _SENT)
 
-            spread = (settled[:, :3].sum(axis=1).view(np.uint64) * np.uint64(GOLDEN) >> 24) % self.buckets
-            nothing = [[b""] * len(settled)] * 3
-            yield pa.record_batch([spread, *nothing, to_blobs(settled, np.arange(len(settled) + 1))], _SENT)
+            groups, spans = span_rows(settled, self.buckets).columns
+            yield pa.record_batch([groups, *[[b""] * len(groups)] * 3, spans], _SENT)
 
     def receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans that were settled before they reached one bucket, and those of the repeats that meet in it."""
@@ -127,24 +125,28 @@ class _Count:
         for batch in map(pa.concat_batches, gathered(batches, lambda batch: batch.nbytes, 16 * BUCKET_HASHES)):
             blocks, _ = from_blobs(batch["blocks"], "4i8")
             block = np.repeat(np.arange(len(blocks), dtype=np.int32), blocks[:, 3])
-            marks = Marks(blocks[:, :3], block, from_blobs(batch["starts"], "u2")[0], from_blobs(batch["hashes"], "u8")[0])
+            (starts, _), (hashes, _) = from_blobs(batch["starts"], np.uint16), from_blobs(batch["hashes"], np.uint64)
+            marks = Marks(blocks[:, :3], block, starts, hashes)
             marks = Marks.joined([known.without_unused_blocks(), marks]) if known else marks
             earliest, spans = self.settle(marks)
             known = marks.take(earliest)
-            yield span_rows(np.concatenate([spans, from_blobs(batch["settled"], "4i8")[0]]))
+            yield span_rows(np.concatenate([spans, from_blobs(batch["settled"], "4i8")[0]]), self.buckets)
+
+
+def buckets_for(texts: DataFrame, bytes_per_mark: float) -> int:
+    """Enough buckets to give all cores work, and for each to fit a task if the texts have a mark about so often."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(size / bytes_per_mark / BUCKET_HASHES), 4 * texts.sparkSession.sparkContext.defaultParallelism)
 
 
 def repeated_spans(
-    texts: DataFrame, marker: Marker, bytes_per_mark: float, before: int, after: int, with_first: bool = False
+    texts: DataFrame, marker: Marker, buckets: int, before: int, after: int, with_first: bool = False
 ) -> DataFrame:
     """Per document that has any, the maximal ``spans`` around the marks whose hash also occurs at an earlier place.
 
     A mark's span reaches from ``before`` its start to ``after`` it. ``with_first`` includes the earliest place of
     each repeated hash too. Repeated rows mark the same places, and so are no repeats of each other.
-    ``bytes_per_mark`` is an estimate that only sets the number of buckets.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(size / bytes_per_mark / BUCKET_HASHES), 4 * texts.sparkSession.sparkContext.defaultParallelism)
     # A task that is run again must form the same batches, as some of its first results may have been read already.
     texts = texts.sortWithinPartitions(*KEY)
     count = _Count(marker, buckets, before, after, with_first)
@@ -152,4 +154,5 @@ def repeated_spans(
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from count.receive(batches)
 
-    return maximal_spans(texts.mapInArrow(count.send, _SENT_SCHEMA).groupBy("bucket").applyInArrow(receive, FOUND_SCHEMA))
+    sent = texts.mapInArrow(count.send, from_arrow_schema(_SENT))
+    return maximal_spans(sent.groupBy("bucket").applyInArrow(receive, FOUND_SCHEMA))

@@ -10,58 +10,51 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import from_blobs, run_bounds, run_starts, to_blobs
-from tillhouse.llm.corpus import KEY
+from tillhouse.llm.arrays import GOLDEN, from_blobs, gathered, run_bounds, run_starts, stable_order, to_blobs
 
 #: The rows of :func:`span_rows`.
-FOUND_SCHEMA = "doc_rank bigint, tie bigint, spans binary"
+FOUND_SCHEMA = "group bigint, spans binary"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
+_MERGED_BYTES = 16 << 20
 
-def in_order(places: np.ndarray) -> np.ndarray:
-    """The order of places by document, then start."""
-    return np.lexsort(places.T[::-1])
 
-
-def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of spans sorted by owner and start, those that open a maximal span, and where each of these ends."""
-    reach = np.maximum.accumulate(owners << 32 | ends)
-    opens = np.ones(len(owners), bool)
-    opens[1:] = (owners << 32 | starts)[1:] > reach[:-1]
-    return opens, reach[np.roll(opens, -1)] & 0xFFFFFFFF
+def merged(spans: np.ndarray) -> np.ndarray:
+    """The sorted maximal spans that cover the same."""
+    spans = spans[np.lexsort(spans.T[2::-1])]
+    document = np.cumsum(run_starts(spans[:, :2])) << 32
+    reach = np.maximum.accumulate(document | spans[:, 3])
+    opens = np.ones(len(spans), bool)
+    opens[1:] = (document | spans[:, 2])[1:] > reach[:-1]
+    return np.column_stack([spans[opens, :3], reach[np.roll(opens, -1)] & 0xFFFFFFFF])
 
 
 def covering(places: np.ndarray, before: int, after: int) -> np.ndarray:
-    """The sorted maximal spans that reach from ``before`` each place's start to ``after`` it."""
-    places = places[in_order(places)]
-    starts = np.maximum(places[:, 2] - before, 0)
-    opens, ends = _merged(np.cumsum(run_starts(places[:, :2])), starts, places[:, 2] + after)
-    return np.column_stack([places[opens, :2], starts[opens], ends])
+    """The maximal spans that reach from ``before`` each place's start to ``after`` it."""
+    return merged(np.column_stack([places[:, :2], np.maximum(places[:, 2] - before, 0), places[:, 2] + after]))
 
 
-def span_rows(spans: np.ndarray) -> pa.RecordBatch:
-    """One row for each run of spans of one document."""
-    bounds = run_bounds(spans[:, :2])
-    heads = spans[bounds[:-1]]
-    blobs = to_blobs(spans[:, 2:].astype(np.int32), bounds)
-    return pa.record_batch({"doc_rank": heads[:, 0], "tie": heads[:, 1], "spans": blobs})
+def span_rows(spans: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Spans packed into one row for each of so many groups of documents."""
+    group = (((spans[:, 0] + spans[:, 1]).view(np.uint64) * np.uint64(GOLDEN) >> 24) % groups).view(np.int64)
+    order = stable_order(group)
+    bounds = run_bounds(group[order])
+    return pa.record_batch({"group": group[order[bounds[:-1]]], "spans": to_blobs(spans[order], bounds)})
 
 
-def _merge_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (whole.slice(start, 512) for whole in batches for start in range(0, len(whole), 512)):
-        pairs, bounds = from_blobs(batch["parts"].flatten(), "2i4")
-        owners = np.repeat(np.repeat(np.arange(len(batch)), batch["parts"].value_lengths()), np.diff(bounds))
-        starts, ends = pairs[np.argsort(owners << 32 | pairs[:, 0])].T
-        opens, ends = _merged(owners, starts, ends)
-        spans = pa.StructArray.from_arrays([starts[opens], ends.astype(np.int32)], ["start", "end"])
-        offsets = np.searchsorted(owners[opens], np.arange(len(batch) + 1)).astype(np.int32)
-        yield batch.select(KEY).append_column("spans", pa.ListArray.from_arrays(offsets, spans))
+def _merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spans = np.empty((0, 4), np.int64)
+    for arrived in gathered(batches, lambda batch: batch.nbytes, _MERGED_BYTES):
+        spans = merged(np.concatenate([spans, *(from_blobs(batch["spans"], "4i8")[0] for batch in arrived)]))
+    bounds = run_bounds(spans[:, :2])
+    pairs = pa.StructArray.from_arrays(list(spans[:, 2:].T.astype(np.int32)), ["start", "end"])
+    lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pairs)
+    yield pa.record_batch({"doc_rank": spans[bounds[:-1], 0], "tie": spans[bounds[:-1], 1], "spans": lists})
 
 
 def maximal_spans(found: DataFrame) -> DataFrame:
     """From :func:`span_rows` of any tasks, one row per document with its sorted ``spans``, of which no two touch."""
-    parts = found.groupBy(*KEY).agg(F.collect_set("spans").alias("parts"))
-    return parts.mapInArrow(_merge_parts, f"doc_rank bigint, tie bigint, spans {SPANS_TYPE}")
+    return found.groupBy("group").applyInArrow(_merge_group, f"doc_rank bigint, tie bigint, spans {SPANS_TYPE}")
 
 
 def or_no_spans(spans: str) -> Column:

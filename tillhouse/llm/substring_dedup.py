@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.arrays import bounds_of, gathered, ranges, window_hashes
 from tillhouse.llm.corpus import KEY, keyed, keyed_texts, unnested, utf8, word_blocks
-from tillhouse.llm.repeats import Marks, repeated_spans
+from tillhouse.llm.repeats import Marks, buckets_for, repeated_spans
 from tillhouse.llm.runtime import ship_library, store_for_join
 from tillhouse.llm.spans import or_no_spans
 
@@ -66,7 +66,8 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame
         raise ValueError("A window has at least one word.")
     ship_library(documents.sparkSession)
     corpus = keyed(documents)
-    spans = repeated_spans(keyed_texts(corpus), partial(_mark_windows, window=window), _BYTES_PER_WORD, 0, window)
+    texts = keyed_texts(corpus)
+    spans = repeated_spans(texts, partial(_mark_windows, window=window), buckets_for(texts, _BYTES_PER_WORD), 0, window)
     touched = F.when(F.col("spans").isNotNull(), utf8("document.text"))
     remaining = F.udf(_without_words, "binary", useArrow=True)(touched, "spans").cast("string")
     results = {"text": F.coalesce(remaining, "document.text"), "removed_spans": or_no_spans("spans")}

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import BLOCK_BYTES, KEY, keyed, keyed_texts, unnested, utf8
-from tillhouse.llm.repeats import Marks, repeated_spans
+from tillhouse.llm.repeats import Marks, buckets_for, repeated_spans
 from tillhouse.llm.runtime import ship_library, store, store_for_join
 from tillhouse.llm.spans import FOUND_SCHEMA, covering, maximal_spans, or_no_spans, span_rows
 from tillhouse.llm.suffix_arrays import Run, common_prefixes, suffix_array
@@ -35,7 +35,8 @@ _PASSAGE_COLUMNS = ["likeness", "doc_rank", "tie", "start", "text"]
 _PASSAGE_SCHEMA = "likeness bigint, doc_rank bigint, tie bigint, start bigint, text binary"
 # A row holds either a shard's own repeats in ``spans``, or a fragment: consecutive strings that it has first, with
 # their ``ranks`` in its suffix array and an ``anchor`` that equal strings share in every shard.
-_SHARD_SCHEMA = f"{FOUND_SCHEMA}, start bigint, anchor bigint, shard bigint, text binary, ranks binary"
+_SHARD_SCHEMA = f"""{FOUND_SCHEMA},
+    doc_rank bigint, tie bigint, start bigint, anchor bigint, shard bigint, text binary, ranks binary"""
 
 
 def _blocks(text: bytes, start: int, end: int, length: int) -> Iterator[tuple[int, bytes]]:
@@ -49,7 +50,9 @@ def _gram_hashes(text: bytes, width: int) -> np.ndarray:
     return arrays.window_hashes(np.frombuffer(text, np.uint8), width) * np.uint64(arrays.GOLDEN)
 
 
-def _mark_anchors(rows: Iterator[tuple[int, int, bytes]], length: int, width: int) -> Iterator[tuple[Marks, np.ndarray]]:
+def _mark_anchors(
+    rows: Iterator[tuple[int, int, bytes]], length: int, width: int
+) -> Iterator[tuple[Marks, np.ndarray]]:
     """Of the substrings of ``width`` in each string of ``length``, mark those with the least hash."""
     choices = length - width + 1
 
@@ -83,16 +86,16 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         yield pa.record_batch([pa.array(column) for column in zip(*rows)], _PASSAGE_COLUMNS)
 
 
-def _suspect_passages(texts: DataFrame, length: int) -> DataFrame:
+def _suspect_passages(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Passages that together hold every occurrence of every repeated string."""
     width = max(2 * length // 3, 1)
     marker = partial(_mark_anchors, length=length, width=width)
-    spans = repeated_spans(texts, marker, (length - width + 2) / 2, length - width, length, with_first=True)
+    spans = repeated_spans(texts, marker, buckets, length - width, length, with_first=True)
     suspects = texts.join(store_for_join(spans, "suspect-spans"), KEY)
     return store(suspects.mapInArrow(partial(_cut_passages, length=length), _PASSAGE_SCHEMA), "suspect-passages")
 
 
-def _search_shard(passages: list[tuple], length: int) -> pa.Table:
+def _search_shard(passages: list[tuple], length: int, groups: int) -> pa.Table:
     """The repeats within a shard, and the fragments of all else. In sorted passages, a lower position is earlier."""
     origins = np.array([passage[:3] for passage in passages])
     bounds = arrays.bounds_of([len(passage[3]) for passage in passages])
@@ -119,7 +122,7 @@ def _search_shard(passages: list[tuple], length: int) -> pa.Table:
 
     heads, sizes = stretches(np.flatnonzero(whole & (rank < 0)))
     places = places_at(heads)
-    repeats = span_rows(np.column_stack([places, places[:, 2] + sizes + length - 1]))
+    repeats = span_rows(np.column_stack([places, places[:, 2] + sizes + length - 1]), groups)
 
     width = max(length // 3, 1)
     anchors = arrays.sliding(np.minimum, _gram_hashes(text, width), length - width + 1).view(np.int64)
@@ -135,10 +138,12 @@ def _search_shard(passages: list[tuple], length: int) -> pa.Table:
     return pa.concat_tables([pa.table(repeats), pa.table(fragments)], promote_options="default")
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int, groups: int
+) -> Iterator[pa.RecordBatch]:
     distinct = (passage[1:] for passage, _ in groupby(arrays.rows_of(batches)))
     for shard in arrays.gathered(distinct, lambda passage: len(passage[-1]), shard_bytes):
-        yield from _search_shard(sorted(shard), length).to_batches()
+        yield from _search_shard(sorted(shard), length, groups).to_batches()
 
 
 def _contested_fragments(fragments: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
@@ -153,10 +158,9 @@ def _contested_fragments(fragments: DataFrame, length: int, bucket_bytes: int) -
     loads = store_for_join(loads.where("shared").drop("shared"), "shared-anchors")
     total = loads.agg(F.sum("load")).first()[0] or 0
     buckets = max(int(total / bucket_bytes), 4 * fragments.sparkSession.sparkContext.defaultParallelism)
-    apart = f"""transform(
-        sequence(0, int(length(ranks) / 4) - 1),
-        i -> struct(start + i AS start, substring(text, i + 1, {length}) AS text, substring(ranks, 4 * i + 1, 4) AS ranks)
-    )"""
+    apart = f"""transform(sequence(0, int(length(ranks) / 4) - 1), i -> struct(
+        start + i AS start, substring(text, i + 1, {length}) AS text, substring(ranks, 4 * i + 1, 4) AS ranks
+    ))"""
     return (
         fragments.join(loads, "anchor")
         .withColumn("hot", F.col("load") > bucket_bytes / 8)
@@ -197,16 +201,19 @@ def _merge_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[np.n
 
 
 def _repeated_strings(texts: DataFrame, length: int, shard_bytes: int, bucket_bytes: int) -> DataFrame:
+    # Winnowing marks about six places in every stretch of this length.
+    groups = buckets_for(texts, bytes_per_mark=length / 6 + 1)
+
     def merge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for later in arrays.gathered(_merge_runs(batches, length), len, SHARD_BYTES // 4):
-            yield span_rows(covering(np.concatenate(later), 0, length))
+            yield span_rows(covering(np.concatenate(later), 0, length), groups)
 
     order = _PASSAGE_COLUMNS[:-1]
-    passages = _suspect_passages(texts, length).repartitionByRange(*order).sortWithinPartitions(*order)
-    search = partial(_search_shards, length=length, shard_bytes=shard_bytes)
+    passages = _suspect_passages(texts, length, groups).repartitionByRange(*order).sortWithinPartitions(*order)
+    search = partial(_search_shards, length=length, shard_bytes=shard_bytes, groups=groups)
     searched = store(passages.mapInArrow(search, _SHARD_SCHEMA), "searched-shards")
-    within_shards = searched.where("spans IS NOT NULL").select(*KEY, "spans")
-    contested = _contested_fragments(searched.where("anchor IS NOT NULL").drop("spans"), length, bucket_bytes)
+    within_shards = searched.where("spans IS NOT NULL").select("group", "spans")
+    contested = _contested_fragments(searched.where("anchor IS NOT NULL"), length, bucket_bytes)
     across_shards = contested.groupBy("bucket").applyInArrow(merge_bucket, FOUND_SCHEMA)
     return store_for_join(maximal_spans(within_shards.union(across_shards)), "repeated-strings")
 
