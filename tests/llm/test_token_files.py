@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, in_id_order, prose, toke
 from tillhouse.llm import queries, tokenizing
 from tillhouse.llm.token_files import CorruptTokenFileError, TokenFile, read_token_files, write_token_files
 
-PIECES = st.sampled_from([*" \n\t\r\x0b\x1c\x00\x7f \u0085 　a'sZ7.é語🎵", "  ", "'ll", "<|endoftext|>"])
+PIECES = st.sampled_from([*" \n\t\r\x0b\x1c\x00\x7f \u0085 　a'sZ7.,é語🎵", "  ", "'ll", "<|endoftext|>"])
 
 
 def packed(text: str | None) -> bytes:
@@ -47,7 +47,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
 
 
 def test_forgetting_words_changes_no_id(encoder, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 100)
     for seed in (1, 2, 1):
         assert encoded(encoder, [prose(seed, 3_000)]) == [token_ids(prose(seed, 3_000))]
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 #: 2**64 over the golden ratio: an odd multiplier that spreads bits well.
 GOLDEN = 0x9E3779B97F4A7C15
 
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def gathered[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items in lists, each closed by the item that takes its total ``size`` to ``limit``."""
@@ -84,6 +86,22 @@ def window_hashes(values: np.ndarray, width: int, base: int = GOLDEN, prime: int
     return hashes
 
 
+def slice_hashes(content: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of many short slices, read eight bytes at a time. Its high bits are the best."""
+    octets = np.ndarray(len(content) + 1, "<u8", content + bytes(8), strides=(1,))
+
+    def mixed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        value = (octets[starts] & _FIRST_BYTES[np.minimum(remaining, 8)]) * GOLDEN + remaining.view(np.uint64)
+        return (value ^ value >> 32) * GOLDEN
+
+    hashes = mixed(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owner, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, owner, mixed(starts[owner] + skipped, lengths[owner] - skipped))
+    return hashes
+
+
 def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The ``np.minimum`` or ``np.maximum`` of every ``width`` consecutive values."""
     covered = 1

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, bounds_of, gathered, ranges, rows_of, run_bounds, stable_order
+from tillhouse.llm.arrays import bounds_of, gathered, ranges, rows_of, run_bounds, slice_hashes, stable_order
 
 #: Statistics are kept per slot of hashed terms, so their size is fixed however large the corpus is.
 SLOTS = 1 << 18
@@ -28,26 +28,15 @@ _STRIPE_SCHEMA = "stripe int, sums binary"
 _TASKS_PER_TEAM = 1024
 _DOCUMENT_BITS = 23
 _FOLDED = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else 0 for byte in bytes(range(256)).lower())
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def _terms(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashed terms of several texts, end to end, and the bounds between the texts."""
-    content = b"\0".join([b"", *texts, bytes(8)]).translate(_FOLDED)
+    content = b"\0".join([b"", *texts, b""]).translate(_FOLDED)
     inside = np.frombuffer(content, np.uint8) != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    octets = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
-
-    def mixed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        value = ((octets[starts] & _FIRST_BYTES[np.minimum(remaining, 8)]) + remaining.view(np.uint64)) * GOLDEN
-        return (value ^ value >> 32) * GOLDEN
-
-    hashes = mixed(starts, lengths)
-    long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) // 8
-    term, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
-    np.add.at(hashes, term, mixed(starts[term] + skipped, lengths[term] - skipped))
+    starts = edges[::2]
+    hashes = slice_hashes(content, starts, edges[1::2] - starts)
     return (hashes >> 24).view(np.int64), starts.searchsorted(bounds_of([len(text) + 1 for text in texts]))
 
 
@@ -138,5 +127,5 @@ class InvertedIndex:
         """The score of every other text for the distinct terms of text number ``query``."""
         lists = slice(self._queries[query], self._queries[query + 1])
         postings = ranges(self._list_starts[lists], self._list_sizes[lists])
-        totals = np.bincount(self._holders[postings], self._weights[postings], len(self._queries) - 1)
+        totals = np.bincount(self._holders.take(postings), self._weights.take(postings), len(self._queries) - 1)
         return totals.astype(float, copy=False)

@@ -9,11 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import bounds_of, from_blobs, to_blobs
+from tillhouse.llm.arrays import bounds_of, from_blobs, slice_hashes, to_blobs
 
 #: The file in the folder ``$TOKENIZER_DIR`` that is used unless a path is given.
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -21,12 +22,14 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 #: How ids are laid out in a binary column ``token_ids``.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_BYTES = 48 << 20
+_SLOT_BITS = 22
 _WORDS_PER_CALL = 1 << 10
 
 # The bytes that cannot begin white space in UTF-8.
 _BEGINS_WORD = np.arange(256) > 0x20
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -47,8 +50,8 @@ def _opens_word(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts. The names of special tokens are ordinary text.
 
-    A plain byte-level BPE never merges across the start of a word. For those, the tokenizer sees each distinct word
-    once and its ids are remembered, which is several times faster. Any other tokenizer is given the whole texts.
+    A plain byte-level BPE never merges across the start or the end of a word. For those, the tokenizer sees each
+    distinct word once and its ids are remembered, which is several times faster. Any other is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -71,8 +74,7 @@ class Encoder:
             and np.count_nonzero(self._token_bytes == 1) == 256
             and not any(map(parts["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         )
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.binary())
+        self._forget()
 
     def encode(self, texts: Sequence[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, each followed by ``end_id``, end to end; and the bounds between them."""
@@ -93,15 +95,30 @@ class Encoder:
         content, text_bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of([len(text) for text in texts])
         opens = _opens_word(content, text_bounds)
         opens[text_bounds] = True
+        stops = np.flatnonzero((content[1:] == ord(".")) | (content[1:] == ord(",")))
+        opens[stops[_IS_LETTER[content[stops]]] + 1] = True
         cuts = np.flatnonzero(opens)
-        # The words that came first are mostly the frequent ones, so those stay when room runs out.
-        known = len(self._words) if len(self._words) <= _REMEMBERED_WORDS else _REMEMBERED_WORDS // 2
-        numbered = pa.concat_arrays([self._words[:known], to_blobs(content, cuts)]).dictionary_encode()
-        self._word_ids = pa.concat_arrays([self._word_ids[:known], self._encode_words(numbered.dictionary[known:])])
-        self._words = numbered.dictionary
-        ids, word_bounds = from_blobs(self._word_ids.take(numbered.indices[known:]), ID_TYPE)
+        words = to_blobs(content, cuts).dictionary_encode()
+        ids, word_bounds = from_blobs(self._recall(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_bounds[cuts.searchsorted(text_bounds)]
 
+    def _forget(self) -> None:
+        self._words = self._word_ids = pa.array([b""])
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A word's hash leads to one remembered word, and it is encoded if it is another."""
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        content, bounds = from_blobs(words, np.uint8)
+        slots = slice_hashes(content.tobytes(), bounds[:-1], np.diff(bounds)) >> 64 - _SLOT_BITS
+        numbers = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(numbers), words))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.take(new))])
+        self._slots[slots[new]] = numbers[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        return self._word_ids.take(numbers)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that begin with their space are encoded as one text, whose ids are told apart by their lengths."""
         content, bounds = from_blobs(words, np.uint8)
