@@ -84,7 +84,7 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """The item-sized windows that could resemble an item, with their ``start``, ``content`` and fingerprint.
+    """The item-sized windows that could resemble an item, with their ``start`` and their features as ``content``.
 
     Features are gathered in overlapping tiles of two window lengths, so no list grows with a document.
     """
@@ -102,7 +102,7 @@ def _windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFram
         .withColumn("start", F.expr("explode(filter(content.position, position -> position div size = tile))"))
         .withColumn("content", F.expr(f"explode(array({in_window}))"))
         .where(enough)
-        .select("owner", "size", "start", "content", F.explode(F.array(_simhash("content"))).alias("seen"))
+        .selectExpr("owner", "start", "size", "transform(content, each -> struct(each.shingle, each.weight)) content")
     )
 
 
@@ -119,26 +119,35 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     )
     close_blocks = " ".join(f"WHEN bit_count(shiftright(errors, {8 * n}) & 255) <= {slack} THEN {n}" for n in range(8))
     return (
-        windows.selectExpr("*", blocks)
+        windows.withColumn("seen", F.explode(F.array(_simhash("content"))))
+        .selectExpr("*", blocks)
         .withColumn("value", F.expr("shiftright(seen, 8 * block) & 255"))
         .join(_lookup(index, "hamming-index"), ["size", "block", "value"])
         .withColumn("errors", F.expr("seen ^ fingerprint"))
         .where(f"bit_count(errors) <= {radius} AND block = CASE {close_blocks} END")
-        .selectExpr("owner", "start", "content", "item", "bit_count(errors) AS distance")
+        .selectExpr("size", "content", "item", "bit_count(errors) AS distance")
     )
 
 
 def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per ``owner`` and item that it holds, with the best window; of equals, the first."""
+    """One row per ``owner`` and item that it holds, with the best window; of equals, the first.
+
+    Equal windows are hashed and verified once, however many documents have them.
+    """
     items = _items(benchmark, matching.shingle_words)
     have, need = (f"size({name}) - size(array_remove({name}, each.shingle))" for name in ("have", "need"))
     shared = f"aggregate(array_distinct(features), 0L, (sum, each) -> sum + each.weight * least({have}, {need}))"
-    return (
-        _within_radius(_windows(texts, items, matching), items, matching.radius)
-        .selectExpr("owner", "start", "item", "distance", "content.shingle AS have")
-        .join(items.withColumn("need", F.col("features.shingle")), "item")
+    windows = store(_windows(texts, items, matching), "windows")
+    verified = (
+        _within_radius(windows.select("size", "content").distinct(), items, matching.radius)
+        .join(items.drop("size"), "item")
+        .withColumns({"have": F.col("content.shingle"), "need": F.col("features.shingle")})
         .withColumn("similarity", F.expr(f"explode(array({shared} / total))"))
         .where(F.col("similarity") >= matching.similarity)
+        .select("size", "content", "item", "item_id", "similarity", "distance")
+    )
+    return (
+        windows.join(verified, ["size", "content"])
         .groupBy("owner", "item", "item_id")
         .agg(F.expr("min(struct(-similarity AS loss, start, distance)) AS best"))
         .selectExpr("owner", "item_id", "-best.loss AS similarity", "best.start AS first_word", "best.distance")
