@@ -15,7 +15,10 @@ from tillhouse.session import materialize, scratch_folder
 from tillhouse.sources.files import write_bytes
 
 _CODE_ARCHIVE = "tillhouse-tasks.zip"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -39,12 +42,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     its largest one.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _SPARING_DISK}
+    for name, value in _SPARING_DISK.items():
+        settings.set(name, value)
     try:
         return materialize(rows, label)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def store_for_join(rows: DataFrame, label: str) -> DataFrame:
