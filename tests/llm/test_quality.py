@@ -18,6 +18,7 @@ JUNK = {
     "few_letters": " ".join(f"{number * 7919}." for number in range(60)),
     "shouting": prose(5, 60).upper(),
     "stuttering": " ".join(f"{word} {word}" for word in prose(6, 60).split()),
+    "frequent_insults": prose(7, 60) + " You stupid jerk!",
 }
 
 
@@ -42,9 +43,12 @@ def test_the_query_measures_the_sample_and_agrees_with_its_labels(spark, sample_
     assert bag(row[:6] for row in found) == bag(base_measurements(*row) for row in sample_rows(sample_dir))
     assert all(row.base_failed == (row.n_words < 20 or 100 * row.n_repeat_words > 30 * row.n_words) for row in found)
     assert not any(row.kept and row.base_failed for row in found)
-    labels = dict(sample_rows(sample_dir, "labels"))
-    agreements = [row.kept == labels[row.doc_id] for row in found if row.doc_id in labels and not row.base_failed]
-    assert sum(agreements) >= 0.99 * len(agreements)
+    labels = {doc_id: marks for doc_id, *marks in sample_rows(sample_dir, "labels", columns=3)}
+    judged = [(row, *labels[row.doc_id]) for row in found if row.doc_id in labels and not row.base_failed]
+    junk = quality.JUNK_ONLY.mask()
+    assert sum((not row.failed_bits & junk) == good for row, good, _ in judged) >= 0.99 * len(judged)
+    verdicts = Counter((row.kept, toxic) for row, _, toxic in judged if not row.failed_bits & junk)
+    assert verdicts[False, 1] > 0 and verdicts[False, 0] == 0
 
 
 def test_each_kind_of_junk_sets_its_bit(spark):
@@ -61,6 +65,19 @@ def test_policies_keep_whole_rows_and_differ_on_insults(spark):
     assert bag(quality.keep_passing(rows, quality.STRICT)) == bag(rows.where("doc_id = 1"))
 
 
+def test_abuse_goes_but_a_long_text_may_quote_it(spark):
+    rows = documents(spark, [(1, JUNK["frequent_insults"]), (2, f"{prose(8, 1000)} {JUNK['frequent_insults']}")])
+    assert [row.doc_id for row in quality.keep_passing(rows).collect()] == [2]
+    assert quality.keep_passing(rows, quality.JUNK_ONLY).count() == 2
+
+
+def test_a_stored_ledger_takes_a_new_rule_without_the_texts(spark, tmp_path):
+    rows, folder = documents(spark, list(enumerate(JUNK.values()))), str(tmp_path / "ledger")
+    quality.build_ledger(rows, quality.RULES[:-1]).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    assert bag(stored) != bag(quality.apply_rules(stored)) == bag(quality.build_ledger(rows))
+
+
 def test_a_filter_neither_repeats_the_measuring_nor_shuffles(spark, sample_dir, capsys):
     quality.keep_passing(queries.read_table(spark, sample_dir, "documents")).explain("formatted")
     plan = capsys.readouterr().out

@@ -43,6 +43,7 @@ RULES = (
     Rule(7, "stuttering", "100 * n_echoed_words > 30 * n_words"),
     Rule(8, "few_sentences", "100 * n_closed_lines < 12 * n_lines"),
     Rule(9, "abusive_words", "n_abusive_words > 0"),
+    Rule(10, "frequent_insults", "n_abusive_words > 1 AND 500 * n_abusive_words > n_words"),
 )
 
 
@@ -64,13 +65,15 @@ class Policy:
 
 
 BASE = Policy("base-1", ("too_short", "repeated_passages"))
-STANDARD = Policy(
+JUNK_ONLY = Policy(
     "standard-1",
     (*BASE.enforced, "many_symbols", "repeated_lines", "odd_word_length", "few_letters", "shouting", "stuttering"),
 )
+#: Also rejects abuse. One insult, or a few in a long text, may well be quoted or harmless and is let through.
+STANDARD = Policy("standard-2", (*JUNK_ONLY.enforced, "frequent_insults"))
 #: Also rejects lists, code and any text that uses or quotes an insult.
-STRICT = Policy("strict-1", (*STANDARD.enforced, "few_sentences", "abusive_words"))
-POLICIES = (BASE, STANDARD, STRICT)
+STRICT = Policy("strict-1", (*JUNK_ONLY.enforced, "few_sentences", "abusive_words"))
+POLICIES = (BASE, JUNK_ONLY, STANDARD, STRICT)
 
 
 def _evaluate_once(rows: DataFrame, values: Mapping[str, Column | str]) -> DataFrame:
@@ -116,12 +119,13 @@ def _measured(documents: DataFrame) -> DataFrame:
     return measured.select("document", *counts)
 
 
-def _assessed(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def apply_rules(measurements: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Set ``failed_bits`` from measurements alone. This brings a stored ledger up to date with rules added since."""
     bits = [rule.bit for rule in rules]
     if len(set(bits) & set(range(63))) < len(bits):
         raise ValueError("Each rule needs a bit of its own, from 0 to 62.")
     failures = (f"if({rule.fails_if}, {1 << rule.bit}L, 0L)" for rule in rules)
-    return _measured(documents).withColumn("failed_bits", F.expr(" | ".join(["0L", *failures])))
+    return measurements.withColumn("failed_bits", F.expr(" | ".join(["0L", *failures])))
 
 
 def build_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -130,12 +134,12 @@ def build_ledger(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     Words lie between ASCII white space, and a line counts if it has one. A null or empty text measures zero
     throughout and is too short. A rule whose condition is null does not fail. Nothing is shuffled.
     """
-    return _assessed(documents, rules).select("document.doc_id", "*").drop("document")
+    return apply_rules(_measured(documents), rules).select("document.doc_id", "*").drop("document")
 
 
 def keep_passing(documents: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The unchanged rows whose entry in the ledger passes ``policy``, in one scan."""
-    return unnested(_assessed(documents, rules).where(policy.keeps(rules)))
+    return unnested(apply_rules(_measured(documents), rules).where(policy.keeps(rules)))
 
 
 def failed_rules(rules: Sequence[Rule] = RULES) -> Column:
