@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import ODD_ROWS, documents, in_id_order, repeated_units, split_words, with_clashing_columns
-from tillhouse.llm import queries
+from tillhouse.llm import queries, substring_dedup
 from tillhouse.llm.arrays import window_hashes
 from tillhouse.llm.substring_dedup import remove_repeated_windows
 from tillhouse.sql_definitions import definition
@@ -42,6 +42,11 @@ def test_odd_rows(spark):
     assert_matches_brute_force(spark, ODD_ROWS, 20)
 
 
+def test_more_buckets_than_most_documents_have_windows(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "buckets_for", lambda *_: 500)
+    assert_matches_brute_force(spark, ODD_ROWS, 20)
+
+
 @pytest.mark.parametrize("window", [1, 9])
 def test_dense_overlaps_and_a_text_that_fills_a_third_of_the_rows(spark, window):
     chance = random.Random(window)

@@ -9,6 +9,7 @@ import pyarrow as pa
 GOLDEN = 0x9E3779B97F4A7C15
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_VARINT_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
 
 
 def gathered[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
@@ -24,6 +25,17 @@ def gathered[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Ite
         yield group
 
 
+def resized(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes, if the rows are of like size."""
+
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        rows = max(len(batch) * limit // (2 * batch.nbytes + 1), 1)
+        return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+    parts = (part for batch in batches for part in slices(batch))
+    return map(pa.concat_batches, gathered(parts, lambda part: part.nbytes, limit))
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, converted a few at a time."""
     for batch in batches:
@@ -125,3 +137,41 @@ def from_blobs(blobs: pa.Array, dtype: np.dtype | type | str) -> tuple[np.ndarra
     offsets = np.frombuffer(offsets, np.int64, len(blobs) + 1, 8 * blobs.offset)
     values = np.frombuffer(memoryview(content or b"")[offsets[0] : offsets[-1]], dtype)
     return values, (offsets - offsets[0]) // np.dtype(dtype).itemsize
+
+
+def _by_columns(bounds: np.ndarray, columns: int) -> np.ndarray:
+    """Where each cell of a matrix lies once every slice of rows is laid out column after column."""
+    sizes = np.diff(bounds)
+    return ranges(bounds[:-1] * columns, sizes)[:, None] + np.repeat(sizes, sizes)[:, None] * np.arange(columns)
+
+
+def _varint_shifts(lengths: np.ndarray) -> np.ndarray:
+    return 7 * ranges(np.zeros_like(lengths), lengths).view(np.uint64)
+
+
+def to_delta_blobs(matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column with each slice of rows of a bigint matrix, in about a byte per cell if the rows are sorted.
+
+    A slice is written column after column, as zigzag varints of each cell's difference from the one above it.
+    """
+    above = np.roll(matrix, 1, axis=0)
+    above[bounds[bounds < len(matrix)]] = 0
+    steps = matrix - above
+    values = np.empty(matrix.size, np.uint64)
+    values[_by_columns(bounds, matrix.shape[1])] = (steps << 1 ^ steps >> 63).view(np.uint64)
+    lengths = _VARINT_LIMITS.searchsorted(values, "right") + 1
+    value_bounds = bounds_of(lengths)
+    content = (np.repeat(values, lengths) >> _varint_shifts(lengths)).astype(np.uint8) | 0x80
+    content[value_bounds[1:] - 1] &= 0x7F
+    return to_blobs(content, value_bounds[bounds * matrix.shape[1]])
+
+
+def from_delta_blobs(blobs: pa.Array, columns: int) -> np.ndarray:
+    """The rows of any slices of :func:`to_delta_blobs`, end to end."""
+    content, byte_bounds = from_blobs(blobs, np.uint8)
+    value_bounds = np.append(0, np.flatnonzero(content < 0x80) + 1)
+    values = np.add.reduceat((content & 0x7F) << _varint_shifts(np.diff(value_bounds)), value_bounds[:-1])
+    bounds = value_bounds.searchsorted(byte_bounds) // columns
+    steps = (values >> 1 ^ -(values & 1)).view(np.int64)[_by_columns(bounds, columns)]
+    totals = np.insert(steps, 0, 0, axis=0).cumsum(axis=0)
+    return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds), axis=0)

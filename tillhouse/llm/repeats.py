@@ -1,8 +1,9 @@
 """Count hashes of places in a corpus, and return the spans around those that repeat.
 
 A corpus has about as many such hashes as words. As rows they would take several times the space of its text, so
-they are shuffled as packed arrays, one per batch of text and bucket of hashes. A hash then takes about eleven
-bytes, and nears the cost of a row only once the buckets outnumber the hashes of a batch.
+they are shuffled as packed arrays, one per batch of text and bucket of hashes. Documents are named by their
+distance from the one before. A hash then takes about eleven bytes, even where no other of its document shares its
+bucket, and nears the cost of a row only once the buckets outnumber the hashes of a batch.
 
 Each batch settles its own repeats first and sends only its earliest place of a hash. A bucket is read as a stream
 and remembers one place per hash. So a passage that fills a third of the corpus burdens neither.
@@ -21,15 +22,17 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillhouse.llm.arrays import (
     bounds_of,
     from_blobs,
-    gathered,
+    from_delta_blobs,
+    resized,
     rows_of,
     run_bounds,
     run_starts,
     stable_order,
     to_blobs,
+    to_delta_blobs,
 )
 from tillhouse.llm.corpus import KEY
-from tillhouse.llm.spans import FOUND_SCHEMA, covering, maximal_spans, span_rows
+from tillhouse.llm.spans import FOUND_SCHEMA, covering, maximal_spans, span_rows, unpacked
 
 #: The hashes that one task counts at a time.
 BUCKET_HASHES = 1 << 20
@@ -113,8 +116,9 @@ class _Count:
             marks, bucket = marks.take(earliest[order]), bucket[order]
             rows, runs = run_bounds(bucket), run_bounds(bucket << 32 | marks.block)
             blocks = np.column_stack([marks.blocks[marks.block[runs[:-1]]], np.diff(runs)])
-            arrays = to_blobs(marks.hash, rows), to_blobs(marks.start, rows), to_blobs(blocks, runs.searchsorted(rows))
-            yield pa.record_batch([bucket[rows[:-1]], *arrays, [b""] * (len(rows) - 1)], _SENT)
+            hashes, starts = to_blobs(marks.hash, rows), to_blobs(marks.start, rows)
+            blocks = to_delta_blobs(blocks, runs.searchsorted(rows))
+            yield pa.record_batch([bucket[rows[:-1]], hashes, starts, blocks, [b""] * len(blocks)], _SENT)
 
             groups, spans = span_rows(settled, self.buckets).columns
             yield pa.record_batch([groups, *[[b""] * len(groups)] * 3, spans], _SENT)
@@ -122,15 +126,15 @@ class _Count:
     def receive(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans that were settled before they reached one bucket, and those of the repeats that meet in it."""
         known = None
-        for batch in map(pa.concat_batches, gathered(batches, lambda batch: batch.nbytes, 16 * BUCKET_HASHES)):
-            blocks, _ = from_blobs(batch["blocks"], "4i8")
+        for batch in resized(batches, 16 * BUCKET_HASHES):
+            blocks = from_delta_blobs(batch["blocks"], columns=4)
             block = np.repeat(np.arange(len(blocks), dtype=np.int32), blocks[:, 3])
             (starts, _), (hashes, _) = from_blobs(batch["starts"], np.uint16), from_blobs(batch["hashes"], np.uint64)
             marks = Marks(blocks[:, :3], block, starts, hashes)
             marks = Marks.joined([known.without_unused_blocks(), marks]) if known else marks
             earliest, spans = self.settle(marks)
             known = marks.take(earliest)
-            yield span_rows(np.concatenate([spans, from_blobs(batch["settled"], "4i8")[0]]), self.buckets)
+            yield span_rows(np.concatenate([spans, unpacked(batch["settled"])]), self.buckets)
 
 
 def buckets_for(texts: DataFrame, bytes_per_mark: float) -> int:

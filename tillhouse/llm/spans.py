@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, from_blobs, gathered, run_bounds, run_starts, stable_order, to_blobs
+from tillhouse.llm.arrays import GOLDEN, from_delta_blobs, resized, run_bounds, run_starts, stable_order, to_delta_blobs
 
 #: The rows of :func:`span_rows`.
 FOUND_SCHEMA = "group bigint, spans binary"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
-_MERGED_BYTES = 16 << 20
+# Packed spans take up to eight times this much once unpacked.
+_MERGED_BYTES = 2 << 20
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
@@ -39,13 +40,18 @@ def span_rows(spans: np.ndarray, groups: int) -> pa.RecordBatch:
     group = (((spans[:, 0] + spans[:, 1]).view(np.uint64) * np.uint64(GOLDEN) >> 24) % groups).view(np.int64)
     order = stable_order(group)
     bounds = run_bounds(group[order])
-    return pa.record_batch({"group": group[order[bounds[:-1]]], "spans": to_blobs(spans[order], bounds)})
+    return pa.record_batch({"group": group[order[bounds[:-1]]], "spans": to_delta_blobs(spans[order], bounds)})
+
+
+def unpacked(spans: pa.Array) -> np.ndarray:
+    """The spans in some :func:`span_rows`."""
+    return from_delta_blobs(spans, columns=4)
 
 
 def _merge_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     spans = np.empty((0, 4), np.int64)
-    for arrived in gathered(batches, lambda batch: batch.nbytes, _MERGED_BYTES):
-        spans = merged(np.concatenate([spans, *(from_blobs(batch["spans"], "4i8")[0] for batch in arrived)]))
+    for arrived in resized(batches, _MERGED_BYTES):
+        spans = merged(np.concatenate([spans, unpacked(arrived["spans"])]))
     bounds = run_bounds(spans[:, :2])
     pairs = pa.StructArray.from_arrays(list(spans[:, 2:].T.astype(np.int32)), ["start", "end"])
     lists = pa.ListArray.from_arrays(bounds.astype(np.int32), pairs)
