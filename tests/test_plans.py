@@ -12,7 +12,10 @@ from tillhouse.named_queries import QUERIES
 from tillhouse.plans.model import SalesModel
 from tillhouse.plans.quarantine import judge_rows
 from tillhouse.plans.silver import STORE_SALES, with_product
+from tillhouse.quality.checks import run_checks
+from tillhouse.quality.suites import KNOWN_PRODUCT, KNOWN_STORE
 from tillhouse.reports.sales import between
+from tillhouse.sources.raw import SourceTables
 
 
 @pytest.fixture
@@ -53,6 +56,12 @@ def test_silver_and_quarantine_share_one_shuffle_and_one_parse(session, sample_d
     assert plan.count("hashpartitioning") == plan.count("store_sales.parquet") == plan.count("as timestamp)") == 1
 
 
+def test_the_foreign_keys_of_a_table_share_one_scan(spark, sample_dir, plan_of):
+    plan = plan_of(run_checks(SourceTables(spark, sample_dir), {"store_sales": [KNOWN_STORE, KNOWN_PRODUCT]}))
+    scans = re.findall(r"store_sales.parquet.*\nReadSchema: struct<(.*)>", plan)
+    assert sorted(scans) == ["", "store_id:string,product_id:string"]
+
+
 def test_a_date_range_prunes_the_published_fact(spark, lake, plan_of):
     fact = lake.silver("sales_unified")
     fact.replace(frame(spark, "sale_id string, sale_date date", [("A", MONDAY)]))

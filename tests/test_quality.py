@@ -184,3 +184,16 @@ def test_acceptance_follows_the_given_expectations(spark):
     checks = acceptance_checks(model.raw, model.sales, Expectations(4, 4, 1, 1, 2, quarantine_rate=0.25))
     refused = values(checks.where("NOT passed"), "check_name", "observed")
     assert refused == [("quarantine_rate", 0.25), ("regions_covered", 1)]
+
+
+def test_each_foreign_key_meets_only_its_own_master_and_keeps_its_type(spark):
+    parcels = [("a", "b", 1), ("b", "a", 1), ("b", "b", 2), ("", "b", 1)]
+    network = {
+        "parcels": frame(spark, "route string, van string, zone int", parcels),
+        "routes": frame(spark, "route string", [("a",), ("",)]),
+        "vans": frame(spark, "van string", [("b",), ("b",)]),
+        "zones": frame(spark, "zone double", [(1.0,), (2.0,)]),
+    }
+    suite = [ForeignKey(column, f"{column}s") for column in ("route", "van", "zone")]
+    log = run_checks(network, {"parcels": suite}).orderBy("check_name")
+    assert [row.records_failed for row in log.collect()] == [3, 1, 0]

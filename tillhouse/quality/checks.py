@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse_numeral
 from tillhouse.functions.text import empty_to_null, is_blank
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.sources.raw import Tables
 
 PASSED, WARNING, FAILED = "PASSED", "WARNING", "FAILED"
@@ -181,12 +181,19 @@ class ForeignKey(KeyCheck):
     def name(self) -> str:
         return f"referential_integrity_{self.column}"
 
+    def known_keys(self, tables: Tables) -> DataFrame:
+        """Each ``key_value`` of the master once."""
+        master = tables[self.master]
+        return master.select(_key(master, self.master_column or self.column).alias("key_value")).distinct()
+
+    def compares_text(self, table: DataFrame, tables: Tables) -> bool:
+        """Whether the key is text in both tables."""
+        return _is_text(table, self.column) and _is_text(tables[self.master], self.master_column or self.column)
+
     def orphans(self, table: DataFrame, tables: Tables, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """The ``aggregates`` over the rows of each ``key_value`` that the master lacks."""
-        master = tables[self.master]
-        known = master.select(_key(master, self.master_column or self.column).alias("key_value")).distinct()
         used = table.groupBy(*by, _key(table, self.column).alias("key_value")).agg(*aggregates)
-        return used.join(known, "key_value", "left_anti")
+        return used.join(self.known_keys(tables), "key_value", "left_anti")
 
     def failures(self, table, tables, by):
         return self.orphans(table, tables, by, F.count("*").alias("failed"))
@@ -223,17 +230,21 @@ def run_checks(tables: Tables, suites: Suites, by: Sequence[str] = ()) -> DataFr
     tallies, entries = [], []
     for number, (dataset, checks) in enumerate(suites.items()):
         table, rows = tables[dataset], f"rows_{number}"
-        in_one_scan = [F.count("*").alias(rows)]
+        in_one_scan, text_keys = [F.count("*").alias(rows)], {}
         for check in checks:
             checked, failed = rows, f"failed_{len(entries)}"
             if isinstance(check, SchemaCheck):
                 checked, failed = check.counts(table)
             elif isinstance(check, RowCheck):
                 in_one_scan.append(F.count_if(check.is_broken(table)).alias(failed))
+            elif type(check) is ForeignKey and check.compares_text(table, tables):
+                text_keys[failed] = check
             else:
                 tallies.append(check.failures(table, tables, by).groupBy(*by).agg(F.sum("failed").alias(failed)))
             entries.append(_log_entry(check, dataset, table, checked, failed))
         tallies.append(table.groupBy(*by).agg(*in_one_scan))
+        if text_keys:
+            tallies.append(_orphan_counts(table, text_keys, tables, by))
     per_group = union_all(tallies).groupBy(*by).agg(F.array(*entries).alias("entries"))
     return per_group.select(*by, F.inline("entries")).select(
         *by,
@@ -247,6 +258,15 @@ def run_checks(tables: Tables, suites: Suites, by: Sequence[str] = ()) -> DataFr
     )
 
 
+def _orphan_counts(table: DataFrame, checks: Mapping[str, ForeignKey], tables: Tables, by: Sequence[str]) -> DataFrame:
+    """The failures of several foreign keys of text, in one column per name, from one scan and one shuffle."""
+    keys = as_rows({"_check": name, "key_value": _key(table, check.column)} for name, check in checks.items())
+    used = table.select(*by, keys).groupBy(*by, "_check", "key_value").agg(F.count("*").alias("failed"))
+    known = union_all(check.known_keys(tables).withColumn("_check", F.lit(name)) for name, check in checks.items())
+    orphans = used.join(known, ["_check", "key_value"], "left_anti")
+    return orphans.groupBy(*by).agg(*(F.expr(f"sum(if(_check = '{name}', failed, 0)) AS {name}") for name in checks))
+
+
 def _log_entry(check: Check, dataset: str, table: DataFrame, checked: int | str, failed: int | str) -> Column:
     def total(count: int | str) -> Column:
         return F.expr(f"{count}L" if isinstance(count, int) else f"coalesce(sum({count}), 0)")
