@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import MONDAY, TUESDAY, WEDNESDAY, combined, delivery, order, product, tables, till_line
 from tests.compare import assert_same_rows, values
-from tests.faults import stopped_at
+from tests.faults import stopped_at, stopped_while_writing
 from tillhouse.jobs import daily_load, incremental, publish, validate
 from tillhouse.jobs.dashboards import export_dashboards, read_export
 from tillhouse.jobs.full_refresh import run_full_refresh
@@ -18,7 +18,7 @@ from tillhouse.jobs.transform import TransformRun
 from tillhouse.plans.gold import sales_performance_daily
 from tillhouse.plans.model import SalesModel
 from tillhouse.quality.gate import QualityGateError
-from tillhouse.sources import files, merges
+from tillhouse.sources import merges
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.lake import IncompleteTableError, Lake, Table
 
@@ -27,11 +27,6 @@ def stored_files(lake: Lake, *steps: str) -> set[Path]:
     return set(Path(lake.path(*steps)).rglob("*.parquet"))
 
 
-def stopped_while_writing(name: str):
-    """Stop when the data files of this table are there, but it is not noted as complete yet."""
-    return stopped_at(files, "write_note", lambda spark, path, note: note and path.endswith(f"/{name}/_table.json"))
-
-
 def test_a_failed_load_leaves_the_published_tables_alone(spark, lake):
     loads = combined(delivery(MONDAY, [till_line("A")]), delivery(TUESDAY, [till_line("B", store_id="STR-9999")]))
     assert daily_load.run_daily_load(lake, tables(spark, **loads), MONDAY)

@@ -125,3 +125,21 @@ def test_totals_and_comparisons_reach_back_before_the_shown_range(spark):
 def test_a_mistyped_year_only_lengthens_the_calendar(spark):
     totals = periods.revenue_to_date(days(spark, {"0202-03-01": 1, "2025-03-01": 2}))
     assert totals.count() == (date(2025, 3, 1) - date(202, 3, 1)).days + 1
+
+
+def test_time_measures_reach_before_the_slicer_and_compare_like_for_like(spark):
+    amounts = {"2024-02-29": 1, "2025-01-26": 2, "2025-01-28": 4, "2025-01-31": 8, "2025-02-02": 16}
+    daily = days(spark, amounts | {"2025-02-22": 32, "2025-02-28": 60, "2025-03-03": 128})
+    shown = periods.time_measures(daily, shown=(date(2025, 2, 27), date(2025, 3, 2)))
+    rows = {(grain, f"{start:%m-%d}", f"{end:%m-%d}"): figures for grain, start, end, *figures in values(shown)}
+    # The end of February is compared with the end of January and with the leap day; its last day alone is not.
+    assert rows == {
+        ("day", "02-27", "02-27"): [None, 48, 62, 32, None, None, 0, 0],
+        ("day", "02-28", "02-28"): [60, 108, 122, 92, 4, None, 14, 0],
+        ("day", "03-01", "03-01"): [None, None, 122, 60, None, None, 0, 0],
+        ("day", "03-02", "03-02"): [None, None, 122, 60, 16, None, -1, 0],
+        ("month", "02-27", "02-28"): [60, 108, 122, 92, 12, 1, 4, 59],
+        ("month", "03-01", "03-02"): [None, None, 122, 60, 16, None, -1, 0],
+        ("range", "02-27", "03-02"): [60, None, 122, 60, 28, 1, 32 / 28, 59],
+    }
+    assert periods.time_measures(daily, shown=(date(2026, 1, 1), date(2026, 1, 31))).isEmpty()

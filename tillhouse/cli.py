@@ -9,11 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.daily_load import publish_load, run_daily_load, run_history
+from tillhouse.jobs.daily_load import publish_from_bronze, run_daily_load, run_history
 from tillhouse.jobs.dashboards import PAGES, export_dashboards
 from tillhouse.jobs.full_refresh import run_full_refresh
-from tillhouse.jobs.incremental import merge_landed_sales, merge_sales_loads, refresh_gold
+from tillhouse.jobs.incremental import delivered_backlog, landed_backlog, merge_backlog, refresh_gold
 from tillhouse.jobs.ingest import land_all, landed_tables
+from tillhouse.jobs.merge_and_publish import merge_and_publish, merge_history
+from tillhouse.jobs.restatement import restate_masters
 from tillhouse.jobs.snapshots import CATALOG_SNAPSHOTS, STORE_SNAPSHOTS
 from tillhouse.jobs.transform import STAGES, TransformRun
 from tillhouse.jobs.validate import backfill_check_log, log_checks, logged_checks, score_loads
@@ -73,7 +75,7 @@ def _daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.source:
         run_daily_load(lake, _deliveries(spark, options), options.load_date)
     else:
-        publish_load(lake, options.load_date)
+        publish_from_bronze(lake, options.load_date)
     _show(run_history(lake).orderBy("load_date", ascending=False))
     enforce(logged_checks(lake, options.load_date), options.load_date)
 
@@ -115,10 +117,20 @@ def _merge_sales(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge pending loads, as delivered or from bronze, into the sales fact, and refresh the report tables."""
     lake = _lake(spark, options)
     if options.source:
-        merge_sales_loads(lake, SourceTables(spark, options.source))
+        backlog = delivered_backlog(lake, SourceTables(spark, options.source))
     else:
-        merge_landed_sales(lake, options.landed_until)
-    refresh_gold(lake)
+        backlog = landed_backlog(lake, options.landed_until)
+    if options.each_load:
+        merge_and_publish(lake, backlog)
+        _show(merge_history(lake).orderBy(["load_date", "table_name"], ascending=[False, True]))
+    else:
+        merge_backlog(backlog)
+        refresh_gold(lake)
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply the latest product and store snapshots to all published sales and report tables."""
+    restate_masters(_lake(spark, options), SourceTables(spark, options.source))
 
 
 def _merge_snapshots(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -184,10 +196,12 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--format", choices=["parquet", "orc"], default="parquet")
         return options
 
-    def from_source_or_bronze(name: str, action: Callable, day: str, meaning: str) -> None:
-        origin = command(name, action, source=False).add_mutually_exclusive_group(required=True)
+    def from_source_or_bronze(name: str, action: Callable, day: str, meaning: str) -> argparse.ArgumentParser:
+        options = command(name, action, source=False)
+        origin = options.add_mutually_exclusive_group(required=True)
         origin.add_argument("--source", help="the folder to read from")
         origin.add_argument(day, type=date.fromisoformat, metavar="YYYY-MM-DD", help=meaning)
+        return options
 
     daily = command("daily-load", _daily_load, source=False)
     daily.add_argument("--source", help="the folder to read from")
@@ -200,7 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     transform = command("transform", _transform)
     transform.add_argument("--run", required=True, help="the run's name; give it again to resume")
     transform.add_argument("--until", choices=STAGES, default=STAGES[-1])
-    from_source_or_bronze("merge-sales", _merge_sales, "--landed-until", "the last landed load to merge")
+    merge = from_source_or_bronze("merge-sales", _merge_sales, "--landed-until", "the last landed load to merge")
+    merge.add_argument("--each-load", action="store_true", help="refresh and log the report tables after every load")
+    command("restate", _restate)
     command("merge-snapshots", _merge_snapshots).add_argument("master", choices=_SNAPSHOTS)
     export = command("export-dashboards", _export_dashboards, source=False)
     export.add_argument("--pages", nargs="+", choices=PAGES, default=PAGES)

@@ -8,23 +8,27 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import money_sum
 from tillhouse.jobs.ingest import land_load, landed_tables
-from tillhouse.jobs.publish import publish_silver_and_gold
-from tillhouse.jobs.validate import log_checks, score_loads
-from tillhouse.operators.frames import side_by_side, union_all
+from tillhouse.jobs.publish import GOLD_TABLES, SILVER_TABLES, publish_silver_and_gold, report_summary
+from tillhouse.jobs.validate import log_checks, logged_checks, score_loads
+from tillhouse.operators.frames import row_counts, side_by_side, union_all
 from tillhouse.quality.checks import PASSED
-from tillhouse.quality.gate import verdicts
+from tillhouse.quality.gate import enforce, verdicts
 from tillhouse.schemas import SALES_DATASETS
 from tillhouse.sources import files
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import Tables
 
 RUN_LOG = "load_runs"
+TABLE_LOG = "load_tables"
 
 _RUN_SCHEMA = """
     status string, raw_sales_records bigint, checks_warning bigint, checks_failed bigint,
     clean_sales_records bigint, gross_revenue double, regions_covered bigint, products_sold bigint,
     published_load_date date
 """
+_TABLE_SCHEMA = """
+    layer string, table_name string, verdict string, blocking_checks string, row_count bigint, revenue double
+"""
 
 
 def run_daily_load(lake: Lake, deliveries: Tables, load_date: date) -> bool:
@@ -51,6 +55,29 @@ def publish_load(lake: Lake, load_date: date) -> bool:
     return passed
 
 
+def publish_from_bronze(lake: Lake, load_date: date, raise_on_failure: bool = False) -> None:
+    """:func:`publish_load` for a load that the nightly copy or the till stream has landed, with a count of all tables.
+
+    Nothing is fetched and bronze is only read. With ``raise_on_failure``, a failed load is logged and then raises
+    ``QualityGateError`` with its blocking checks.
+    """
+    publish_load(lake, load_date)
+    checks = logged_checks(lake, load_date)
+    outcome = {name: F.lit(value) for name, value in verdicts(checks).first().asDict().items()}
+    counts = _table_counts(lake, load_date).withColumns(outcome)
+    lake.log(TABLE_LOG).append(counts.to(StructType.fromDDL(_TABLE_SCHEMA)), load_date)
+    if raise_on_failure:
+        enforce(checks, load_date)
+
+
+def table_history(lake: Lake) -> DataFrame:
+    """Per load run from bronze: its verdict, its bronze rows, and what silver and gold held afterwards.
+
+    A table that was not published counts as empty. Only gold tables have a revenue.
+    """
+    return lake.log(TABLE_LOG).read_or_empty(f"load_date date, {_TABLE_SCHEMA}")
+
+
 def run_history(lake: Lake) -> DataFrame:
     """One row per load that has been run. The figures of silver and gold are null for a failed load."""
     return lake.log(RUN_LOG).read_or_empty(f"load_date date, {_RUN_SCHEMA}")
@@ -66,6 +93,17 @@ def _note_published(lake: Lake, load_date: date | None) -> None:
     files.write_note(lake.spark, lake.path("runs", "published_load.json"), {"load_date": load_date})
 
 
+def _table_counts(lake: Lake, load_date: date) -> DataFrame:
+    unpublished = "revenue double"
+    silver = {name: lake.silver(name).read_or_empty(unpublished) for name in SILVER_TABLES}
+    layers = {
+        "bronze": row_counts(landed_tables(lake, [load_date]), "table_name", "row_count"),
+        "silver": row_counts(silver, "table_name", "row_count"),
+        "gold": union_all(report_summary(name, lake.gold(name).read_or_empty(unpublished)) for name in GOLD_TABLES),
+    }
+    return union_all(counts.withColumn("layer", F.lit(layer)) for layer, counts in layers.items())
+
+
 def _published_figures(lake: Lake) -> list[DataFrame]:
     mix = lake.gold("regional_channel_mix").read()
     return [

@@ -66,9 +66,10 @@ def export_dashboards(lake: Lake, pages: Collection[str] = PAGES) -> list[Visual
     Pages must agree with each other, so nothing is exported if one of their tables is missing or stale.
     """
     visuals = [visual for visual in VISUALS if visual.page in pages]
-    published = {name: lake.gold(name).read() for name in {visual.table for visual in visuals}}
-    if stale := [name for name in stale_tables(lake) if name in published]:
+    needed = {visual.table for visual in visuals}
+    if stale := [name for name in stale_tables(lake) if name in needed]:
         raise IncompleteTableError(f"Merged sales have yet to reach {', '.join(stale)}.")
+    published = {name: lake.gold(name).read() for name in needed}
 
     def export(visual: Visual) -> None:
         write_quoted_csv(visual.plan(published[visual.table]), visual.folder(lake), mode="overwrite")

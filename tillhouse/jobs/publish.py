@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum
@@ -13,7 +13,6 @@ from tillhouse.plans.quarantine import all_outcomes, quarantine
 from tillhouse.plans.silver import CLEANSINGS, unify_sales
 from tillhouse.schemas import DATASETS, SALES_DATASETS
 from tillhouse.session import run_together
-from tillhouse.sources import files
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import Tables
 
@@ -34,26 +33,32 @@ _FROM_DAILY_FACT = {
 }
 GOLD_TABLES = (*_FROM_SILVER, *_FROM_DAILY_FACT)
 
-
-def _stale_note(lake: Lake, table: str) -> str:
-    return lake.path("runs", "stale", f"{table}.json")
+#: The columns that identify a row of each report table. Null is a value like any other.
+GOLD_KEYS = {
+    DAILY_FACT: gold.DAILY_GRAIN,
+    "product_trends": ("product_id",),
+    "category_trends_monthly": ("year_month", "category"),
+    "regional_insights": ("region",),
+    "sales_performance_monthly": ("year_month", "region", "channel"),
+    "regional_channel_mix": ("region", "channel"),
+}
 
 
 def mark_stale(lake: Lake) -> None:
-    """Note, before a merge into the sales fact, that the report tables no longer follow it."""
+    """Note, before the sales fact changes, that the report tables no longer follow it."""
     for name in GOLD_TABLES:
-        files.write_note(lake.spark, _stale_note(lake, name), {"stale": True})
+        lake.gold(name).mark_stale()
 
 
-def mark_current(lake: Lake, tables: Collection[str]) -> None:
-    """Note that report tables follow the sales fact again."""
-    for name in tables:
-        files.withdraw_note(lake.spark, _stale_note(lake, name))
+def stale_tables(lake: Lake) -> list[str]:
+    """The report tables that lack changes to the sales fact."""
+    return [name for name in GOLD_TABLES if lake.gold(name).is_stale()]
 
 
-def stale_tables(lake: Lake) -> list[str]:
-    """The report tables that lack loads which have been merged into the sales fact."""
-    return [name for name in GOLD_TABLES if files.read_note(lake.spark, _stale_note(lake, name))]
+def withdraw_gold(lake: Lake) -> None:
+    """Make the report tables unreadable until they are built anew, before a change that they cannot be patched for."""
+    for name in GOLD_TABLES:
+        lake.gold(name).withdraw()
 
 
 def publish_cleansed(lake: Lake, raw: Tables, dataset: str) -> None:
@@ -80,8 +85,7 @@ def publish_silver_and_gold(lake: Lake, raw: Tables, gold_tables: Collection[str
     tables = {dataset: each.silver() for dataset, each in outcomes.items()}
     tables[SALES_FACT] = unify_sales(tables["store_sales"], tables["online_sales"], tables["store_master"])
     tables[QUARANTINE] = union_all(each.quarantined() for each in outcomes.values())
-    for name in GOLD_TABLES:
-        lake.gold(name).withdraw()
+    withdraw_gold(lake)
     run_together(lake.spark, [partial(lake.silver(name).replace, rows) for name, rows in tables.items()])
     if gold_tables:
         publish_gold(lake, gold_tables)
@@ -97,17 +101,20 @@ def publish_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
     if roll_ups and DAILY_FACT in stale_tables(lake):
         tables = {*tables, DAILY_FACT}
 
+    def write(name: str, rows: DataFrame) -> None:
+        lake.gold(name).replace(rows)
+        lake.gold(name).mark_current()
+
     def roll_up(name: str) -> None:
-        lake.gold(name).replace(_FROM_DAILY_FACT[name](lake.gold(DAILY_FACT).read()))
+        write(name, _FROM_DAILY_FACT[name](lake.gold(DAILY_FACT).read()))
 
     def aggregate(name: str) -> None:
         if name in tables:
-            lake.gold(name).replace(_FROM_SILVER[name](sales, catalog))
+            write(name, _FROM_SILVER[name](sales, catalog))
         if name == DAILY_FACT:
             run_together(lake.spark, [partial(roll_up, each) for each in roll_ups])
 
     run_together(lake.spark, [partial(aggregate, name) for name in _FROM_SILVER])
-    mark_current(lake, tables)
 
 
 def silver_summary(lake: Lake, raw: Tables) -> DataFrame:
@@ -123,16 +130,17 @@ def silver_summary(lake: Lake, raw: Tables) -> DataFrame:
     )
 
 
-def gold_summary(lake: Lake) -> DataFrame:
-    """The rows and revenue of each gold table as written. All revenues are equal if no sale was lost."""
+def report_summary(name: str, rows: DataFrame, *more: Column) -> DataFrame:
+    """One row with a report table's name, number of rows and revenue, and any ``more`` aggregates."""
+    revenue = money_sum("revenue" if "revenue" in rows.columns else "gross_revenue")
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.coalesce(revenue, F.lit(0)).alias("revenue"),
+        *more,
+    )
 
-    def summary(name: str) -> DataFrame:
-        table = lake.gold(name).read()
-        revenue = money_sum("revenue" if "revenue" in table.columns else "gross_revenue")
-        return table.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(revenue, F.lit(0)).alias("revenue"),
-        )
 
-    return union_all(map(summary, GOLD_TABLES))
+def gold_summary(lake: Lake) -> DataFrame:
+    """The rows and revenue of each gold table as written. All revenues are equal if no sale was lost."""
+    return union_all(report_summary(name, lake.gold(name).read()) for name in GOLD_TABLES)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import daily_load, dashboards, incremental, ingest, publish, validate
 from tillhouse.jobs.full_refresh import run_full_refresh
+from tillhouse.jobs.merge_and_publish import merge_and_publish, merge_history
+from tillhouse.jobs.restatement import SHIFTS, restate_masters
 from tillhouse.jobs.snapshots import CATALOG_SNAPSHOTS, STORE_SNAPSHOTS, Snapshots, with_sales_at_stake
 from tillhouse.jobs.transform import TransformRun
 from tillhouse.plans.model import SalesModel
@@ -15,6 +17,8 @@ from tillhouse.sources.csv_exports import CATALOG_EXPORTS, POS_EXPORTS, STORE_EX
 from tillhouse.sources.json_pages import ORDER_PAGES
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.raw import SourceTables
+from tillhouse.streaming.jobs import land_till_exports
+from tillhouse.streaming.sources import catch_up, replay
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Lake, SourceTables]:
@@ -137,6 +141,17 @@ def daily_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_load.run_history(lake)
 
 
+def publish_landed_load(spark: SparkSession, data_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Each load's verdict and the rows of all tables, after publishing it from bronze, where two routes landed it."""
+    lake, source = _open(spark, data_dir)
+    landings = [partial(ingest.land_feed, lake, feed, source[feed.deliveries]) for feed in FEEDS]
+    till_stream = land_till_exports(replay(SourceTables(spark, data_dir, declared=True), POS_EXPORTS.deliveries), lake)
+    *loads, _ = run_together(spark, [*landings, partial(catch_up, till_stream)])
+    for load_date in sorted(set().union(*loads)):
+        daily_load.publish_from_bronze(lake, load_date, raise_on_failure)
+    return daily_load.table_history(lake)
+
+
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a rebuild of bronze, the check log, silver and the report tables."""
     return run_full_refresh(*_open(spark, data_dir))
@@ -166,6 +181,24 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.logged_restatements(lake).drop("load_date")
 
 
+def merge_and_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, revenue, customers and changed rows of the six report tables after each pending load is merged."""
+    lake, source = _with_silver(spark, data_dir, "store_master", "product_catalog", by_day=True)
+    _, backlog = run_together(
+        spark, [partial(publish.publish_gold, lake), partial(incremental.delivered_backlog, lake, source)]
+    )
+    merge_and_publish(lake, backlog)
+    return merge_history(lake)
+
+
+def master_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue and cost per month, region and category, before and after the latest snapshots are applied."""
+    lake, source = _open(spark, data_dir)
+    publish.publish_silver_and_gold(lake, source)
+    restate_masters(lake, source)
+    return lake.gold(SHIFTS).read()
+
+
 def catalog_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log after each delivered product snapshot has been merged into the silver catalog."""
     return _merged_snapshots(spark, data_dir, CATALOG_SNAPSHOTS)

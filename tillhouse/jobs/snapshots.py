@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ from tillhouse.sources.csv_exports import CATALOG_EXPORTS, STORE_EXPORTS, CsvExp
 from tillhouse.sources.lake import Lake, Table
 
 
+class Snapshot(NamedTuple):
+    """A whole master table as one load delivered it, not cleansed yet."""
+
+    load_date: date
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Snapshots:
     """The snapshots of one master table. All export files of a load together are one snapshot."""
@@ -24,26 +32,37 @@ class Snapshots:
     watched: str
 
     def merge(self, lake: Lake, export_files: DataFrame) -> None:
-        """Make each snapshot that is newer than the last merged one the silver table, oldest first.
-
-        A snapshot's changes are logged, and noted as logged, before the table is replaced. A restart therefore
-        never compares a snapshot with a table that already holds it, or that is half written.
-        """
-        dataset = self.export.dataset
-        master, progress = lake.silver(dataset), lake.path("runs", f"{dataset}_snapshots")
-        notes = files.list_names(lake.spark, progress)
+        """Make each snapshot that is newer than the last merged one the silver table, oldest first."""
+        notes = files.list_names(lake.spark, self._progress(lake))
         merged = [date.fromisoformat(note.removesuffix(".merged")) for note in notes if note.endswith(".merged")]
         if merged:
             export_files = export_files.where(F.col("load_date") > max(merged))
-        listed = lake.stage(f"{dataset}.exports", self.export.rows(export_files), partition_by="load_date")
+        listed = lake.stage(f"{self.export.dataset}.exports", self.export.rows(export_files), partition_by="load_date")
         for load_date in load_dates(listed):
-            of_load = listed.where(F.col("load_date") == load_date)
-            snapshot = lake.stage(f"{dataset}.snapshot", CLEANSINGS[dataset].clean(of_load))
-            if f"{load_date}.logged" not in notes:
-                self._change_log(lake).append(self.changes(master.read(), snapshot), load_date)
-                files.write_note(lake.spark, f"{progress}/{load_date}.logged", {})
-            master.replace(snapshot)
-            files.write_note(lake.spark, f"{progress}/{load_date}.merged", {})
+            self.adopt(lake, Snapshot(load_date, listed.where(F.col("load_date") == load_date)))
+
+    def latest(self, export_files: DataFrame) -> Snapshot | None:
+        """The newest snapshot that has any rows. Older ones are not parsed."""
+        for load_date in reversed(load_dates(export_files)):
+            rows = self.export.rows(export_files.where(F.col("load_date") == load_date))
+            if not rows.isEmpty():
+                return Snapshot(load_date, rows)
+        return None
+
+    def adopt(self, lake: Lake, snapshot: Snapshot) -> None:
+        """Cleanse one snapshot and make it the silver table.
+
+        Its changes are logged, and noted as logged, before the table is replaced. A restart therefore never
+        compares a snapshot with a table that already holds it, or that is half written.
+        """
+        dataset, notes = self.export.dataset, f"{self._progress(lake)}/{snapshot.load_date}"
+        master = lake.silver(dataset)
+        cleansed = lake.stage(f"{dataset}.snapshot", CLEANSINGS[dataset].clean(snapshot.rows))
+        if not files.exists(lake.spark, f"{notes}.logged"):
+            self._change_log(lake).append(self.changes(master.read(), cleansed), snapshot.load_date)
+            files.write_note(lake.spark, f"{notes}.logged", {})
+        master.replace(cleansed)
+        files.write_note(lake.spark, f"{notes}.merged", {})
 
     def logged_changes(self, lake: Lake) -> DataFrame:
         """The inserts, updates and deletes of every snapshot merged so far."""
@@ -73,6 +92,9 @@ class Snapshots:
             )
         )
 
+    def _progress(self, lake: Lake) -> str:
+        return lake.path("runs", f"{self.export.dataset}_snapshots")
+
     def _change_log(self, lake: Lake) -> Table:
         return lake.table("silver", f"{self.export.dataset}_changes", partition_by="load_date")
 

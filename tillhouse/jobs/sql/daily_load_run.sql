@@ -1,34 +1,6 @@
--- The outcome of each delivered load. Prefixing every id with its load date keeps the loads apart, so that one
--- pass treats each load as if it were alone. Blank ids and placeholders are kept where a rule looks for them.
--- uses: ingest_pos_exports, ingest_order_pages, ingest_catalog_exports, ingest_store_exports
-WITH loads AS (
-    SELECT load_date FROM pos_export_files
-    UNION SELECT load_date FROM order_api_pages
-    UNION SELECT load_date FROM catalog_export_files
-    UNION SELECT load_date FROM store_export_files
-), checks AS (
-    WITH store_sales AS (
-        SELECT * REPLACE (
-            if(trim(store_id, ' ') = '', store_id, load_date || store_id) AS store_id,
-            if(trim(product_id, ' ') = '', product_id, load_date || product_id) AS product_id
-        )
-        FROM ingest_pos_exports
-    ), online_sales AS (
-        SELECT * REPLACE (if(trim(product_id, ' ') = '', product_id, load_date || product_id) AS product_id)
-        FROM ingest_order_pages
-    ), product_catalog AS (
-        SELECT load_date || product_id AS product_id FROM ingest_catalog_exports
-    ), store_master AS (
-        SELECT load_date || store_id AS store_id FROM ingest_store_exports
-    )
-    SELECT
-        load_date,
-        sum(records_checked) FILTER (check_name = 'duplicate_primary_key') AS raw_rows,
-        count(*) FILTER (status = 'WARNING') AS warnings,
-        count(*) FILTER (status = 'FAILED') AS failures
-    FROM {{dq_log_by_load}}
-    GROUP BY load_date
-), figures AS (
+-- The outcome of each delivered load. Prefixing the ids with the load date keeps the loads apart.
+-- uses: delivered_load_checks
+WITH figures AS (
     WITH store_sales AS (
         SELECT * REPLACE (
             load_date || transaction_id AS transaction_id, load_date || nullif(store_id, 'STR-9999') AS store_id
@@ -47,9 +19,6 @@ WITH loads AS (
         count(DISTINCT coalesce(product_id, '')) AS products
     FROM {{exact_sales}}
     GROUP BY ALL
-), runs AS (
-    SELECT *, coalesce(failures, 0) = 0 AS passed
-    FROM loads LEFT JOIN checks USING (load_date) LEFT JOIN figures USING (load_date)
 )
 SELECT
     load_date,
@@ -62,4 +31,4 @@ SELECT
     if(passed, coalesce(regions, 0), NULL) AS regions_covered,
     if(passed, coalesce(products, 0), NULL) AS products_sold,
     max(load_date) FILTER (passed) OVER (ORDER BY load_date) AS published_load_date
-FROM runs
+FROM delivered_load_checks LEFT JOIN figures USING (load_date)

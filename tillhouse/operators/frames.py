@@ -1,6 +1,6 @@
 """Stacking and reshaping of DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -36,3 +36,9 @@ def count_up_to(rows: DataFrame, limit: str, name: str, step: int = 4096) -> Dat
     """Repeat each row with ``name`` running from 1 to its positive ``limit``. Long runs are spread over tasks."""
     starts = rows.withColumn(name, F.expr(f"explode(sequence(1, {limit}, {step}))")).hint("rebalance")
     return starts.withColumn(name, F.expr(f"explode(sequence({name}, least({name} + {step - 1}, {limit})))"))
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that were added, removed or changed in any column between two states of a table. Null equals null."""
+    on_one_side = old.unionByName(new).groupBy(*new.columns).agg(F.count("*").alias("_sides")).where("_sides = 1")
+    return on_one_side.select(*key).distinct()

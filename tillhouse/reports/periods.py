@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_literal, year_month
 from tillhouse.functions.money import money_difference, money_sum, ratio
 from tillhouse.operators.calendar import fill_gaps
+from tillhouse.operators.frames import as_rows
 from tillhouse.reports.measures import total_revenue
 
 #: The first and the last day to show.
@@ -37,23 +38,29 @@ def growth(revenue: Column, earlier: Column) -> Column:
     return ratio(money_difference(F.coalesce(revenue, F.lit(0)), earlier), earlier)
 
 
-def revenue_to_date(daily: DataFrame, by: Sequence[str] = (), shown: DateRange = ALL_DAYS) -> DataFrame:
-    """Each day's revenue with the running totals of its month and its year."""
-
+def _totals_to_date(by: Sequence[str]) -> dict[str, Column]:
     def running_total(period: str) -> Column:
         so_far = Window.partitionBy(*by, F.trunc("calendar_date", period)).orderBy("calendar_date")
         return money_sum("revenue", over=so_far)
 
-    totals = {"revenue_mtd": running_total("month"), "revenue_ytd": running_total("year")}
+    return {"revenue_mtd": running_total("month"), "revenue_ytd": running_total("year")}
+
+
+def _trailing_total(by: Sequence[str], days: int) -> dict[str, Column]:
+    trailing = Window.partitionBy(*by).orderBy("calendar_date").rowsBetween(1 - days, 0)
+    return {f"revenue_{days}_days": money_sum("revenue", over=trailing)}
+
+
+def revenue_to_date(daily: DataFrame, by: Sequence[str] = (), shown: DateRange = ALL_DAYS) -> DataFrame:
+    """Each day's revenue with the running totals of its month and its year."""
     day = F.col("calendar_date")
-    return _touching(_revenue_per_day(daily, by).withColumns(totals), day, day, shown)
+    return _touching(_revenue_per_day(daily, by).withColumns(_totals_to_date(by)), day, day, shown)
 
 
 def rolling_revenue(daily: DataFrame, by: Sequence[str] = (), days: int = 7, shown: DateRange = ALL_DAYS) -> DataFrame:
     """Each day's revenue with that of the last ``days`` calendar days, the day itself included."""
-    trailing = Window.partitionBy(*by).orderBy("calendar_date").rowsBetween(1 - days, 0)
-    rolled = _revenue_per_day(daily, by).withColumn(f"revenue_{days}_days", money_sum("revenue", over=trailing))
-    return _touching(rolled, F.col("calendar_date"), F.col("calendar_date"), shown)
+    day = F.col("calendar_date")
+    return _touching(_revenue_per_day(daily, by).withColumns(_trailing_total(by, days)), day, day, shown)
 
 
 def _against_earlier_month(
@@ -79,3 +86,46 @@ def month_over_month(daily: DataFrame, by: Sequence[str] = (), shown: DateRange
 def year_over_year(daily: DataFrame, by: Sequence[str] = (), shown: DateRange = ALL_DAYS) -> DataFrame:
     """Each month's revenue against that of the same month a year before."""
     return _against_earlier_month(daily, by, shown, 12, "revenue_last_year", "revenue_yoy_pct")
+
+
+def _periods_of(days: DataFrame) -> DataFrame:
+    """Each of these days, each month's share of them, and all of them together."""
+    day = F.col("calendar_date")
+    grains = {"day": day, "month": F.trunc(day, "month"), "range": F.lit(None).cast("date")}
+    members = days.select(day, as_rows({"grain": grain, "period": period} for grain, period in grains.items()))
+    ends = F.min(day).alias("period_start"), F.max(day).alias("period_end")
+    return members.groupBy("grain", "period").agg(*ends).drop("period")
+
+
+def _days_moved_back(months: Column) -> Column:
+    """A period's days so many months earlier. Several days that close a month are compared up to that month's end."""
+    start, end = F.col("period_start"), F.col("period_end")
+    moved_end = F.add_months(end, -months)
+    closes_month = (start < end) & (end == F.last_day(end))
+    return F.sequence(F.add_months(start, -months), F.when(closes_month, F.last_day(moved_end)).otherwise(moved_end))
+
+
+def time_measures(daily: DataFrame, by: Sequence[str] = (), shown: DateRange = ALL_DAYS) -> DataFrame:
+    """All time comparisons for each shown day, for the shown part of each month, and for the whole range.
+
+    Running and trailing totals are those of the period's last day. The prior month and the last year are the same
+    days moved back, so a part month is compared with the same part of the earlier one. Each period lists the days
+    that it needs, which makes this a join on the date with a few rows per day.
+    """
+    day, back = F.col("calendar_date"), F.col("months_back")
+    series, totals = _revenue_per_day(daily, by), _totals_to_date(by) | _trailing_total(by, 7)
+    needed = (
+        _periods_of(_touching(series, day, day, shown))
+        .withColumn("months_back", F.explode(F.lit([0, 1, 12])))
+        .withColumn("calendar_date", F.explode(_days_moved_back(back)))
+    )
+    on_last_day = (back == 0) & (day == F.col("period_end"))
+    period_days = series.withColumns(totals).join(needed, "calendar_date")
+    sums = period_days.groupBy("grain", "period_start", "period_end", *by).agg(
+        money_sum("if(months_back = 0, revenue, NULL)").alias("revenue"),
+        *(F.max(F.when(on_last_day, F.col(name))).alias(name) for name in totals),
+        money_sum("if(months_back = 1, revenue, NULL)").alias("revenue_prior_month"),
+        money_sum("if(months_back = 12, revenue, NULL)").alias("revenue_last_year"),
+    )
+    earlier = {"revenue_mom_pct": "revenue_prior_month", "revenue_yoy_pct": "revenue_last_year"}
+    return sums.withColumns({name: growth(F.col("revenue"), F.col(base)) for name, base in earlier.items()})

@@ -79,6 +79,13 @@ def revenue_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.year_over_year(SalesModel.over(spark, data_dir).daily_sales, ["region"])
 
 
+def time_measures_under_slicer(
+    spark: SparkSession, data_dir: str, first: date = SLICER_FIRST, last: date = date(2025, 3, 20)
+) -> DataFrame:
+    """Running totals and like-for-like comparisons for each day and month of a date range, and for all of it."""
+    return periods.time_measures(SalesModel.over(spark, data_dir).daily_sales, ["region", "channel"], (first, last))
+
+
 def product_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product revenue, units, revenue per customer and the revenue of the top ten names."""
     return products.kpi_cards(SalesModel.over(spark, data_dir).products)

@@ -14,6 +14,7 @@ from tillhouse.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TABLE_NOTE = "_table.json"
+_STALE_NOTE = ".stale.json"
 
 # The sales fact is stored by day, so that date filters and merges touch only their own days.
 _SILVER_PARTITIONS = {"sales_unified": "sale_date"}
@@ -23,7 +24,7 @@ Partitions = Collection[str | None]
 
 
 class IncompleteTableError(RuntimeError):
-    """A table or landing was never written, or its writer was stopped before the end."""
+    """A table or landing was never written, its writer was stopped before the end, or it is out of date."""
 
 
 def folder_name(name: object) -> str:
@@ -67,11 +68,26 @@ class Table:
         note = self._note()
         return note is not None and note["partition_by"] == self.partition_by
 
-    def read(self) -> DataFrame:
+    def is_stale(self) -> bool:
+        """Whether the table lags behind one that it is derived from."""
+        return files.read_note(self.spark, self.path + _STALE_NOTE) is not None
+
+    def mark_stale(self) -> None:
+        """Refuse ordinary reads until :meth:`mark_current`. The note lies beside the table and outlasts writes."""
+        if not self.is_stale():
+            files.write_note(self.spark, self.path + _STALE_NOTE, {"stale": True})
+
+    def mark_current(self) -> None:
+        """Note that the table has caught up."""
+        files.withdraw_note(self.spark, self.path + _STALE_NOTE)
+
+    def read(self, even_if_stale: bool = False) -> DataFrame:
         """The rows as they are stored now, with the columns in their written order."""
         note = self._note()
         if note is None:
             raise IncompleteTableError(f"{self.path} is missing or only half written.")
+        if not even_if_stale and self.is_stale():
+            raise IncompleteTableError(f"{self.path} is out of date.")
         schema = StructType.fromJson(note["schema"])
         rows = self.spark.read.format(self.file_format).schema(schema).load(self.path)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if note["partition_by"] else rows
@@ -166,13 +182,16 @@ class Lake:
         return self.gold(name, partition_by="load_date")
 
     def create_views(self) -> list[str]:
-        """Open every complete silver and gold table to ``spark.sql``, as ``<zone>_<table>``, and list the views."""
-        views = {
+        """Open every current silver and gold table to ``spark.sql``, as ``<zone>_<table>``, and list the views."""
+        found = {
             f"{zone}_{name}": self.table(zone, name)
             for zone in ("silver", "gold")
             for name in files.list_names(self.spark, self.path(zone))
-            if name.isidentifier() and self.table(zone, name).is_complete()
+            if name.isidentifier()
         }
+        views = {view: table for view, table in found.items() if table.is_complete() and not table.is_stale()}
+        for view in found.keys() - views.keys():
+            self.spark.catalog.dropTempView(view)
         for view, table in views.items():
             table.read().createOrReplaceTempView(view)
         return list(views)
