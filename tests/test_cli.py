@@ -97,3 +97,12 @@ def test_a_stream_catches_up_and_stops(tillhouse, tmp_path, capsys):
     assert tillhouse("stream", "store-sales", "--source", tmp_path) == 0
     tillhouse("sql", "SELECT collect_list(transaction_id) FROM silver_store_sales_live")
     assert "[A]" in capsys.readouterr().out
+
+
+def test_loads_are_published_one_by_one_and_then_restated(tillhouse, lake, tmp_path):
+    load = delivery(MONDAY, [till_line("B", total_amount="100")], stores=[store("S1", region="West")])
+    source = write_tables(tmp_path, store_sales=[till_line("A")], **load)
+    for command in (["full-refresh"], ["merge-sales", "--each-load"], ["restate"]):
+        assert tillhouse(*command, "--source", source) == 0
+    assert values(lake.log("merge_runs").read(), "revenue", "rows_changed") == [(110, 1)] * 6
+    assert values(lake.gold("regional_insights").read(), "region", "gross_revenue") == [("West", 110)]
