@@ -51,6 +51,13 @@ def test_every_template_is_recognised_as_itself_and_not_as_a_relative():
         assert [(found[0], found[-1]) for found in notices(f"{prose(1, 10)} {text} {prose(2, 10)}")] == [(label, 1.0)]
 
 
+def test_a_short_template_is_found_where_a_longer_one_matches_more_words():
+    assert notices("Licensed under the Apache License, Version 2.0.") == [("apache-2.0", 1, 8, 0, 7, 1.0)]
+    scanner = Scanner([("long", "a b c d e f g h i j k l"), ("short", "c d e f")], [])
+    assert scanner.scan(b"a b c d e f g")[2] == [("short", 2, 6, 0, 4, 1.0)]
+    assert scanner.scan(b"d e f g h")[2] == []
+
+
 def test_an_edited_and_commented_notice_is_chained_into_one_span():
     edited = MIT.replace("any person", "ACME staff and friends").replace("merge, publish", "").replace("\n", "\n * ")
     ((label, start, end, template_start, template_end, coverage),) = notices("int x; /* " + edited + " */ return x;")
@@ -85,3 +92,17 @@ def test_the_query_on_the_sample(spark, sample_dir):
         starts, labels = [start for _, start in places], ",".join(sorted({label for label, _ in places}))
         assert row[1:6] == (n_words, len(places), min(starts, default=None), max(starts, default=None), labels)
         assert "mit" in row.labels.split(",") or "under the MIT License" not in texts[row.doc_id]
+
+
+def test_every_licence_line_of_the_sample_gets_its_label(spark, sample_dir):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "All rights reserved.": "reserved",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "Released under the MIT License.": "mit",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+    }
+    texts, found = dict(sample_rows(sample_dir)), queries.license_scan(spark, sample_dir).collect()
+    for line, label in lines.items():
+        holders = [row for row in found if line in texts[row.doc_id]]
+        assert holders and all(label in row.labels.split(",") and row.score == 1 for row in holders)

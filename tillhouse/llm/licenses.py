@@ -1,8 +1,9 @@
 """Find licence notices in documents, even where they are reflowed, commented out or lightly edited.
 
 All phrases and templates go into one suffix automaton. A document streams through it once, which gives the longest
-match that ends at each word. Long matches that follow each other in both the document and a template are chained,
-and a chain that covers enough of its template is a notice. The cost follows the text, not the number of templates.
+match that ends at each word and, by its suffix links, the shorter ones at other places of the templates. Long matches
+that follow each other in both the document and a template are chained, and a chain that covers enough of its template
+is a notice. The cost follows the text and its matches, not the number of templates.
 """
 
 from collections import defaultdict
@@ -68,7 +69,10 @@ class Scanner:
             raise ValueError(f"A phrase needs a word, and a template at least {min_match}.")
         self._automaton = SuffixAutomaton(sequences)
         ends = self._automaton.ends
-        self._template_ends = [[(number, end) for number, end in places if number < len(templates)] for places in ends]
+        self._template_ends = [
+            [place for place in self._automaton.suffix_ends(state, min_match) if place[0] < len(templates)]
+            for state in range(len(ends))
+        ]
         phrases_at = defaultdict(list)
         for number in range(len(templates), len(sequences)):
             *_, (_, state, _) = self._automaton.matching_statistics(sequences[number])
@@ -93,8 +97,9 @@ class Scanner:
                 if length >= self._sizes[number]:
                     phrases.append((self._labels[number], end - self._sizes[number]))
             if length >= self._min_match:
-                for number, stop in self._template_ends[state]:
-                    longest_from[number, end - length, stop - length] = length
+                for number, stop, longest in self._template_ends[state]:
+                    matched = min(length, longest)
+                    longest_from[number, end - matched, stop - matched] = matched
         matches = defaultdict(list)
         for (number, start, template_start), length in longest_from.items():
             matches[number].append(_Chain(length, start, start + length, template_start, template_start + length))

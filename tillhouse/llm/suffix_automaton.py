@@ -28,6 +28,16 @@ class SuffixAutomaton:
             yield state
             state = self._link[state]
 
+    def suffix_ends(self, state: int, shortest: int) -> list[tuple[int, int, int]]:
+        """The ``ends`` of a state's suffixes of at least ``shortest`` tokens, each with the longest that ends there."""
+        lengths: dict[tuple[int, int], int] = {}
+        for suffix in self.suffixes(state):
+            if self._longest[suffix] < shortest:
+                break
+            for place in self.ends[suffix]:
+                lengths.setdefault(place, self._longest[suffix])
+        return [(*place, length) for place, length in lengths.items()]
+
     def _add_state(self, moves: dict[bytes, int], link: int, longest: int) -> int:
         self._moves.append(moves)
         self._link.append(link)
