@@ -10,9 +10,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample_rows, token_ids, with_clashing_columns
-from tillhouse.llm import queries
-from tillhouse.llm.bm25 import InvertedIndex, Statistics
-from tillhouse.llm.corpus import utf8
+from tillhouse.llm import packing, queries
+from tillhouse.llm.bm25 import POSTINGS, InvertedIndex, postings_of
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.runtime import ship_library
 
@@ -25,23 +24,71 @@ def sequence_lengths(pieces, window: int) -> list[int]:
     return list(filled.values())
 
 
-def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
-    chance, vocabulary = random.Random(0), [*prose(0, 25).split(), "Extraordinarily", "extraordinarilyish", "A1-b2"]
-    texts = [" ".join(chance.choices(vocabulary, k=chance.randint(0, 30))) for _ in range(40)]
+def brute_force(texts: list[str]) -> np.ndarray:
+    """The score of every text, by column, for every text as a query."""
     terms = [Counter(re.findall(r"[^\W_]+", text.lower())) for text in texts]
     holders, mean = Counter(term for each in terms for term in each), sum(each.total() for each in terms) / len(terms)
+    rarity = {term: math.log(1 + (len(texts) - count + 0.5) / (count + 0.5)) for term, count in holders.items()}
 
     def score(query: Counter, text: Counter) -> float:
         norm = 1.2 * (0.25 + 0.75 * text.total() / mean)
-        rarity = {term: math.log(1 + (40 - holders[term] + 0.5) / (holders[term] + 0.5)) for term in query}
         return sum(rarity[term] * text[term] * 2.2 / (text[term] + norm) for term in query)
 
+    return np.array([[score(query, text) for text in terms] for query in terms])
+
+
+def searched_scores(spark, texts: list[str], per_part: int) -> np.ndarray:
     ship_library(spark)
-    statistics = Statistics.of(documents(spark, list(enumerate(texts))).select(utf8("text").alias("text")))
-    index = InvertedIndex([text.encode() for text in texts[:10]], statistics)
-    for query in range(10):
-        others = [other for other in range(10) if other != query]
-        assert index.scores(query)[others] == pytest.approx([score(terms[query], terms[other]) for other in others])
+    parts = [[text.encode() for text in texts[at : at + per_part]] for at in range(0, len(texts), per_part)]
+    rows = [(number, *postings_of(part).values()) for number, part in enumerate(parts)]
+    index = InvertedIndex(spark.createDataFrame(rows, f"part bigint, {POSTINGS}"))
+    numbers, scores = index.search(np.arange(len(texts)), np.ones(len(texts), bool), len(texts))
+    assert (np.diff(scores) <= 0).all()
+    return np.take_along_axis(scores, numbers.argsort(), axis=1)
+
+
+def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
+    chance, vocabulary = random.Random(0), [*prose(0, 25).split(), "Extraordinarily", "extraordinarilyish", "A1-b2"]
+    texts = [" ".join(chance.choices(vocabulary, k=chance.randint(0, 30))) for _ in range(40)]
+    assert searched_scores(spark, texts, 10) == pytest.approx(brute_force(texts))
+
+
+def test_windows_take_the_best_unused_neighbours_of_all_shards(spark):
+    chance, vocabulary = random.Random(2), prose(2, 900).split()
+    texts = [" ".join(chance.choices(vocabulary + vocabulary[:20] * 20, k=chance.randint(5, 40))) for _ in range(300)]
+    pieces = pack_documents(documents(spark, list(enumerate(texts))), 256, shard_bytes=4_000)
+    scores, unused = brute_force(texts), np.ones(len(texts), bool)
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        if unused.all():
+            seed = last = piece.doc_id
+        elif piece.offset == 0:
+            seed = last
+        if piece.doc_id != seed:
+            assert scores[seed, piece.doc_id] == pytest.approx(scores[seed, unused].max())
+        unused[last := piece.doc_id] = False
+    assert not unused.any()
+
+
+def test_seeds_in_several_blocks_find_their_copies_in_other_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_SEEDS", (16, 16))
+    monkeypatch.setattr(packing, "BLOCK_HITS", 64)
+    rows = [(number, prose(number // 2, 12)) for number in range(80)]
+    pieces = pack_documents(documents(spark, rows), 100, shard_bytes=1_000).orderBy("sequence_id", "offset").collect()
+    assert sum(length < 100 for length in sequence_lengths(pieces, 100)) <= 1
+    joined = defaultdict(list)
+    for piece in pieces:
+        joined[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+    assert joined == {doc_id: token_ids(text) for doc_id, text in rows}
+    pairs = [(a, b) for a, b in zip(pieces, pieces[1:]) if a.offset == a.start == 0 and b.offset]
+    assert pairs and sum(a.doc_id // 2 == b.doc_id // 2 for a, b in pairs) > len(pairs) / 2
+
+
+def test_a_seed_whose_hits_are_all_taken_searches_again(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_SEEDS", (1, 1))
+    monkeypatch.setattr(packing, "BLOCK_HITS", 3)
+    rows = [(number, prose(number % 2, 10)) for number in range(12)]
+    pieces = pack_documents(documents(spark, rows), shard_bytes=300).orderBy("offset").collect()
+    assert [piece.doc_id % 2 for piece in pieces] in ([0] * 6 + [1] * 6, [1] * 6 + [0] * 6)
 
 
 def test_every_token_of_odd_rows_lies_in_one_piece(spark):

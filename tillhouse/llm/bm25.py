@@ -1,31 +1,40 @@
-"""Lexical retrieval by BM25 (Robertson and Zaragoza, 2009): corpus-wide statistics and the index of one shard.
+"""Lexical retrieval by BM25 (Robertson and Zaragoza, 2009): an index in parts, and exact searches over all of them.
 
 A term is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case, known by a 40-bit hash.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import Self
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, gathered, ranges, rows_of, run_bounds, slice_hashes, stable_order
+from tillhouse.llm.arrays import bounds_of, ranges, rows_of, run_bounds, slice_hashes, stable_order
+from tillhouse.llm.runtime import store
 
-#: Statistics are kept per slot of hashed terms, so their size is fixed however large the corpus is.
+#: Document frequencies are kept per slot of hashed terms.
 SLOTS = 1 << 18
 
 #: What a document weighs besides its text, which bounds the number of empty ones in a batch or shard.
 DOCUMENT_BYTES = 64
 
+_LISTS = ["terms", "list_sizes", "holders", "counts", "text_lengths"]
+_LIST_SCHEMA = ", ".join(f"{name} binary" for name in _LISTS)
+
+#: The columns that :func:`postings_of` gives.
+POSTINGS = f"n_texts bigint, n_terms bigint, {_LIST_SCHEMA}"
+
 # BM25's usual saturation of term frequency and strength of length normalisation.
 _K1, _B = 1.2, 0.75
 
-_STRIPES = 64
-_STRIPE_SCHEMA = "stripe int, sums binary"
-_TASKS_PER_TEAM = 1024
+# Terms that many queries share are scored by a matrix product, which is faster than walking their lists.
+_COMMON_TERMS, _COMMON_SHARE = 2048, 0.04
+
+_STRIPE_QUERIES = 256
+_POSTINGS_AT_ONCE = 1 << 16
+_LAST_NUMBER = (1 << 32) - 1
 _DOCUMENT_BITS = 23
 _FOLDED = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else 0 for byte in bytes(range(256)).lower())
 
@@ -48,84 +57,162 @@ def _postings(terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return pairs >> _DOCUMENT_BITS, pairs & (1 << _DOCUMENT_BITS) - 1, np.diff(runs)
 
 
-def _least_term_slots(terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    least = np.zeros(len(bounds) - 1, np.int64)
-    has_terms = np.diff(bounds) > 0
-    least[has_terms] = np.minimum.reduceat(terms, bounds[:-1][has_terms])
-    return least % SLOTS
-
-
-def topics(texts: Sequence[bytes]) -> np.ndarray:
-    """The slot of each text's least term: a MinHash, which two texts share as likely as any of their terms."""
-    return _least_term_slots(*_terms(texts))
-
-
-@dataclass(frozen=True)
-class Statistics:
-    """Sums over all documents, per slot."""
-
-    #: The documents that have a term of the slot, and the occurrences of such terms.
-    holders: np.ndarray
-    occurrences: np.ndarray
-    #: The documents whose topic the slot is, and their size.
-    topic_documents: np.ndarray
-    topic_bytes: np.ndarray
-
-    @classmethod
-    def of(cls, texts: DataFrame) -> Self:
-        """Count a column ``text`` of bytes. Each task sends one sum per slot, and these are added in two steps."""
-        per_task = texts.select("text").mapInArrow(_count_terms, _STRIPE_SCHEMA)
-        teams = per_task.withColumn("team", F.expr(f"spark_partition_id() div {_TASKS_PER_TEAM}"))
-        per_team = teams.groupBy("stripe", "team").applyInArrow(_add_stripes, _STRIPE_SCHEMA)
-        stripes = per_team.groupBy("stripe").applyInArrow(_add_stripes, _STRIPE_SCHEMA)
-        totals = np.zeros((_STRIPES, 4 * SLOTS // _STRIPES), np.int64)
-        for stripe, sums in stripes.collect():
-            totals[stripe] = np.frombuffer(sums, np.int64)
-        return cls(*totals.reshape(4, SLOTS))
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holders, occurrences, topic_documents, topic_bytes = sums = np.zeros((4, SLOTS), np.int64)
-    for texts in gathered((text for (text,) in rows_of(batches)), lambda text: len(text) + DOCUMENT_BYTES, 1 << 20):
-        terms, bounds = _terms(texts)
-        slots, _, counts = _postings(terms & SLOTS - 1, bounds)
-        np.add.at(holders, slots, 1)
-        np.add.at(occurrences, slots, counts)
-        topic = _least_term_slots(terms, bounds)
-        np.add.at(topic_documents, topic, 1)
-        np.add.at(topic_bytes, topic, [len(text) + DOCUMENT_BYTES for text in texts])
-    if topic_documents.any():
-        stripes = [stripe.tobytes() for stripe in sums.reshape(_STRIPES, -1)]
-        yield pa.record_batch({"stripe": np.arange(_STRIPES, dtype=np.int32), "sums": stripes})
-
-
-def _add_stripes(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(sums, np.int64) for _, sums, *_ in rows_of(batches))
-    yield pa.record_batch({"stripe": pa.array([key[0].as_py()], pa.int32()), "sums": [total.tobytes()]})
+def postings_of(texts: Sequence[bytes]) -> dict[str, int | bytes]:
+    """One part of an index: the distinct terms of some texts in order, and which texts hold each how often."""
+    terms, bounds = _terms(texts)
+    terms, holders, counts = _postings(terms, bounds)
+    lists = run_bounds(terms)
+    small = [values.astype(np.int32) for values in (np.diff(lists), holders, counts, np.diff(bounds))]
+    blobs = [values.tobytes() for values in (terms[lists[:-1]], *small)]
+    return {"n_texts": len(texts), "n_terms": int(bounds[-1]), **dict(zip(_LISTS, blobs))}
+
+
+def _unpacked(terms: bytes, *others: bytes) -> list[np.ndarray]:
+    return [np.frombuffer(terms, np.int64), *(np.frombuffer(blob, np.int32) for blob in others)]
+
+
+def _with_rarity(parts: DataFrame, documents: int) -> DataFrame:
+    """Each part with the ``rarity`` of its terms: their inverse document frequency in the whole corpus."""
+
+    def term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, *blobs in rows_of(batches):
+            terms, sizes = _unpacked(*blobs)
+            yield pa.record_batch({"part": np.full(len(terms), part), "term": terms, "size": sizes})
+
+    def attach(part: pa.Table, frequencies: pa.Table) -> pa.Table:
+        frequency = frequencies.sort_by("term")["frequency"].to_numpy()
+        rarity = np.log1p((documents - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+        return part.append_column("rarity", pa.array([rarity.tobytes()]))
+
+    terms = parts.select("part", "terms", "list_sizes").mapInArrow(term_rows, "part bigint, term bigint, size int")
+    terms = terms.withColumn("slot", F.col("term") % SLOTS)
+    totals = terms.groupBy("slot").agg(F.sum("size").alias("frequency"))
+    per_part = terms.join(totals.hint("shuffle_hash"), "slot").select("part", "term", "frequency").groupBy("part")
+    together = parts.select("part", *_LISTS).groupBy("part").cogroup(per_part)
+    return together.applyInArrow(attach, f"part bigint, {_LIST_SCHEMA}, rarity binary")
+
+
+class _Queries:
+    """A block of queries, from the number of the query and the hash of each of their distinct terms."""
+
+    def __init__(self, size: int, queries: np.ndarray, terms: np.ndarray):
+        self._terms, numbers, askers = np.unique(terms, return_inverse=True, return_counts=True)
+        common = np.flatnonzero(askers > _COMMON_SHARE * size)
+        self._common = common[np.argsort(-askers[common], kind="stable")[:_COMMON_TERMS]]
+        columns = np.full(len(self._terms), -1)
+        columns[self._common] = np.arange(len(self._common))
+        rare = columns[numbers] < 0
+        self._has_common = np.zeros((size, len(self._common)), bool)
+        self._has_common[queries[~rare], columns[numbers[~rare]]] = True
+        pairs = np.sort(queries[rare] << 32 | numbers[rare])
+        self._askers, self._rare = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        self._stripes = self._askers.searchsorted(np.arange(0, size + _STRIPE_QUERIES, _STRIPE_QUERIES))
+
+    def scores(
+        self, n_texts: int, terms: np.ndarray, lists: np.ndarray, holders: np.ndarray, weights: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Per stripe of queries, the score of every text of a part whose postings lie between the bounds ``lists``."""
+        places = self._terms.searchsorted(terms)
+        asked = np.flatnonzero(np.append(self._terms, -1)[places] == terms)
+        starts, sizes = np.zeros((2, len(self._terms)), np.int32)
+        starts[places[asked]], sizes[places[asked]] = lists[asked], np.diff(lists)[asked]
+
+        common = np.zeros((len(self._common), n_texts), np.float32)
+        postings = ranges(starts[self._common], sizes[self._common])
+        common[np.repeat(np.arange(len(common)), sizes[self._common]), holders[postings]] = weights[postings]
+
+        is_held = sizes > 0
+        for stripe, (first, last) in enumerate(pairwise(self._stripes)):
+            scores = self._has_common[stripe * _STRIPE_QUERIES :][:_STRIPE_QUERIES].astype(np.float32) @ common
+            held = first + np.flatnonzero(is_held.take(self._rare[first:last]))
+            rare, rows = self._rare.take(held), (self._askers.take(held) - stripe * _STRIPE_QUERIES) * n_texts
+            lengths = sizes.take(rare)
+            bounds = bounds_of(lengths)
+            for low, high in pairwise([*bounds.searchsorted(np.arange(0, bounds[-1], _POSTINGS_AT_ONCE)), len(rare)]):
+                postings = ranges(starts.take(rare[low:high]), lengths[low:high])
+                cells = np.repeat(rows[low:high], lengths[low:high]) + holders.take(postings)
+                np.add.at(scores.reshape(-1), cells, weights.take(postings))
+            yield scores
+
+
+def _best(found: np.ndarray | None, hits: np.ndarray, depth: int) -> np.ndarray:
+    """Per row, the ``depth`` largest of both matrices, in no order."""
+    hits = hits if found is None else np.hstack([found, hits])
+    return hits if hits.shape[1] <= depth else np.partition(hits, -depth)[:, -depth:].copy()
 
 
 class InvertedIndex:
-    """The postings of some texts, weighted by the statistics of the whole corpus, for searches among themselves."""
-
-    def __init__(self, texts: Sequence[bytes], corpus: Statistics):
-        terms, bounds = _terms(texts)
-        terms, self._holders, counts = _postings(terms, bounds)
-        documents, holders = corpus.topic_documents.sum(), corpus.holders[terms & SLOTS - 1]
-        rarity = np.log1p((documents - holders + 0.5) / (holders + 0.5))
-        relative_length = np.diff(bounds) * (documents / max(corpus.occurrences.sum(), 1))
-        self._weights = rarity * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * relative_length)[self._holders])
-
-        # Per text, the posting lists of its terms. A list that holds only that text can find no other.
-        lists = run_bounds(terms)
-        list_of = np.repeat(np.arange(len(lists) - 1), np.diff(lists))
-        shared = np.flatnonzero(np.diff(lists)[list_of] > 1)
-        by_text = list_of[shared[stable_order(self._holders[shared])]]
-        self._list_starts, self._list_sizes = lists[by_text], np.diff(lists)[by_text]
-        self._queries = bounds_of(np.bincount(self._holders[shared], minlength=len(texts)))
-
-    def scores(self, query: int) -> np.ndarray:
-        """The score of every other text for the distinct terms of text number ``query``."""
-        lists = slice(self._queries[query], self._queries[query + 1])
-        postings = ranges(self._list_starts[lists], self._list_sizes[lists])
-        totals = np.bincount(self._holders.take(postings), self._weights.take(postings), len(self._queries) - 1)
-        return totals.astype(float, copy=False)
+    """The postings of a corpus, from stored rows with a distinct number ``part`` and the columns of ``POSTINGS``.
+
+    Texts are numbered from 0 through the parts in order. ``firsts`` has the number of each part's first text.
+    """
+
+    def __init__(self, parts: DataFrame):
+        sizes = sorted(parts.select("part", "n_texts", "n_terms").collect())
+        *firsts, self.size = bounds_of([row.n_texts for row in sizes]).tolist()
+        if self.size > _LAST_NUMBER:
+            raise ValueError(f"An index has at most {_LAST_NUMBER} texts.")
+        self.firsts = {row.part: first for row, first in zip(sizes, firsts)}
+        self._mean_length = max(sum(row.n_terms for row in sizes), 1) / max(self.size, 1)
+        tasks = parts.sparkSession.sparkContext.defaultParallelism
+        self._parts = store(_with_rarity(parts, self.size), "index").coalesce(tasks)
+
+    def search(self, queries: np.ndarray, allowed: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """For the distinct terms of each of some different texts, the numbers and scores of the ``depth`` best texts.
+
+        Every text that the mask ``allowed`` admits is scored, in single precision, and there must be one. The best
+        come first, and of equals the earliest. A text that is admitted may be its own hit.
+        """
+        shared = self._parts.sparkSession.sparkContext.broadcast((self._queries(queries), allowed, self.firsts))
+        mean_length, schema = self._mean_length, "stripe bigint, queries bigint, hits binary"
+
+        def search_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block, is_allowed, firsts = shared.value
+            found = {}
+            for part, *blobs, rarity in rows_of(batches):
+                terms, sizes, holders, counts, lengths = _unpacked(*blobs)
+                admitted = is_allowed[firsts[part] :][: len(lengths)]
+                if not admitted.any():
+                    continue
+                kept = np.flatnonzero(admitted.take(holders))
+                list_of, holders, counts = np.repeat(np.arange(len(terms)), sizes)[kept], holders[kept], counts[kept]
+                saturated = counts * (_K1 + 1) / (counts + (_K1 * (1 - _B + _B * lengths / mean_length))[holders])
+                weights = (np.frombuffer(rarity, np.float32)[list_of] * saturated).astype(np.float32)
+                lists, holders = run_bounds(list_of), (np.cumsum(admitted) - 1)[holders]
+                ties = _LAST_NUMBER - firsts[part] - np.flatnonzero(admitted)
+                terms = terms[list_of[lists[:-1]]]
+                for stripe, scores in enumerate(block.scores(len(ties), terms, lists, holders, weights)):
+                    # The bits of scores, which are never negative, sort as the scores do.
+                    found[stripe] = _best(found.get(stripe), scores.view(np.int32).astype(np.int64) << 32 | ties, depth)
+            for stripe, hits in found.items():
+                yield pa.record_batch({"stripe": [stripe], "queries": [len(hits)], "hits": [hits.tobytes()]})
+
+        def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hits = None
+            for _, size, blob in rows_of(batches):
+                hits = _best(hits, np.frombuffer(blob, np.int64).reshape(size, -1), depth)
+            yield pa.record_batch({"stripe": [key[0].as_py()], "queries": [len(hits)], "hits": [hits.tobytes()]})
+
+        merged = self._parts.mapInArrow(search_parts, schema).groupBy("stripe").applyInArrow(merge, schema)
+        stripes = sorted(store(merged, "hits").collect())
+        shared.destroy()
+        hits = np.vstack([np.frombuffer(blob, np.int64).reshape(size, -1) for _, size, blob in stripes])
+        hits = np.sort(hits)[:, ::-1]
+        return _LAST_NUMBER - (hits & _LAST_NUMBER), (hits >> 32).astype(np.int32).view(np.float32)
+
+    def _queries(self, numbers: np.ndarray) -> _Queries:
+        firsts = self.firsts
+
+        def read_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, *blobs in rows_of(batches):
+                terms, sizes, holders, lengths = _unpacked(*blobs)
+                here = np.flatnonzero((numbers >= firsts[part]) & (numbers < firsts[part] + len(lengths)))
+                query_of = np.full(len(lengths), -1)
+                query_of[numbers[here] - firsts[part]] = here
+                wanted = np.flatnonzero((query_of >= 0).take(holders))
+                pairs = np.stack([query_of[holders[wanted]], np.repeat(terms, sizes)[wanted]], axis=1)
+                yield pa.record_batch({"pairs": [pairs.tobytes()]})
+
+        lists = self._parts.select("part", "terms", "list_sizes", "holders", "text_lengths")
+        pairs = b"".join(row.pairs for row in lists.mapInArrow(read_terms, "pairs binary").collect())
+        return _Queries(len(numbers), *np.frombuffer(pairs, np.int64).reshape(-1, 2).T)

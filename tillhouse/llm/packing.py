@@ -1,77 +1,165 @@
 """Pack documents into training sequences so that related ones share a window (after Staniszewski et al., 2023).
 
-Documents are dealt into shards by their vocabulary, and each shard has a BM25 index. A window opens with a seed
-document, whose best unused neighbours in the index fill it. The one that does not fit is cut at the window's end,
-and its rest seeds the next window. So only the last sequence of a shard needs padding.
+A window opens with a seed document, whose best unused neighbours by BM25 in the whole corpus fill it. The one that
+does not fit is cut at the window's end, and its rest seeds another window. So only the last sequence needs padding.
+
+Many windows are open at once, and their seeds search all shards of the index as one block. Tasks keep the texts,
+tokens and postings. The hits are handed out in one place, which holds a few numbers per document.
 """
 
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, gathered, rows_of, to_blobs
-from tillhouse.llm.bm25 import DOCUMENT_BYTES, InvertedIndex, Statistics, topics
+from tillhouse.llm.arrays import bounds_of, gathered, ranges, rows_of, stable_order, to_blobs
+from tillhouse.llm.bm25 import DOCUMENT_BYTES, POSTINGS, InvertedIndex, postings_of
 from tillhouse.llm.corpus import utf8
-from tillhouse.llm.runtime import ship_library
+from tillhouse.llm.runtime import ship_library, store
 from tillhouse.llm.tokenizing import ID_TYPE, encoder_for, share_vocabulary
 
-#: The text under one index. Larger shards offer better neighbours, and searches cost more in proportion.
+#: The text that a task indexes or searches at once.
 SHARD_BYTES = 3 << 20
 
+#: The fewest and the most seeds of one block. Between these, a block has a sixteenth of the documents.
+BLOCK_SEEDS = (1024, 4096)
+
+#: The hits that one block fetches. A seed that finds all of its own taken searches again.
+BLOCK_HITS = 1 << 20
+
+_BLOCK_TOKENS = 1 << 24
+_PART_DOCUMENTS = 4096
+_PARTS = f"part bigint, doc_ids array<bigint>, doc_tokens binary, token_ids binary, {POSTINGS}"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
-def _shard(statistics: Broadcast, shard_bytes: int) -> Column:
-    """Topics lie end to end by size, and a document falls anywhere in its own, so a large topic spans many shards."""
-
-    @F.arrow_udf("bigint")
-    def shard(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        sizes = statistics.value.topic_bytes
-        parts = gathered((text.as_py() for text in texts), lambda text: len(text) + DOCUMENT_BYTES, 1 << 20)
-        topic = np.concatenate([topics(part) for part in parts])
-        return pa.array((bounds_of(sizes)[topic] + draws.to_numpy() % np.maximum(sizes[topic], 1)) // shard_bytes)
-
-    return shard("text", F.xxhash64("doc_id", "text"))
-
-
-def _retrieval_order(index: InvertedIndex, lengths: list[int], window: int) -> list[int]:
-    """The documents of a shard in the order in which they enter its windows. Equal scores go to the earliest."""
-    order, filled = [0], lengths[0]
-    used = np.arange(len(lengths)) == 0
-    while len(order) < len(lengths):
-        scores = index.scores(order[-1])
-        scores[used] = -1
-        window_end = filled - filled % window + window
-        while filled < window_end and len(order) < len(lengths):
-            best = int(scores.argmax())
-            scores[best], used[best] = -1, True
-            order.append(best)
-            filled += lengths[best]
-    return order
-
-
-def _cut(doc_ids: pa.Array, documents: list[np.ndarray], window: int, first_sequence: int) -> pa.RecordBatch:
-    """Lay documents end to end, and cut them where windows end."""
-    bounds = bounds_of([len(ids) for ids in documents])
-    cuts = np.union1d(bounds, np.arange(0, bounds[-1], window))
-    document = bounds.searchsorted(cuts[:-1], "right") - 1
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(document),
-            "start": cuts[:-1] - bounds[document],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(bounds)[document],
-            "sequence_id": first_sequence + cuts[:-1] // window,
-            "offset": cuts[:-1] % window,
-            "token_ids": to_blobs(np.concatenate(documents), cuts),
-        }
-    )
+class _Windows:
+    """Windows as they fill. An open one is a list of document numbers, its seed first."""
+
+    def __init__(self, lengths: np.ndarray, window: int):
+        self._lengths, self._window = lengths, window
+        self._left = lengths.copy()
+        self._segments = array("q")
+        self.unused = np.ones(len(lengths), bool)
+        self.waiting: list[list[int]] = []
+
+    def fill(self, members: list[int], hits: dict[int, np.ndarray]) -> None:
+        """Fill a window and those that follow from it, until one has to wait because no unused hit is known."""
+        while True:
+            ranked = hits.get(members[0], np.empty(0, np.int64))
+            candidates, filled = iter(ranked[self.unused[ranked]]), self._left[members].sum()
+            while filled < self._window:
+                if (best := next(candidates, None)) is None:
+                    self.waiting.append(members)
+                    return
+                self.unused[best] = False
+                members.append(best)
+                filled += self._left[best]
+            self._close(members, filled % self._window)
+            members = members[-1:]
+
+    def release(self) -> None:
+        """Offer what all waiting windows but the first hold as neighbours, for when there are no others."""
+        for members in self.waiting[1:]:
+            self.unused[members] = self._left[members] > 0
+        del self.waiting[1:]
+
+    def finish(self) -> np.ndarray:
+        """The document, start and length of each run of tokens, in the order of the sequences."""
+        for members in self.waiting:
+            self._close(members, 0)
+        return np.array(self._segments, np.int64).reshape(-1, 3)
+
+    def _close(self, members: list[int], rest: int) -> None:
+        for number in members:
+            if length := self._left[number] - (rest if number == members[-1] else 0):
+                self._segments.extend([number, self._lengths[number] - self._left[number], length])
+                self._left[number] -= length
+
+
+def _retrieval_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> np.ndarray:
+    """The segments of all documents as they enter the windows. Each is its seed's best hit that is unused by then."""
+    windows = _Windows(lengths, window)
+    block = most = int(np.clip(len(lengths) // 16, *BLOCK_SEEDS))
+    while windows.unused.any():
+        seeds = np.array([*(members[0] for members in windows.waiting), *np.flatnonzero(windows.unused)[:block]])
+        seeds = seeds[: min(block, 1 + np.cumsum(lengths[seeds]).searchsorted(_BLOCK_TOKENS))]
+        numbers, _ = index.search(seeds, windows.unused, max(BLOCK_HITS // len(seeds), 2))
+        hits, unused_before = dict(zip(seeds.tolist(), numbers)), windows.unused.sum()
+        resumed, windows.waiting = windows.waiting[: len(seeds)], windows.waiting[len(seeds) :]
+        for members in resumed:
+            windows.fill(members, hits)
+        for seed in seeds[len(resumed) :]:
+            if windows.unused[seed]:
+                windows.unused[seed] = False
+                windows.fill([seed], hits)
+        # Where seeds compete for the same hits, fewer of them search deeper.
+        crowded = 2 * (unused_before - windows.unused.sum()) < len(seeds)
+        block = max(block // 2, BLOCK_SEEDS[0] // 4, 1) if crowded else min(2 * block, most)
+        if not windows.unused.any():
+            windows.release()
+            block = most
+    return windows.finish()
+
+
+def _indexed_parts(texts: DataFrame, shards: int, shard_bytes: int, tokenizer: str | None, end_id: int) -> DataFrame:
+    """One row per part of a shard, with the ids, tokens and postings of its documents."""
+    vocabulary = share_vocabulary(texts.sparkSession, tokenizer)
+
+    def weight(row: tuple) -> int:
+        return max(len(row[1]) + DOCUMENT_BYTES, 2 * shard_bytes // _PART_DOCUMENTS)
+
+    def index_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, rows in groupby(rows_of(batches), itemgetter(2)):
+            # Only very long, very short or repeated rows make a shard weigh twice its size. It then has several parts.
+            for part, members in enumerate(gathered(rows, weight, 2 * shard_bytes), shard << 32):
+                doc_ids, contents, _ = zip(*members)
+                ids, bounds = encoder_for(vocabulary.value).encode(contents, end_id)
+                row = {"doc_tokens": np.diff(bounds).tobytes(), "token_ids": ids.tobytes(), **postings_of(contents)}
+                keys = {"part": [part], "doc_ids": pa.array([doc_ids], pa.list_(pa.int64()))}
+                yield pa.record_batch(keys | {name: [value] for name, value in row.items()})
+
+    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards))).repartition("shard")
+    return dealt.sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "text").mapInArrow(index_shards, _PARTS)
+
+
+def _cut(parts: DataFrame, firsts: dict[int, int], segments: np.ndarray, window: int, shards: int) -> DataFrame:
+    """Lay segments end to end, and cut them where windows end. The sequences are dealt evenly into ``shards``."""
+    places = bounds_of(segments[:, 2])
+    per_shard = int(places[-1]) // (window * shards) + 1
+    placed = np.column_stack([segments, places[:-1]])[stable_order(segments[:, 0])]
+    blobs = to_blobs(placed, np.append(placed[:, 0].searchsorted(list(firsts.values())), len(placed)))
+    plan = parts.sparkSession.createDataFrame(pa.table({"part": list(firsts), "segments": blobs}))
+
+    def cut_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, doc_tokens, token_ids, blob in rows_of(batches):
+            numbers, starts, lengths, begins = np.frombuffer(blob, np.int64).reshape(-1, 4).T
+            spanned = (begins + lengths - 1) // window - begins // window + 1
+            segment, sequence = np.repeat(np.arange(len(numbers)), spanned), ranges(begins // window, spanned)
+            begin = np.maximum(begins[segment], sequence * window)
+            length = np.minimum((begins + lengths)[segment], (sequence + 1) * window) - begin
+            document, start = (numbers - numbers[0])[segment], (starts - begins)[segment] + begin
+            sizes = np.frombuffer(doc_tokens, np.int64)
+            ids = np.frombuffer(token_ids, ID_TYPE)[ranges(bounds_of(sizes)[document] + start, length)]
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.array(doc_ids, pa.int64()).take(document),
+                    "start": start,
+                    "length": length,
+                    "doc_tokens": sizes[document],
+                    "sequence_id": sequence // per_shard << 32 | sequence % per_shard,
+                    "offset": begin % window,
+                    "token_ids": to_blobs(ids, bounds_of(length)),
+                }
+            )
+
+    planned = parts.join(plan.hint("shuffle_hash"), "part").select("doc_ids", "doc_tokens", "token_ids", "segments")
+    return planned.mapInArrow(cut_parts, f"{_PIECES}, token_ids binary")
 
 
 def pack_documents(
@@ -85,7 +173,8 @@ def pack_documents(
 
     A document has ``doc_tokens`` ids: those of the ``tokenizers`` file at ``tokenizer``, then ``end_id``. A piece has
     ``length`` of them from ``start`` on, as ``token_ids`` (little-endian unsigned 32-bit integers), and lies at
-    ``offset`` in the sequence ``sequence_id``, whose upper 32 bits are its shard.
+    ``offset`` in the sequence ``sequence_id``, whose upper 32 bits are its shard. Both the index and the sequences
+    have one shard per ``shard_bytes`` of text. Searches span all shards, so their cost is quadratic in the corpus.
 
     A null or empty text is ``end_id`` alone, and repeated rows are packed as often as they occur. The result depends
     neither on the order nor on the partitioning of the rows.
@@ -95,24 +184,14 @@ def pack_documents(
     spark = documents.sparkSession
     ship_library(spark)
     texts = documents.select(F.col("doc_id").cast("bigint"), utf8(F.make_valid_utf8("text")).alias("text"))
-    statistics = spark.sparkContext.broadcast(Statistics.of(texts))
-    vocabulary = share_vocabulary(spark, tokenizer)
-
-    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, rows in groupby(rows_of(batches), itemgetter(2)):
-            sequence = shard << 32
-            # Only very long or repeated rows make a shard twice its size. It is then packed in parts.
-            for part in gathered(rows, lambda row: len(row[1]) + DOCUMENT_BYTES, 2 * shard_bytes):
-                doc_ids, contents, _ = zip(*part)
-                ids, bounds = encoder_for(vocabulary.value).encode(contents, end_id)
-                order = _retrieval_order(InvertedIndex(contents, statistics.value), np.diff(bounds).tolist(), window)
-                in_order = [ids[bounds[number] : bounds[number + 1]] for number in order]
-                yield _cut(pa.array(doc_ids, pa.int64()).take(order), in_order, window, sequence)
-                sequence += (len(ids) + window - 1) // window
-
-    shards = texts.withColumn("shard", _shard(statistics, shard_bytes)).repartition("shard")
-    in_order = shards.sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "text")
-    return in_order.mapInArrow(pack_shards, f"{_PIECES}, token_ids binary")
+    (size,) = texts.agg(F.sum(F.octet_length("text").cast("bigint") + DOCUMENT_BYTES)).first()
+    if size is None:
+        return spark.createDataFrame([], f"{_PIECES}, token_ids binary")
+    shards = (size + shard_bytes - 1) // shard_bytes
+    parts = store(_indexed_parts(texts, shards, shard_bytes, tokenizer, end_id), "parts")
+    index = InvertedIndex(parts)
+    lengths = b"".join(blob for _, blob in sorted(parts.select("part", "doc_tokens").collect()))
+    return _cut(parts, index.firsts, _retrieval_order(index, np.frombuffer(lengths, np.int64), window), window, shards)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:
