@@ -53,6 +53,11 @@ def test_a_shard_scores_with_the_statistics_of_the_whole_corpus(spark):
     assert searched_scores(spark, texts, 10) == pytest.approx(brute_force(texts))
 
 
+def test_each_term_of_a_large_vocabulary_has_its_own_document_frequency(spark):
+    texts = ["rare words", "rare words too", " ".join(f"w{number}" for number in range(600_000))]
+    assert searched_scores(spark, texts, 1)[:2] == pytest.approx(brute_force(texts)[:2])
+
+
 def test_windows_take_the_best_unused_neighbours_of_all_shards(spark):
     chance, vocabulary = random.Random(2), prose(2, 900).split()
     texts = [" ".join(chance.choices(vocabulary + vocabulary[:20] * 20, k=chance.randint(5, 40))) for _ in range(300)]

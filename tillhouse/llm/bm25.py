@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounds_of, ranges, rows_of, run_bounds, slice_hashes, stable_order
 from tillhouse.llm.runtime import store
 
-#: Document frequencies are kept per slot of hashed terms.
-SLOTS = 1 << 18
-
 #: What a document weighs besides its text, which bounds the number of empty ones in a batch or shard.
 DOCUMENT_BYTES = 64
 
@@ -85,9 +82,8 @@ def _with_rarity(parts: DataFrame, documents: int) -> DataFrame:
         return part.append_column("rarity", pa.array([rarity.tobytes()]))
 
     terms = parts.select("part", "terms", "list_sizes").mapInArrow(term_rows, "part bigint, term bigint, size int")
-    terms = terms.withColumn("slot", F.col("term") % SLOTS)
-    totals = terms.groupBy("slot").agg(F.sum("size").alias("frequency"))
-    per_part = terms.join(totals.hint("shuffle_hash"), "slot").select("part", "term", "frequency").groupBy("part")
+    totals = terms.groupBy("term").agg(F.sum("size").alias("frequency"))
+    per_part = terms.join(totals.hint("shuffle_hash"), "term").select("part", "term", "frequency").groupBy("part")
     together = parts.select("part", *_LISTS).groupBy("part").cogroup(per_part)
     return together.applyInArrow(attach, f"part bigint, {_LIST_SCHEMA}, rarity binary")
 
