@@ -90,7 +90,8 @@ def test_odd_rows_are_flagged_and_dropped_without_broadcasts(spark, monkeypatch)
     disguised = " ".join(f"**{word.capitalize()}**!!" if word.isascii() else word for word in SHARED.split())
     extra = [(20, disguised), (20, disguised), (20, prose(20, 30)), (None, SHARED), (21, "two words and some more")]
     rows = with_clashing_columns(documents(spark, [*ODD_ROWS, *extra]))
-    dirty = [row for row in [*ODD_ROWS, *extra] if SHARED in (row[1] or "") or row[1] in (disguised, "Two Words")]
+    quoting = (disguised, "Two Words", "two words and some more")
+    dirty = [row for row in [*ODD_ROWS, *extra] if SHARED in (row[1] or "") or row[1] in quoting]
     flagged = flag_contaminated(rows, benchmark(spark, ITEMS)).collect()
     assert bag(row[:2] for row in flagged if row.contaminated) == bag(dirty)
     assert {(row.item_id, row.n_items, row.similarity) for row in flagged} == {(1, 1, 1), (None, 1, 1), (None, 0, 0)}
@@ -99,6 +100,15 @@ def test_odd_rows_are_flagged_and_dropped_without_broadcasts(spark, monkeypatch)
     assert bag(kept.select("doc_id", "text")) == bag([*ODD_ROWS, *extra]) - bag(dirty)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    words = "one two three four five".split()
+    items = [(length, " ".join(words[:length])) for length in range(1, 6)]
+    rows = [(1, "a b c One, two three four five d"), (2, "a b c d e f one two"), (3, "two three four a b"), (4, "one")]
+    found = find_leaks(documents(spark, rows), benchmark(spark, items), Matching(radius=0))
+    places = [*((1, item_id, 3) for item_id, _ in items), (2, 1, 6), (2, 2, 6), (4, 1, 0)]
+    assert bag(found) == bag((doc_id, item_id, 1.0, start, 0) for doc_id, item_id, start in places)
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [])).count() == len(ODD_ROWS)
     assert flag_contaminated(documents(spark, []), benchmark(spark, ITEMS)).isEmpty()

@@ -1,7 +1,8 @@
 """Find benchmark items inside documents, with DataFrame operations alone.
 
 1. Texts become shingles of words. The benchmark's shingles are the features, weighted by how few items have them,
-   so that a phrase which many questions share counts for little.
+   so that a phrase which many questions share counts for little. An item that is shorter than a shingle is one
+   feature, and documents are also cut into shingles of its length.
 2. A window of a document has as many shingles as an item, and opens wherever an item of that size has the shingle.
    Windows and items get the SimHash of their features. Only a window whose features weigh too little to resemble
    any item is spared this, which changes no result.
@@ -43,18 +44,29 @@ class Matching:
             raise ValueError("Shingles need a word, similarity is above 0 and up to 1, and radius is from 0 to 64.")
 
 
-def _shingles(texts: DataFrame, size: int) -> DataFrame:
-    """From ``owner`` and ``text``, one row per ``position`` and hashed ``shingle``. Fewer words make one shingle."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    following = ", ".join(f"get(words, position + {shift})" for shift in range(size))
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _shingles(texts: DataFrame, *widths: int) -> DataFrame:
+    """From ``owner`` and ``text``, a hashed ``shingle`` per ``width`` and ``position``. Fewer words make one."""
+    following = [f"get(words, position + {shift})" for shift in range(max(widths))]
+    hashes = " ".join(f"WHEN {width} THEN xxhash64({', '.join(following[:width])})" for width in widths)
     return (
-        texts.select("owner", words.alias("words"))
-        .selectExpr("owner", "words", "posexplode_outer(words) AS (position, word)")
-        .where(f"position <= greatest(size(words) - {size}, 0)")
-        .selectExpr("owner", "position", f"xxhash64({following}) AS shingle")
+        texts.select("owner", _words().alias("words"))
+        .withColumn("width", F.explode(F.lit(list(widths))))
+        .selectExpr("owner", "words", "width", "posexplode_outer(words) AS (position, word)")
+        .where("position <= greatest(size(words) - width, 0)")
+        .selectExpr("owner", "width", "position", f"CASE width {hashes} END AS shingle")
     )
 
 
+def _widths(benchmark: DataFrame, shingle_words: int) -> list[int]:
+    """The number of words in a full shingle, and in each item that is shorter."""
+    lengths = benchmark.select(F.size(_words()).alias("words")).where(F.col("words").between(1, shingle_words - 1))
+    return [shingle_words, *sorted(words for (words,) in lengths.distinct().collect())]
+
+
 def _simhash(features: str) -> Column:
     """The fingerprint of a list of ``shingle`` and ``weight``."""
     votes = f"aggregate({features}, 0L, (sum, each) -> sum + (2 * getbit(each.shingle, bit) - 1) * each.weight)"
@@ -83,7 +95,7 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return store(items.withColumns({"size": F.size("features"), "fingerprint": _simhash("features")}), "items")
 
 
-def _windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _windows(texts: DataFrame, items: DataFrame, widths: list[int], matching: Matching) -> DataFrame:
     """The item-sized windows that could resemble an item, with their ``start`` and their features as ``content``.
 
     Features are gathered in overlapping tiles of two window lengths, so no list grows with a document.
@@ -93,10 +105,10 @@ def _windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFram
     in_window = "filter(content, each -> each.position - start BETWEEN 0 AND size - 1)"
     enough = f"{_weight('content')} / array_min(content.lightest) >= {matching.similarity}D"
     return (
-        _shingles(texts, matching.shingle_words)
+        _shingles(texts, *widths)
         .join(_lookup(vocabulary, "vocabulary"), "shingle")
         .withColumn("tile", F.expr("explode(array(position div size - 1, position div size))"))
-        .groupBy("owner", "size", "tile")
+        .groupBy("owner", "width", "size", "tile")
         .agg(F.collect_set(F.struct("position", "shingle", "weight", "lightest")).alias("content"))
         .where(enough)
         .withColumn("start", F.expr("explode(filter(content.position, position -> position div size = tile))"))
@@ -137,7 +149,7 @@ def _matches(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     items = _items(benchmark, matching.shingle_words)
     have, need = (f"size({name}) - size(array_remove({name}, each.shingle))" for name in ("have", "need"))
     shared = f"aggregate(array_distinct(features), 0L, (sum, each) -> sum + each.weight * least({have}, {need}))"
-    windows = store(_windows(texts, items, matching), "windows")
+    windows = store(_windows(texts, items, _widths(benchmark, matching.shingle_words), matching), "windows")
     verified = (
         _within_radius(windows.select("size", "content").distinct(), items, matching.radius)
         .join(items.drop("size"), "item")
@@ -164,9 +176,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     ``similarity``, ``first_word`` and Hamming ``distance``.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case, so case, spacing
-    and punctuation hide nothing, and an item whose words stand unchanged is always found. An item shorter than a
-    shingle matches only a document of just those words. Texts without words, null included, match nothing. Repeated
-    rows of either table count once.
+    and punctuation hide nothing, and an item whose words stand unchanged is always found, however few they are. Texts
+    without words, null included, match nothing. Repeated rows of either table count once.
     """
     return _matches(_owned(documents), benchmark, matching).select("owner.doc_id", "*").drop("owner")
 
