@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample_rows, token_ids, with_clashing_columns
-from tillhouse.llm import packing, queries
+from tillhouse.llm import bm25, packing, queries
 from tillhouse.llm.bm25 import POSTINGS, InvertedIndex, postings_of
 from tillhouse.llm.packing import assemble_sequences, pack_documents
 from tillhouse.llm.runtime import ship_library
@@ -58,6 +58,18 @@ def test_each_term_of_a_large_vocabulary_has_its_own_document_frequency(spark):
     assert searched_scores(spark, texts, 1)[:2] == pytest.approx(brute_force(texts)[:2])
 
 
+def test_an_index_stores_no_second_copy_of_its_postings(spark, monkeypatch):
+    stored, store = set(), bm25.store
+    monkeypatch.setattr(bm25, "store", lambda rows, label: stored.update(rows.columns) or store(rows, label))
+    texts = ["red kettle", "red teapot", "", "blue kettle kettle"]
+    assert searched_scores(spark, texts, 2) == pytest.approx(brute_force(texts))
+    assert stored and not stored & {"holders", "counts"}
+
+
+def test_texts_without_terms_score_nothing(spark):
+    assert not searched_scores(spark, ["", "?!"], 1).any()
+
+
 def test_windows_take_the_best_unused_neighbours_of_all_shards(spark):
     chance, vocabulary = random.Random(2), prose(2, 900).split()
     texts = [" ".join(chance.choices(vocabulary + vocabulary[:20] * 20, k=chance.randint(5, 40))) for _ in range(300)]
