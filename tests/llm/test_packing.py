@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -70,6 +71,21 @@ def test_texts_without_terms_score_nothing(spark):
     assert not searched_scores(spark, ["", "?!"], 1).any()
 
 
+def test_a_search_needs_little_memory_outside_its_tasks(spark):
+    ship_library(spark)
+    texts = [" ".join(f"w{number % 50 * 1000 + word}" for word in range(1000)).encode() for number in range(500)]
+    index = InvertedIndex(spark.createDataFrame([(0, *postings_of(texts).values())], f"part bigint, {POSTINGS}"))
+    index.search(np.arange(1), np.ones(500, bool), 1)
+    tracemalloc.start()
+    try:
+        numbers, _ = index.search(np.arange(500), np.ones(500, bool), 10)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert numbers.tolist() == [list(range(number % 50, 500, 50)) for number in range(500)]
+    assert peak < 36 * 500 * 1000
+
+
 def test_windows_take_the_best_unused_neighbours_of_all_shards(spark):
     chance, vocabulary = random.Random(2), prose(2, 900).split()
     texts = [" ".join(chance.choices(vocabulary + vocabulary[:20] * 20, k=chance.randint(5, 40))) for _ in range(300)]
