@@ -11,6 +11,7 @@ from tillhouse.jobs import daily_load, incremental, publish, validate
 from tillhouse.jobs.ingest import land_load
 from tillhouse.jobs.merge_and_publish import merge_and_publish, merge_history
 from tillhouse.jobs.restatement import SHIFTS, restate_masters
+from tillhouse.plans import gold
 from tillhouse.plans.model import SalesModel
 from tillhouse.quality.gate import QualityGateError
 from tillhouse.sources.bronze import Bronze
@@ -128,3 +129,12 @@ def test_a_restatement_keeps_merged_sales_and_later_loads_still_merge(spark, lak
         ("D", "West", 10, TUESDAY),
     ]
     assert values(publish.gold_summary(lake), "revenue") == [36] * 6
+
+
+def test_only_ids_within_both_channels_ranges_are_compared_and_shared_ones_count_once(spark, lake):
+    raw = tables(spark, store_sales=list(map(till_line, "ABCE")), online_sales=list(map(order, "CDEF")))
+    publish.publish_silver_and_gold(lake, raw)
+    flagged = gold.with_shared_ids_flagged(lake.silver(publish.SALES_FACT).read())
+    assert values(flagged.where("id_may_be_shared"), "sale_id") == list("CCDEE")
+    assert values(lake.gold("product_trends").read(), "num_orders") == [6]
+    assert values(lake.gold("regional_insights").read(), "num_transactions") == [6]
