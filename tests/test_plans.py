@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, frame
+from tillhouse.analytics import customers
 from tillhouse.models.categories import predict_categories
 from tillhouse.models.recommendations import recommend
 from tillhouse.named_queries import QUERIES
@@ -105,3 +106,11 @@ def test_a_best_seller_is_split_over_tasks_when_the_catalog_is_too_large_to_broa
     catalog = session.range(997).selectExpr("string(id) AS product_id", "id AS unit_cost")
     tasks = with_product(sales, catalog, "unit_cost").select(F.spark_partition_id().alias("task"), "*").toPandas()
     assert tasks.task.value_counts().max() < 10_000
+
+
+def test_more_customers_are_counted_in_more_tasks(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(customers, "PAIRS_PER_TASK", 4)
+    for size in (1000, 3000):
+        sales = spark.range(size).selectExpr("id AS customer_id", "id % 3 AS region", "1 quantity", "1D total_amount")
+        plan = plan_of(customers.slicer_totals(sales, ["region"]))
+        assert re.findall(r"hashpartitioning\(customer_id#\w+, (\d+)\)", plan) == [str(size // 2 + 1)]

@@ -10,6 +10,9 @@ from tillhouse.functions.money import money_sum
 from tillhouse.operators.frames import union_all
 from tillhouse.session import checkpoint
 
+#: About the most pairs of a customer and a group that one task tells apart.
+PAIRS_PER_TASK = 1_000_000
+
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """For each month of first purchase, how many of its customers buy in each later month, and for how much."""
@@ -39,7 +42,8 @@ def slicer_totals(sales: DataFrame, slicers: Sequence[str]) -> DataFrame:
 
     ``cube`` with a distinct count would shuffle every sale once per subset. Here sales are first reduced to one
     row per customer and finest cell, which bounds any customer's rows by the number of cells. Sums are rolled up
-    from the cells alone. Customers are partitioned once, and each task counts its own in all subsets.
+    from the cells alone. Customers are partitioned once, and each task counts its own in all subsets. Rows
+    multiply only after that shuffle, where Spark cannot foresee it, so the tasks are sized from a count.
     """
     subsets = [[name for bit, name in enumerate(slicers) if mask >> bit & 1] for mask in range(2 ** len(slicers))]
 
@@ -56,7 +60,8 @@ def slicer_totals(sales: DataFrame, slicers: Sequence[str]) -> DataFrame:
     )
     sums = [*(F.sum(name).alias(name) for name in ("num_sales", "units_sold")), money_sum("revenue").alias("revenue")]
     cells = in_every_subset(visits.groupBy(*slicers).agg(*sums))
-    customers = in_every_subset(visits.select("customer_id", *slicers).repartition("customer_id")).distinct()
+    tasks = max(visits.count() * len(subsets) // PAIRS_PER_TASK + 1, sales.sparkSession.sparkContext.defaultParallelism)
+    customers = in_every_subset(visits.select("customer_id", *slicers).repartition(tasks, "customer_id")).distinct()
     counts = customers.groupBy("mask", *slicers).agg(F.count("customer_id").alias("customers"))
     totals = union_all([cells, counts]).groupBy("mask", *slicers).agg(*sums, F.expr("sum(customers) unique_customers"))
     names = F.lit([",".join(subset) for subset in subsets])
