@@ -109,3 +109,9 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///shared/"}), "x").startswith("hdfs:///shared/")
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster_session({}))
+
+
+def test_every_way_of_writing_compresses_tightly(spark, table):
+    table.append(frame(spark, "id string, amount int", [("d", 4)]), WEDNESDAY)
+    merge(table, "first", (MONDAY, "a", 10))
+    assert {path.suffixes[-2] for path in Path(table.path).parent.rglob("*.parquet")} == {".zstd"}

@@ -16,6 +16,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TABLE_NOTE = "_table.json"
 _STALE_NOTE = ".stale.json"
 
+# A job writes each sale several times on its way through the zones, and ids take far less room in this codec.
+_COMPRESSION = "zstd"
+
 # The sales fact is stored by day, so that date filters and merges touch only their own days.
 _SILVER_PARTITIONS = {"sales_unified": "sale_date"}
 
@@ -130,7 +133,7 @@ class Table:
 
     def _write_partition(self, rows: DataFrame, partition: object) -> None:
         folder = f"{self.partition_by}={_NULL_PARTITION if partition is None else folder_name(partition)}"
-        rows.write.format(self.file_format).mode("overwrite").save(f"{self.path}/{folder}")
+        self._overwriter(rows).save(f"{self.path}/{folder}")
 
     def _note(self) -> dict | None:
         return files.read_note(self.spark, f"{self.path}/{_TABLE_NOTE}")
@@ -140,12 +143,15 @@ class Table:
         if note != self._note():
             files.write_note(self.spark, f"{self.path}/{_TABLE_NOTE}", note)
 
+    def _overwriter(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).option("compression", _COMPRESSION).mode("overwrite")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
-            return rows.write.format(self.file_format).mode("overwrite")
+            return self._overwriter(rows)
         # A small partition then gets one file, and a large one is spread over many tasks.
         gathered = rows.hint("rebalance", self.partition_by)
-        return gathered.write.format(self.file_format).mode("overwrite").partitionBy(self.partition_by)
+        return self._overwriter(gathered).partitionBy(self.partition_by)
 
 
 @dataclass(frozen=True)
