@@ -31,6 +31,11 @@ def test_first_per_key(rows):
     assert Counter(values(firsts)) == {(key, group[0]): 1 for key, group in BY_KEY.items()}
 
 
+def test_first_rows_leave_a_task_in_the_order_of_their_keys(rows):
+    keys = [row.key or "" for row in first_per_key(rows.coalesce(1), "key", [F.col("value")]).collect()]
+    assert keys == sorted(key or "" for key in BY_KEY)
+
+
 def test_a_hot_key_is_split_and_all_but_one_row_of_each_group_are_flagged(rows):
     spread = spread_by_key(rows.union(rows).repartition(6), F.col("key"))
     flagged = values(flag_later_rows(spread, "key", [F.col("value")], "later"), "key", "_group", "value", "later")

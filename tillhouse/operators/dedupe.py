@@ -17,16 +17,11 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
     """The first row of each key in ``order``; null is a key like any other.
 
     Spark applies the rank limit on both sides of the single shuffle, so each input partition sends at most
-    one row per key however often the key occurs. The key's hash leads the sort because sorts compare the
-    first eight bytes fastest, and ids share those.
+    one row per key however often the key occurs. Rows travel and leave in the order of their keys, in which
+    they compress far better than in that of a hash, both in shuffles and in files.
     """
-    by_key = Window.partitionBy("_key_hash", key).orderBy(*order)
-    return (
-        rows.withColumn("_key_hash", F.xxhash64(key))
-        .withColumn("_place", F.row_number().over(by_key))
-        .where("_place = 1")
-        .drop("_key_hash", "_place")
-    )
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def spread_by_key(rows: DataFrame, key: Column) -> DataFrame:
