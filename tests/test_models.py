@@ -1,6 +1,7 @@
 """The models: accuracy on held-out data, no leaks from it, and sensible answers where there is little to learn."""
 
 import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -139,6 +140,17 @@ def test_recommendations_are_the_best_of_scoring_every_product(spark):
         assert list(picks.values()) == pytest.approx(best) == [score(items, item) for item in picks]
 
 
+def test_candidates_below_a_customers_floor_are_not_shuffled(spark, capsys):
+    # Everyone owns a product of each of eight wide ranges, and one of a narrow range whose products all score higher.
+    item = "concat(id % 9, '-', id div 9 % if(id % 9 = 0, 20, 200))"
+    sales = spark.range(9 * 200).selectExpr("string(id div 9) AS customer_id", f"{item} AS product_id")
+    advice = recommend(sales, sales.selectExpr("product_id", "left(product_id, 1) AS category").distinct())
+    assert Counter(row.product_id[0] for row in advice.collect()) == {"0": 10 * 200}
+    advice.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) <= 20 * 200
+
+
 def test_recommendations_foresee_more_purchases_than_the_best_seller_list(sample, sales):
     later = sales.where(F.col("sale_date") >= HELD_OUT_FROM)
 

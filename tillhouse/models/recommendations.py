@@ -7,6 +7,9 @@ A product's score is the probability that it is the customer's next new product:
 Within a category, and among all categories that the customer has not bought from, that order is the order of
 popularity. The best ``n`` new products therefore lie within the first ``n + owned`` places of a few charts, and
 the exact answer takes work in proportion to the purchases, not to customers times products.
+
+Each of those charts has ``n`` new products that score at least what its last such place does. The highest of these
+scores is the customer's floor, and candidates below it are dropped before they are shuffled.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +23,9 @@ from tillhouse.session import materialize
 _CATEGORY_CHART = "'category:' || coalesce(category, '')"
 _OVERALL_CHART = "'all'"
 
+# Customers meet the charts in pages of this many places.
+_PAGE_PLACES = 32
+
 
 def recommend(sales: DataFrame, catalog: DataFrame, n: int = 10, prior: float = 8.0) -> DataFrame:
     """Each known customer's ``n`` best products that are in the catalog, have buyers and are new to the customer.
@@ -38,17 +44,34 @@ def recommend(sales: DataFrame, catalog: DataFrame, n: int = 10, prior: float =
         .withColumn("owned", F.max("owned_here").over(Window.partitionBy("customer_id")))
     )
     taste = f"if(chart = {_OVERALL_CHART}, 0, owned_here) * chart_share"
+    score, depth = F.expr(f"({taste} + {prior}D * overall_share) / (owned + {prior}D)"), f"owned_here + {n}"
+    floors = (
+        tastes.withColumn("place", F.expr(depth))
+        .join(charts, ["chart", "place"], "left")
+        .select(*tastes.columns, score.alias("floor"))
+        .withColumn("floor", F.max("floor").over(Window.partitionBy("customer_id")))
+    )
+    pages = charts.groupBy("chart", F.expr(_page_of("place")).alias("page")).agg(
+        F.collect_list(F.struct("place", "product_id", "chart_share", "overall_share")).alias("entries")
+    )
     scored = (
-        count_up_to(tastes, f"owned_here + {n}", "place")
-        .join(charts, ["chart", "place"])
+        count_up_to(floors, _page_of(depth), "page")
+        .join(pages, ["chart", "page"])
+        .select(*floors.columns, F.inline("entries"))
+        .withColumn("score", score)
+        .where(f"place <= {depth} AND (floor IS NULL OR score >= floor)")
         .groupBy("customer_id", "product_id")
-        .agg(F.expr(f"max(({taste} + {prior}D * overall_share) / (owned + {prior}D)) AS score"))
+        .agg(F.max("score").alias("score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id"))
     return scored.select("customer_id", position.alias("position"), "product_id", "score").where(F.col("position") <= n)
 
 
+def _page_of(place: str) -> str:
+    return f"({place} + {_PAGE_PLACES - 1}) div {_PAGE_PLACES}"
+
+
 def _charts(owned: DataFrame) -> DataFrame:
     """Each product's place and share of buyers in its category's chart and in the overall one."""
     in_catalog = owned.where("shelf IS NOT NULL")
