@@ -45,6 +45,12 @@ def test_a_hot_key_is_split_and_all_but_one_row_of_each_group_are_flagged(rows):
     assert Counter(row[:3] for row in flagged if not row[3]) == {(*group, value): 1 for group, value in least.items()}
 
 
+def test_flagged_rows_leave_a_task_in_the_order_of_their_keys(rows):
+    flagged = flag_later_rows(spread_by_key(rows, F.col("key")), "key", [F.col("value")], "later")
+    keys = [(task, key or "") for task, key, *_ in flagged.select(F.spark_partition_id(), "*").collect()]
+    assert len(keys) == len(ROWS) and keys == sorted(keys)
+
+
 def test_repeated_keys_are_flagged(rows):
     flagged = flag_repeated_keys(rows, F.col("key"), "repeated")
     assert Counter(values(flagged)) == Counter((key, value, len(BY_KEY[key]) > 1) for key, value in ROWS)

@@ -48,9 +48,10 @@ def spread_by_key(rows: DataFrame, key: Column) -> DataFrame:
 def flag_later_rows(rows: DataFrame, key: str, order: Sequence[Column], flag: str) -> DataFrame:
     """Rows of :func:`spread_by_key`, with ``flag`` true on all but the first of each group. Nothing is shuffled.
 
-    The few rows of a hot key that are left unflagged have yet to compete with each other.
+    The few rows of a hot key that are left unflagged have yet to compete with each other. Each task's rows leave in
+    the order of their keys, which keeps the files and shuffles that follow small.
     """
-    return rows.withColumn(flag, F.row_number().over(Window.partitionBy("_group", key).orderBy(*order)) > 1)
+    return rows.withColumn(flag, F.row_number().over(Window.partitionBy(key, "_group").orderBy(*order)) > 1)
 
 
 def flag_repeated_keys(rows: DataFrame, key: Column, flag: str) -> DataFrame:
