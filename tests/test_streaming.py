@@ -106,3 +106,16 @@ def test_the_cost_of_a_batch_does_not_grow_with_the_history(spark, lake):
     (written,) = set(folder.rglob("*.parquet")) - stored
     assert spark.read.parquet(str(written)).count() == 1
     assert_same_rows(survivors.read(), survivors.cleansing.clean(raw(*lines, correction)))
+
+
+def second_batch_with_a_correction(spark, lake):
+    survivors = jobs.live_store_sales(lake)
+    survivors.record(tables(spark, store_sales=list(map(till_line, "ACE")))["store_sales"], 0)
+    lines = [till_line("C", transaction_ts=EARLY), *map(till_line, "BDE")]
+    return survivors.record(tables(spark, store_sales=lines)["store_sales"], 1)
+
+
+def test_a_batch_meets_the_stored_rows_by_key_alone(spark, lake):
+    second_batch_with_a_correction(spark, lake)
+    contested = lake.table("staging", f"silver.{jobs.LIVE_STORE_SALES}.contested").read()
+    assert sorted(map(tuple, contested.collect())) == [("C",), ("E",)]

@@ -61,14 +61,16 @@ class Survivors:
     def record(self, raw: DataFrame, batch_id: int) -> DataFrame:
         """Cleanse and add a batch. Returns the rows that now survive (``weight`` 1) and those they displace (-1).
 
-        On a tie the stored row stays. Recording a batch again, before the next, gives the same result.
+        On a tie the stored row stays. Recording a batch again, before the next, gives the same result. The batch
+        meets the stored rows by key alone, and whole rows are fetched only for the keys that both have.
         """
         key, name = self.cleansing.key, ".".join(self.steps)
         arrived = self.lake.stage(f"{name}.arrived", self.cleansing.clean(raw))
         changes = arrived.withColumns({"weight": F.lit(1), "is_correction": F.lit(False)})
         if paths := self.files_with_keys(arrived, batch_id):
             stored = self.lake.spark.read.format(self.lake.file_format).schema(arrived.schema).load(paths)
-            holders = first_per_key(rows_with_keys(stored, arrived, [key]), key, self.cleansing.survivor_order)
+            contested = self.lake.stage(f"{name}.contested", rows_with_keys(stored.select(key), arrived, [key]))
+            holders = first_per_key(rows_with_keys(stored, contested, [key]), key, self.cleansing.survivor_order)
             duel = Window.partitionBy(key).orderBy(*self.cleansing.survivor_order, "weight").rowsBetween(-1, 1)
             outcome = {"winner": F.first("weight").over(duel), "is_correction": F.count("*").over(duel) > 1}
             duels = union_all([changes, holders.withColumn("weight", F.lit(-1))]).withColumns(outcome)
