@@ -119,3 +119,10 @@ def test_a_batch_meets_the_stored_rows_by_key_alone(spark, lake):
     second_batch_with_a_correction(spark, lake)
     contested = lake.table("staging", f"silver.{jobs.LIVE_STORE_SALES}.contested").read()
     assert sorted(map(tuple, contested.collect())) == [("C",), ("E",)]
+
+
+def test_rows_with_new_keys_are_not_staged_twice(spark, lake):
+    changes = second_batch_with_a_correction(spark, lake)
+    assert values(changes, "transaction_id", "weight") == [("B", 1), ("C", -1), ("C", 1), ("D", 1)]
+    staged = lake.table("staging", f"silver.{jobs.LIVE_STORE_SALES}.changes").read()
+    assert values(staged, "transaction_id") == ["C", "C"]

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.joins import broadcast_if_few, rows_with_keys
 from tillhouse.plans.silver import Cleansing
 from tillhouse.sources import files
 from tillhouse.sources.lake import IncompleteTableError, Lake, Table
 
+# The most resent or corrected keys of one batch that are broadcast.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def _file_holding(key: str, folder: str, ranges: list[dict]) -> Column:
     """By binary search, the path of the file whose range has a row's key; null if there is none."""
@@ -73,8 +76,11 @@ class Survivors:
             holders = first_per_key(rows_with_keys(stored, contested, [key]), key, self.cleansing.survivor_order)
             duel = Window.partitionBy(key).orderBy(*self.cleansing.survivor_order, "weight").rowsBetween(-1, 1)
             outcome = {"winner": F.first("weight").over(duel), "is_correction": F.count("*").over(duel) > 1}
-            duels = union_all([changes, holders.withColumn("weight", F.lit(-1))]).withColumns(outcome)
-            changes = self.lake.stage(f"{name}.changes", duels.where("winner = 1").drop("winner"))
+            challengers = rows_with_keys(changes, contested, [key])
+            duels = union_all([challengers, holders.withColumn("weight", F.lit(-1))]).withColumns(outcome)
+            settled = self.lake.stage(f"{name}.changes", duels.where("winner = 1").drop("winner"))
+            changes = changes.join(broadcast_if_few(contested, _MAX_BROADCAST_KEYS), key, "left_anti")
+            changes = changes.unionByName(settled)
         self._carry(changes.where("weight = 1").drop("weight"), batch_id)
         return changes.drop("is_correction")
 
