@@ -114,3 +114,8 @@ def test_more_customers_are_counted_in_more_tasks(spark, plan_of, monkeypatch):
         sales = spark.range(size).selectExpr("id AS customer_id", "id % 3 AS region", "1 quantity", "1D total_amount")
         plan = plan_of(customers.slicer_totals(sales, ["region"]))
         assert re.findall(r"hashpartitioning\(customer_id#\w+, (\d+)\)", plan) == [str(size // 2 + 1)]
+
+
+def test_a_task_profiles_one_column_at_a_time(spark, sample_dir, plan_of):
+    scans = re.findall("ReadSchema: struct<(.*)>", plan_of(QUERIES["dq_null_profile"](spark, sample_dir)))
+    assert len(scans) == 34 and not any("," in scan for scan in scans)

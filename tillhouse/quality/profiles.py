@@ -17,19 +17,25 @@ from tillhouse.sources.raw import Tables, as_text
 
 
 def null_profile(raw: DataFrame, dataset: str) -> DataFrame:
-    """For each of a source's columns, its null, blank and distinct other values, and their completeness status."""
-    columns = list(RAW_COLUMNS[dataset])
-    values = as_text(raw, dataset).unpivot([], columns, "column_name", "text").groupBy("column_name", "text").count()
-    even_if_empty = raw.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(columns)).alias("column_name"), F.col("id").alias("count")
-    )
-    profile = union_all([values, even_if_empty]).groupBy(F.lit(dataset).alias("dataset"), "column_name")
-    return profile.agg(
-        F.expr("sum(count) AS records_checked"),
-        F.expr("sum(if(text IS NULL, count, 0)) AS null_count"),
-        F.expr("sum(if(trim(text) = '', count, 0)) AS blank_count"),
-        F.expr("count_if(trim(text) <> '') AS distinct_values"),
-    ).withColumn("status", status("records_checked", "null_count + blank_count"))
+    """For each of a source's columns, its null, blank and distinct other values, and their completeness status.
+
+    Each column is read and counted on its own, so a task holds the distinct values of one column of one split.
+    """
+    texts = as_text(raw, dataset)
+
+    def profile(column: str) -> DataFrame:
+        values = texts.groupBy(F.col(column).alias("text")).count()
+        return values.agg(
+            F.lit(dataset).alias("dataset"),
+            F.lit(column).alias("column_name"),
+            F.expr("coalesce(sum(count), 0) AS records_checked"),
+            F.expr("coalesce(sum(if(text IS NULL, count, 0)), 0) AS null_count"),
+            F.expr("coalesce(sum(if(trim(text) = '', count, 0)), 0) AS blank_count"),
+            F.expr("count_if(trim(text) <> '') AS distinct_values"),
+        )
+
+    profiles = union_all(map(profile, RAW_COLUMNS[dataset]))
+    return profiles.withColumn("status", status("records_checked", "null_count + blank_count"))
 
 
 def orphan_keys(raw: Tables, suites: Suites) -> DataFrame:
