@@ -86,6 +86,18 @@ def test_a_search_needs_little_memory_outside_its_tasks(spark):
     assert peak < 36 * 500 * 1000
 
 
+def test_rare_terms_are_scored_without_a_list_of_all_their_matches(monkeypatch):
+    texts = [" ".join(f"w{number % group}x{group}" for group in range(26, 40)) for number in range(300)]
+    expanded, ranges = [], bm25.ranges
+    monkeypatch.setattr(bm25, "ranges", lambda starts, sizes: expanded.append(sizes.sum()) or ranges(starts, sizes))
+    terms, holders, counts = bm25._postings(*bm25._terms([text.encode() for text in texts]))
+    block, lists = bm25._Queries(300, terms << bm25._DOCUMENT_BITS | holders), bm25.run_bounds(terms)
+    scores = np.vstack([*block.scores(300, np.arange(len(lists) - 1), lists, holders, counts.astype(np.float32))])
+    words = [set(text.split()) for text in texts]
+    assert scores.tolist() == [[len(query & text) for text in words] for query in words]
+    assert sum(expanded) < scores.sum() / 2
+
+
 def test_windows_take_the_best_unused_neighbours_of_all_shards(spark):
     chance, vocabulary = random.Random(2), prose(2, 900).split()
     texts = [" ".join(chance.choices(vocabulary + vocabulary[:20] * 20, k=chance.randint(5, 40))) for _ in range(300)]
