@@ -98,6 +98,23 @@ def test_rare_terms_are_scored_without_a_list_of_all_their_matches(monkeypatch):
     assert sum(expanded) < scores.sum() / 2
 
 
+def test_the_tasks_of_a_search_do_not_multiply_with_the_shuffle_partitions(spark):
+    ship_library(spark)
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.shuffle.partitions", 3 * context.defaultParallelism)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    part = (0, *postings_of([b"red kettle", b"red teapot"]).values())
+    index = InvertedIndex(session.createDataFrame([part], f"part bigint, {POSTINGS}"))
+    context.setLocalProperty("spark.jobGroup.id", "search")
+    try:
+        assert index.search(np.arange(2), np.ones(2, bool), 5)[0].tolist() == [[0, 1], [1, 0]]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("search") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= context.defaultParallelism
+
+
 def test_windows_take_the_best_unused_neighbours_of_all_shards(spark):
     chance, vocabulary = random.Random(2), prose(2, 900).split()
     texts = [" ".join(chance.choices(vocabulary + vocabulary[:20] * 20, k=chance.randint(5, 40))) for _ in range(300)]
