@@ -146,6 +146,21 @@ def test_a_load_that_turns_up_late_does_not_undo_newer_corrections(spark, publis
     assert merged == [("A", 2, TUESDAY), ("B", 10, None), ("C", 3, MONDAY)]
 
 
+def test_loads_merged_at_once_rewrite_their_days_once_and_the_latest_version_wins(spark, published, monkeypatch):
+    merged_early = delivery(TUESDAY, [till_line(name, total_amount="2") for name in "AC"])
+    incremental.merge_sales_loads(published, tables(spark, **merged_early))
+    older = delivery(MONDAY, [till_line(name, total_amount="1") for name in "ABCD"])
+    newer = delivery(WEDNESDAY, [till_line(name, total_amount="3") for name in "CD"])
+    rewrites = Mock(wraps=incremental.upsert)
+    monkeypatch.setattr(incremental, "upsert", rewrites)
+    for _ in range(2):
+        incremental.merge_sales_loads(published, tables(spark, **combined(older, merged_early, newer)), at_once=True)
+    assert rewrites.call_count == 1
+    merged = values(incremental.merged_sales(published), "sale_id", "total_amount", "last_load_date")
+    assert merged == [("A", 2, TUESDAY), ("B", 1, MONDAY), ("C", 3, WEDNESDAY), ("D", 3, WEDNESDAY)]
+    assert list(incremental.merged_loads(published)) == list(map(str, (MONDAY, TUESDAY, WEDNESDAY)))
+
+
 def test_snapshot_changes_are_logged_once_even_after_a_stop(spark, lake):
     snapshots = combined(
         delivery(MONDAY, products=[product("P1", category=" HOME"), product("P2")]),

@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, frame
+from tests.builders import MONDAY, frame, tables, till_line
+from tests.compare import assert_same_rows
 from tillhouse.analytics import customers
 from tillhouse.models.categories import predict_categories
 from tillhouse.models.recommendations import recommend
@@ -16,6 +17,8 @@ from tillhouse.plans.silver import STORE_SALES, with_product
 from tillhouse.quality.checks import run_checks
 from tillhouse.quality.suites import KNOWN_PRODUCT, KNOWN_STORE
 from tillhouse.reports.sales import between
+from tillhouse.session import materialize
+from tillhouse.sources.merges import upsert
 from tillhouse.sources.raw import SourceTables
 
 
@@ -119,3 +122,34 @@ def test_more_customers_are_counted_in_more_tasks(spark, plan_of, monkeypatch):
 def test_a_task_profiles_one_column_at_a_time(spark, sample_dir, plan_of):
     scans = re.findall("ReadSchema: struct<(.*)>", plan_of(QUERIES["dq_null_profile"](spark, sample_dir)))
     assert len(scans) == 34 and not any("," in scan for scan in scans)
+
+
+def left_in_place(rows) -> int:
+    """How many rows, of an input with a single partition, are still together in the first."""
+    rows.sparkSession.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return sum(row.task == 0 for row in rows.select(F.spark_partition_id().alias("task"), "*").collect())
+
+
+def test_an_upsert_shuffles_only_the_rows_that_it_may_replace(session):
+    stored = session.range(0, 1000, 1, 1).selectExpr("id", "id % 2 AS day", "'old' AS version")
+    updates = session.range(990, 1010).selectExpr("int(id) AS id", "id % 2 AS day", "'new' AS version")
+    rows = upsert(stored, updates, ["id"], "day").rows
+    assert left_in_place(rows) == 990
+    assert sorted(rows.collect()) == [(n, n % 2, "old" if n < 990 else "new") for n in range(1010)]
+
+
+@pytest.fixture
+def few_resends(session):
+    """Made-up till lines in one partition: 201 with an id of their own, one of them invalid, and four without."""
+    lines = [till_line(f"T{number}") for number in range(200)] + [till_line("invalid", quantity="0")]
+    lines += [till_line("resent", total_amount="7"), till_line("resent"), till_line(""), till_line(None)]
+    raw = tables(session, store_sales=lines)
+    return materialize(raw["store_sales"].coalesce(1), "lines"), raw["store_master"]
+
+
+def test_only_rows_with_a_repeated_key_are_shuffled_to_be_cleansed(few_resends, plan_of):
+    lines, _ = few_resends
+    clean = STORE_SALES.clean(lines, store=materialize)
+    assert left_in_place(clean) == 200
+    assert_same_rows(clean, STORE_SALES.clean(lines))
+    assert plan_of(STORE_SALES.clean(lines, store=materialize)).count("as timestamp)") == 2
