@@ -11,6 +11,7 @@ from tillhouse.analytics import customers
 from tillhouse.models.categories import predict_categories
 from tillhouse.models.recommendations import recommend
 from tillhouse.named_queries import QUERIES
+from tillhouse.operators import joins
 from tillhouse.plans.model import SalesModel
 from tillhouse.plans.quarantine import judge_rows
 from tillhouse.plans.silver import STORE_SALES, with_product
@@ -147,9 +148,26 @@ def few_resends(session):
     return materialize(raw["store_sales"].coalesce(1), "lines"), raw["store_master"]
 
 
+def test_only_rows_with_a_repeated_key_are_shuffled_to_be_judged(few_resends, monkeypatch):
+    lines, stores = few_resends
+    judged = judge_rows(lines, STORE_SALES, stores, materialize)
+    assert left_in_place(judged) == 201
+    assert_same_rows(judged, judge_rows(lines, STORE_SALES, stores))
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    assert_same_rows(judged, judge_rows(lines, STORE_SALES, stores, materialize))
+
+
 def test_only_rows_with_a_repeated_key_are_shuffled_to_be_cleansed(few_resends, plan_of):
     lines, _ = few_resends
     clean = STORE_SALES.clean(lines, store=materialize)
     assert left_in_place(clean) == 200
     assert_same_rows(clean, STORE_SALES.clean(lines))
     assert plan_of(STORE_SALES.clean(lines, store=materialize)).count("as timestamp)") == 2
+
+
+def test_only_unknown_keys_are_counted_per_load(session, plan_of):
+    sales = session.range(60).selectExpr("id % 2 AS load", "string(nullif(id % 6, 5)) AS product_id")
+    raw = {"store_sales": sales, "product_catalog": session.range(3).selectExpr("string(id) AS product_id")}
+    log = run_checks(raw, {"store_sales": [KNOWN_PRODUCT]}, by=["load"])
+    assert "bit_or" in plan_of(log)
+    assert sorted(log.select("load", "records_checked", "records_failed").collect()) == [(0, 30, 10), (1, 30, 20)]

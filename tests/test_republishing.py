@@ -138,3 +138,10 @@ def test_only_ids_within_both_channels_ranges_are_compared_and_shared_ones_count
     assert values(flagged.where("id_may_be_shared"), "sale_id") == list("CCDEE")
     assert values(lake.gold("product_trends").read(), "num_orders") == [6]
     assert values(lake.gold("regional_insights").read(), "num_transactions") == [6]
+
+
+def test_ids_within_both_ranges_are_only_compared_if_they_repeat(spark, lake):
+    sales = SalesModel(tables(spark, store_sales=list(map(till_line, "ACEG")), online_sales=list(map(order, "ABFG"))))
+    flagged = gold.with_shared_ids_flagged(lake.stage("sales", sales.sales))
+    narrowed = gold.with_single_ids_cleared(flagged, publish.staging(lake))
+    assert values(narrowed.where("id_may_be_shared"), "sale_id") == list("AAGG")

@@ -85,7 +85,7 @@ def publish_silver(lake: Lake, raw: Tables) -> None:
 def publish_silver_and_gold(lake: Lake, raw: Tables, gold_tables: Collection[str] = GOLD_TABLES) -> None:
     """Replace silver and then report tables. Those of the old silver can no longer be read from the start.
 
-    Each raw row is shuffled and parsed once for its cleansed table, the sales fact and the quarantine together.
+    Each raw row is parsed once for its cleansed table, the sales fact and the quarantine together.
     """
     outcomes = all_outcomes(raw, staging(lake))
     tables = {dataset: each.silver() for dataset, each in outcomes.items()}
@@ -104,7 +104,7 @@ def publish_gold(lake: Lake, tables: Collection[str] = GOLD_TABLES) -> None:
         raise ValueError(f"No such gold tables: {', '.join(sorted(unknown))}")
     sales, catalog = lake.silver(SALES_FACT).read(), lake.silver("product_catalog").read()
     if "product_trends" in tables or "regional_insights" in tables:
-        sales = gold.with_shared_ids_flagged(sales)
+        sales = gold.with_single_ids_cleared(gold.with_shared_ids_flagged(sales), staging(lake))
     roll_ups = [name for name in _FROM_DAILY_FACT if name in tables]
     if roll_ups and DAILY_FACT in stale_tables(lake):
         tables = {*tables, DAILY_FACT}

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import year_month
 from tillhouse.functions.money import money_difference, money_sum, rounded_ratio
 from tillhouse.operators.calendar import calendar_of
+from tillhouse.operators.dedupe import Store, repeated_key_filter
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import flag_by_filter
 from tillhouse.operators.ranking import number_rows
 from tillhouse.plans.silver import with_product
 
@@ -87,20 +90,35 @@ def with_shared_ids_flagged(sales: DataFrame) -> DataFrame:
     return sales.withColumn("id_may_be_shared", shared)
 
 
-def _distinct_ids(sales: DataFrame) -> Column:
+def with_single_ids_cleared(flagged: DataFrame, store: Store) -> DataFrame:
+    """Narrow :func:`with_shared_ids_flagged` to about the ids that do repeat, by one shuffle of the bare ids."""
+    repeated = store(repeated_key_filter(flagged.where("id_may_be_shared"), F.col("sale_id")), "shared-ids")
+    return flag_by_filter(flagged, repeated, ["sale_id"], "id_may_be_shared")
+
+
+def _with_distinct_counts(sales: DataFrame, by: str, ids: str, *totals: Column) -> DataFrame:
+    """Per value of ``by``: the ``totals``, the number of distinct sale ids as ``ids``, and ``unique_customers``.
+
+    A stored fact is read once for each, as one aggregation would triple its rows and widen them by all the totals.
+    """
+    distinct_ids = F.count_distinct("sale_id").alias(ids)
+    customers = F.count_distinct("customer_id").alias("unique_customers")
     if "id_may_be_shared" not in sales.columns:
-        return F.count_distinct("sale_id")
-    return F.expr("count(if(id_may_be_shared, NULL, sale_id)) + count(DISTINCT if(id_may_be_shared, sale_id, NULL))")
+        return sales.groupBy(by).agg(*totals, distinct_ids, customers)
+    summed = sales.groupBy(by).agg(*totals, F.count("sale_id").alias(ids))
+    shared = sales.where("id_may_be_shared AND sale_id IS NOT NULL").groupBy(by, "sale_id")
+    counted_twice = shared.agg((1 - F.count("*")).alias(ids)).where(f"{ids} < 0")
+    known = sales.where("customer_id IS NOT NULL").groupBy(by).agg(customers)
+    groups = union_all([summed, counted_twice, known]).groupBy(by)
+    return groups.agg(
+        *(F.max(name).alias(name) for name in summed.columns[1:-1]),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (ids, "unique_customers")),
+    )
 
 
 def product_totals(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`product_trends` without the rank."""
-    totals = sales.groupBy("product_id").agg(
-        *_units_and_revenue(),
-        _distinct_ids(sales).alias("num_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    )
-    return describe_products(totals, catalog)
+    return describe_products(_with_distinct_counts(sales, "product_id", "num_orders", *_units_and_revenue()), catalog)
 
 
 def best_products_first() -> list[Column]:
@@ -128,12 +146,9 @@ def category_trends_monthly(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def regional_insights(sales: DataFrame) -> DataFrame:
     """Transactions, customers, units, revenue and mean sale of each region, numbered by revenue."""
-    regions = sales.groupBy("region").agg(
-        _distinct_ids(sales).alias("num_transactions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("quantity").alias("units_sold"),
-        money_sum("total_amount").alias("gross_revenue"),
-        F.count("*").alias("sales"),
+    totals = [F.sum("quantity").alias("units_sold"), money_sum("total_amount").alias("gross_revenue")]
+    regions = _with_distinct_counts(sales, "region", "num_transactions", *totals, F.count("*").alias("sales")).select(
+        "region", "num_transactions", "unique_customers", "units_sold", "gross_revenue", "sales"
     )
     mean_sale = rounded_ratio("gross_revenue", "sales", 2)
     return regions.withColumns({"avg_transaction_value": mean_sale, "revenue_rank": region_number()}).drop("sales")

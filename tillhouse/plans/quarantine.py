@@ -1,6 +1,5 @@
 """What becomes of every raw row: the silver tables, and beside them the rejected rows with the reason why."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_to_null
-from tillhouse.operators.dedupe import flag_later_rows, spread_by_key
+from tillhouse.operators.dedupe import Store, flag_later_rows, spread_by_key
 from tillhouse.operators.frames import row_counts, union_all
 from tillhouse.operators.joins import broadcast_if_few
 from tillhouse.plans.silver import CLEANSINGS, STORE_MASTER, Cleansing, is_usable_region, with_store_region
-from tillhouse.schemas import DATASETS
+from tillhouse.schemas import DATASETS, SALES_DATASETS
 from tillhouse.session import materialize, run_together
 from tillhouse.sources.raw import Tables, as_text
 
@@ -21,9 +20,6 @@ KEPT = "kept"
 #: The most stores whose id and region are broadcast.
 MAX_BROADCAST_STORES = 200_000
 
-#: Writes rows under a name and reads them back.
-Store = Callable[[DataFrame, str], DataFrame]
-
 _RAW_PREFIX = "_raw_"
 
 
@@ -48,8 +44,7 @@ def store_regions(stores: DataFrame) -> DataFrame:
 
 def _flag_missing_region(assessed: DataFrame, dataset: str, stores: DataFrame) -> DataFrame:
     if dataset == "store_sales":
-        regions = broadcast_if_few(stores.select("store_id", "region"), MAX_BROADCAST_STORES)
-        return with_store_region(assessed, regions).withColumn("_no_region", ~is_usable_region("region"))
+        return with_store_region(assessed, store_regions(stores)).withColumn("_no_region", ~is_usable_region("region"))
     if dataset == "online_sales":
         return assessed.withColumn("_no_region", ~is_usable_region("shipping_region"))
     return assessed.withColumn("_no_region", F.lit(False))
@@ -61,15 +56,20 @@ def rule_breakers(raw: DataFrame, cleansing: Cleansing) -> DataFrame:
     return _quarantine_rows(broken.withColumn("raw_record", _raw_record(raw)), cleansing)
 
 
-def judge_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame) -> DataFrame:
+def judge_rows(raw: DataFrame, cleansing: Cleansing, stores: DataFrame, store: Store | None = None) -> DataFrame:
     """Every raw row with its typed values and its ``reason`` for rejection, after one shuffle and one parse.
 
     The text is shuffled and parsed afterwards, so that a rejected row still has its ``raw_record``. Of a hot key,
-    one row per input partition is left ``undecided``.
+    one row per input partition is left ``undecided``. With a ``store``, the repeated keys are found first, and
+    all other rows are judged where they lie.
     """
     raw = as_text(raw, cleansing.dataset)
-    assessed = cleansing.assess(_keep_as_sent(spread_by_key(raw, empty_to_null(cleansing.key))))
+    contested, alone = cleansing.split(raw, store) if store else (raw, None)
+    assessed = cleansing.assess(_keep_as_sent(spread_by_key(contested, empty_to_null(cleansing.key))))
     ranked = flag_later_rows(assessed, cleansing.key, cleansing.valid_first_order, "_later")
+    if store:
+        unrivalled = cleansing.assess(_keep_as_sent(alone)).selectExpr("*", "false AS _hot", "false AS _later")
+        ranked = union_all([unrivalled, ranked])
     reason = F.coalesce("reason", F.when(F.col("_later"), "duplicate_key").when(F.col("_no_region"), "region_guard"))
     undecided = F.expr("_hot AND reason IS NULL AND NOT _later")
     return _flag_missing_region(ranked, cleansing.dataset, stores).select(
@@ -91,7 +91,8 @@ class Outcomes:
     @classmethod
     def of(cls, raw: DataFrame, cleansing: Cleansing, stores: DataFrame, store: Store = materialize) -> "Outcomes":
         """Judge and store the rows now, and settle the undecided ones among themselves."""
-        judged = store(judge_rows(raw, cleansing, stores), f"{cleansing.dataset}-outcomes")
+        rows = judge_rows(raw, cleansing, stores, store if cleansing.dataset in SALES_DATASETS else None)
+        judged = store(rows, f"{cleansing.dataset}-outcomes")
         place = F.row_number().over(Window.partitionBy(cleansing.key).orderBy(*cleansing.survivor_order, "raw_record"))
         reason = F.when(place > 1, "duplicate_key").otherwise(F.col("reason"))
         settled = judged.where("undecided").withColumn("reason", reason)

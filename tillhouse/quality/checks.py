@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import parse_numeral
 from tillhouse.functions.text import empty_to_null, is_blank
 from tillhouse.operators.frames import as_rows, union_all
+from tillhouse.operators.joins import key_filter, split_by_filter
 from tillhouse.sources.raw import Tables
 
 PASSED, WARNING, FAILED = "PASSED", "WARNING", "FAILED"
@@ -259,11 +260,18 @@ def run_checks(tables: Tables, suites: Suites, by: Sequence[str] = ()) -> DataFr
 
 
 def _orphan_counts(table: DataFrame, checks: Mapping[str, ForeignKey], tables: Tables, by: Sequence[str]) -> DataFrame:
-    """The failures of several foreign keys of text, in one column per name, from one scan and one shuffle."""
+    """The failures of several foreign keys of text, in one column per name, from one scan and one shuffle.
+
+    Counted per group, keys are nearly as many as rows. So with ``by``, a scan ahead of that one finds the keys
+    that the masters lack, and only these are counted.
+    """
     keys = as_rows({"_check": name, "key_value": _key(table, check.column)} for name, check in checks.items())
-    used = table.select(*by, keys).groupBy(*by, "_check", "key_value").agg(F.count("*").alias("failed"))
     known = union_all(check.known_keys(tables).withColumn("_check", F.lit(name)) for name, check in checks.items())
-    orphans = used.join(known, ["_check", "key_value"], "left_anti")
+    used, key = table.select(*by, keys), ["_check", "key_value"]
+    if by:
+        unknown = used.select(key).distinct().join(known, key, "left_anti")
+        used, _ = split_by_filter(used, key_filter(unknown, key), key)
+    orphans = used.groupBy(*by, *key).agg(F.count("*").alias("failed")).join(known, key, "left_anti")
     return orphans.groupBy(*by).agg(*(F.expr(f"sum(if(_check = '{name}', failed, 0)) AS {name}") for name in checks))
 
 
