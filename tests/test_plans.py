@@ -12,6 +12,7 @@ from tillhouse.models.categories import predict_categories
 from tillhouse.models.recommendations import recommend
 from tillhouse.named_queries import QUERIES
 from tillhouse.operators import joins
+from tillhouse.plans import gold
 from tillhouse.plans.model import SalesModel
 from tillhouse.plans.quarantine import judge_rows
 from tillhouse.plans.silver import STORE_SALES, with_product
@@ -165,6 +166,14 @@ def test_only_rows_with_a_repeated_key_are_shuffled_to_be_cleansed(few_resends,
     assert plan_of(STORE_SALES.clean(lines, store=materialize)).count("as timestamp)") == 2
 
 
+@pytest.mark.parametrize(("most", "join"), [(50, "BroadcastHashJoin"), (49, "ShuffledHashJoin")])
+def test_sales_are_not_sorted_to_meet_their_costs(session, sample_dir, plan_of, monkeypatch, most, join):
+    monkeypatch.setattr(gold, "MAX_BROADCAST_COSTS", most)
+    costs = gold.product_costs(session.range(50).selectExpr("string(id) AS product_id", "double(id) AS unit_cost"))
+    plan = plan_of(gold.sales_performance_daily(SalesModel.over(session, sample_dir).sales, costs))
+    assert re.findall(r"(\w+Join).*\nLeft keys \[1\]: \[product_id", plan) == [join]
+
+
 def test_only_unknown_keys_are_counted_per_load(session, plan_of):
     sales = session.range(60).selectExpr("id % 2 AS load", "string(nullif(id % 6, 5)) AS product_id")
     raw = {"store_sales": sales, "product_catalog": session.range(3).selectExpr("string(id) AS product_id")}
