@@ -115,6 +115,61 @@ def test_the_tasks_of_a_search_do_not_multiply_with_the_shuffle_partitions(spark
     assert max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) <= context.defaultParallelism
 
 
+def test_terms_of_one_language_are_multiplied_only_with_its_queries(spark, monkeypatch):
+    # Three languages that are made up for the test. They share one word, and every tenth text mixes them.
+    chance, languages = random.Random(3), [[f"{name}{word}" for word in range(150)] for name in "xyz"]
+    vocabularies = [languages[number % 3] if number % 10 else sum(languages, []) for number in range(150)]
+    texts = [" ".join(["the", *chance.choices(words, k=chance.randint(20, 60))]) for words in vocabularies]
+    blocks, build = [], bm25._Queries.__init__
+    monkeypatch.setattr(bm25._Queries, "__init__", lambda block, *given: blocks.append(block) or build(block, *given))
+    assert searched_scores(spark, texts, 40) == pytest.approx(brute_force(texts))
+    assert sum(matrix.size for matrix in blocks[0]._matrices) < 451 * 150
+
+
+@pytest.mark.parametrize("share", [0.01, 0.1, 0.3, 2])
+def test_scores_do_not_depend_on_the_groups_of_queries(share):
+    chance = random.Random(4)
+    words = [{f"w{row // 25 * 9 + int(chance.expovariate(0.1))}" for _ in range(row % 20)} for row in range(90)]
+    terms, holders, counts = bm25._postings(*bm25._terms([" ".join(text).encode() for text in words]))
+    block = bm25._Queries(90, terms << bm25._DOCUMENT_BITS | holders, np.array([0, 1, 25, 60, 90]), share)
+    lists = bm25.run_bounds(terms)
+    scores = np.vstack([*block.scores(90, np.arange(len(lists) - 1), lists, holders, counts.astype(np.float32))])
+    assert scores.tolist() == [[len(query & text) for text in words] for query in words]
+
+
+def test_an_earlier_text_that_equals_the_worst_hit_replaces_it():
+    found = bm25._as_hits(np.array([[3, 2]], np.float32), np.array([5, 4]))
+    improved = bm25._improved(found, np.array([[1, 2]], np.float32), np.array([9, 8]), 2)
+    assert sorted(improved[0].astype(np.uint32)) == [5, 8]
+
+
+def test_searches_stop_reading_the_documents_that_are_placed(spark, monkeypatch):
+    chance, vocabulary = random.Random(5), prose(5, 300).split()
+    rows = [(number, " ".join(chance.choices(vocabulary, k=chance.randint(0, 30)))) for number in range(200)]
+    read, search = [], InvertedIndex.search
+
+    def measured(index, *arguments):
+        read.append(sum(len(part.holders) for part in index._parts.collect()))
+        return search(index, *arguments)
+
+    monkeypatch.setattr(packing, "BLOCK_SEEDS", (16, 16))
+    expected = bag(pack_documents(documents(spark, rows), 200, shard_bytes=3_000))
+    monkeypatch.setattr(bm25, "_PART_POSTINGS", 1_200, raising=False)
+    monkeypatch.setattr(bm25, "_TEXT_POSTINGS", 20, raising=False)
+    monkeypatch.setattr(InvertedIndex, "search", measured)
+    assert bag(pack_documents(documents(spark, rows), 200, shard_bytes=3_000)) == expected
+    assert read[-1] < 0.6 * read[0]
+
+
+def test_tokens_are_cut_where_they_lie_and_the_session_keeps_its_settings(spark):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxBytesPerBatch"]
+    before = list(map(spark.conf.get, names))
+    pieces = pack_documents(documents(spark, [(1, "one two"), (2, "two three")]), 4, shard_bytes=64)
+    assert "Exchange" not in pieces._jdf.queryExecution().executedPlan().toString()
+    assert sorted(sequence_lengths(pieces.collect(), 4)) == [2, 4]
+    assert list(map(spark.conf.get, names)) == before
+
+
 def test_windows_take_the_best_unused_neighbours_of_all_shards(spark):
     chance, vocabulary = random.Random(2), prose(2, 900).split()
     texts = [" ".join(chance.choices(vocabulary + vocabulary[:20] * 20, k=chance.randint(5, 40))) for _ in range(300)]
